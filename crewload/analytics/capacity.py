@@ -31,7 +31,8 @@ def top_unbooked_by_branch(staffing: Staffing, places: int = 10) -> DataFrame:
         with_profile(quarters, staffing.employees, "name", "branch")
         .withColumn("position", F.row_number().over(leaders))
         .where(F.col("position") <= places)
-        .select("branch", "quarter", "position", "acc", "name", to_hours("free").alias("free_hours"))
+        .withColumn("free_hours", to_hours("free"))
+        .select("branch", "quarter", "position", "acc", "name", "free_hours")
     )
 
 

@@ -1,4 +1,4 @@
-"""What the three statuses hide: overbooking, uneven weeks, repeated days and hours that are lost."""
+"""What the three statuses hide: overbooking, uneven weeks, repeated days and lost hours."""
 
 from collections.abc import Sequence
 
@@ -62,7 +62,9 @@ def tenure_overlap_effect(staffing: Staffing) -> DataFrame:
     """The weeks in which overlapping employee rows repeat a day, and the same counted once."""
     calendar = staffing.calendar
     weeks = weekly_totals(
-        staffing, F.expr("sum(days * ticks) AS distinct_ticks"), F.expr("sum(days) AS distinct_days")
+        staffing,
+        F.expr("sum(days * ticks) AS distinct_ticks"),
+        F.expr("sum(days) AS distinct_days"),
     )
     return weeks.where("distinct_days < working_days").select(
         "acc",
@@ -77,7 +79,7 @@ def tenure_overlap_effect(staffing: Staffing) -> DataFrame:
 
 
 def reconcile_hours(staffing: Staffing) -> DataFrame:
-    """Every booked hour per month, in the first bucket that explains whether the report counts it."""
+    """Every booked hour per month, either counted or under the first reason why it is not."""
     calendar = staffing.calendar
     known = staffing.employees.where("acc IS NOT NULL").selectExpr(
         "acc",
@@ -85,10 +87,11 @@ def reconcile_hours(staffing: Staffing) -> DataFrame:
         f"DATE '{calendar.last_date}' AS last_date",
         "1 AS known",
     )
+    attending = supply.attendance_ranges(staffing.employees, calendar)
     ranges = (
         demand.booked_ranges(staffing.allocations, calendar)
         .withColumn("bookings", F.lit(1))
-        .unionByName(supply.attendance_ranges(staffing.employees, calendar), allowMissingColumns=True)
+        .unionByName(attending, allowMissingColumns=True)
         .unionByName(known, allowMissingColumns=True)
     )
     stretches = sweep(ranges, ["acc"], ["bookings", "ticks", "known", *supply.ATTENDANCE])
@@ -157,7 +160,8 @@ def _overlaps(ranges: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def booking_overlaps(allocations: DataFrame) -> DataFrame:
     """How many other bookings of its person, and of its person and project, each booking meets."""
-    rows = counted = demand.bookings(allocations).select("alloc_row_id", "username", "project", *RANGE)
+    rows = demand.bookings(allocations).select("alloc_row_id", "username", "project", *RANGE)
+    counted = rows
     groups = {"overlap_count": ["username"], "same_project_count": ["username", "project"]}
     for name, keys in groups.items():
         counted = lookup(counted, _overlaps(rows, keys, name), [*keys, *RANGE])

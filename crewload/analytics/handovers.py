@@ -50,9 +50,10 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
     worked = worked_bookings(
         staffing.with_bookings("hours_per_day > 0"), "alloc_row_id", "project", "role"
     )
-    pieces = staffing.calendar.periods.split(worked).withColumn("size", F.col("ticks") * day_count())
+    pieces = staffing.calendar.periods.split(worked)
     fitting = (
         lookup(pieces, balances.where("excess > 0"), ["acc", "period"])
+        .withColumn("size", F.col("ticks") * day_count())
         .withColumn("job_title", F.coalesce("role", "job_title"))
         .where("size <= excess AND job_title IS NOT NULL")
     )

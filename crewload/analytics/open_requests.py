@@ -32,7 +32,7 @@ _QUEUE = ["period", "project", "title"]
 
 
 def _candidates(staffing: Staffing, requests: DataFrame) -> DataFrame:
-    """Who is idle in a period and was booked, before it began, on a project that asks for people."""
+    """Who is idle in a period and was booked before it on a project that asks for people."""
     idle = weekly_totals(staffing).where(F.col("status") == IDLE).select("acc", "period")
     experience = (
         demand.assigned(staffing.allocations)
@@ -78,7 +78,7 @@ def _serve(requests: DataFrame, candidates: DataFrame, group: list[str]) -> Data
 
 
 def _queue_places(sharded: DataFrame) -> DataFrame:
-    """Each ``place`` of each queue with its ``shard``, and the ``resume`` place after that shard."""
+    """Each ``place`` of each queue with its ``shard``, and where to ``resume`` after it."""
     in_order = Window.partitionBy(*_QUEUE).orderBy("shard")
     end = F.sum("people").over(in_order)
     return (
@@ -116,7 +116,8 @@ def _serve_in_shards(requests: DataFrame, candidates: DataFrame, shard_size: int
     places = materialize(_queue_places(sharded), "places")
     waiting = requests.selectExpr(*_REQUEST, "project", "role AS title", "0L AS place")
     while True:
-        routed = materialize(lookup(_line_up(waiting), places, [*_QUEUE, "place"], "left"), "routed")
+        lined_up = _line_up(waiting)
+        routed = materialize(lookup(lined_up, places, [*_QUEUE, "place"], "left"), "routed")
         asking = routed.where("shard IS NOT NULL").withColumn("titles", F.array("title"))
         answered = routed.join(_serve(asking, sharded, ["period", "shard"]), _REQUEST, "left")
         stays_in_queue = "acc IS NOT NULL OR resume IS NOT NULL"

@@ -118,7 +118,8 @@ def peak_staffing(allocations: DataFrame, calendar: Calendar) -> DataFrame:
     giving = allocations.where("project IS NOT NULL AND hours_per_day > 0")
     booked = trim_weekends(demand.booked_ranges(giving, calendar, "project"))
     stints = merge_ranges(booked, ["project", "acc"], over_weekends=True)
-    teams = sweep(stints.withColumn("people", F.lit(1)), ["project"], ["people"], weekdays_only=True)
+    counted = stints.withColumn("people", F.lit(1))
+    teams = sweep(counted, ["project"], ["people"], weekdays_only=True)
     peaks = (
         teams.where("people > 0")
         .groupBy("project")

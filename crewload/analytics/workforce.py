@@ -43,7 +43,7 @@ def daily_headcount(staffing: Staffing) -> DataFrame:
 
 
 def leave_capacity_loss(employees: DataFrame, calendar: Calendar) -> DataFrame:
-    """The tenure weekdays lost to each kind of leave. Of overlapping leaves the first row counts."""
+    """The tenure weekdays lost to each kind of leave. Where leaves overlap, the first counts."""
     away = supply.leaves(employees, calendar).select("acc", "emp_row_id", "off_type", *RANGE)
     lost = (
         each_date(intersect(away, supply.attendance(employees, calendar), ["acc"]))

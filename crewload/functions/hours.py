@@ -20,7 +20,7 @@ def _column(value: Column | str) -> Column:
 
 
 def ticks_in(hours: float | Decimal) -> int:
-    """The ticks in a parameter given in hours, which must be positive and a whole number of them."""
+    """The ticks in a parameter given in hours, which must be a positive whole number."""
     ticks = Decimal(str(hours)) * TICKS_PER_HOUR
     if not ticks.is_finite() or ticks <= 0 or ticks % 1:
         raise ValueError(f"hours must be positive with at most {HOURS.scale} decimals, not {hours}")

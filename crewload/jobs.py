@@ -56,7 +56,8 @@ def report_from_workbooks(
     period = calendar.week(month, week)
     loaded = load_workbooks(_workbook_table(spark, workbooks), f"{output}/intake")
     members, allocations = (loaded[name].drop("org_unit") for name in ("employees", "allocations"))
-    return write_report(sheet_staffing(members, allocations, "row_no", period), output, strict=strict)
+    staffing = sheet_staffing(members, allocations, "row_no", period)
+    return write_report(staffing, output, strict=strict)
 
 
 def report_from_exports(
@@ -90,7 +91,7 @@ def report_per_unit(
     rest. ``output/unreported_units`` says why a unit gets none.
     """
     period = calendar.week(month, week)
-    Folder(spark, output).reserve_for(f"reports of {period.first_date} to {period.last_date}")
+    Folder(spark, output).reserve_for(f"the reports of {period}")
     loaded = load_workbooks(_workbook_table(spark, workbooks), f"{output}/intake")
     staffing = sheet_staffing(
         loaded["employees"], loaded["allocations"], "row_no", period, ("org_unit",)

@@ -14,11 +14,9 @@ from crewload.operators.skew import lookup
 _MANY_SHARES = 4
 _MIN_OWN_EXAMPLES = 3
 
-# Scales on which hours and lengths vary evenly, with the least spread that is believed on them.
-_FEATURES = {
-    "hours": ("signum(hours_per_day) * sqrt(abs(hours_per_day))", 0.1),
-    "length": ("ln(days)", 0.2),
-}
+# Scales on which hours and lengths vary evenly, and the least spread that is believed on them.
+_FEATURES = {"hours": "signum(hours_per_day) * sqrt(abs(hours_per_day))", "length": "ln(days)"}
+_LEAST_SPREAD = {"hours": 0.1, "length": 0.2}
 _PEERS = ("username", "project")
 # All bookings together weigh as much as this many of a person's or project's own.
 _PRIOR_ROWS = 5
@@ -68,7 +66,7 @@ def _deviation(feature: str, peers: str, mean: float, variance: float) -> Column
     rows = F.col(f"{peers}_{feature}.rows") - 1 + _PRIOR_ROWS
     centre = (F.col(f"{peers}_{feature}.total") - own + _PRIOR_ROWS * mean) / rows
     squares = F.col(f"{peers}_{feature}.squares") - own * own + _PRIOR_ROWS * (variance + mean**2)
-    least_variance = (_FEATURES[feature][1] * _RESOLUTION) ** 2
+    least_variance = (_LEAST_SPREAD[feature] * _RESOLUTION) ** 2
     spread = F.sqrt(F.greatest(squares / rows - centre * centre, F.lit(least_variance)))
     return F.abs(F.col(feature) - centre) / spread
 
@@ -86,12 +84,11 @@ def score_bookings(allocations: DataFrame) -> DataFrame:
     project; above about 4 a typing error is likely. A booking is never compared with itself, and
     outliers are clipped before they enter the comparison, so that they cannot hide each other.
     """
+    features = (f"rint({scale} * {_RESOLUTION}) AS {name}" for name, scale in _FEATURES.items())
     rows = (
         bookings(allocations)
         .select("alloc_row_id", *_PEERS, "hours_per_day", day_count().alias("days"))
-        .selectExpr(
-            "*", *(f"rint({scale} * {_RESOLUTION}) AS {name}" for name, (scale, _) in _FEATURES.items())
-        )
+        .selectExpr("*", *features)
     )
     overall = {}
     for name, moments in zip(_FEATURES, rows.agg(*map(_moments, _FEATURES)).first(), strict=True):
@@ -99,7 +96,7 @@ def score_bookings(allocations: DataFrame) -> DataFrame:
         mean = (moments.total or 0) / count
         variance = max((moments.squares or 0) / count - mean**2, 0)
         low, high = (round(mean + side * _OUTLIER_SPREADS * variance**0.5) for side in (-1, 1))
-        clipped = f"CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END"
+        clipped = f"IF({name} IS NULL, NULL, least(greatest({name}, {low}), {high}))"
         rows = rows.withColumn(f"{name}_clipped", F.expr(clipped))
         overall[name] = mean, variance
     compared = rows

@@ -21,7 +21,7 @@ _FULL_WEIGHT = 1_000_000
 def forecast_title_hours(
     staffing: Staffing, predict_from: date, half_life_days: int = 28
 ) -> DataFrame:
-    """For each title seen before ``predict_from``, the forecast and actual hours of later periods."""
+    """Forecast and actual hours from ``predict_from`` on, for each title seen before it."""
     periods = staffing.calendar.periods
     known = periods.count_before(predict_from)
 

@@ -44,9 +44,9 @@ def _rules(history: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def _popular(history: DataFrame, accounts: DataFrame, count: int) -> DataFrame:
-    """For ``accounts``, projects by popularity ``rank`` that include their first ``count`` new ones.
+    """Projects with their popularity ``rank``, among them each account's first ``count`` new ones.
 
-    Each of those is among the first ``count`` ranks, or within ``count`` after a project of their own.
+    Each of those lies at most ``count`` ranks below the top, or below a project of the account.
     """
     sizes = history.groupBy("project").agg(F.count("*").alias("people"))
     by_size = BlockedWindow([], F.expr("pmod(xxhash64(project), 64) - people * 64"), ["project"])

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewload.functions.dates import WORKWEEK, calendar_columns, is_weekday
-from crewload.functions.hours import ticks_in
+from crewload.functions.hours import TICKS_PER_HOUR, ticks_in
 from crewload.operators.ranges import each_date
 from crewload.schema import PERIOD
 
@@ -49,7 +49,7 @@ class Span(NamedTuple):
 
 
 class Spans(Sequence[Span]):
-    """Disjoint runs of dates in date order. The DataFrame column ``column`` holds their position."""
+    """Disjoint runs of dates in date order. DataFrames hold their position in ``column``."""
 
     def __init__(
         self,
@@ -159,6 +159,10 @@ class Calendar:
             raise ValueError(f"the calendar starts ({self.first_date}) after it ends")
         ticks_in(self.full_day_hours)
 
+    def __str__(self) -> str:
+        hours = self.full_day / TICKS_PER_HOUR
+        return f"{self.first_date} to {self.last_date} at {hours} hours a day"
+
     @classmethod
     def of_year(cls, year: int, full_day_hours: float | Decimal = 8) -> "Calendar":
         """1 January to 31 December."""
@@ -224,7 +228,7 @@ YEAR_2023 = Calendar.of_year(2023)
 
 
 def date_spine(employees: DataFrame, allocations: DataFrame, calendar: Calendar) -> DataFrame:
-    """Every ``date`` of the calendar's years and of each year in which a tenure or booking starts."""
+    """Every ``date`` of the calendar's years and of those in which a tenure or booking starts."""
     own = employees.sparkSession.range(calendar.first_date.year, calendar.last_date.year + 1, 1, 1)
     years = (
         own.selectExpr("CAST(id AS INT) AS year")

@@ -125,8 +125,9 @@ def half_overlapping_sets(members: DataFrame, min_size: int) -> DataFrame:
         .where(enough.format("at_most"))
     )
     of_small = lookup(candidates, ranked.selectExpr("name AS small", "member"), ["small"])
+    of_large = ranked.selectExpr("name AS large", "member")
     return (
-        of_small.join(ranked.selectExpr("name AS large", "member"), ["large", "member"], "left_semi")
+        of_small.join(of_large, ["large", "member"], "left_semi")
         .groupBy(*pair)
         .agg(F.count("*").alias("shared"))
         .where(enough.format("shared"))

@@ -114,7 +114,7 @@ def row_order(sheet: str) -> Column:
 def stack_sheets(sheets: dict[str, DataFrame], *columns: str) -> DataFrame:
     """One table of all ``sheets``: ``sheet``, each row's ``label``, and ``columns``.
 
-    The label is a summary row's type or a roster row's account. Columns that a sheet lacks are null.
+    The label is a summary row's type or a roster row's account. What a sheet lacks is null.
     """
     stacked = None
     for name, rows in sheets.items():

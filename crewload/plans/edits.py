@@ -49,7 +49,7 @@ def incremental_utilization_refresh(
     batches: int = BATCHES,
     calendar: Calendar = YEAR_2023,
 ) -> DataFrame:
-    """Bring the stored weekly utilization up to date, redoing only the accounts that edits touch."""
+    """Bring the stored weekly utilization up to date, redoing only the edited accounts."""
     ledger = UtilizationLedger(spark, output or working_folder(spark, "ledger"), calendar)
     staffing = read_staffing(spark, data_dir)
     ledger.seed(staffing.employees, staffing.allocations)

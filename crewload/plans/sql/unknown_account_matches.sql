@@ -16,7 +16,7 @@ WITH names AS (
       OR list_contains(a.shortened, u.plain)
       OR list_contains([cut[1] = cut[2] FOR cut IN list_zip(u.shortened, a.shortened)], true)
 )
-SELECT username, bookings, count(acc) AS candidates, first(acc ORDER BY edits, acc) AS suggested_acc,
-       min(edits) AS distance
+SELECT username, bookings, count(acc) AS candidates,
+       first(acc ORDER BY edits, acc) AS suggested_acc, min(edits) AS distance
 FROM strangers LEFT JOIN near USING (username)
 GROUP BY ALL

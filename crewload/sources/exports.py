@@ -4,7 +4,7 @@ Lines are parsed in the JVM and meet their file's header in a join, so a large f
 as many tasks as any other data of its size.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewload.functions.text import csv_fields, parse_date, parse_hours
 from crewload.operators.skew import lookup
 from crewload.sources.files import Folder
-from crewload.sources.layouts import LAYOUTS, Layout, field, missing_headers
+from crewload.sources.layouts import LAYOUTS, Converter, Layout, field, missing_headers
 
 _MAX_HOUR_DIGITS = 7
 
@@ -59,7 +59,7 @@ def _hours(header: str) -> Column:
     return parse_hours(field(header), _MAX_HOUR_DIGITS)
 
 
-def _unconvertible(headers: dict[str, list[str]], convert: Callable[[str], Column]) -> Column:
+def _unconvertible(headers: dict[str, list[str]], convert: Converter) -> Column:
     failures = (
         (F.col("kind") == kind) & field(header).isNotNull() & convert(header).isNull()
         for kind, names in headers.items()

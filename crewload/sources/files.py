@@ -56,7 +56,7 @@ class Folder:
             stream.close()
 
     def reserve_for(self, purpose: str) -> None:
-        """Note what the folder holds, and refuse to resume in it work that was for something else."""
+        """Note what the folder holds, and refuse to resume work that was for something else."""
         noted = self.read_text("_purpose")
         if not noted:
             self.write_text("_purpose", purpose)

@@ -21,7 +21,7 @@ def load_workbooks(
     """
     with cached(workbooks.sheet_rows(files)) as rows:
         cells = (workbooks.unconverted_cells(rows, layout) for layout in layouts)
-        tables = {layout.table: workbooks.typed_rows(rows, layout, "org_unit") for layout in layouts}
+        tables = {each.table: workbooks.typed_rows(rows, each, "org_unit") for each in layouts}
         tables |= {
             "rejected_files": workbooks.rejected_files(rows),
             "unconverted_cells": reduce(DataFrame.union, cells),

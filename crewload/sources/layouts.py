@@ -14,6 +14,9 @@ from crewload import schema
 from crewload.operators.calendar import Calendar
 from crewload.operators.staffing import Staffing
 
+# Gives the typed value of the column under a header.
+Converter = Callable[[str], Column]
+
 
 def field(header: str, values: str = "fields") -> Column:
     """The value in the leftmost column named ``header``; null if the file has no such column."""
@@ -53,12 +56,14 @@ class Layout:
         names = {each.name for each in declared if each.dataType == data_type}
         return [header for header, name in self.columns.items() if name in names]
 
-    def typed(
-        self, to_date: Callable[[str], Column], to_hours: Callable[[str], Column]
-    ) -> list[Column]:
+    def converters(self, to_date: Converter, to_hours: Converter) -> dict[str, Converter]:
+        """The conversion that each header needs, for those that are not text."""
+        dates = dict.fromkeys(self.date_headers, to_date)
+        return dates | dict.fromkeys(self.hour_headers, to_hours)
+
+    def typed(self, to_date: Converter, to_hours: Converter) -> list[Column]:
         """The known columns, converted by header, and ``extra`` with all further values."""
-        converters = dict.fromkeys(self.date_headers, to_date)
-        converters |= dict.fromkeys(self.hour_headers, to_hours)
+        converters = self.converters(to_date, to_hours)
         known = [
             converters.get(header, field)(header).alias(name)
             for header, name in self.columns.items()

@@ -72,7 +72,8 @@ class EditedSheet:
 
     def __init__(self, spark: SparkSession, location: str, feed: StructType, owner: str):
         self.row_id, self.owner = feed.names[1], owner
-        self.columns = [name for name in feed.names if name not in (*EDIT_ORDER, "op", "received_at")]
+        about_the_edit = (*EDIT_ORDER, "op", "received_at")
+        self.columns = [name for name in feed.names if name not in about_the_edit]
         stored = StructType([feed[name] for name in (*self.columns, *EDIT_ORDER, "op")])
         self.table = VersionedTable(
             spark, location, stored.add("previous_owner", StringType()), (self.row_id,)
@@ -135,9 +136,7 @@ class WeeklyTable:
         self.calendar = calendar
         self.table = VersionedTable(spark, f"{output}/weekly", _WEEKS, ("acc", "period"))
         # Periods are stored as positions, which mean something else on another calendar.
-        self.table.folder.reserve_for(
-            f"weeks of {calendar.first_date} to {calendar.last_date} at {calendar.full_day} ticks a day"
-        )
+        self.table.folder.reserve_for(f"the weeks of {calendar}")
 
     def seed(self, staffing: Staffing) -> None:
         """Store the totals of ``staffing`` as the first version, unless there is one."""
@@ -169,7 +168,7 @@ class WeeklyTable:
         self.table.update(version, different.fillna(0, ["ticks", "working_days"]))
 
     def add(self, version: int, totals: DataFrame) -> None:
-        """Add the hours in ``totals``, the weekly totals of further bookings, to the stored rows."""
+        """Add the weekly ``totals`` of further bookings to the hours of the stored rows."""
         more = totals.where("ticks != 0").selectExpr("acc", "period", "ticks AS more")
         rows = self.totals(version - 1).join(more, self.table.key)
         changed = {"ticks": F.expr("ticks + more"), "previous_status": F.col("status")}
@@ -177,11 +176,9 @@ class WeeklyTable:
 
     def headcount_changes(self, after: int, upto: int) -> DataFrame:
         """What these versions add to, and take from, the status counts."""
-        return (
-            self._with_status(self.table.patches(after, upto))
-            .selectExpr("period", "stack(2, status, 1L, previous_status, -1L) AS (status, headcount)")
-            .where("status IS NOT NULL")
-        )
+        moves = "stack(2, status, 1L, previous_status, -1L) AS (status, headcount)"
+        changed = self._with_status(self.table.patches(after, upto))
+        return changed.selectExpr("period", moves).where("status IS NOT NULL")
 
     def _with_status(self, rows: DataFrame) -> DataFrame:
         label = status("ticks", "working_days", self.calendar.full_day)

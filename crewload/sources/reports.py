@@ -79,7 +79,8 @@ class PublishedReports:
         schema = self.folder.read_text(f"_schemas/{name}.json")
         if schema is None:
             raise FileNotFoundError(f"nothing is published in {self.folder.location}")
-        return read_by_period(self.spark, self.folder / name, StructType.fromJson(json.loads(schema)))
+        columns = StructType.fromJson(json.loads(schema))
+        return read_by_period(self.spark, self.folder / name, columns)
 
     def complete_periods(self) -> set[str]:
         """The subfolders, like ``year=2023/month=3/week_number=2``, of the finished periods."""
@@ -103,7 +104,7 @@ class PublishedReports:
                 (SUMMARY if row.type == TOTAL else row.type, _period_path(row[: len(PERIOD)]))
                 for row in summary.select(*PERIOD, "type").collect()
             }
-            sheets = {status: rosters.period_roster(placed, status, staffing) for status in STATUSES}
+            sheets = {each: rosters.period_roster(placed, each, staffing) for each in STATUSES}
             writes = (
                 partial(self._replace, name, rows, {p for p in periods if (name, p) not in filled})
                 for name, rows in (sheets | {SUMMARY: summary}).items()

@@ -53,7 +53,8 @@ def _writer(root: str, headers: dict[str, list[str]], max_rows: int) -> Callable
             values = (list(cells(row).values()) for row in islice(sheet, 1, None))
             yield name, chain([headers[name]], islice(values, max_rows))
             for part, first in zip(count(2), values):
-                yield f"{name} ({part})", chain([headers[name], first], islice(values, max_rows - 1))
+                rest = islice(values, max_rows - 1)
+                yield f"{name} ({part})", chain([headers[name], first], rest)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))

@@ -116,7 +116,7 @@ def sheet_rows(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
 
 
 def raw_cells(rows: DataFrame) -> DataFrame:
-    """One row per filled cell, with the header above it and its stored text, whatever the verdict."""
+    """One row per filled cell, with its header and stored text, whatever the verdict."""
     cells = rows.selectExpr("file_path", "row_no", "header", "posexplode(fields) AS (place, value)")
     return cells.where("value IS NOT NULL").selectExpr(
         "file_path", "row_no", "place + 1 AS column_no", "get(header, place) AS header", "value"
@@ -184,18 +184,18 @@ def _accepted(rows: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_rows(rows: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The accepted files of one kind as a typed table, after any file columns to ``keep``."""
-    return _accepted(rows, layout).select(*keep, "file_path", "row_no", *layout.typed(_date, _hours))
+    columns = layout.typed(_date, _hours)
+    return _accepted(rows, layout).select(*keep, "file_path", "row_no", *columns)
 
 
 def unconverted_cells(rows: DataFrame, layout: Layout) -> DataFrame:
     """The date and hour cells that hold something else, and are null in the typed table."""
-    converters = dict.fromkeys(layout.date_headers, _date) | dict.fromkeys(layout.hour_headers, _hours)
     cells = (
         F.struct(
             F.lit(header).alias("header"),
             F.when(convert(header).isNull(), field(header)).alias("value"),
         )
-        for header, convert in converters.items()
+        for header, convert in layout.converters(_date, _hours).items()
     )
     return (
         _accepted(rows, layout)

@@ -13,6 +13,7 @@ from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import weekly_totals
 from crewload.operators.validation import UNDATED_BOOKING
 from crewload.schema import ALLOCATIONS
+from crewload.session import cached
 from crewload.sources.ledger import WeeklyTable
 from crewload.sources.versioned import VersionedTable
 from crewload.streaming.feeds import start_versions
@@ -67,7 +68,8 @@ class OverbookingAlerts:
 
     def start(self, allocations: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following the stream ``allocations``."""
-        return start_versions(self._weeks(allocations), self._store, self.alerts, self.output, every)
+        weeks = self._weeks(allocations)
+        return start_versions(weeks, self._store, self.totals, self.output, every)
 
     def _weeks(self, allocations: DataFrame) -> DataFrame:
         """The running totals, with a period's five days in one row of state instead of five."""
@@ -89,7 +91,7 @@ class OverbookingAlerts:
             .where(F.col("ticks") > self.calendar.full_day)
             .withColumn("hours", to_hours())
         )
-        self.totals.update(version, overbooked)
-        raised = self.alerts.read(version - 1)
-        grown = self.totals.patches(version - 1, version)
-        self.alerts.update(version, grown.join(raised, self.totals.key, "left_anti"))
+        with cached(overbooked) as days:
+            raised = self.alerts.read(version - 1)
+            self.alerts.update(version, days.join(raised, self.totals.key, "left_anti"))
+            self.totals.update(version, days)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from crewload.operators.calendar import YEAR_2023, Calendar
-from crewload.operators.changes import KEEPS_ROW
+from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW
 from crewload.sources.ledger import UtilizationLedger
 from crewload.sources.versioned import VersionedTable
 from crewload.streaming.feeds import start, start_versions
@@ -45,7 +45,7 @@ class LiveSummary:
         )
 
         def store(version: int, batch: DataFrame) -> None:
-            feeds = (batch.where(f"{side} IS NOT NULL").select(f"{side}.*") for side in both.columns)
+            feeds = (batch.dropna(subset=side).select(f"{side}.*") for side in both.columns)
             self.ledger.apply(version, *feeds)
 
         return start_versions(both, store, self.ledger.counts, self.output, every)
@@ -63,7 +63,7 @@ class BookingStates:
         """Start or resume following the stream."""
         booking = "struct(username, project, from_date, to_date, hours_per_day)"
         edits = allocation_changes.selectExpr(
-            "alloc_row_id", "change_id", "changed_at", f"IF({KEEPS_ROW}, {booking}, NULL) AS booking"
+            "alloc_row_id", *EDIT_ORDER, f"IF({KEEPS_ROW}, {booking}, NULL) AS booking"
         )
         states = (
             _first_deliveries(edits)

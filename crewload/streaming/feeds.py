@@ -61,8 +61,9 @@ def start_versions(
 ) -> StreamingQuery:
     """Start a job that hands each batch of updates to ``store`` as version 1, 2, ... of its tables.
 
-    After a failure Spark repeats the last batch. ``last_written`` is the table that ``store``
-    commits last: if it has the version, the batch only runs to bring Spark's own state up to date.
+    After a failure Spark repeats the last batch, which must be read in full to advance Spark's own
+    state. ``last_written`` is the table that ``store`` commits last, from the whole batch. If it
+    already has the version, the batch is only read.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
