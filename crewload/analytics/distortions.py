@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewload.functions.dates import day_count, weekday_count
 from crewload.functions.hours import status, to_hours
 from crewload.operators import demand, supply
-from crewload.operators.ranges import RANGE, intersect, merge_ranges, sweep, trim_weekends
+from crewload.operators.ranges import RANGE, SO_FAR, intersect, merge_ranges, sweep, trim_weekends
 from crewload.operators.skew import lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import utilization_columns, weekly_totals
@@ -138,13 +138,13 @@ def bookings_during_leave(staffing: Staffing) -> DataFrame:
 
 
 def _overlaps(ranges: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """For each distinct range of a key, how many other rows of that key share a date with it.
+    """The distinct ranges of a key that share a date with other rows of it, and with how many.
 
     Those are the rows that start by its end, less those that ended before its start, less itself:
     two running counts instead of a self-join. Equal ranges are counted first, so the window holds
     one row per pair of dates in use, however many rows the key has.
     """
-    in_time = Window.partitionBy(*keys).orderBy("date", "is_end")
+    in_time = Window.partitionBy(*keys).orderBy("date", "is_end").rowsBetween(*SO_FAR)
     started, ended = (
         F.expr(f"sum(IF({side}, copies, 0))").over(in_time) for side in ("NOT is_end", "is_end")
     )
@@ -155,6 +155,7 @@ def _overlaps(ranges: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         .withColumn("term", F.when(F.col("is_end"), started).otherwise(-ended))
         .groupBy(*keys, *RANGE)
         .agg((F.sum("term") - 1).alias(name))
+        .where(F.col(name) > 0)
     )
 
 
@@ -164,5 +165,5 @@ def booking_overlaps(allocations: DataFrame) -> DataFrame:
     counted = rows
     groups = {"overlap_count": ["username"], "same_project_count": ["username", "project"]}
     for name, keys in groups.items():
-        counted = lookup(counted, _overlaps(rows, keys, name), [*keys, *RANGE])
-    return counted.select("alloc_row_id", "username", *groups)
+        counted = lookup(counted, _overlaps(rows, keys, name), [*keys, *RANGE], "left")
+    return counted.select("alloc_row_id", "username", *groups).fillna(0, list(groups))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from crewload.analytics import projects
 from crewload.operators import graphs
+from crewload.operators.page_rank import page_rank
 from crewload.operators.skew import lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import project_work
@@ -58,4 +59,4 @@ def pull_rank(staffing: Staffing) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("come").alias("moves_in"), F.sum("gone").alias("moves_out"))
     )
-    return traffic.join(graphs.page_rank(edges), "node").withColumnRenamed("node", "project")
+    return traffic.join(page_rank(edges), "node").withColumnRenamed("node", "project")

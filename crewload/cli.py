@@ -113,5 +113,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.command(args)
-    except ValueError as error:
+    except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

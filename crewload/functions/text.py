@@ -60,10 +60,11 @@ def csv_fields(line: Column) -> Column:
     ``from_csv`` is no substitute: it repairs stray quotes and needs the field count in advance.
     """
     record = _matching(F.concat(line, F.lit(",")), rf"(?:(?:{_CSV_FIELD}),)++")
-    return F.transform(
+    unquoted = F.transform(
         F.regexp_extract_all(record, F.lit(rf"\G({_CSV_FIELD}),")),
         lambda field: F.when(
             field.startswith('"'),
             F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(field),
     )
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))

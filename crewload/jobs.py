@@ -3,6 +3,7 @@
 Every job checks the month and week before it reads anything.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from crewload.session import cached, run_together
 from crewload.sources.exports import read_export_folder
 from crewload.sources.files import Folder
 from crewload.sources.intake import load_exports, load_workbooks
-from crewload.sources.layouts import sheet_staffing
+from crewload.sources.layouts import sheet_staffing, with_further_columns
 from crewload.sources.reports import quarantine, write_report
 from crewload.sources.tables import read_parquet, write_csv, write_parquet
 from crewload.sources.unit_workbooks import write_unit_workbooks
@@ -55,9 +56,7 @@ def report_from_workbooks(
     """Report one week for all units together, from a folder or a table of XLSX files."""
     period = calendar.week(month, week)
     loaded = load_workbooks(_workbook_table(spark, workbooks), f"{output}/intake")
-    members, allocations = (loaded[name].drop("org_unit") for name in ("employees", "allocations"))
-    staffing = sheet_staffing(members, allocations, "row_no", period)
-    return write_report(staffing, output, strict=strict)
+    return write_report(_as_one_company(loaded, "row_no", period), output, strict=strict)
 
 
 def report_from_exports(
@@ -73,8 +72,7 @@ def report_from_exports(
     period = calendar.week(month, week)
     lines = exports if isinstance(exports, DataFrame) else read_export_folder(spark, exports)
     loaded = load_exports(lines, f"{output}/intake")
-    staffing = sheet_staffing(loaded["employees"], loaded["allocations"], "line_no", period)
-    return write_report(staffing, output, write_csv, strict)
+    return write_report(_as_one_company(loaded, "line_no", period), output, write_csv, strict)
 
 
 def report_per_unit(
@@ -107,5 +105,11 @@ def report_per_unit(
     return units
 
 
+def _as_one_company(loaded: dict[str, DataFrame], position: str, period: Calendar) -> Staffing:
+    members, allocations = (loaded[name].drop("org_unit") for name in ("employees", "allocations"))
+    staffing = sheet_staffing(members, allocations, position, period)
+    return replace(staffing, allocations=with_further_columns(staffing.allocations))
+
+
 def _workbook_table(spark: SparkSession, workbooks: str | DataFrame) -> DataFrame:
     return workbooks if isinstance(workbooks, DataFrame) else read_workbook_folder(spark, workbooks)

@@ -1,7 +1,7 @@
 """The chance that someone is idle in a period, learned from the periods before it.
 
 A weekly row falls into a cell by its account's recent past. The cell's idle rate in training is
-shrunk towards that of a coarser cell, and that one towards the overall rate. The model is made of
+shrunk towards that of a coarser cell, and that one towards even odds. The model is made of
 counts, so it trains in one pass and gives the same answer under any partitioning.
 """
 
@@ -51,7 +51,7 @@ def predict_idleness(staffing: Staffing, predict_from: date) -> DataFrame:
         F.count_if(training & F.col("is_idle")).alias("idle"), F.count_if(training).alias("rows")
     )
     estimate = F.lit(0.5)
-    for cell in ([], _COARSE, _FINE):
+    for cell in (_COARSE, _FINE):
         within = Window.partitionBy(*cell)
         estimate = _shrunk(F.sum("idle").over(within), F.sum("rows").over(within), estimate)
     # The features allow 4 x 2 x 4 x 3 x 7 cells, whatever the size of the data.

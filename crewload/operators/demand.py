@@ -95,7 +95,7 @@ def _booked_stretches(allocations: DataFrame) -> DataFrame:
     ranges = bookings(allocations).select(
         "username", *RANGE, to_ticks().alias("ticks"), F.lit(1).alias("bookings")
     )
-    return sweep(ranges, ["username"], ["ticks", "bookings"]).where("bookings > 0")
+    return sweep(ranges, ["username"], ["ticks", "bookings"], will_grow=True).where("bookings > 0")
 
 
 def load_segments(allocations: DataFrame) -> DataFrame:

@@ -1,18 +1,13 @@
-"""Connected components, PageRank and set similarity as joins and aggregations.
+"""Connected components and set similarity as joins and aggregations.
 
 Iterations cut their lineage with written tables, so a lost executor costs one step at most.
 """
 
-from math import ceil, log
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewload.operators.skew import BlockedWindow, lookup
-from crewload.session import cached, materialize
-
-_STEPS_PER_TABLE = 10
-_MAX_EDGES_PER_TASK = 5_000_000
+from crewload.session import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -62,37 +57,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """The PageRank ``score`` of each ``node`` of the directed edges ``(node, other, weight)``.
-
-    Nodes without outgoing edges spread their score evenly. That only rescales the solution of
-    ``score = 1 + damping * inflow``, so the steps need no global sum and scores are normalised
-    once at the end. Their absolute errors add up to at most ``tolerance``.
-    """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    ends = edges.selectExpr("stack(2, node, weight, other, NULL) AS (node, weight)")
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("out"), F.count("weight").alias("degree"))
-    shares = lookup(edges, nodes, ["node"]).selectExpr(
-        "node", "other", f"{damping}D * weight / out AS share"
-    )
-    # An edge without weight keeps a node that nothing flows to in the table.
-    flows = materialize(shares.union(nodes.selectExpr("node", "node", "0D")), "flows")
-    scores = flows.select("node").distinct().withColumn("score", F.lit(1.0))
-    has_hub = not nodes.where(F.col("degree") > _MAX_EDGES_PER_TASK).isEmpty()
-    steps = ceil(log(tolerance * (1 - damping) / 2, damping))
-    with cached(flows if has_hub else flows.repartition("node")) as flows:
-        for step in range(1, steps + 1):
-            sent = lookup(flows, scores, ["node"]) if has_hub else flows.join(scores.hint("shuffle_hash"), "node")
-            scores = sent.groupBy(F.expr("other AS node")).agg(
-                F.expr("1 + sum(share * score) AS score")
-            )
-            if step % _STEPS_PER_TABLE == 0 or step == steps:
-                scores = materialize(scores, "scores")
-    (total,) = scores.agg(F.sum("score")).first()
-    return scores.withColumn("score", F.col("score") / total)
-
-
 def half_overlapping_sets(members: DataFrame, min_size: int) -> DataFrame:
     """All pairs of sets, given as distinct ``(name, member)`` rows, with a Jaccard index >= 1/2.
 

@@ -20,7 +20,6 @@ def summarize(counts: DataFrame, calendar: Calendar, *scope: str) -> DataFrame:
         counts.withColumn("type", F.explode(F.array(F.lit(TOTAL), "status")))
         .groupBy(*scope, "period", "type")
         .agg(F.sum("headcount").alias("headcount"))
-        .where("headcount > 0")
         .select(*scope, *calendar.periods.labels(), "type", "headcount")
     )
 

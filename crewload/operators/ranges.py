@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.functions.dates import next_weekday, previous_weekday
-from crewload.operators.skew import lookup
+from crewload.operators.skew import lookup, partition_for_growth
 
 RANGE = ("first_date", "last_date")
 
+# The frame of a running total. The default frame also looks for ties, which takes longer.
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+
 
 def each_date(ranges: DataFrame, first: str = "first_date", last: str = "last_date") -> DataFrame:
     """One row per range and ``date`` in it. Inverted ranges and those lacking an end give none."""
@@ -31,14 +34,19 @@ def trim_weekends(ranges: DataFrame) -> DataFrame:
 
 
 def sweep(
-    ranges: DataFrame, keys: Sequence[str], measures: Sequence[str], weekdays_only: bool = False
+    ranges: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    weekdays_only: bool = False,
+    will_grow: bool = False,
 ) -> DataFrame:
     """Add up overlapping ranges: per key, the disjoint stretches on which all sums are constant.
 
     A range raises its ``measures`` on its first date and lowers them after its last. The steps
     are summed per date before they are shuffled, and a running total gives the level between one
     step and the next. Gaps between ranges come out as stretches of zeros. With ``weekdays_only``
-    weekends do not interrupt a stretch, and stretches start and end on weekdays.
+    weekends do not interrupt a stretch, and stretches start and end on weekdays. Set
+    ``will_grow`` if the stretches are about to be cut into many more rows.
     """
     step_date = next_weekday("step") if weekdays_only else F.col("step")
     steps = (
@@ -49,14 +57,13 @@ def sweep(
         .where(" OR ".join(f"{name} != 0" for name in measures))
     )
     in_order = Window.partitionBy(*keys).orderBy("first_date")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     last_date = F.date_sub(F.lead("first_date").over(in_order), 1)
-    stretches = steps.select(
-        *keys,
-        "first_date",
-        last_date.alias("last_date"),
-        *(F.sum(name).over(so_far).alias(name) for name in measures),
-    ).where("last_date IS NOT NULL")
+    levels = (F.sum(name).over(in_order.rowsBetween(*SO_FAR)).alias(name) for name in measures)
+    stretches = (
+        (partition_for_growth(steps, *keys) if will_grow else steps)
+        .select(*keys, "first_date", last_date.alias("last_date"), *levels)
+        .where("last_date IS NOT NULL")
+    )
     if weekdays_only:
         return stretches.withColumn("last_date", previous_weekday("last_date"))
     return stretches
@@ -75,7 +82,7 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str], over_weekends: bool = F
         ranges.groupBy(*keys, "first_date")
         .agg(F.max("last_date").alias("last_date"), F.count("*").alias("parts"))
         .withColumn("after_gap", after_gap)
-        .withColumn("run", F.count_if("after_gap").over(in_order))
+        .withColumn("run", F.count_if("after_gap").over(in_order.rowsBetween(*SO_FAR)))
         .groupBy(*keys, "run")
         .agg(
             F.min("first_date").alias("first_date"),

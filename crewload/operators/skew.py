@@ -15,12 +15,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     allows, and otherwise splits the hot partition of ``rows`` over many tasks. It can only split
     when both sides come straight from a shuffle and nothing downstream relies on their
     partitioning, which a table just aggregated on ``keys`` would prevent. Joining on a struct of
-    the keys guarantees both.
+    the keys guarantees both, and a hash in front of it keeps the sort for the join cheap.
     """
-    key = F.struct(*keys)
+    key = f"struct({', '.join(keys)})"
     values = [quoted(name) for name in table.columns if name not in keys]
-    keyed = table.select(key.alias("_key"), *values)
-    return rows.join(keyed, key == F.col("_key"), how).drop("_key")
+    keyed = table.selectExpr(f"{key} AS _key", *values)
+    same_key = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key")
+    return rows.join(keyed, same_key, how).drop("_key")
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -46,8 +47,8 @@ def _pick(
 class BlockedWindow:
     """An ordered window per key that never puts all of a key's rows in one task.
 
-    Rows are ordered by ``block`` and then by ``order``. Each block is windowed on its own, and
-    what came before it is carried in from a second window that has one row per block.
+    Rows are ordered by ``block`` and then by ``order``. Each block is windowed on its own, behind
+    one extra row that stands for all earlier blocks. Only those extra rows are windowed per key.
     """
 
     def __init__(self, keys: Sequence[str], block: Column, order: Sequence[Column | str]):
@@ -59,29 +60,41 @@ class BlockedWindow:
 
     def sum_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of ``value`` over the earlier rows, 0 on the first."""
-        total = F.expr("coalesce(_carried, 0) + coalesce(_inside, 0)")
-        return self._before(rows, F.sum, value, total, name)
+        return self._before(rows, F.sum, value, name).fillna({name: 0})
 
     def max_before(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the largest ``value`` of the earlier rows, null on the first."""
-        return self._before(rows, F.max, value, F.expr("greatest(_carried, _inside)"), name)
+        return self._before(rows, F.max, value, name)
 
-    def _before(
-        self, rows: DataFrame, aggregate: Callable, value: Column, combined: Column, name: str
-    ) -> DataFrame:
+    def _before(self, rows: DataFrame, aggregate: Callable, value: Column, name: str) -> DataFrame:
         earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        block_key = [*self.keys, "_block"]
         across = earlier.partitionBy(*self.keys).orderBy("_block")
-        inside = earlier.partitionBy(*block_key).orderBy(*self.order)
-        blocked = rows.withColumn("_block", self.block)
+        inside = earlier.partitionBy(*self.keys, "_block").orderBy("_is_row", *self.order)
+        blocked = rows.withColumns({"_block": self.block, "_is_row": F.lit(True), name: value})
         carried = (
-            blocked.groupBy(*block_key)
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate("_carried").over(across))
+            blocked.groupBy(*self.keys, "_block")
+            .agg(aggregate(name).alias(name))
+            .withColumns({name: aggregate(name).over(across), "_is_row": F.lit(False)})
+            .where(f"{name} IS NOT NULL")
         )
-        windowed = blocked.withColumn("_inside", aggregate(value).over(inside))
         return (
-            lookup(windowed, carried, block_key)
-            .withColumn(name, combined)
-            .drop("_block", "_inside", "_carried")
+            blocked.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, aggregate(name).over(inside))
+            .where("_is_row")
+            .drop("_block", "_is_row")
         )
+
+
+def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the session's full number of partitions.
+
+    Adaptive execution merges partitions that are small now, which starves a step that turns each
+    row into many.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def use_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan that has fewer partitions than cores, before work that is costly per byte."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, *keys) if scanned.rdd.getNumPartitions() < cores else scanned

@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import lookup
+from crewload.operators.skew import lookup, partition_for_growth
 from crewload.operators.validation import unknown_usernames
 
 _PADDING = " \t\N{NO-BREAK SPACE}"
@@ -23,33 +23,33 @@ def _plain(name: str) -> Column:
 
 
 def _edit_keys(names: DataFrame, when_longer: str, when_shorter: str) -> DataFrame:
-    """The keys ``(relation, place, text)`` under which a ``plain`` name meets its neighbours.
+    """The keys ``(text, relation, place)`` under which a ``plain`` name meets its neighbours.
 
     Names that differ by one replaced letter agree once that place is cut out of both. A name
     that is one letter longer equals the other once that letter is cut out; cutting only the first
     of a run of equal letters makes them meet once.
     """
 
-    def key(relation: str, place: str, text: str, condition: str) -> str:
-        fields = f"'{relation}' AS relation, {place} AS place, {text} AS text"
+    def key(text: str, relation: str, place: str, condition: str) -> str:
+        # A long name has many long keys; their digests keep the shuffle linear in its length.
+        compact = f"IF(length({text}) < {_DIGEST_LENGTH}, {text}, sha2({text}, 256))"
+        fields = f"{compact} AS text, '{relation}' AS relation, {place} AS place"
         return f"IF({condition}, struct({fields}), NULL)"
 
-    cut = "overlay(plain PLACING '' FROM letter FOR 1)"
     starts_run = "letter = 1 OR substr(plain, letter, 1) != substr(plain, letter - 1, 1)"
     keys = (
-        key("equal", "0", "plain", "letter = 0"),
-        key(when_shorter, "0", "plain", "letter = 0"),
-        key("replaced", "letter", cut, "letter > 0"),
-        key(when_longer, "0", cut, f"letter > 0 AND ({starts_run})"),
+        key("plain", "equal", "0", "letter = 0"),
+        key("plain", when_shorter, "0", "letter = 0"),
+        key("cut", "replaced", "letter", "letter > 0"),
+        key("cut", when_longer, "0", f"letter > 0 AND ({starts_run})"),
     )
-    # A long name has many long keys; their digests keep the shuffle linear in its length.
-    compact = f"IF(length(text) < {_DIGEST_LENGTH}, text, sha2(text, 256))"
     return (
-        names.selectExpr("*", "explode(sequence(0, length(plain))) AS letter")
+        partition_for_growth(names, *names.columns)
+        .selectExpr("*", "explode(sequence(0, length(plain))) AS letter")
+        .selectExpr("*", "overlay(plain PLACING '' FROM letter FOR 1) AS cut")
         .selectExpr("*", f"inline(array({', '.join(keys)}))")
         .where("relation IS NOT NULL")
-        .withColumn("text", F.expr(compact))
-        .drop("plain", "letter")
+        .drop("plain", "letter", "cut")
     )
 
 
@@ -58,20 +58,22 @@ def suggest_accounts(employees: DataFrame, allocations: DataFrame) -> DataFrame:
 
     Padding and the case of A to Z cost no edit. Ties go to the lowest account.
     """
-    key = ["relation", "place", "text"]
+    key = ["text", "relation", "place"]
+    unknown = (
+        unknown_usernames(employees, allocations)
+        .withColumn("plain", _plain("username"))
+        .withColumn("letters", F.length("plain"))
+    )
+    wanted = _edit_keys(unknown, "slipped in", "left out")
     accounts = employees.where("acc IS NOT NULL").select("acc").distinct()
     index = (
         _edit_keys(accounts.withColumn("plain", _plain("acc")), "left out", "slipped in")
         .groupBy(*key)
         .agg(F.count("*").alias("accounts"), F.min("acc").alias("acc"))
     )
-    unknown = (
-        unknown_usernames(employees, allocations)
-        .withColumn("plain", _plain("username"))
-        .withColumn("letters", F.length("plain"))
-    )
+    # Size estimates know nothing of the many keys per name, so rule out a broadcast.
     found = (
-        lookup(_edit_keys(unknown, "slipped in", "left out"), index, key, "left")
+        lookup(wanted, index.hint("merge"), key, "left")
         .groupBy("username", "bookings", "letters")
         .agg(
             F.expr("coalesce(sum(accounts), 0) AS meetings"),

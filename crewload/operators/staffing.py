@@ -3,8 +3,10 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crewload.operators.calendar import YEAR_2023, Calendar
+from crewload.operators.ranges import RANGE
 from crewload.operators.skew import lookup
 
 
@@ -41,11 +43,19 @@ class Staffing:
         """Keep the allocation rows that meet an SQL condition."""
         return replace(self, allocations=self.allocations.where(condition))
 
-    def of_accounts(self, accounts: DataFrame) -> "Staffing":
-        """Keep the rows of ``accounts``, a table of distinct ``acc`` values."""
-        usernames = accounts.selectExpr("acc AS username")
+    def within(self, windows: DataFrame) -> "Staffing":
+        """Keep what concerns ``windows``, a table with one date range per ``acc``."""
+        ends = ("window_from", "window_to")
+        tenure = {
+            "unit_from": F.greatest("unit_from", "window_from"),
+            "unit_to": F.least("unit_to", "window_to"),
+        }
+        named = windows.select("acc", *RANGE)
+        employees = lookup(self.employees, named.toDF("acc", *ends), ["acc"])
+        bookings = lookup(self.allocations, named.toDF("username", *ends), ["username"])
+        overlapping = bookings.where("from_date <= window_to AND to_date >= window_from")
         return replace(
             self,
-            employees=lookup(self.employees, accounts, ["acc"], "left_semi"),
-            allocations=lookup(self.allocations, usernames, ["username"], "left_semi"),
+            employees=employees.withColumns(tenure).drop(*ends),
+            allocations=overlapping.drop(*ends),
         )

@@ -30,6 +30,7 @@ def workload(staffing: Staffing) -> DataFrame:
         staffing.account,
         [*supply.ATTENDANCE, "ticks"],
         weekdays_only=True,
+        will_grow=len(calendar.months) > 1,
     )
     return stretches.where(supply.AT_WORK)
 

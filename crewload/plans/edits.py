@@ -54,7 +54,7 @@ def incremental_utilization_refresh(
     staffing = read_staffing(spark, data_dir)
     ledger.seed(staffing.employees, staffing.allocations)
     ledger.catch_up(*read_feeds(spark, data_dir), batches)
-    return ledger.weekly.read()
+    return ledger.utilization()
 
 
 def status_restatements(

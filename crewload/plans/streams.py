@@ -29,7 +29,7 @@ def stream_weekly_utilization(
     job = LiveUtilization(spark, output, calendar)
     bookings = replay_table(spark, data_dir, "allocations", output, batches)
     job.start(read_table(spark, data_dir, "employees"), bookings).awaitTermination()
-    return job.weekly.read()
+    return job.utilization()
 
 
 def stream_overbooking_alerts(
@@ -60,7 +60,7 @@ def stream_live_summary(
     job.ledger.seed(staffing.employees, staffing.allocations)
     feeds = (replay_table(spark, data_dir, feed, output, batches) for feed in _FEEDS)
     job.start(*feeds).awaitTermination()
-    return job.ledger.summary()
+    return job.ledger.summary.read()
 
 
 def stream_booking_state(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewload import jobs
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.rosters import stack_sheets
+from crewload.operators.skew import use_all_cores
 from crewload.plans.defaults import MONTH, WEEK_NUMBER
 from crewload.session import working_folder
 from crewload.sources import exports, workbooks
@@ -15,20 +16,28 @@ from crewload.sources.tables import read_table, write_parquet
 from crewload.sources.unit_workbooks import written_summaries
 
 
+def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "workbooks"), "file_path")
+
+
+def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "export_lines"), "file_path", "line_no")
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell on the first tab of every readable workbook, as text under its header."""
-    rows = workbooks.sheet_rows(read_table(spark, data_dir, "workbooks"))
+    rows = workbooks.sheet_rows(_workbooks(spark, data_dir))
     return workbooks.raw_cells(rows)
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every workbook: can it be read, which required columns it lacks, and its row count."""
-    files = workbooks.audit(workbooks.sheet_rows(read_table(spark, data_dir, "workbooks")))
+    files = workbooks.audit(workbooks.sheet_rows(_workbooks(spark, data_dir)))
     return files.select("file_path", "kind", "verdict", "missing", "data_rows")
 
 
 def _ingest(spark: SparkSession, data_dir: str, output: str | None, layout: Layout) -> DataFrame:
-    files = read_table(spark, data_dir, "workbooks").where(F.col("kind") == layout.kind)
+    files = _workbooks(spark, data_dir).where(F.col("kind") == layout.kind)
     loaded = load_workbooks(files, output or working_folder(spark, "workbook-intake"), [layout])
     return loaded[layout.table].drop("org_unit", "extra")
 
@@ -56,7 +65,7 @@ def workbook_weekly_report(
     calendar: Calendar = YEAR_2023,
 ) -> DataFrame:
     """Write the company-wide weekly report from all workbooks, and return its sheets stacked."""
-    files = read_table(spark, data_dir, "workbooks")
+    files = _workbooks(spark, data_dir)
     output = output or working_folder(spark, "workbook-report")
     sheets = jobs.report_from_workbooks(spark, files, output, month, week_number, calendar)
     return stack_sheets(sheets, "headcount", "project", "name")
@@ -71,7 +80,7 @@ def unit_report_workbooks(
     calendar: Calendar = YEAR_2023,
 ) -> DataFrame:
     """Write each unit's own XLSX report, and return the summaries as read from those files."""
-    files = read_table(spark, data_dir, "workbooks")
+    files = _workbooks(spark, data_dir)
     output = output or working_folder(spark, "unit-reports")
     units = jobs.report_per_unit(spark, files, output, month, week_number, calendar)
     return written_summaries(units, output)
@@ -79,13 +88,13 @@ def unit_report_workbooks(
 
 def export_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the CSV lines that cannot be loaded, each with a reason and its raw text."""
-    parsed = exports.parse_lines(read_table(spark, data_dir, "export_lines"))
+    parsed = exports.parse_lines(_export_lines(spark, data_dir))
     output = output or working_folder(spark, "export-intake")
     return write_parquet(exports.rejected_lines(parsed), f"{output}/rejected_lines")
 
 
 def _load(spark: SparkSession, data_dir: str, output: str | None, layout: Layout) -> DataFrame:
-    lines = read_table(spark, data_dir, "export_lines")
+    lines = _export_lines(spark, data_dir)
     loaded = load_exports(lines, output or working_folder(spark, "export-intake"), [layout])
     return loaded[layout.table].drop("extra")
 
@@ -111,7 +120,7 @@ def csv_weekly_report(
     calendar: Calendar = YEAR_2023,
 ) -> DataFrame:
     """Write the weekly report from CSV exports to CSV, and return its sheets stacked."""
-    lines = read_table(spark, data_dir, "export_lines")
+    lines = _export_lines(spark, data_dir)
     output = output or working_folder(spark, "csv-report")
     sheets = jobs.report_from_exports(spark, lines, output, month, week_number, calendar)
     return stack_sheets(sheets, "headcount", "project", "name")

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Broadcast on measured sizes only: estimates miss the rows that a date range expands into.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
@@ -22,7 +25,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_ACTIONS = 8
@@ -38,6 +40,15 @@ def build_session(
     return builder.config(map=RECOMMENDED_SETTINGS | (settings or {})).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session that differs from ``spark`` in ``settings``, leaving the first as it is."""
+    session = spark.newSession()
+    changed_at_runtime = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (changed_at_runtime | settings).items():
+        session.conf.set(name, value)
+    return session
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, where every executor can reach it.
 
@@ -53,12 +64,14 @@ def working_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Cut the lineage of ``rows`` with a written table, which outlives any lost executor."""
-    spark = rows.sparkSession
-    folder = working_folder(spark, purpose)
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+    """Cut the lineage of ``rows`` with a written table, which outlives any lost executor.
+
+    The table is read back in the session ``reader``, by default the one that wrote it.
+    """
+    folder = working_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
@@ -66,6 +79,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions inside the block, and release it afterwards."""
     rows.persist()
     try:
+        # Actions that start side by side would otherwise each compute the missing partitions.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -83,10 +83,9 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
         .where(F.size(missing_headers()) == 0)
         .select("file_path", "header")
     )
+    body = known.where("line_no > 1 AND line != ''")
     # A generator is a barrier to filters, which would otherwise parse a line again for each test.
-    records = known.where("line_no > 1 AND line != ''").withColumn(
-        "fields", F.explode(F.array(_fields(F.col("line"))))
-    )
+    records = body.withColumn("fields", F.explode(F.array(_fields(F.col("line")))))
     dates = {each.kind: each.date_headers for each in layouts}
     hours = {each.kind: each.hour_headers for each in layouts}
     reason = (

@@ -1,6 +1,6 @@
 """Listings and small marker files, on whichever file system Spark itself reads and writes."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,7 @@ class Folder:
         self.location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._absolute = self._system.makeQualified(self._path(self.location))
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -19,7 +20,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The absolute location, with its scheme."""
-        return self._system.makeQualified(self._path(self.location)).toUri().toASCIIString()
+        return self._absolute.toUri().toASCIIString()
 
     def create(self, *subfolders: str) -> None:
         """Make sure that the subfolders exist."""
@@ -63,9 +64,29 @@ class Folder:
         elif noted != purpose:
             raise ValueError(f"{self.location} holds {noted}, not {purpose}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the absolute location."""
+        return self._absolute.getName()
+
     def relative_path(self, uri: Column) -> Column:
         """The path below this folder of a file whose URI Spark reports."""
-        root = self._system.makeQualified(self._path(self.location)).toUri().getPath()
+        root = self._absolute.toUri().getPath()
         encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
         path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.substr(path, F.lit(len(root.rstrip("/")) + 2))
+
+
+def replacing(rows: DataFrame, location: str) -> DataFrameWriter:
+    """A writer for a table of this library, which takes the place of its earlier version.
+
+    The parent folder lists such tables in ``_tables``. Anything else that is in the way is left
+    alone and refused, so a badly chosen output folder cannot cost data.
+    """
+    parent, _, name = location.rpartition("/")
+    folder = Folder(rows.sparkSession, parent)
+    if not folder.holds(f"_tables/{name}"):
+        if folder.holds(name):
+            raise FileExistsError(f"{location} is in the way and was not written by crewload")
+        folder.write_text(f"_tables/{name}")
+    return rows.write.mode("overwrite")

@@ -14,6 +14,8 @@ from crewload import schema
 from crewload.operators.calendar import Calendar
 from crewload.operators.staffing import Staffing
 
+MAX_FURTHER_COLUMNS = 200
+
 # Gives the typed value of the column under a header.
 Converter = Callable[[str], Column]
 
@@ -96,6 +98,23 @@ def missing_headers() -> Column:
     return F.expr(f"array_except(CASE kind {cases} ELSE array() END, coalesce(header, array()))")
 
 
+def with_further_columns(rows: DataFrame) -> DataFrame:
+    """Give each header in ``extra`` a column of its own, unless the files have too many of them.
+
+    A header that is spelt like an earlier column, in any case, gets a trailing underscore.
+    """
+    headers = rows.selectExpr("explode(map_keys(extra))").distinct().take(MAX_FURTHER_COLUMNS + 1)
+    if len(headers) > MAX_FURTHER_COLUMNS:
+        return rows
+    columns = {name.lower(): F.col(name) for name in rows.columns if name != "extra"}
+    for (header,) in sorted(headers):
+        name = header
+        while name.lower() in columns:
+            name += "_"
+        columns[name.lower()] = F.col("extra")[header].alias(name)
+    return rows.select(*columns.values())
+
+
 def sheet_staffing(
     members: DataFrame,
     allocations: DataFrame,

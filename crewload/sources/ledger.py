@@ -1,11 +1,12 @@
 """Stored sheets and utilization tables that follow the change feeds, batch by batch."""
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from crewload.functions.hours import status
 from crewload.operators import headcounts
@@ -13,53 +14,45 @@ from crewload.operators.calendar import Calendar
 from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW, winning_changes
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import describe_weeks, weekly_totals
-from crewload.schema import ALLOCATION_CHANGES, EMPLOYEE_CHANGES
+from crewload.schema import ALLOCATION_CHANGES, EMPLOYEE_CHANGES, PERIOD
 from crewload.session import cached, run_together
 from crewload.sources.versioned import VersionedTable
 
 # The version of the tables as they were before any change.
 SEED = 0
 
-# The time of receipt as a positive number, which serves as the version of the batch ending then.
-_RECEIPT = (
-    "CAST(CAST(received_at - TIMESTAMP_NTZ '0000-12-31' AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
-)
-
-_WEEKS = (
-    StructType()
-    .add("acc", StringType())
-    .add("period", IntegerType())
-    .add("ticks", LongType())
-    .add("working_days", LongType())
-    .add("previous_status", StringType())
-)
-_COUNTS = (
-    StructType()
-    .add("period", IntegerType())
-    .add("status", StringType())
-    .add("headcount", LongType())
-)
+_MICROSECOND = timedelta(microseconds=1)
+
+# Whose weeks a sheet row bears on, and over which dates. A leave bears on all of an account's rows.
+_CLAIM = "acc string, first_date date, last_date date"
+_EMPLOYEE_CLAIM = "struct(acc, DATE '0001-01-01' AS first_date, DATE '9999-12-31' AS last_date)"
+_BOOKING_CLAIM = "struct(username AS acc, from_date AS first_date, to_date AS last_date)"
+
+WEEK_KEY = ("acc", "period")
+WEEK_TOTALS = "acc string, period int, ticks bigint, working_days bigint"
+_SUMMARY = "year int, month int, week_number int, type string, headcount bigint"
 
 
 def receipt_batches(
-    feeds: Sequence[DataFrame], count: int, done: int
+    feeds: Sequence[DataFrame], count: int, done: int, started: int = SEED
 ) -> Iterator[tuple[int, list[DataFrame]]]:
     """Cut the feeds into ``count`` equal spans of receipt time, and yield those after ``done``.
 
-    Each batch comes with its version, the end of its span. A run that is given the last finished
-    version goes on from there, also if the feeds have grown in the meantime.
+    Each batch comes with its version: the microsecond, counted from year 1, before which its
+    changes were received. A batch that was ``started`` but not finished comes first, with the
+    span it had, even if the feeds have grown or are cut differently now.
     """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
     receipts = reduce(DataFrame.union, (feed.select("received_at") for feed in feeds))
-    ends = receipts.selectExpr("explode(array(min(received_at), max(received_at))) AS received_at")
-    first, last = (row[0] for row in ends.selectExpr(_RECEIPT).collect())
+    first, last = receipts.selectExpr("min(received_at)", "max(received_at)").first()
     if first is None:
         return
-    for step in range(1, count + 1):
-        version = first + (last - first) * step // count
+    ends = (first + (last - first) * step // count for step in range(1, count + 1))
+    for version in (started, *((end - datetime.min) // _MICROSECOND + 1 for end in ends)):
         if version > done:
-            span = f"{_RECEIPT} BETWEEN {done + 1} AND {version}"
+            start, end = (datetime.min + each * _MICROSECOND for each in (done, version - 1))
+            span = f"received_at BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
             yield version, [feed.where(span) for feed in feeds]
             done = version
 
@@ -70,24 +63,23 @@ class EditedSheet:
     Deleted rows stay as tombstones, so that a late older edit cannot revive them.
     """
 
-    def __init__(self, spark: SparkSession, location: str, feed: StructType, owner: str):
-        self.row_id, self.owner = feed.names[1], owner
+    def __init__(self, spark: SparkSession, location: str, feed: StructType, claim: str):
+        self.row_id, self.claim = feed.names[1], claim
         about_the_edit = (*EDIT_ORDER, "op", "received_at")
         self.columns = [name for name in feed.names if name not in about_the_edit]
         stored = StructType([feed[name] for name in (*self.columns, *EDIT_ORDER, "op")])
-        self.table = VersionedTable(
-            spark, location, stored.add("previous_owner", StringType()), (self.row_id,)
-        )
+        stored.add("previous_claim", StructType.fromDDL(_CLAIM))
+        self.table = VersionedTable(spark, location, stored, (self.row_id,))
 
     @classmethod
     def of_employees(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The members sheet in ``output/employees``."""
-        return cls(spark, f"{output}/employees", EMPLOYEE_CHANGES, "acc")
+        return cls(spark, f"{output}/employees", EMPLOYEE_CHANGES, _EMPLOYEE_CLAIM)
 
     @classmethod
     def of_allocations(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The allocation sheet in ``output/allocations``."""
-        return cls(spark, f"{output}/allocations", ALLOCATION_CHANGES, "username")
+        return cls(spark, f"{output}/allocations", ALLOCATION_CHANGES, _BOOKING_CLAIM)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the sheet as it was before any edit, unless that has been done."""
@@ -104,7 +96,7 @@ class EditedSheet:
         current = (
             self.table.read(version - 1)
             .join(changes.select(self.row_id).distinct(), self.row_id, "left_semi")
-            .selectExpr(self.row_id, f"{order} AS edit", f"{self.owner} AS previous_owner")
+            .selectExpr(self.row_id, f"{order} AS edit", f"{self.claim} AS previous_claim")
         )
         newer = (
             winning_changes(changes, self.row_id)
@@ -123,122 +115,128 @@ class EditedSheet:
         rows = self.table.read(as_of).where(KEEPS_ROW)
         return rows.selectExpr(*self.columns, "change_id AS last_change_id")
 
-    def owners_touched(self, after: int, upto: int) -> DataFrame:
-        """As ``acc``, the old and new owners of the rows that these versions changed."""
-        owners = f"explode(array({self.owner}, previous_owner)) AS acc"
-        return self.table.patches(after, upto).selectExpr(owners).where("acc IS NOT NULL")
-
-
-class WeeklyTable:
-    """The stored weekly totals. A row without working days marks a deleted one."""
-
-    def __init__(self, spark: SparkSession, output: str, calendar: Calendar):
-        self.calendar = calendar
-        self.table = VersionedTable(spark, f"{output}/weekly", _WEEKS, ("acc", "period"))
-        # Periods are stored as positions, which mean something else on another calendar.
-        self.table.folder.reserve_for(f"the weeks of {calendar}")
-
-    def seed(self, staffing: Staffing) -> None:
-        """Store the totals of ``staffing`` as the first version, unless there is one."""
-        no_status = F.lit(None).cast("string")
-        self.table.replace(SEED, weekly_totals(staffing).withColumn("previous_status", no_status))
-
-    def totals(self, as_of: int | None = None) -> DataFrame:
-        """The rows that exist, in the shape of :func:`weekly_totals`."""
-        return self._with_status(self.table.read(as_of).where("working_days > 0"))
-
-    def read(self) -> DataFrame:
-        """The current weekly utilization."""
-        return describe_weeks(self.totals(), self.calendar)
-
-    def redo(self, version: int, accounts: DataFrame, staffing: Staffing) -> None:
-        """Compute ``accounts`` afresh and store the rows that are new, different or gone."""
-        old = (
-            self.totals(version - 1)
-            .join(accounts, "acc", "left_semi")
-            .selectExpr(
-                "acc", "period", "struct(ticks, working_days) AS old", "status AS previous_status"
-            )
-        )
-        different = (
-            weekly_totals(staffing.of_accounts(accounts))
-            .join(old, self.table.key, "full")
-            .where("old IS DISTINCT FROM struct(ticks, working_days)")
-        )
-        self.table.update(version, different.fillna(0, ["ticks", "working_days"]))
-
-    def add(self, version: int, totals: DataFrame) -> None:
-        """Add the weekly ``totals`` of further bookings to the hours of the stored rows."""
-        more = totals.where("ticks != 0").selectExpr("acc", "period", "ticks AS more")
-        rows = self.totals(version - 1).join(more, self.table.key)
-        changed = {"ticks": F.expr("ticks + more"), "previous_status": F.col("status")}
-        self.table.update(version, rows.withColumns(changed))
-
-    def headcount_changes(self, after: int, upto: int) -> DataFrame:
-        """What these versions add to, and take from, the status counts."""
-        moves = "stack(2, status, 1L, previous_status, -1L) AS (status, headcount)"
-        changed = self._with_status(self.table.patches(after, upto))
-        return changed.selectExpr("period", moves).where("status IS NOT NULL")
-
-    def _with_status(self, rows: DataFrame) -> DataFrame:
-        label = status("ticks", "working_days", self.calendar.full_day)
-        return rows.withColumn("status", F.when(F.col("working_days") > 0, label))
+    def claims_changed(self, version: int) -> DataFrame:
+        """The ``acc`` and date range of the rows that a version changed, before and after."""
+        claims = f"inline(array({self.claim}, previous_claim))"
+        return self.table.patch(version).selectExpr(claims).where("acc IS NOT NULL")
 
 
 class UtilizationLedger:
     """Both sheets, the weekly table and the summary, kept in step with the two change feeds.
 
     A batch commits to the four tables in that order, each step skipping what is already there.
-    The summary's version is therefore the last finished batch.
+    The summary's version is therefore the last finished batch. In the weekly table, a row
+    without working days marks a deleted one.
     """
 
     def __init__(self, spark: SparkSession, output: str, calendar: Calendar):
         self.spark, self.calendar = spark, calendar
         self.employees = EditedSheet.of_employees(spark, output)
         self.allocations = EditedSheet.of_allocations(spark, output)
-        self.weekly = WeeklyTable(spark, output, calendar)
-        self.counts = VersionedTable(spark, f"{output}/status_counts", _COUNTS)
+        weeks = f"{WEEK_TOTALS}, previous_status string"
+        self.weeks = VersionedTable(spark, f"{output}/weekly", weeks, WEEK_KEY)
+        self.summary = VersionedTable(spark, f"{output}/summary", _SUMMARY)
+        # Periods are stored as positions, which mean something else on another calendar.
+        self.weeks.folder.reserve_for(f"the weeks of {calendar}")
 
     def seed(self, employees: DataFrame, allocations: DataFrame) -> None:
         """Store the tables as they are before any change, unless that has been done."""
+        totals = weekly_totals(Staffing(employees, allocations, self.calendar))
+        no_status = F.lit(None).cast("string")
         run_together(
             self.spark,
             partial(self.employees.seed, employees),
             partial(self.allocations.seed, allocations),
-            partial(self.weekly.seed, Staffing(employees, allocations, self.calendar)),
+            partial(self.weeks.replace, SEED, totals.withColumn("previous_status", no_status)),
         )
-        self.counts.replace(SEED, headcounts.status_counts(self.weekly.totals(SEED)))
+        counts = headcounts.status_counts(self._totals(SEED))
+        self.summary.replace(SEED, headcounts.summarize(counts, self.calendar))
 
     def apply(
         self, version: int, employee_changes: DataFrame, allocation_changes: DataFrame
     ) -> None:
-        """Take in one batch, redoing only the accounts that owned or now own an edited row."""
-        done = self.counts.version
+        """Take in one batch, redoing only the weeks of the old and new owners of edited rows."""
+        done, started = self.summary.version, self._started()
         if version <= done:
             return
+        if started not in (done, version):
+            raise ValueError(f"batch {started} must be finished before batch {version}")
         run_together(
             self.spark,
             partial(self.employees.merge, version, employee_changes),
             partial(self.allocations.merge, version, allocation_changes),
         )
-        owners = self.employees.owners_touched(done, version).union(
-            self.allocations.owners_touched(done, version)
-        )
-        sheets = self.employees.read(version), self.allocations.read(version)
-        with cached(owners.distinct()) as touched:
-            self.weekly.redo(version, touched, Staffing(*sheets, self.calendar))
-        counts = self.counts.read(done).unionByName(self.weekly.headcount_changes(done, version))
-        summed = counts.groupBy("period", "status").agg(F.sum("headcount").alias("headcount"))
-        self.counts.replace(version, summed.where("headcount > 0"))
+        with cached(self._touched(version)) as touched:
+            self.weeks.update(version, self._changed_weeks(version, touched))
+        self.summary.replace(version, self._corrected_summary(version))
 
     def catch_up(
         self, employee_changes: DataFrame, allocation_changes: DataFrame, batches: int
     ) -> None:
         """Take in the parts of both feeds that came after the last finished batch."""
-        feeds = [employee_changes, allocation_changes]
-        for version, batch in receipt_batches(feeds, batches, self.counts.version):
+        feeds, done = [employee_changes, allocation_changes], self.summary.version
+        for version, batch in receipt_batches(feeds, batches, done, self._started()):
             self.apply(version, *batch)
 
-    def summary(self) -> DataFrame:
-        """The headcount summary after the last finished batch."""
-        return headcounts.summarize(self.counts.read(), self.calendar)
+    def utilization(self) -> DataFrame:
+        """The weekly utilization after the last finished batch."""
+        return describe_weeks(self._totals(self.summary.version), self.calendar)
+
+    def _started(self) -> int:
+        return max(self.employees.table.version, self.allocations.table.version)
+
+    def _totals(self, as_of: int) -> DataFrame:
+        return self._with_status(self.weeks.read(as_of).where("working_days > 0"))
+
+    def _with_status(self, weeks: DataFrame) -> DataFrame:
+        label = status("ticks", "working_days", self.calendar.full_day)
+        return weeks.withColumn("status", F.when(F.col("working_days") > 0, label))
+
+    def _touched(self, version: int) -> DataFrame:
+        """For each account, one run of whole periods that holds all that its edits can alter."""
+        periods = self.calendar.periods
+        claims = self.employees.claims_changed(version).union(
+            self.allocations.claims_changed(version)
+        )
+        return (
+            self.calendar.clip(claims)
+            .groupBy("acc")
+            .agg(
+                periods.first_date(periods.ending_from(F.min("first_date"))).alias("first_date"),
+                periods.last_date(periods.starting_by(F.max("last_date"))).alias("last_date"),
+            )
+            .where("first_date <= last_date")
+        )
+
+    def _changed_weeks(self, version: int, touched: DataFrame) -> DataFrame:
+        """The touched weekly rows that are now new, different or gone."""
+        opens = self.calendar.periods.first_date()
+        old = (
+            self._totals(version - 1)
+            .join(touched, "acc")
+            .where(opens.between(F.col("first_date"), F.col("last_date")))
+            .selectExpr(*WEEK_KEY, "struct(ticks, working_days) AS old", "status")
+            .withColumnRenamed("status", "previous_status")
+        )
+        sheets = self.employees.read(version), self.allocations.read(version)
+        return (
+            weekly_totals(Staffing(*sheets, self.calendar).within(touched))
+            .join(old, list(WEEK_KEY), "full")
+            .where("old IS DISTINCT FROM struct(ticks, working_days)")
+            .fillna(0, ["ticks", "working_days"])
+        )
+
+    def _corrected_summary(self, version: int) -> DataFrame:
+        """The last summary, with each changed weekly row moved from its old status to its new."""
+        moves = (
+            self._with_status(self.weeks.patch(version))
+            .selectExpr("period", "stack(2, status, 1, previous_status, -1) AS (status, headcount)")
+            .where("status IS NOT NULL")
+        )
+        return (
+            self.summary.read(version - 1)
+            .unionByName(headcounts.summarize(moves, self.calendar))
+            .groupBy(*PERIOD, "type")
+            .agg(F.sum("headcount").alias("headcount"))
+            .where("headcount > 0")
+        )

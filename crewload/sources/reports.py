@@ -14,7 +14,7 @@ from crewload.operators.headcounts import in_reading_order
 from crewload.operators.staffing import Staffing
 from crewload.schema import ALLOCATED, IDLE, NOT_FULL, PERIOD, STATUSES, SUMMARY, TOTAL
 from crewload.session import cached, run_together
-from crewload.sources.files import Folder
+from crewload.sources.files import Folder, replacing
 from crewload.sources.tables import (
     Writer,
     read_by_period,
@@ -49,11 +49,15 @@ def write_report(
     if strict:
         validation.require_dates(staffing)
     with cached(rosters.placements(staffing)) as placed:
-        run_together(placed.sparkSession, placed.count, partial(quarantine, staffing, output))
         sheets = rosters.report_sheets(placed, staffing)
         sheets[SUMMARY] = in_reading_order(sheets[SUMMARY])
         tables = {SHEET_FOLDERS[name]: rows for name, rows in sheets.items()}
-        return dict(zip(sheets, write_tables(tables, output, write).values(), strict=True))
+        stored, _ = run_together(
+            placed.sparkSession,
+            partial(write_tables, tables, output, write),
+            partial(quarantine, staffing, output),
+        )
+    return {name: stored[SHEET_FOLDERS[name]] for name in sheets}
 
 
 def _period_path(labels: Iterable[int]) -> str:
@@ -121,12 +125,12 @@ class PublishedReports:
 
     def _replace(self, sheet: str, rows: DataFrame, empty_periods: set[str]) -> None:
         name = SHEET_FOLDERS[sheet]
-        self.folder.create(name)
-        write_by_period(rows, self.folder / name, keep_other_periods=True)
+        table = self.folder / name
+        write_by_period(rows, table, keep_other_periods=True)
         # Spark replaces only the periods it has rows for; the others would keep their old rows.
         for period in empty_periods:
             if self.folder.holds(f"{name}/{period}"):
-                write_parquet(rows.drop(*PERIOD).where("false"), self.folder / f"{name}/{period}")
+                replacing(rows.drop(*PERIOD).where("false"), table).parquet(f"{table}/{period}")
         self.folder.write_text(f"_schemas/{name}.json", rows.schema.json())
 
     def _record(self, periods: set[str]) -> None:

@@ -12,6 +12,7 @@ from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.staffing import Staffing
 from crewload.schema import OPTIONAL_ALLOCATION_COLUMNS, PERIOD, TABLES, InputError
 from crewload.session import run_together
+from crewload.sources.files import replacing
 
 Writer = Callable[[DataFrame, str], DataFrame]
 
@@ -106,11 +107,11 @@ def read_feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Store ``rows`` in place of any earlier version, and return the stored table."""
-    rows.write.mode("overwrite").parquet(folder)
+    replacing(rows, folder).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def flat_columns(rows: DataFrame) -> DataFrame:
+def _flat_columns(rows: DataFrame) -> DataFrame:
     """Turn nested values, which have no place in a spreadsheet cell, into JSON text."""
     nested = T.MapType | T.ArrayType | T.StructType
     names = [field.name for field in rows.schema if isinstance(field.dataType, nested)]
@@ -119,8 +120,8 @@ def flat_columns(rows: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Store ``rows`` as CSV with headers in place of any earlier version, and read them back."""
-    flat = flat_columns(rows)
-    flat.write.mode("overwrite").options(**_CSV_OPTIONS).csv(folder)
+    flat = _flat_columns(rows)
+    replacing(flat, folder).options(**_CSV_OPTIONS).csv(folder)
     # With the default null marker, the reader could not tell "" from an absent value.
     reader = rows.sparkSession.read.schema(flat.schema).options(**_CSV_OPTIONS, nullValue="\0")
     return reader.csv(folder)
@@ -141,8 +142,7 @@ def write_by_period(rows: DataFrame, folder: str, keep_other_periods: bool = Fal
     Rebalancing gives a small period one file and splits a large one over many tasks.
     """
     (
-        rows.hint("rebalance", *PERIOD)
-        .write.mode("overwrite")
+        replacing(rows.hint("rebalance", *PERIOD), folder)
         .option("partitionOverwriteMode", "dynamic" if keep_other_periods else "static")
         .partitionBy(*PERIOD)
         .parquet(folder)

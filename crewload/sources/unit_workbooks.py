@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from crewload.functions.text import quoted
 from crewload.operators.rosters import row_order
-from crewload.operators.skew import lookup
+from crewload.operators.skew import lookup, partition_for_growth
 from crewload.schema import SUMMARY
 from crewload.sources import xlsx
 from crewload.sources.files import Folder
 from crewload.sources.layouts import field
-from crewload.sources.tables import flat_columns
 from crewload.sources.workbooks import sheet_rows
 
 # A sheet holds 1,048,576 rows with its header. Longer rosters continue on further sheets.
@@ -43,18 +42,24 @@ def report_file_name() -> Column:
 def _writer(root: str, headers: dict[str, list[str]], max_rows: int) -> Callable:
     """The task that writes the files of the units in its partition.
 
-    Each sheet of a file opens with a row without values, which stands for the header.
+    Each sheet of a file opens with a row that has no cells, only the unit's ``further`` headers.
+    These take the place of a sheet's ``extra`` column.
     """
     names = list(headers)
 
     def tabs(rows: Iterator[dict]) -> Iterator[tuple[str, Iterator]]:
         for number, sheet in groupby(rows, itemgetter("sheet")):
-            name, cells = names[number], itemgetter(f"cells_{number}")
-            values = (list(cells(row).values()) for row in islice(sheet, 1, None))
-            yield name, chain([headers[name]], islice(values, max_rows))
+            name, opening = names[number], next(sheet)
+            own = [column for column in headers[name] if column != "extra"]
+            further = opening["further"] if "extra" in headers[name] else []
+            values = (
+                [*map(cells.get, own), *map(dict(cells.get("extra", ())).get, further)]
+                for cells in map(itemgetter(f"cells_{number}"), sheet)
+            )
+            yield name, chain([own + further], islice(values, max_rows))
             for part, first in zip(count(2), values):
                 rest = islice(values, max_rows - 1)
-                yield f"{name} ({part})", chain([headers[name], first], rest)
+                yield f"{name} ({part})", chain([own + further, first], rest)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
@@ -79,6 +84,15 @@ def _stored_files(output: Folder) -> DataFrame:
     return files.select("_metadata.file_name", "content")
 
 
+def _further_headers(units: DataFrame, sheets: dict[str, DataFrame]) -> DataFrame:
+    """Each unit with the sorted keys that its rows have in ``extra``."""
+    headers = units.selectExpr("org_unit", "CAST(NULL AS STRING) AS header")
+    for sheet in sheets.values():
+        if "extra" in sheet.columns:
+            headers = headers.union(sheet.selectExpr("org_unit", "explode(map_keys(extra))"))
+    return headers.groupBy("org_unit").agg(F.expr("sort_array(collect_set(header)) AS further"))
+
+
 def write_unit_workbooks(
     units: DataFrame, sheets: dict[str, DataFrame], output: str, max_rows: int = MAX_SHEET_ROWS
 ) -> int:
@@ -87,25 +101,23 @@ def write_unit_workbooks(
     A file gets its name only once it is complete, so a stopped run can simply be started again.
     Returns the number of files written.
     """
-    spark = units.sparkSession
-    folder = Folder(spark, output)
+    folder = Folder(units.sparkSession, output)
     folder.create(_REPORTS, _UNFINISHED)
     pending = units.select("org_unit", report_file_name().alias("file_name")).join(
         _stored_files(folder).select("file_name"), "file_name", "left_anti"
     )
-    rows = pending.selectExpr("org_unit", f"explode(sequence(0, {len(sheets) - 1})) AS sheet")
+    every_sheet = F.explode(F.lit(list(range(len(sheets)))))
+    rows = _further_headers(units, sheets).withColumn("sheet", every_sheet)
     headers = {}
     for number, (name, sheet) in enumerate(sheets.items()):
         headers[name] = [column for column in sheet.columns if column != "org_unit"]
         cells = F.struct(*map(quoted, headers[name])).alias(f"cells_{number}")
-        part = flat_columns(sheet).select(
+        part = sheet.select(
             "org_unit", F.lit(number).alias("sheet"), row_order(name).alias("row_order"), cells
         )
         rows = rows.unionByName(part, allowMissingColumns=True)
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        lookup(rows, pending, ["org_unit"])
-        .repartition(tasks, "file_name")
+        partition_for_growth(lookup(rows, pending, ["org_unit"]), "file_name")
         .sortWithinPartitions("file_name", "sheet", "row_order")
         .mapInArrow(_writer(folder.uri, headers, max_rows), "file_name string")
         .count()

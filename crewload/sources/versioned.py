@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from crewload.operators.skew import last_per
-from crewload.sources.files import Folder
+from crewload.sources.files import Folder, replacing
 
 _COMMITS = "_commits"
 _SNAPSHOT = "snapshot"
@@ -26,13 +26,13 @@ class VersionedTable:
         self,
         spark: SparkSession,
         location: str,
-        schema: StructType,
+        schema: StructType | str,
         key: tuple[str, ...] = (),
         max_patches: int = 24,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.max_patches = max_patches
 
@@ -57,11 +57,9 @@ class VersionedTable:
             rows = rows.unionByName(kept)
         return rows.drop("_version")
 
-    def patches(self, after: int, upto: int) -> DataFrame:
-        """All the rows that :meth:`update` stored after one version, up to another."""
-        versions = (version for kind, version in self._commits() if kind == _PATCH)
-        names = [f"{_PATCH}-{version}" for version in versions if after < version <= upto]
-        return self._load(names).drop("_version")
+    def patch(self, version: int) -> DataFrame:
+        """The rows that :meth:`update` stored as ``version``."""
+        return self._load([f"{_PATCH}-{version}"]).drop("_version")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table from ``version`` on."""
@@ -92,5 +90,15 @@ class VersionedTable:
         name = f"{kind}-{version}"
         if not self.folder.holds(f"{_COMMITS}/{name}"):
             stamped = rows.select(*self.schema.names, F.expr(f"{version}L AS _version"))
-            stamped.write.mode("overwrite").parquet(self.folder / name)
+            replacing(stamped, self.folder / name).parquet(self.folder / name)
             self.folder.write_text(f"{_COMMITS}/{name}")
+
+
+class SummedTable(VersionedTable):
+    """A table whose patches add to the numbers of their keys, so an update need not read it."""
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """Each key's sums over all versions up to ``as_of``, by default the latest."""
+        snapshots, patches = self._layers(as_of)
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
+        return self._load(snapshots + patches).groupBy(*self.key).agg(*sums)

@@ -37,27 +37,29 @@ _ROWS_PER_BATCH = 5_000
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The XLSX files in and below ``folder``, as a ``workbooks`` table.
 
-    A file's unit is the first folder of its relative path. It is of kind ``members`` or
-    ``allocations`` if its name holds "member" or "allocation".
+    A file's unit is the first subfolder on its path, or else ``folder`` itself. It is of kind
+    ``members`` or ``allocations`` if its name holds "member" or "allocation".
     """
     files = spark.read.format("binaryFile").load(
         folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
     )
-    relative_path = Folder(spark, folder).relative_path
+    root = Folder(spark, folder)
     filled = files.select(
-        relative_path(F.col("_metadata.file_path")).alias("file_path"),
+        root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
     # Spark lists a file of no bytes but gives it no row, and an empty upload must be reported.
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     empty = listed.select(
-        relative_path(F.col("uri")).alias("file_path"), F.lit(b"").alias("content")
+        root.relative_path(F.col("uri")).alias("file_path"), F.lit(b"").alias("content")
     ).join(filled.select("file_path"), "file_path", "left_anti")
     name = F.lower(F.substring_index("file_path", "/", -1))
     return filled.unionByName(empty, allowMissingColumns=True).select(
         "file_path",
-        F.regexp_extract("file_path", "^([^/]*)/", 1).alias("org_unit"),
+        F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1))
+        .otherwise(root.name)
+        .alias("org_unit"),
         F.when(name.contains("allocation"), ALLOCATIONS.kind)
         .when(name.contains("member"), MEMBERS.kind)
         .otherwise("other")
@@ -101,10 +103,6 @@ def sheet_rows(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
     Every file also has one row without a ``row_no``, so empty and unreadable files stay visible.
     """
     files = workbooks.select(*WORKBOOKS.names)
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        # Unpacking costs far more per byte than the scan that sized these partitions.
-        files = files.repartition(cores, "file_path")
     rows = files.mapInArrow(_unpacker(None if all_tabs else 1), _SHEET_ROWS)
     missing = F.nullif(F.array_join(missing_headers(), ","), F.lit(""))
     return rows.withColumn("missing", F.when(F.col("problem").isNull(), missing)).withColumn(

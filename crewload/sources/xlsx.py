@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from numbers import Number
+from string import digits
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
@@ -93,7 +94,8 @@ def _rows(elements: Iterable[Element], strings: list[str]) -> Iterator[SheetRow]
         namespace = row.tag.removesuffix("row")
         texts, numeric, place = {}, set(), -1
         for cell in row.findall(f"{namespace}c"):
-            place = _column_index(cell.get("r")) if cell.get("r") else place + 1
+            letters = cell.get("r", "").rstrip(digits)
+            place = _column_index(letters) if letters else place + 1
             kind, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
             if kind == "inlineStr":
                 text = "".join(map(_text, cell.findall(f"{namespace}is")))
@@ -112,10 +114,9 @@ def _rows(elements: Iterable[Element], strings: list[str]) -> Iterator[SheetRow]
             yield number, [texts.get(each) for each in places], [each in numeric for each in places]
 
 
-def _column_index(reference: str) -> int:
-    letters = reference.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"no sheet has a cell {reference}")
+def _column_index(letters: str) -> int:
+    if len(letters) > 3 or not letters.isascii():
+        raise ValueError(f"no sheet has a column {letters}")
     index = 0
     for letter in letters:
         index = index * 26 + ord(letter) - ord("A") + 1

@@ -3,54 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from crewload.functions.dates import WORKWEEK
-from crewload.functions.hours import to_hours
+from crewload.functions.hours import status, to_hours
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.demand import booked_ranges
 from crewload.operators.staffing import Staffing
-from crewload.operators.utilization import weekly_totals
+from crewload.operators.utilization import describe_weeks, weekly_totals
 from crewload.operators.validation import UNDATED_BOOKING
 from crewload.schema import ALLOCATIONS
 from crewload.session import cached
-from crewload.sources.ledger import WeeklyTable
-from crewload.sources.versioned import VersionedTable
+from crewload.sources.ledger import SEED, WEEK_KEY, WEEK_TOTALS
+from crewload.sources.versioned import SummedTable, VersionedTable
 from crewload.streaming.feeds import start_versions
 
-_OVERBOOKED_DAYS = (
-    StructType()
-    .add("username", StringType())
-    .add("date", DateType())
-    .add("hours", DoubleType())
-    .add("bookings", LongType())
-)
+_OVERBOOKED_DAYS = "username string, date date, hours double, bookings bigint"
 
 
 class LiveUtilization:
     """Keeps the weekly utilization of a fixed staff current.
 
-    Everyone starts out idle. Hours add up over bookings, so a batch's own weekly totals are all
-    that has to be added, and earlier bookings are never read again.
+    Everyone starts out idle. Hours add up over bookings, so a batch stores only its own weekly
+    hours, and neither earlier bookings nor the stored table are read again.
     """
 
     def __init__(self, spark: SparkSession, output: str, calendar: Calendar = YEAR_2023):
         self.spark, self.output, self.calendar = spark, output, calendar
-        self.weekly = WeeklyTable(spark, output, calendar)
+        self.weeks = SummedTable(spark, f"{output}/weekly", WEEK_TOTALS, WEEK_KEY)
+        self.weeks.folder.reserve_for(f"the summed weeks of {calendar}")
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", ALLOCATIONS)
 
     def start(
         self, employees: DataFrame, allocations: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume following the stream ``allocations``."""
-        unbooked = self.spark.createDataFrame([], ALLOCATIONS).limit(0)
-        self.weekly.seed(Staffing(employees, unbooked, self.calendar))
+        unbooked = self.spark.createDataFrame([], ALLOCATIONS).where("false")
+        self.weeks.replace(SEED, weekly_totals(Staffing(employees, unbooked, self.calendar)))
 
         def store(version: int, batch: DataFrame) -> None:
             self.quarantine.update(version, batch.where(UNDATED_BOOKING))
-            self.weekly.add(version, weekly_totals(Staffing(employees, batch, self.calendar)))
+            more = weekly_totals(Staffing(employees, batch, self.calendar)).where("ticks != 0")
+            self.weeks.update(version, more.withColumn("working_days", F.expr("0L")))
 
-        return start_versions(allocations, store, self.weekly.table, self.output, every)
+        return start_versions(allocations, store, self.weeks, self.output, every)
+
+    def utilization(self) -> DataFrame:
+        """The weekly utilization after the last finished batch."""
+        label = status("ticks", "working_days", self.calendar.full_day)
+        return describe_weeks(self.weeks.read().withColumn("status", label), self.calendar)
 
 
 class OverbookingAlerts:

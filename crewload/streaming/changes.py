@@ -7,7 +7,6 @@ with the feed, and belongs in RocksDB, which the recommended session settings se
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW
@@ -48,7 +47,7 @@ class LiveSummary:
             feeds = (batch.dropna(subset=side).select(f"{side}.*") for side in both.columns)
             self.ledger.apply(version, *feeds)
 
-        return start_versions(both, store, self.ledger.counts, self.output, every)
+        return start_versions(both, store, self.ledger.summary, self.output, every)
 
 
 class BookingStates:
@@ -56,8 +55,7 @@ class BookingStates:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        schema = StructType.fromDDL(_BOOKING_STATES)
-        self.table = VersionedTable(spark, f"{output}/states", schema, ("alloc_row_id",))
+        self.table = VersionedTable(spark, f"{output}/states", _BOOKING_STATES, ("alloc_row_id",))
 
     def start(self, allocation_changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following the stream."""
@@ -89,8 +87,7 @@ class ChangeActivity:
 
     def __init__(self, spark: SparkSession, output: str, late_after_hours: int = 24):
         self.output, self.late_after_hours = output, late_after_hours
-        schema = StructType.fromDDL(_ACTIVITY)
-        self.table = VersionedTable(spark, f"{output}/activity", schema, ("date", "op"))
+        self.table = VersionedTable(spark, f"{output}/activity", _ACTIVITY, ("date", "op"))
 
     def start(self, allocation_changes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following the stream."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from crewload.schema import TABLES
-from crewload.sources.files import Folder
+from crewload.sources.files import Folder, replacing
 from crewload.sources.tables import read_table
 from crewload.sources.versioned import VersionedTable
 
@@ -34,9 +34,8 @@ def replay_table(
     if not landing.holds(f"_{table}_copied"):
         rows = read_table(spark, data_dir, table)
         rows_per_file = ceil(rows.count() / batches)
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(
-            landing / table
-        )
+        writer = replacing(rows, landing / table).option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(landing / table)
         landing.write_text(f"_{table}_copied")
     files = spark.read.schema(TABLES[table]).parquet(landing / table).inputFiles()
     return read_feed(spark, landing / table, table, ceil(len(files) / batches))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from crewload.operators.skew import use_all_cores
 from crewload.schema import WORKBOOKS
 from crewload.session import cached, run_together
 from crewload.sources import layouts, workbooks
@@ -40,7 +41,7 @@ class WorkbookIntake:
         return workbooks.unit_readiness(self.tables["files"].read())
 
     def _store(self, version: int, uploads: DataFrame) -> None:
-        with cached(workbooks.sheet_rows(uploads)) as rows:
+        with cached(workbooks.sheet_rows(use_all_cores(uploads, "file_path"))) as rows:
             *contents, files = (
                 partial(self.tables[name].update, version, cut(rows))
                 for name, cut in _TABLES.items()

@@ -121,7 +121,7 @@ class Interrupted(Exception):
 
 
 def interrupt(monkeypatch, owner, name: str, when) -> None:
-    """Make ``owner.name`` fail, instead of running, the first time ``when`` accepts its arguments."""
+    """Make ``owner.name`` fail instead of running, once, when ``when`` accepts its arguments."""
     original, pending = getattr(owner, name), [True]
 
     def failing(*args, **kwargs):

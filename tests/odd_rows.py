@@ -7,10 +7,10 @@ overlaps, inverted ranges and the edges of weeks, months and years all meet each
 from datetime import date, datetime, timedelta
 from random import Random
 
-ACCOUNTS = [None, "", " ", "ann", "Ann", "ann ", "anna", "bob", "bo", "P1", "é", "é", "😀"]
-ACCOUNTS += ["￮", *(f"user{number}" for number in range(16))]
-STRANGERS = ["\tANN ", "an", "annn", "nan", "x", "É", "😀😀", "user", "user1x", "q" * 70]
-PROJECTS = [None, "", "P1", "p1", "P2", "P3", "P4", "😀", "￮"]
+ACCOUNTS = [None, "", " ", "ann", "Ann", "ann ", "anna", "bob", "bo", "P1", "é", "e\u0301", "😀"]
+ACCOUNTS += ["\uffee", *(f"user{number}" for number in range(16))]
+STRANGERS = ["\tANN\u00a0", "an", "annn", "nan", "x", "É", "😀😀", "user", "user1x", "q" * 70]
+PROJECTS = [None, "", "P1", "p1", "P2", "P3", "P4", "😀", "\uffee"]
 TITLES = [None, "", "Developer", "Developer", "Tester"]
 HOURS = [None, 0, -8, 8, 8, 8, 8, 4, 4, 4, 2, 16, 30, "4.1", "3.8", "0.1"]
 LANDMARKS = [
@@ -21,7 +21,7 @@ LANDMARKS = [
     ).split()
 ]
 TYPED = [None, "", "3", " 2\t", "+05", "-1", "0", "6", "7", "13", "4", "2.0", "٣", "9" * 30, "1\n"]
-TYPED += ["0" * 30 + "1", " 3", "\v2\f", "+", "1 2"]
+TYPED += ["0" * 30 + "1", "\u00a03", "\v2\f", "+", "1 2"]
 
 
 def _range(draw: Random, lengths: list[int], missing: float) -> tuple[date | None, date | None]:
@@ -84,14 +84,15 @@ def _feed(draw: Random, make, row_id: str, sheet: list[dict], count: int) -> lis
 def _export_lines(draw: Random) -> list[dict]:
     dates = ["2023-03-06", "2023-03-10 09:30:00", '"2023-03-10"', ""] * 9
     dates += ["2023-02-30", "2023-3-6", "2023-03-06 24:00:00", " 2023-03-06", "0000-01-01"]
-    hours = ["8", "8", "4", "", "-0.00005", "1234567.123456"] * 3 + ["12345678", "8.", "+8", '"4,5"']
+    hours = ["8", "8", "4", "", "-0.00005", "1234567.123456"] * 3
+    hours += ["12345678", "8.", "+8", '"4,5"']
     texts = ["ann", "bob", "cy", " ann ", '"a,""b"""', '""', "", "é"] * 9 + ['a"b', '"a', '"a"b']
     members = "Acc,Name,Branch,Job Title,In SDU From,In SDU To,Off Type,Off From,Off To"
     headers = {
-        "a/members.csv": "﻿" + members,
+        "a/members.csv": "\ufeff" + members,
         "B/members.csv": members + ",Acc,,Checked",
         "c/members.csv": members.lower(),
-        "a/allocations.csv": '﻿"Hours / Day",Username,From Date,To Date',
+        "a/allocations.csv": '\ufeff"Hours / Day",Username,From Date,To Date',
         "B/old-allocations.csv": "Username,Project,From Date,To Date,Hours / Day,Name,Note,To Date",
         "c/allocations.csv": '"Username,From Date,To Date,Hours / Day',
         "c/notes.csv": members,
@@ -103,7 +104,7 @@ def _export_lines(draw: Random) -> list[dict]:
             for name in header.split(",")
         ]
         body = [",".join(map(draw.choice, pools)) for _ in range(25)]
-        body += ["", " ", header, header.lstrip("﻿"), body[0] + ",", body[1]]
+        body += ["", " ", header, header.lstrip("\ufeff"), body[0] + ",", body[1]]
         lines += [
             {"file_path": path, "line_no": number, "line": line}
             for number, line in enumerate([header, *body], 1)

@@ -10,7 +10,7 @@ from tests.helpers import dates_between
 
 
 def labels_of(calendar: Calendar, day: date) -> tuple:
-    return next(each.labels for each in calendar.periods if each.first_date <= day <= each.last_date)
+    return next(labels for labels, first, last in calendar.periods if first <= day <= last)
 
 
 def test_2023_has_260_weekdays_in_59_periods():
@@ -62,7 +62,10 @@ def test_weekday_arithmetic_agrees_with_counting(spark):
     firsts = dates_between(date(1969, 12, 20), date(1970, 1, 10))
     pairs = [(first, first + timedelta(length)) for first in firsts for length in range(-9, 17)]
     results = spark.createDataFrame(pairs, "first_date date, last_date date").select(
-        "*", dates.weekday_count(), dates.next_weekday("last_date"), dates.previous_weekday("last_date")
+        "*",
+        dates.weekday_count(),
+        dates.next_weekday("last_date"),
+        dates.previous_weekday("last_date"),
     )
     for first, last, count, following, preceding in results.collect():
         assert max(count, 0) == sum(day.weekday() < 5 for day in dates_between(first, last))

@@ -38,7 +38,7 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, sample_di
         ordered = [lines[number] for number in sorted(lines)]
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(f"{line}\r\n" for line in ordered).encode())
-        ordered[0] = ordered[0].removeprefix("﻿")
+        ordered[0] = ordered[0].removeprefix("\ufeff")
         expected += [(name, number, line) for number, line in enumerate(ordered, 1)]
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1000)
@@ -46,23 +46,24 @@ def test_lines_keep_their_numbers_when_files_are_read_in_splits(spark, sample_di
 
 
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
-    texts = [None, "", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash", "Đà", "#1", "\\"]
+    texts = [None, "", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "back\\slash"]
+    texts += ["Đà", "#1", "\\"]
     rows = spark.createDataFrame([(text, text) for text in texts], "a string, b string")
-    assert tuples(write_csv(rows, str(tmp_path))) == tuples(rows)
+    assert tuples(write_csv(rows, f"{tmp_path}/rows")) == tuples(rows)
 
 
 def test_a_report_from_a_folder_keeps_further_columns_and_sets_lines_aside(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/members.csv").write_text(f'{MEMBERS}\n" Lê, ""A"" ",ann,,,,,,,\n', "utf-8")
     (tmp_path / "in/allocations.csv").write_text(
-        "Client,Username,From Date,To Date,Hours / Day,Client,\n"
-        "Acme,ann,2023-03-06,2023-03-10 17:00:00,8,Other,loose\n"
-        "Acme,ann,2023-03-06,2023-03-10,8h,,\n"
-        "Acme,ann,2023-03-06,,8,,\n"
+        "Client,Username,From Date,To Date,Hours / Day,Client,,Branch,USERNAME\n"
+        "Acme,ann,2023-03-06,2023-03-10 17:00:00,8,Other,loose,North,Ann\n"
+        "Acme,ann,2023-03-06,2023-03-10,8h,,,,\n"
+        "Acme,ann,2023-03-06,,8,,,,\n"
     )
     sheets = jobs.report_from_exports(spark, f"{tmp_path}/in", f"{tmp_path}/out", 3, 2)
-    extra = '{"Client":"Acme","Client#6":"Other","#7":"loose"}'
-    assert tuples(sheets[ALLOCATED], "name", "extra") == [(' Lê, "A" ', extra)]
+    further = ("Client", "Client#6", "#7", "alloc_Branch", "USERNAME_")
+    assert tuples(sheets[ALLOCATED], *further) == [("Acme", "Other", "loose", "North", "Ann")]
     parts = (tmp_path / "out/allocated").glob("*.csv")
     rows = [row for part in parts for row in csv.DictReader(part.read_text("utf-8").splitlines())]
     assert [row["name"] for row in rows] == [' Lê, "A" ']

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from crewload.operators import graphs
+from crewload.operators.page_rank import page_rank
 from crewload.plans import staffing
 from tests.helpers import stated, tuples
 
@@ -36,20 +37,20 @@ def test_long_chains_and_stars_are_each_one_component(spark):
 def test_pull_rank_solves_the_page_rank_equations(spark, sample_dir):
     moves = [tuple(row.values())[:3] for row in stated(sample_dir, "project_moves")]
     ranks = staffing.project_pull_rank(spark, sample_dir).collect()
-    assert {row.project: row.score for row in ranks} == pytest.approx(exact_page_rank(moves), abs=1e-9)
+    scores = {row.project: row.score for row in ranks}
+    assert scores == pytest.approx(exact_page_rank(moves), abs=1e-9)
     for row in ranks:
         assert row.moves_in == sum(count for _, to, count in moves if to == row.project)
         assert row.moves_out == sum(count for source, _, count in moves if source == row.project)
 
 
-@pytest.mark.parametrize("hub_edges", [2, 1000])
-def test_page_rank_with_dead_ends_cycles_and_a_hub(spark, monkeypatch, hub_edges):
-    monkeypatch.setattr(graphs, "_MAX_EDGES_PER_TASK", hub_edges)
+@pytest.mark.parametrize("edges_per_task", [2, 1000])
+def test_page_rank_with_dead_ends_cycles_and_a_hub(spark, edges_per_task):
     edges = [("hub", other, weight) for weight, other in enumerate(["", "a", "b", "end"], 1)]
     edges += [("a", "b", 1), ("b", "a", 7), ("", "hub", 2), ("x", "x", 1)]
     frame = spark.createDataFrame(edges, "node string, other string, weight long")
-    scores = dict(graphs.page_rank(frame, tolerance=1e-3).collect())
-    assert sum(abs(scores[node] - score) for node, score in exact_page_rank(edges).items()) < 1e-3
+    scores = dict(page_rank(frame, edges_per_task=edges_per_task).collect())
+    assert sum(abs(scores[node] - score) for node, score in exact_page_rank(edges).items()) < 1e-9
 
 
 def test_all_half_overlapping_sets_are_found(spark):

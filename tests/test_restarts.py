@@ -8,7 +8,7 @@ from crewload import Calendar
 from crewload.plans import edits, streams
 from crewload.plans.statements import statement_of
 from crewload.sources.files import Folder
-from crewload.sources.ledger import EditedSheet, WeeklyTable
+from crewload.sources.ledger import EditedSheet, UtilizationLedger
 from crewload.streaming.bookings import LiveUtilization, OverbookingAlerts
 from crewload.streaming.changes import LeaveConflicts
 from crewload.streaming.feeds import read_feed
@@ -43,7 +43,7 @@ def before_second_commit(table_name: str):
         (edits.incremental_utilization_refresh, "weekly"),
         (streams.stream_weekly_utilization, "weekly"),
         (streams.stream_overbooking_alerts, "alerts"),
-        (streams.stream_live_summary, "status_counts"),
+        (streams.stream_live_summary, "summary"),
         (streams.stream_booking_state, "states"),
     ],
 )
@@ -55,12 +55,14 @@ def test_an_interrupted_job_resumes(spark, odd_dir, tmp_path, monkeypatch, job,
     assert_same_rows(result.toArrow(), run_sql(odd_dir, statement_of(job)))
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(
+    spark, odd_dir, tmp_path, monkeypatch
+):
     write_text = Folder.write_text
 
     def commit_then_fail(folder, name, text=""):
         write_text(folder, name, text)
-        if name.endswith("patch-2"):
+        if name == "_commits/patch-2":
             raise Interrupted
 
     job = streams.stream_change_activity
@@ -102,17 +104,18 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch)
 
 def test_a_refresh_rewrites_only_the_old_and_new_owners_weeks(spark, tmp_path):
     week = ("2023-03-06", "2023-03-10")
+    handed_over = change(1, "update", "2023-01-05", alloc_row_id=1, **booking("bob", *week))
     data = write_data(
         tmp_path / "data",
         employees=[{"acc": acc} for acc in ("ann", "bob", "cy")],
         allocations=[booking("ann", *week), booking("cy", *week)],
-        allocation_changes=[change(1, "update", "2023-01-05", alloc_row_id=1, **booking("bob", *week))],
+        allocation_changes=[handed_over],
     )
     edits.incremental_utilization_refresh(spark, data, str(tmp_path))
     written = spark.read.parquet(f"{tmp_path}/weekly/patch-*")
     assert tuples(written, "acc", "previous_status") == [("ann", "Allocated"), ("bob", "IDLE")]
     with pytest.raises(ValueError, match="holds the weeks of 2023-01-01"):
-        WeeklyTable(spark, str(tmp_path), Calendar.of_year(2024))
+        UtilizationLedger(spark, str(tmp_path), Calendar.of_year(2024))
 
 
 def deliver(spark, folder, name: str, rows: list[dict]):
@@ -140,7 +143,7 @@ def test_streamed_bookings_without_a_date_are_quarantined(spark, tmp_path):
     stream = deliver(spark, tmp_path, "allocations", arrived)
     job.start(table(spark, "employees", [{"acc": "ann"}]), stream).awaitTermination()
     assert tuples(job.quarantine.read(), "alloc_row_id") == [(2,)]
-    assert tuples(job.weekly.read(), "status") == [("IDLE",)] * 59
+    assert tuples(job.utilization(), "status") == [("IDLE",)] * 59
 
 
 def test_a_conflict_is_appended_once_whichever_side_comes_first(spark, tmp_path):

@@ -117,9 +117,9 @@ def test_endless_ranges_are_cut_to_the_calendar(spark):
 
 
 def test_further_booking_columns_are_carried_along(staffing):
-    further = {name: F.lit(name) for name in ("Month", "acc", "status", "first_date", "cost.centre")}
+    further = {name: F.lit(name) for name in ("Month", "acc", "status", "first_date", "cost.code")}
     week = replace(staffing, allocations=staffing.allocations.withColumns(further)).in_week(3, 2)
-    carried = ("alloc_Month", "alloc_acc", "status", "first_date", "cost.centre")
+    carried = ("alloc_Month", "alloc_acc", "status", "first_date", "cost.code")
     for rows in (
         rosters.detail(week, ALLOCATED),
         rosters.roster(rosters.placements(week), NOT_FULL),
@@ -142,8 +142,9 @@ def test_inputs_are_converted_to_the_declared_types(spark):
 def test_missing_columns_and_wrong_types_are_refused(staffing):
     with pytest.raises(InputError, match="lacks the required columns to_date"):
         conform(staffing.allocations.drop("to_date"), ALLOCATIONS, "allocations")
+    as_text = staffing.allocations.withColumn("to_date", F.lit("soon"))
     with pytest.raises(InputError, match="to_date is string, not date"):
-        conform(staffing.allocations.withColumn("to_date", F.lit("soon")), ALLOCATIONS, "allocations")
+        conform(as_text, ALLOCATIONS, "allocations")
 
 
 def test_the_report_has_an_ordered_summary_and_each_persons_first_rows(spark, tmp_path):
@@ -170,6 +171,14 @@ def test_a_rerun_for_a_missing_week_leaves_four_empty_tables(spark, tmp_path):
     assert [(sheet.count(), sheet.dtypes) for sheet in stored] == [(0, each) for each in schemas]
 
 
+def test_somebody_elses_folder_is_never_replaced(spark, tmp_path):
+    (tmp_path / "out/summary").mkdir(parents=True)
+    (tmp_path / "out/summary/notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="summary is in the way"):
+        run_report(spark, tmp_path)
+    assert (tmp_path / "out/summary/notes.txt").read_text() == "mine"
+
+
 def test_undated_rows_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
     people = [{"acc": "ann"}, {"acc": "bob", "off_type": "Sick", "off_from": march(6)}]
     bookings = [booking(None, None, None), booking("ann", None, "2019-01-01")]
@@ -195,7 +204,8 @@ def test_a_period_of_the_stored_weeks_can_be_read_alone(spark, tmp_path):
 def test_validation_sorts_every_row_into_one_of_two_tables(spark, odd_dir, tmp_path):
     issues = quality.input_validation(spark, odd_dir, str(tmp_path))
     for name, row_id in (("employees", "emp_row_id"), ("allocations", "alloc_row_id")):
-        bad, good = (spark.read.parquet(f"{tmp_path}/{to}/{name}") for to in ("quarantine", "checked"))
+        bad = spark.read.parquet(f"{tmp_path}/quarantine/{name}")
+        good = spark.read.parquet(f"{tmp_path}/checked/{name}")
         assert tuples(bad, row_id) == tuples(issues.where(f"fatal AND source = '{name}'"), "row_id")
         assert tuples(bad.union(good)) == tuples(spark.read.parquet(f"{odd_dir}/{name}.parquet"))
     with pytest.raises(InputError, match="emp_row_id"):

@@ -56,7 +56,8 @@ def upload(path: str, content: bytes, kind: str = "allocations", unit: str = "un
 def test_cells_of_every_kind_are_converted_or_listed(spark, tmp_path):
     raw = """
         <row r="7"><c t="inlineStr"><is><r><t>a</t></r><r><t>nn</t></r><rPh><t>x</t></rPh></is></c>
-          <c><v>44991.75</v></c><c t="d"><v>2023-03-10T00:00:00</v></c><c><f>1/3</f><v>5E-5</v></c></row>
+          <c><v>44991.75</v></c><c t="d"><v>2023-03-10T00:00:00</v></c>
+          <c><f>1/3</f><v>5E-5</v></c></row>
         <row><c r="B8" s="1"/></row>
         <row><c r="A9" t="str"><f>A1</f><v>bob</v></c><c r="D9" t="e"><v>#N/A</v></c>
           <c r="E9" t="b"><v>1</v></c></row>"""
@@ -130,7 +131,8 @@ def naive_rows(content: bytes) -> dict[int, dict] | None:
 
     strings = [text(item) for item in parts.get("xl/sharedStrings.xml", "").split("</si>")]
     relation = re.search(r'<sheet [^>]*r:id="(\w+)"', parts["xl/workbook.xml"])[1]
-    target = re.search(rf'Id="{relation}"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"])
+    relations = parts["xl/_rels/workbook.xml.rels"]
+    target = re.search(rf'Id="{relation}"[^>]*Target="([^"]+)"', relations)
     epoch = date(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else date(1899, 12, 30)
     rows = {}
     cell = r'<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>'
@@ -182,6 +184,7 @@ def naive_report(files: list[dict], folder) -> list[tuple]:
         for kind in COLUMNS
     )
     allocations = [{k: v for k, v in row.items() if k != "alloc_name"} for row in bookings]
+    data_dir = write_data(folder, employees=members, allocations=allocations)
     return [
         (
             row["sheet"],
@@ -190,7 +193,7 @@ def naive_report(files: list[dict], folder) -> list[tuple]:
             row["alloc_row_id"] and bookings[row["alloc_row_id"] - 1]["project"],
             row["emp_row_id"] and members[row["emp_row_id"] - 1]["name"],
         )
-        for row in stated(write_data(folder, employees=members, allocations=allocations), "weekly_report")
+        for row in stated(data_dir, "weekly_report")
     ]
 
 
@@ -310,7 +313,8 @@ def test_units_are_reported_apart_and_a_restart_adds_the_missing_ones(spark, tmp
 
 def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
     idle = spark.createDataFrame([("u", acc) for acc in "abcde"], "org_unit string, acc string")
-    write_unit_workbooks(idle.select("org_unit").distinct(), {IDLE: idle}, str(tmp_path), max_rows=2)
+    units = idle.select("org_unit").distinct()
+    write_unit_workbooks(units, {IDLE: idle}, str(tmp_path), max_rows=2)
     _, tabs = xlsx.read_tabs((tmp_path / "reports/u.xlsx").read_bytes(), None)
     assert {name: [fields[0] for _, fields, _ in rows] for name, rows in tabs.items()} == {
         "IDLE": ["acc", "a", "b"],
