@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from crewload import jobs
@@ -12,6 +13,9 @@ from crewload.operators.calendar import YEAR_2023, Calendar, check_week
 from crewload.plans.catalog import JOBS
 from crewload.schema import SUMMARY
 from crewload.session import build_session
+from crewload.sources.exports import read_export_folder
+from crewload.sources.intake import load_exports, load_workbooks
+from crewload.sources.workbooks import read_workbook_folder
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -37,6 +41,13 @@ def _parser() -> argparse.ArgumentParser:
     units.add_argument("--workbooks", metavar="FOLDER", required=True, help="a subfolder per unit")
     units.set_defaults(command=_unit_reports)
 
+    load = commands.add_parser("load", help="uploaded files into typed Parquet tables")
+    files = load.add_mutually_exclusive_group(required=True)
+    files.add_argument("--workbooks", metavar="FOLDER", help="XLSX files")
+    files.add_argument("--exports", metavar="FOLDER", help="CSV files")
+    load.add_argument("--output", required=True, help="folder for the tables")
+    load.set_defaults(command=_load)
+
     run = commands.add_parser("run", help="any job over a data folder")
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see the list command")
     run.add_argument("--data", required=True, help="folder with a <table>.parquet per table")
@@ -76,6 +87,15 @@ def _unit_reports(args: argparse.Namespace) -> None:
     print(f"Units with a report in {args.output}/reports: {units.count()}")
 
 
+def _load(args: argparse.Namespace) -> None:
+    if args.workbooks:
+        tables = load_workbooks(read_workbook_folder(_session(), args.workbooks), args.output)
+    else:
+        tables = load_exports(read_export_folder(_session(), args.exports), args.output)
+    for name, rows in tables.items():
+        print(f"{args.output}/{name}: {rows.count()} rows")
+
+
 def _job_options(args: argparse.Namespace) -> dict:
     """Translate the command line into the parameters that this job has."""
     accepted = inspect.signature(JOBS[args.job]).parameters
@@ -113,5 +133,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     args = parser.parse_args(arguments)
     try:
         args.command(args)
-    except (ValueError, FileExistsError) as error:
+    except (ValueError, FileExistsError, AnalysisException) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")

@@ -173,6 +173,12 @@ class Calendar:
         """A full day in ticks."""
         return ticks_in(self.full_day_hours)
 
+    def single_year(self) -> int:
+        """The year, for results that name none and would mix up the months of several."""
+        if self.first_date.year != self.last_date.year:
+            raise ValueError(f"the calendar must lie within one year, not run from {self}")
+        return self.first_date.year
+
     @cached_property
     def dates(self) -> list[date]:
         """Every date, weekends included."""
@@ -194,14 +200,15 @@ class Calendar:
         return replace(self, first_date=first_date, last_date=last_date)
 
     def week(self, month: int, week: int, year: int | None = None) -> "Calendar":
-        """Just one period, by default of the calendar's first year.
+        """Just one period. The ``year`` is needed only if the calendar has several.
 
         For a week that the calendar lacks this is a lone Sunday, which has no periods, so every
         operator returns no rows under its usual schema.
         """
         check_week(month, week)
+        labels = year or self.single_year(), month, week
         for period in self.periods:
-            if period.labels == (year or self.first_date.year, month, week):
+            if period.labels == labels:
                 return self.between(period.first_date, period.last_date)
         sunday = self.first_date + timedelta(6 - self.first_date.weekday())
         return self.between(sunday, sunday)
@@ -223,6 +230,15 @@ class Calendar:
             }
         )
 
+    def each_weekday(self, ranges: DataFrame, *columns: Column | str) -> DataFrame:
+        """``columns``, ``date`` and its calendar columns, for every weekday of clipped ranges.
+
+        The days of a period share their calendar columns, so these are worked out per period.
+        """
+        week = F.struct(*calendar_columns("first_date"))
+        days = each_date(self.periods.split(ranges).withColumn("week", week))
+        return days.select(*columns, "date", "week.*")
+
 
 YEAR_2023 = Calendar.of_year(2023)
 
@@ -242,6 +258,7 @@ def date_spine(employees: DataFrame, allocations: DataFrame, calendar: Calendar)
     return each_date(ranges).select("date")
 
 
-def business_days(dates: DataFrame) -> DataFrame:
-    """Keep the rows whose ``date`` is a weekday and add its calendar columns."""
-    return dates.where(is_weekday("date")).select("*", *calendar_columns())
+def business_calendar(dates: DataFrame) -> DataFrame:
+    """The weekdays among ``dates`` with their calendar columns and ``weekday``, 0 for Monday."""
+    weekday = F.weekday("date").alias("weekday")
+    return dates.where(is_weekday("date")).select("date", *calendar_columns(), weekday)

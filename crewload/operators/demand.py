@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from crewload.functions.dates import day_count
 from crewload.functions.hours import to_hours, to_ticks
 from crewload.functions.text import quoted
-from crewload.operators.calendar import Calendar, business_days
+from crewload.operators.calendar import Calendar
 from crewload.operators.ranges import RANGE, each_date, merge_ranges, sweep
 from crewload.operators.supply import DIRECTORY
 from crewload.schema import PERIOD
 
-# The columns that reports put beside a booking's own.
-_REPORT_COLUMNS = ("date", "iso_week", *PERIOD, "emp_row_id", *DIRECTORY)
+# The columns that reports have besides a booking's own.
+_REPORT_COLUMNS = ("date", "iso_week", *PERIOD, "emp_row_id", *DIRECTORY, "headcount")
 
 
 def assigned(allocations: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def booking_days(allocations: DataFrame) -> DataFrame:
 
 def booking_business_days(allocations: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per booking and weekday of the calendar it covers, with the week it belongs to."""
-    days = each_date(packed_bookings(without_clashes(allocations), calendar))
-    return business_days(days.select("booking.*", "date"))
+    packed = packed_bookings(without_clashes(allocations), calendar)
+    return calendar.each_weekday(packed, "booking.*")
 
 
 def booking_periods(allocations: DataFrame, calendar: Calendar) -> DataFrame:

@@ -26,10 +26,7 @@ def _problem(field: str, allowed: range) -> Column:
 
 
 def answer_requests(requests: DataFrame, staffing: Staffing) -> DataFrame:
-    """Give each request an ``outcome`` and, if that is ``ok``, the headcounts of its week.
-
-    Requests name no year; they mean the calendar's first.
-    """
+    """Give each request an ``outcome`` and, if that is ``ok``, the headcounts of its week."""
     calendar = staffing.calendar
     counts = (
         weekly_totals(staffing)
@@ -42,7 +39,7 @@ def answer_requests(requests: DataFrame, staffing: Staffing) -> DataFrame:
             ),
         )
         .select(*calendar.periods.labels(), "total", *_STATUS_COLUMNS)
-        .where(F.col("year") == calendar.first_date.year)
+        .where(F.col("year") == calendar.single_year())
     )
     outcome = F.coalesce(_problem("month", MONTHS), _problem("week", WEEKS), F.lit("ok"))
     valid = F.col("outcome") == "ok"

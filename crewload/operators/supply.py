@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewload.operators.calendar import Calendar, business_days
+from crewload.operators.calendar import Calendar
 from crewload.operators.ranges import RANGE, each_date, intersect, sweep
-from crewload.operators.skew import first_per
+from crewload.operators.skew import first_per, partition_for_growth
 
 DIRECTORY = ("name", "acc", "branch", "job_title")
 
@@ -81,11 +81,17 @@ def availability(employees: DataFrame, calendar: Calendar) -> DataFrame:
     return attendance(employees, calendar).where("available").drop("available")
 
 
-def tenure_days(employees: DataFrame, calendar: Calendar) -> DataFrame:
-    """One row per employee row and date of its tenure, marked ``available`` or not."""
+def _marked_tenures(employees: DataFrame, calendar: Calendar) -> DataFrame:
+    """Each row's tenure cut where ``available`` changes, spread out for expansion into days."""
     rows = tenures(employees, calendar).select("emp_row_id", "acc", *RANGE)
     marked = intersect(rows, attendance(employees, calendar), ["acc"])
-    return each_date(marked).select("emp_row_id", "acc", "date", "available")
+    return partition_for_growth(marked, "emp_row_id")
+
+
+def tenure_days(employees: DataFrame, calendar: Calendar) -> DataFrame:
+    """One row per employee row and date of its tenure, marked ``available`` or not."""
+    days = each_date(_marked_tenures(employees, calendar))
+    return days.select("emp_row_id", "acc", "date", "available")
 
 
 def available_days(employees: DataFrame, calendar: Calendar) -> DataFrame:
@@ -95,7 +101,7 @@ def available_days(employees: DataFrame, calendar: Calendar) -> DataFrame:
 
 def work_days(employees: DataFrame, calendar: Calendar) -> DataFrame:
     """The available weekdays, with the week they belong to."""
-    return business_days(available_days(employees, calendar))
+    return calendar.each_weekday(_marked_tenures(employees, calendar).where("available"), "acc")
 
 
 def leave_days(employees: DataFrame) -> DataFrame:

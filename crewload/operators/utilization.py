@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from crewload.functions.dates import day_count
 from crewload.functions.hours import effort, status, to_hours
 from crewload.operators import demand, supply
-from crewload.operators.calendar import Calendar, business_days
-from crewload.operators.ranges import RANGE, each_date, intersect, sweep, trim_weekends
+from crewload.operators.calendar import Calendar
+from crewload.operators.ranges import RANGE, intersect, sweep, trim_weekends
 from crewload.operators.staffing import Staffing
 
 
@@ -82,8 +82,9 @@ def weekly_utilization(staffing: Staffing) -> DataFrame:
 def daily_load(staffing: Staffing) -> DataFrame:
     """Every employee row's work days with the hours booked on them, 0 if there are none."""
     rows = supply.tenures(staffing.employees, staffing.calendar).select(*staffing.account, *RANGE)
-    days = business_days(each_date(intersect(rows, workload(staffing), staffing.account)))
-    return days.withColumn("hours", to_hours()).drop(*RANGE, *supply.ATTENDANCE, "ticks")
+    worked = intersect(rows, workload(staffing), staffing.account)
+    days = staffing.calendar.each_weekday(worked, *staffing.account, "ticks")
+    return days.withColumn("hours", to_hours()).drop("ticks")
 
 
 def worked_bookings(staffing: Staffing, *columns: str) -> DataFrame:

@@ -35,8 +35,7 @@ def business_calendar(
     spark: SparkSession, data_dir: str, calendar: Calendar = YEAR_2023
 ) -> DataFrame:
     """The weekdays of the date spine with their month, ISO week and week of the month."""
-    weekdays = calendars.business_days(date_spine(spark, data_dir, calendar))
-    return weekdays.selectExpr("*", "weekday(date) AS weekday")
+    return calendars.business_calendar(date_spine(spark, data_dir, calendar))
 
 
 def employee_directory(spark: SparkSession, data_dir: str) -> DataFrame:

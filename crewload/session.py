@@ -18,6 +18,9 @@ RECOMMENDED_SETTINGS = {
     # Broadcast on measured sizes only: estimates miss the rows that a date range expands into.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
+    # For the same reason, even a small input is worth spreading over all cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streaming state is kept for good, because no input is dropped for being late.

@@ -5,10 +5,11 @@ from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from crewload.functions.text import parse_date, parse_hours, serial_date
 from crewload.schema import HOURS, WORKBOOKS
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("file_path", "org_unit", "kind", "modified_at")
 
+_FILES = "uri string, modificationTime timestamp, content binary"
 _SHEET_ROWS = (
     T.StructType([WORKBOOKS[name] for name in FILE_COLUMNS])
     .add("problem", T.StringType())
@@ -30,45 +32,61 @@ _SHEET_ROWS = (
     .add("row_no", T.IntegerType())
     .add("fields", T.ArrayType(T.StringType()))
     .add("numeric", T.ArrayType(T.BooleanType()))
+    .add("errors", T.MapType(T.IntegerType(), T.StringType()))
 )
 _ROWS_PER_BATCH = 5_000
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files in and below ``folder``, as a ``workbooks`` table.
-
-    A file's unit is the first subfolder on its path, or else ``folder`` itself. It is of kind
-    ``members`` or ``allocations`` if its name holds "member" or "allocation".
-    """
-    files = spark.read.format("binaryFile").load(
-        folder, pathGlobFilter="*.[xX][lL][sS][xX]", recursiveFileLookup=True
-    )
-    root = Folder(spark, folder)
-    filled = files.select(
-        root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-    # Spark lists a file of no bytes but gives it no row, and an empty upload must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.select(
-        root.relative_path(F.col("uri")).alias("file_path"), F.lit(b"").alias("content")
-    ).join(filled.select("file_path"), "file_path", "left_anti")
-    name = F.lower(F.substring_index("file_path", "/", -1))
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        "file_path",
-        F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1))
+def _as_workbooks(files: DataFrame, root: Folder) -> DataFrame:
+    path = root.relative_path(F.col("uri"))
+    name = F.lower(F.substring_index(path, "/", -1))
+    return files.select(
+        path.alias("file_path"),
+        F.when(path.contains("/"), F.substring_index(path, "/", 1))
         .otherwise(root.name)
         .alias("org_unit"),
         F.when(name.contains("allocation"), ALLOCATIONS.kind)
         .when(name.contains("member"), MEMBERS.kind)
         .otherwise("other")
         .alias("kind"),
-        "modified_at",
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         "content",
     )
 
 
+def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    files = reader.load(
+        folder,
+        "binaryFile",
+        "path string, modificationTime timestamp, length bigint, content binary",
+        pathGlobFilter="*.[xX][lL][sS][xX]",
+        recursiveFileLookup=True,
+    )
+    return files.selectExpr("_metadata.file_path AS uri", "modificationTime", "content")
+
+
+def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The XLSX files in and below ``folder``, as a ``workbooks`` table.
+
+    A file's unit is the first subfolder on its path, or else ``folder`` itself. It is of kind
+    ``members`` or ``allocations`` if its name holds "member" or "allocation".
+    """
+    root, files = Folder(spark, folder), _load_files(spark.read, folder)
+    filled = _as_workbooks(files, root)
+    # Spark lists a file of no bytes but gives it no row, and an empty upload must be reported.
+    listed = spark.createDataFrame([(uri, None, b"") for uri in files.inputFiles()], _FILES)
+    empty = _as_workbooks(listed, root).join(filled.select("file_path"), "file_path", "left_anti")
+    return filled.unionByName(empty)
+
+
+def watch_workbook_folder(
+    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+) -> DataFrame:
+    """Like :func:`read_workbook_folder`, as a stream. Files must be whole when they appear."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _as_workbooks(_load_files(reader, folder), Folder(spark, folder))
+
+
 def _unpacker(tab_count: int | None) -> Callable:
     arrow_schema = to_arrow_schema(_SHEET_ROWS)
 
@@ -82,12 +100,10 @@ def _unpacker(tab_count: int | None) -> Callable:
             yield file | {"problem": f"{type(error).__name__}: {error}"}
             return
         for name, rows in tabs.items():
-            header = next((fields for row_no, fields, _ in rows if row_no == 1), [])
+            header = next((row.fields for row in rows if row.row_no == 1), [])
             tab = file | {"date1904": date1904, "tab": name, "header": header}
             yield tab
-            for row_no, fields, numeric in rows:
-                if row_no > 1:
-                    yield tab | {"row_no": row_no, "fields": fields, "numeric": numeric}
+            yield from (tab | row._asdict() for row in rows if row.row_no > 1)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in file_rows(file))
@@ -187,7 +203,7 @@ def typed_rows(rows: DataFrame, layout: Layout, *keep: str) -> DataFrame:
 
 
 def unconverted_cells(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The date and hour cells that hold something else, and are null in the typed table."""
+    """The cells that loading turns into null: errors, and dates or hours that are none."""
     cells = (
         F.struct(
             F.lit(header).alias("header"),
@@ -195,8 +211,10 @@ def unconverted_cells(rows: DataFrame, layout: Layout) -> DataFrame:
         )
         for header, convert in layout.converters(_date, _hours).items()
     )
+    under_header = "error -> struct(get(header, error.key) AS header, error.value AS value)"
     return (
         _accepted(rows, layout)
-        .select("file_path", "row_no", F.inline(F.array(*cells)))
+        .withColumn("errors", F.expr(f"transform(map_entries(errors), {under_header})"))
+        .select("file_path", "row_no", F.inline(F.concat(F.array(*cells), "errors")))
         .where("value IS NOT NULL")
     )

@@ -11,6 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from numbers import Number
 from string import digits
+from typing import NamedTuple
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, BadZipFile, ZipFile
@@ -34,14 +35,20 @@ _FIRST_SERIAL_DATE = date(1900, 3, 1)
 _ESCAPED = re.compile(r"_x(?!d[89a-f])([0-9a-f]{4})_", re.IGNORECASE)
 _TO_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9a-f]{4}_)", re.IGNORECASE)
 
-SheetRow = tuple[int, list[str | None], list[bool]]
+
+class SheetRow(NamedTuple):
+    """The text of each cell, whether it is a number, and the error cells by their place."""
+
+    row_no: int
+    fields: list[str | None]
+    numeric: list[bool]
+    errors: list[tuple[int, str]]
 
 
 def read_tabs(content: bytes, count: int | None) -> tuple[bool, dict[str, list[SheetRow]]]:
     """Whether dates count from 1904, and the first ``count`` tabs (None: all) in tab order.
 
-    A row is its number, the text of its cells and which of them are numbers. Rows without a value
-    are left out. A damaged file raises an exception.
+    Rows without a value are left out. A damaged file raises an exception.
     """
     with ZipFile(io.BytesIO(content)) as package:
         if damaged := package.testzip():
@@ -85,6 +92,20 @@ def _text(item: Element) -> str:
     return _ESCAPED.sub(lambda code: chr(int(code[1], 16)), text)
 
 
+def _cell_text(cell: Element, namespace: str, strings: list[str]) -> str | None:
+    """What a cell shows; for a formula, its stored result."""
+    kind, stored = cell.get("t"), cell.findtext(f"{namespace}v")
+    if kind == "inlineStr":
+        return "".join(map(_text, cell.findall(f"{namespace}is")))
+    if stored and kind == "s":
+        return strings[int(stored)]
+    if stored and kind == "b":
+        return "TRUE" if stored == "1" else "FALSE"
+    if stored and kind == "d":
+        return stored.partition("T")[0]
+    return stored
+
+
 def _rows(elements: Iterable[Element], strings: list[str]) -> Iterator[SheetRow]:
     number = 0
     for row in elements:
@@ -92,26 +113,18 @@ def _rows(elements: Iterable[Element], strings: list[str]) -> Iterator[SheetRow]
         if not 0 < number < 2**31:
             raise ValueError(f"no sheet has a row {number}")
         namespace = row.tag.removesuffix("row")
-        texts, numeric, place = {}, set(), -1
+        texts, numbers, errors, place = {}, set(), {}, -1
         for cell in row.findall(f"{namespace}c"):
-            letters = cell.get("r", "").rstrip(digits)
+            letters, kind = cell.get("r", "").rstrip(digits), cell.get("t", "n")
             place = _column_index(letters) if letters else place + 1
-            kind, text = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-            if kind == "inlineStr":
-                text = "".join(map(_text, cell.findall(f"{namespace}is")))
-            elif text and kind == "s":
-                text = strings[int(text)]
-            elif text and kind == "b":
-                text = "TRUE" if text == "1" else "FALSE"
-            elif text and kind == "d":
-                text = text.partition("T")[0]
-            elif kind == "n":
-                numeric.add(place)
-            if text:
-                texts[place] = None if kind == "e" else text
-        if texts:
-            places = range(max(texts) + 1)
-            yield number, [texts.get(each) for each in places], [each in numeric for each in places]
+            if text := _cell_text(cell, namespace, strings):
+                (errors if kind == "e" else texts)[place] = text
+            if kind == "n":
+                numbers.add(place)
+        if texts or errors:
+            places = range(max(texts, default=-1) + 1)
+            numeric = [each in numbers for each in places]
+            yield SheetRow(number, list(map(texts.get, places)), numeric, list(errors.items()))
 
 
 def _column_index(letters: str) -> int:

@@ -47,6 +47,13 @@ def test_impossible_weeks_are_refused(month, week):
         YEAR_2023.week(month, week)
 
 
+def test_a_week_of_a_longer_calendar_needs_its_year():
+    calendar = Calendar(date(2022, 10, 12), date(2024, 12, 31))
+    assert calendar.week(12, 5, 2024) == Calendar(date(2024, 12, 30), date(2024, 12, 31))
+    with pytest.raises(ValueError, match="within one year"):
+        calendar.week(12, 5)
+
+
 def test_an_inverted_calendar_is_refused():
     with pytest.raises(ValueError, match="after it ends"):
         Calendar(date(2023, 2, 1), date(2023, 1, 31))

@@ -27,6 +27,13 @@ def test_any_job_can_be_run_and_saved(spark, data, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/result")) == [("Not full Allocated", "ann")]
 
 
+def test_loading_exports_reports_the_size_of_each_table(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/allocations.csv").write_text("Username,From Date,To Date,Hours / Day\nann,,,8")
+    main(f"load --exports {tmp_path}/in --output {tmp_path}/out".split())
+    assert f"{tmp_path}/out/allocations: 1 rows" in capsys.readouterr().out
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -16,7 +16,8 @@ from crewload.schema import ALLOCATION_HEADERS, IDLE, MEMBER_HEADERS, SHEETS, SU
 from crewload.sources import xlsx
 from crewload.sources.intake import load_workbooks
 from crewload.sources.unit_workbooks import write_unit_workbooks, written_summaries
-from crewload.sources.workbooks import read_workbook_folder
+from crewload.sources.workbooks import read_workbook_folder, watch_workbook_folder
+from crewload.streaming.uploads import WorkbookIntake
 from tests.helpers import file_stamps, stated, table, tuples, write_data
 
 BOOKING_HEADER = ["Username", "From Date", "To Date", "Hours / Day"]
@@ -87,6 +88,7 @@ def test_cells_of_every_kind_are_converted_or_listed(spark, tmp_path):
         (4, "-1"),
         (4, "1000000000.0"),
         (4, "1e+300"),
+        (9, "#N/A"),
     ]
 
 
@@ -277,9 +279,20 @@ def test_streamed_uploads_are_loaded_exactly_once(spark, sample_dir, naive_files
         assert stored.count() == sum(unit[place] for unit in expected)
 
 
+def test_a_unit_becomes_ready_as_its_files_appear_in_a_folder(spark, tmp_path):
+    (tmp_path / "in/north").mkdir(parents=True)
+    intake, states = WorkbookIntake(spark, f"{tmp_path}/out"), []
+    for kind, header in REQUIRED.items():
+        (tmp_path / f"in/north/{kind}.xlsx").write_bytes(workbook(header, ["ann"]))
+        intake.start(watch_workbook_folder(spark, f"{tmp_path}/in")).awaitTermination()
+        states += tuples(intake.units(), "org_unit", "member_rows", "allocation_rows", "ready")
+    assert states == [("north", 1, 0, False), ("north", 1, 1, True)]
+
+
 def unit_uploads(unit: str, hours: int) -> list[dict]:
     members = workbook(list(MEMBER_HEADERS), ["Ann <&>", "ann"])
-    bookings = workbook(BOOKING_HEADER, ["ann", MONDAY, FRIDAY, hours], ["ann", MONDAY, MONDAY, 0])
+    rows = ["ann", MONDAY, FRIDAY, hours, "Acme"], ["ann", MONDAY, MONDAY, 0]
+    bookings = workbook([*BOOKING_HEADER, f"Client of {unit}"], *rows)
     return [upload(f"{unit}/m", members, "members", unit), upload(f"{unit}/a", bookings, unit=unit)]
 
 
@@ -305,8 +318,9 @@ def test_units_are_reported_apart_and_a_restart_adds_the_missing_ones(spark, tmp
 
     _, tabs = xlsx.read_tabs((output / "reports/north.xlsx").read_bytes(), None)
     assert [(name, len(rows)) for name, rows in tabs.items()] == list(zip(SHEETS, (3, 2, 1, 1)))
-    listed = dict(zip(*(fields for _, fields, _ in tabs["Allocated"]), strict=False))
+    listed = dict(zip(*(row.fields for row in tabs["Allocated"]), strict=False))
     assert (listed["name"], listed["alloc_row_no"], listed["date"]) == ("Ann <&>", "2", "44991")
+    assert [item for item in listed.items() if "Client" in item[0]] == [("Client of north", "Acme")]
     with pytest.raises(ValueError, match="holds the reports of 2023-03-06"):
         jobs.report_per_unit(spark, everything, str(output), 3, 3)
 
@@ -316,7 +330,7 @@ def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
     units = idle.select("org_unit").distinct()
     write_unit_workbooks(units, {IDLE: idle}, str(tmp_path), max_rows=2)
     _, tabs = xlsx.read_tabs((tmp_path / "reports/u.xlsx").read_bytes(), None)
-    assert {name: [fields[0] for _, fields, _ in rows] for name, rows in tabs.items()} == {
+    assert {name: [row.fields[0] for row in rows] for name, rows in tabs.items()} == {
         "IDLE": ["acc", "a", "b"],
         "IDLE (2)": ["acc", "c", "d"],
         "IDLE (3)": ["acc", "e"],
