@@ -14,10 +14,15 @@ from crewload.operators.calendar import Calendar
 from crewload.operators.skew import BlockedWindow, last_per
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import weekly_totals
+from crewload.session import materialize
 
 EDIT_ORDER = ("changed_at", "change_id")
 KEEPS_ROW = "op IS DISTINCT FROM 'delete'"
 
+# A row's claim says whose weeks it bears on, and over which dates.
+EMPLOYEE_CLAIM = "struct(acc, DATE '0001-01-01' AS first_date, DATE '9999-12-31' AS last_date)"
+BOOKING_CLAIM = "struct(username AS acc, from_date AS first_date, to_date AS last_date)"
+
 
 def winning_changes(changes: DataFrame, row_id: str) -> DataFrame:
     """The one change per row that counts."""
@@ -87,14 +92,43 @@ def row_history(rows: DataFrame, changes: DataFrame, row_id: str) -> DataFrame:
     )
 
 
+def touched_windows(claims: DataFrame, calendar: Calendar) -> DataFrame:
+    """For each ``acc`` among ``claims``, the shortest run of whole periods that holds them all."""
+    periods = calendar.periods
+    return (
+        calendar.clip(claims.where("acc IS NOT NULL"))
+        .groupBy("acc")
+        .agg(
+            periods.first_date(periods.ending_from(F.min("first_date"))).alias("first_date"),
+            periods.last_date(periods.starting_by(F.max("last_date"))).alias("last_date"),
+        )
+        .where("first_date <= last_date")
+    )
+
+
+def _edited_claims(rows: DataFrame, changes: DataFrame, row_id: str, claim: str) -> DataFrame:
+    before = rows.join(changes.select(row_id).distinct(), row_id, "left_semi")
+    return before.selectExpr(f"inline(array({claim}))").union(
+        changes.selectExpr(f"inline(array({claim}))")
+    )
+
+
 def restatements(
     staffing: Staffing, employee_changes: DataFrame, allocation_changes: DataFrame
 ) -> DataFrame:
-    """The weekly rows that the pending edits would add, remove or alter, before and after."""
+    """The weekly rows that the pending edits would add, remove or alter, before and after.
+
+    Only the weeks that an edit can reach are computed.
+    """
     calendar = staffing.calendar
+    staff = _edited_claims(staffing.employees, employee_changes, "emp_row_id", EMPLOYEE_CLAIM)
+    work = _edited_claims(staffing.allocations, allocation_changes, "alloc_row_id", BOOKING_CLAIM)
+    touched = materialize(touched_windows(staff.union(work), calendar), "touched")
     edited = after_changes(staffing, employee_changes, allocation_changes)
     old, new = (
-        weekly_totals(side).selectExpr("acc", "period", f"struct(ticks, working_days) AS {name}")
+        weekly_totals(side.within(touched)).selectExpr(
+            "acc", "period", f"struct(ticks, working_days) AS {name}"
+        )
         for name, side in (("old", staffing), ("new", edited))
     )
     sides = ("old", "new")

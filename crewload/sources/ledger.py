@@ -11,7 +11,14 @@ from pyspark.sql.types import StructType
 from crewload.functions.hours import status
 from crewload.operators import headcounts
 from crewload.operators.calendar import Calendar
-from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW, winning_changes
+from crewload.operators.changes import (
+    BOOKING_CLAIM,
+    EDIT_ORDER,
+    EMPLOYEE_CLAIM,
+    KEEPS_ROW,
+    touched_windows,
+    winning_changes,
+)
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import describe_weeks, weekly_totals
 from crewload.schema import ALLOCATION_CHANGES, EMPLOYEE_CHANGES, PERIOD
@@ -23,16 +30,16 @@ SEED = 0
 
 _MICROSECOND = timedelta(microseconds=1)
 
-# Whose weeks a sheet row bears on, and over which dates. A leave bears on all of an account's rows.
-_CLAIM = "acc string, first_date date, last_date date"
-_EMPLOYEE_CLAIM = "struct(acc, DATE '0001-01-01' AS first_date, DATE '9999-12-31' AS last_date)"
-_BOOKING_CLAIM = "struct(username AS acc, from_date AS first_date, to_date AS last_date)"
-
 WEEK_KEY = ("acc", "period")
 WEEK_TOTALS = "acc string, period int, ticks bigint, working_days bigint"
+_CLAIM = "acc string, first_date date, last_date date"
 _SUMMARY = "year int, month int, week_number int, type string, headcount bigint"
 
 
+def _version_of(received_at: datetime) -> int:
+    return (received_at - datetime.min) // _MICROSECOND + 1
+
+
 def receipt_batches(
     feeds: Sequence[DataFrame], count: int, done: int, started: int = SEED
 ) -> Iterator[tuple[int, list[DataFrame]]]:
@@ -40,7 +47,8 @@ def receipt_batches(
 
     Each batch comes with its version: the microsecond, counted from year 1, before which its
     changes were received. A batch that was ``started`` but not finished comes first, with the
-    span it had, even if the feeds have grown or are cut differently now.
+    span it had, even if the feeds are cut differently now. A feed may also have gained changes
+    received before ``done``, so a last batch offers that part again; known edits have no effect.
     """
     if count < 1:
         raise ValueError(f"the number of batches must be positive, not {count}")
@@ -48,17 +56,24 @@ def receipt_batches(
     first, last = receipts.selectExpr("min(received_at)", "max(received_at)").first()
     if first is None:
         return
+
+    def received(after: int, upto: int) -> list[DataFrame]:
+        start, end = (datetime.min + each * _MICROSECOND for each in (after, upto - 1))
+        span = f"received_at BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
+        return [feed.where(span) for feed in feeds]
+
     ends = (first + (last - first) * step // count for step in range(1, count + 1))
-    for version in (started, *((end - datetime.min) // _MICROSECOND + 1 for end in ends)):
-        if version > done:
-            start, end = (datetime.min + each * _MICROSECOND for each in (done, version - 1))
-            span = f"received_at BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
-            yield version, [feed.where(span) for feed in feeds]
-            done = version
+    reached = done
+    for version in (started, *map(_version_of, ends)):
+        if version > reached:
+            yield version, received(reached, version)
+            reached = version
+    if _version_of(first) <= done:
+        yield reached + 1, received(SEED, done)
 
 
 class EditedSheet:
-    """A stored sheet with the edit that last touched each row.
+    """A sheet's declared columns, stored with the edit that last touched each row.
 
     Deleted rows stay as tombstones, so that a late older edit cannot revive them.
     """
@@ -74,12 +89,12 @@ class EditedSheet:
     @classmethod
     def of_employees(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The members sheet in ``output/employees``."""
-        return cls(spark, f"{output}/employees", EMPLOYEE_CHANGES, _EMPLOYEE_CLAIM)
+        return cls(spark, f"{output}/employees", EMPLOYEE_CHANGES, EMPLOYEE_CLAIM)
 
     @classmethod
     def of_allocations(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The allocation sheet in ``output/allocations``."""
-        return cls(spark, f"{output}/allocations", ALLOCATION_CHANGES, _BOOKING_CLAIM)
+        return cls(spark, f"{output}/allocations", ALLOCATION_CHANGES, BOOKING_CLAIM)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the sheet as it was before any edit, unless that has been done."""
@@ -106,7 +121,7 @@ class EditedSheet:
         self.table.update(version, newer)
 
     def catch_up(self, changes: DataFrame, batches: int) -> None:
-        """Merge the part of a feed that has not been merged yet, in order of receipt."""
+        """Merge a feed in order of receipt, going on from the last finished batch."""
         for version, (batch,) in receipt_batches([changes], batches, self.table.version):
             self.merge(version, batch)
 
@@ -118,7 +133,7 @@ class EditedSheet:
     def claims_changed(self, version: int) -> DataFrame:
         """The ``acc`` and date range of the rows that a version changed, before and after."""
         claims = f"inline(array({self.claim}, previous_claim))"
-        return self.table.patch(version).selectExpr(claims).where("acc IS NOT NULL")
+        return self.table.patch(version).selectExpr(claims)
 
 
 class UtilizationLedger:
@@ -166,14 +181,17 @@ class UtilizationLedger:
             partial(self.employees.merge, version, employee_changes),
             partial(self.allocations.merge, version, allocation_changes),
         )
-        with cached(self._touched(version)) as touched:
+        claims = self.employees.claims_changed(version).union(
+            self.allocations.claims_changed(version)
+        )
+        with cached(touched_windows(claims, self.calendar)) as touched:
             self.weeks.update(version, self._changed_weeks(version, touched))
         self.summary.replace(version, self._corrected_summary(version))
 
     def catch_up(
         self, employee_changes: DataFrame, allocation_changes: DataFrame, batches: int
     ) -> None:
-        """Take in the parts of both feeds that came after the last finished batch."""
+        """Take in both feeds in order of receipt, going on from the last finished batch."""
         feeds, done = [employee_changes, allocation_changes], self.summary.version
         for version, batch in receipt_batches(feeds, batches, done, self._started()):
             self.apply(version, *batch)
@@ -192,22 +210,6 @@ class UtilizationLedger:
         label = status("ticks", "working_days", self.calendar.full_day)
         return weeks.withColumn("status", F.when(F.col("working_days") > 0, label))
 
-    def _touched(self, version: int) -> DataFrame:
-        """For each account, one run of whole periods that holds all that its edits can alter."""
-        periods = self.calendar.periods
-        claims = self.employees.claims_changed(version).union(
-            self.allocations.claims_changed(version)
-        )
-        return (
-            self.calendar.clip(claims)
-            .groupBy("acc")
-            .agg(
-                periods.first_date(periods.ending_from(F.min("first_date"))).alias("first_date"),
-                periods.last_date(periods.starting_by(F.max("last_date"))).alias("last_date"),
-            )
-            .where("first_date <= last_date")
-        )
-
     def _changed_weeks(self, version: int, touched: DataFrame) -> DataFrame:
         """The touched weekly rows that are now new, different or gone."""
         opens = self.calendar.periods.first_date()

@@ -192,10 +192,10 @@ def _row_xml(row_no: int, values: Sequence) -> str:
     return f'<row r="{row_no}">{cells}</row>'
 
 
-def _cell_xml(reference: str, value) -> str:
+def _cell_xml(address: str, value) -> str:
     if type(value) is date and value >= _FIRST_SERIAL_DATE:
-        return f'<c r="{reference}" s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
+        return f'<c r="{address}" s="1"><v>{(value - _DAY_ZERO).days}</v></c>'
     if isinstance(value, Number) and not isinstance(value, bool):
-        return f'<c r="{reference}"><v>{value}</v></c>'
+        return f'<c r="{address}"><v>{value}</v></c>'
     text = _TO_ESCAPE.sub(lambda found: f"_x{ord(found[0]):04X}_", escape(str(value)))
-    return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
+    return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'

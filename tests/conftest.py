@@ -40,7 +40,7 @@ def larger_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """Small tables in which nearly every row is awkward."""
-    return write_data(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+    return write_data(tmp_path_factory.mktemp("odd"), **odd_tables(seed=2))
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from crewload import YEAR_2023, Calendar, Staffing
 from crewload.plans.statements import statement
@@ -92,9 +92,13 @@ def stated(data_dir: str, name: str) -> list[dict]:
     return run_sql(data_dir, statement(name)).to_pylist()
 
 
+def _columns(result: pa.Table) -> str:
+    return from_arrow_schema(result.schema, prefer_timestamp_ntz=True).simpleString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns and the same bag of rows, with doubles equal to twelve digits."""
-    assert actual.column_names == expected.column_names
+    """The same typed columns and the same bag of rows, with doubles equal to twelve digits."""
+    assert _columns(actual) == _columns(expected)
 
     def in_order(result: pa.Table) -> list[tuple]:
         rows = zip(*(column.to_pylist() for column in result.columns), strict=True)
@@ -103,7 +107,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     def same(left, right) -> bool:
         if isinstance(left, float) and isinstance(right, float):
             return isclose(left, right, rel_tol=1e-12, abs_tol=1e-12)
-        return type(left) is type(right) and left == right
+        return left == right
 
     for got, wanted in zip(in_order(actual), in_order(expected), strict=False):
         assert all(map(same, got, wanted)), f"got {got}, expected {wanted}"

@@ -92,6 +92,15 @@ def test_late_edits_neither_overwrite_nor_revive_across_compaction(spark, tmp_pa
     assert (tmp_path / "employees/snapshot-2").is_dir()
 
 
+def test_changes_that_join_a_feed_with_an_earlier_receipt_are_not_lost(spark, tmp_path):
+    sheet = EditedSheet.of_employees(spark, str(tmp_path))
+    sheet.seed(table(spark, "employees", []))
+    feed = [change(n, "insert", f"2023-0{9 - n}-01", emp_row_id=n, acc=f"u{n}") for n in (1, 2)]
+    for known in (feed[:1], feed, feed):
+        sheet.catch_up(table(spark, "employee_changes", known), batches=3)
+    assert tuples(sheet.read(), "acc") == [("u1",), ("u2",)]
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, tmp_path, monkeypatch):
     sheet = EditedSheet.of_employees(spark, str(tmp_path))
     sheet.seed(table(spark, "employees", [{"acc": "ann"}]))

@@ -156,7 +156,10 @@ def naive_value(header: str, value):
     if value is not None and re.search(r"\b(From|To)\b", header):
         if isinstance(value, tuple):
             return value[1] + timedelta(int(value[0]))
-        return date.fromisoformat(value) if re.fullmatch(r"\d{4}-\d\d-\d\d", value) else None
+        try:
+            return date.fromisoformat(value)
+        except ValueError:
+            return None
     return value
 
 
