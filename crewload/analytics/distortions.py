@@ -9,7 +9,7 @@ from crewload.functions.dates import day_count, weekday_count
 from crewload.functions.hours import status, to_hours
 from crewload.operators import demand, supply
 from crewload.operators.ranges import RANGE, SO_FAR, intersect, merge_ranges, sweep, trim_weekends
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import utilization_columns, weekly_totals
 from crewload.schema import ALLOCATED
@@ -165,5 +165,6 @@ def booking_overlaps(allocations: DataFrame) -> DataFrame:
     counted = rows
     groups = {"overlap_count": ["username"], "same_project_count": ["username", "project"]}
     for name, keys in groups.items():
-        counted = lookup(counted, _overlaps(rows, keys, name), [*keys, *RANGE], "left")
+        alike = [*keys, *RANGE]
+        counted = lookup(counted, _overlaps(rows, keys, name), alike, "left", hot_keys(rows, alike))
     return counted.select("alloc_row_id", "username", *groups).fillna(0, list(groups))

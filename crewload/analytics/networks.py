@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crewload.analytics import projects
 from crewload.operators import graphs
 from crewload.operators.page_rank import page_rank
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import project_work
 from crewload.session import materialize
@@ -29,8 +29,8 @@ def staffing_pools(staffing: Staffing) -> DataFrame:
     """
     teams = _teams(staffing)
     homes = teams.groupBy("acc").agg(F.min("project").alias("node"))
-    ties = lookup(teams, homes, ["acc"]).selectExpr("node", "project AS other")
-    components = graphs.connected_components(ties)
+    ties = lookup(teams, homes, ["acc"], hot=hot_keys(teams, ["acc"]))
+    components = graphs.connected_components(ties.selectExpr("node", "project AS other"))
     nodes = homes.unionByName(
         teams.selectExpr("project AS node").distinct(), allowMissingColumns=True
     )
@@ -45,7 +45,8 @@ def staffing_pools(staffing: Staffing) -> DataFrame:
         F.count("acc").alias("pool_people"),
         F.expr("count_if(acc IS NULL) AS pool_projects"),
     )
-    return lookup(pooled.where("acc IS NOT NULL"), pools, ["pool"]).drop("pool")
+    people = pooled.where("acc IS NOT NULL")
+    return lookup(people, pools, ["pool"], hot=hot_keys(people, ["pool"])).drop("pool")
 
 
 def pull_rank(staffing: Staffing) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.functions.dates import day_count
 from crewload.operators.demand import bookings
 from crewload.operators.ranges import RANGE
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
+from crewload.session import materialize
 
 # Beyond this many bookings with the same dates, one more says little about their size.
 _MANY_SHARES = 4
@@ -32,23 +33,31 @@ def estimate_hours(
 
     Bookings of one person with the same dates usually share a day between them, so the estimate
     is the median for that many shares: the person's own if there are a few, else everybody's,
-    else an even split of a full day. A median keeps a count per distinct value, not the rows.
+    else an even split of a full day. Medians come from a count per distinct value.
     """
     rows = bookings(allocations).select("alloc_row_id", "username", "hours_per_day", *RANGE)
     same_dates = ["username", *RANGE]
-    shares = rows.groupBy(*same_dates).agg(F.expr(f"least(count(*), {_MANY_SHARES}) AS shares"))
-    described = lookup(rows, shares, same_dates)
     training = F.expr(f"hours_per_day IS NOT NULL AND first_date < DATE '{held_out_from}'")
-    median = F.expr("median(CAST(least(greatest(hours_per_day, 0), 24) AS DOUBLE))")
-    examples = described.where(training)
+    known = F.when(training, F.expr("CAST(least(greatest(hours_per_day, 0), 24) AS DOUBLE)"))
+    shares = F.least(F.sum("rows").over(Window.partitionBy(*same_dates)), F.lit(_MANY_SHARES))
+    tallies = materialize(
+        rows.groupBy(*same_dates, known.alias("hours"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("shares", shares),
+        "tallies",
+    )
+    examples, median = tallies.where("hours IS NOT NULL"), F.percentile("hours", 0.5, F.col("rows"))
     own = (
         examples.groupBy("username", "shares")
-        .agg(median.alias("own"), F.count("*").alias("examples"))
+        .agg(median.alias("own"), F.sum("rows").alias("examples"))
         .where(F.col("examples") >= _MIN_OWN_EXAMPLES)
     )
+    # One row for each number of shares.
     usual = examples.groupBy("shares").agg(median.alias("usual"))
+    wanted = tallies.where("hours IS NULL").join(own, ["username", "shares"], "left")
+    unknown = rows.where(~training)
     return (
-        lookup(described.where(~training), own, ["username", "shares"], "left")
+        lookup(unknown, wanted, same_dates, hot=hot_keys(unknown, same_dates))
         .join(F.broadcast(usual), "shares", "left")
         .selectExpr(
             "alloc_row_id",
@@ -102,7 +111,8 @@ def score_bookings(allocations: DataFrame) -> DataFrame:
     compared = rows
     for peers in _PEERS:
         norms = (_moments(f"{name}_clipped").alias(f"{peers}_{name}") for name in _FEATURES)
-        compared = lookup(compared, rows.groupBy(peers).agg(*norms), [peers])
+        hot = hot_keys(rows, [peers])
+        compared = lookup(compared, rows.groupBy(peers).agg(*norms), [peers], hot=hot)
     scores = (
         (sum(_deviation(name, peers, *overall[name]) for peers in _PEERS) / len(_PEERS)).alias(
             f"{name}_score"

@@ -8,7 +8,7 @@ pooled account neither dominates the rules nor the running time.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import BlockedWindow, lookup
+from crewload.operators.skew import BlockedWindow, hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import project_work
 from crewload.session import materialize
@@ -72,8 +72,9 @@ def recommend_projects(
         project_work(staffing).groupBy("acc", "project").agg(F.min("first_date").alias("since")),
         "history",
     )
+    rules = _rules(history, min_confidence)
     by_rule = materialize(
-        lookup(history, _rules(history, min_confidence), ["project"])
+        lookup(history, rules, ["project"], hot=hot_keys(history, ["project"]))
         .groupBy("acc", F.col("suggestion").alias("project"))
         .agg(F.sum("confidence").cast("double").alias("score"))
         .join(history, ["acc", "project"], "left_anti"),

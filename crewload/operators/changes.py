@@ -125,8 +125,9 @@ def restatements(
     work = _edited_claims(staffing.allocations, allocation_changes, "alloc_row_id", BOOKING_CLAIM)
     touched = materialize(touched_windows(staff.union(work), calendar), "touched")
     edited = after_changes(staffing, employee_changes, allocation_changes)
+    hot = staffing.hot_accounts()
     old, new = (
-        weekly_totals(side.within(touched)).selectExpr(
+        weekly_totals(side.within(touched, hot)).selectExpr(
             "acc", "period", f"struct(ticks, working_days) AS {name}"
         )
         for name, side in (("old", staffing), ("new", edited))

@@ -6,7 +6,7 @@ Iterations cut their lineage with written tables, so a lost executor costs one s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import BlockedWindow, lookup
+from crewload.operators.skew import BlockedWindow, hot_keys, lookup
 from crewload.session import materialize
 
 
@@ -70,7 +70,8 @@ def half_overlapping_sets(members: DataFrame, min_size: int) -> DataFrame:
     rarest_first = BlockedWindow(
         ["name"], F.expr("sets * 64 + pmod(xxhash64(member), 64)"), ["member"]
     )
-    counted = lookup(lookup(members, sizes, ["name"]), frequencies, ["member"])
+    sized = lookup(members, sizes, ["name"], hot=hot_keys(members, ["name"]))
+    counted = lookup(sized, frequencies, ["member"], hot=hot_keys(members, ["member"]))
     ranked = materialize(rarest_first.rank(counted).drop("sets"), "members")
 
     def prefix(side: str, divisor: int) -> DataFrame:

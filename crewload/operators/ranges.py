@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.functions.dates import next_weekday, previous_weekday
-from crewload.operators.skew import lookup, partition_for_growth
+from crewload.operators.skew import hot_keys, lookup, partition_for_growth
 
 RANGE = ("first_date", "last_date")
 
@@ -104,7 +104,7 @@ def intersect(ranges: DataFrame, timeline: DataFrame, keys: Sequence[str]) -> Da
         "last_date": F.expr("least(last_date, _last)"),
     }
     return (
-        lookup(ranges, stretches, keys)
+        lookup(ranges, stretches, keys, hot=hot_keys(ranges, keys))
         .where("first_date <= _last AND _first <= last_date")
         .withColumns(shared)
         .drop("_first", "_last")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crewload.functions.dates import calendar_columns
 from crewload.operators import demand, headcounts
 from crewload.operators.ranges import each_date
-from crewload.operators.skew import first_per, lookup
+from crewload.operators.skew import first_per, hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.supply import DIRECTORY
 from crewload.operators.utilization import weekly_totals
@@ -38,17 +38,15 @@ def _list_columns(status: str) -> list:
 
 
 def detail(staffing: Staffing, status: str) -> DataFrame:
-    """Every booking day and directory entry of the people who hold ``status``."""
-    week = [*staffing.account, "period"]
-    holders = weekly_totals(staffing).where(F.col("status") == status).select(*week)
-    if status == IDLE:
-        rows = lookup(_entries(staffing), holders, staffing.account, "left_semi")
-    else:
-        booked = lookup(_period_bookings(staffing), holders, week, "left_semi")
-        if status != NOT_FULL:
-            booked = lookup(booked, _entries(staffing), staffing.account)
-        rows = each_date(booked)
-    return rows.select(*staffing.scope, *_list_columns(status))
+    """Every booking day and directory entry of the people who hold ``status`` in a period."""
+    account, entries = staffing.account, _entries(staffing)
+    holders = weekly_totals(staffing).where(F.col("status") == status).select(*account, "period")
+    if status != NOT_FULL:
+        holders = lookup(entries, holders, account, hot=hot_keys(entries, account))
+    if status != IDLE:
+        booked, week = _period_bookings(staffing), [*account, "period"]
+        holders = each_date(lookup(booked, holders, week, hot=hot_keys(booked, week)))
+    return holders.select(*staffing.scope, *_list_columns(status))
 
 
 def placements(staffing: Staffing) -> DataFrame:

@@ -7,21 +7,52 @@ from pyspark.sql import functions as F
 
 from crewload.functions.text import quoted
 
+_HOT_ROWS = 20_000
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 64
+_MAX_SALTS = 4096
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have a hot key, to a ``table`` with few rows per key.
 
-    Null keys match each other. Adaptive execution broadcasts the table if its measured size
-    allows, and otherwise splits the hot partition of ``rows`` over many tasks. It can only split
-    when both sides come straight from a shuffle and nothing downstream relies on their
-    partitioning, which a table just aggregated on ``keys`` would prevent. Joining on a struct of
-    the keys guarantees both, and a hash in front of it keeps the sort for the join cheap.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys with very many rows, for :func:`lookup`. This reads ``rows`` once.
+
+    They come from a sample and only decide how work is spread, never what it returns.
+    """
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    heavy = counts.where(F.col("count") > _HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return [row.key for row in heavy.take(_MAX_HOT_KEYS)]
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
+) -> DataFrame:
+    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
+
+    Null keys match each other. The ``hot`` keys are salted: their rows stay spread as widely as
+    they came in, and only their few table rows are repeated.
+
+    Other heavy keys are left to adaptive execution. It can split a partition only when both sides
+    come straight from a shuffle and nothing downstream relies on their partitioning, which a table
+    just aggregated on ``keys`` would prevent. Joining on a struct of the keys guarantees both, and
+    a hash in front of it keeps the sort for the join cheap.
     """
     key = f"struct({', '.join(keys)})"
     values = [quoted(name) for name in table.columns if name not in keys]
     keyed = table.selectExpr(f"{key} AS _key", *values)
-    same_key = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key")
-    return rows.join(keyed, same_key, how).drop("_key")
+    same_key = f"xxhash64({key}) = xxhash64(_key) AND {key} = _key"
+    if hot:
+        salts = min(_shuffle_partitions(rows), _MAX_SALTS)
+        # Unlike a random salt, the partition number is the same when a lost task is run again.
+        own = F.when(F.xxhash64(*keys).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+        last = F.when(F.xxhash64("_key").isin(hot), salts - 1).otherwise(0)
+        rows = rows.withColumn("_salt", own)
+        keyed = keyed.withColumn("_copy", F.explode(F.sequence(F.lit(0), last)))
+        same_key += " AND _salt = _copy"
+    return rows.join(keyed, F.expr(same_key), how).drop("_key", "_salt", "_copy")
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -85,13 +116,17 @@ class BlockedWindow:
         )
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
     Adaptive execution merges partitions that are small now, which starves a step that turns each
     row into many.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_partitions(rows), *keys)
 
 
 def use_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The inputs that nearly every operator needs, bundled."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.ranges import RANGE
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,12 @@ class Staffing:
         """Keep the allocation rows that meet an SQL condition."""
         return replace(self, allocations=self.allocations.where(condition))
 
-    def within(self, windows: DataFrame) -> "Staffing":
+    def hot_accounts(self) -> list[int]:
+        """The accounts with very many rows in the two tables, as :func:`hot_keys` gives them."""
+        owners = self.employees.select("acc").union(self.allocations.select("username"))
+        return hot_keys(owners, ["acc"])
+
+    def within(self, windows: DataFrame, hot: Sequence[int] = ()) -> "Staffing":
         """Keep what concerns ``windows``, a table with one date range per ``acc``."""
         ends = ("window_from", "window_to")
         tenure = {
@@ -51,8 +57,8 @@ class Staffing:
             "unit_to": F.least("unit_to", "window_to"),
         }
         named = windows.select("acc", *RANGE)
-        employees = lookup(self.employees, named.toDF("acc", *ends), ["acc"])
-        bookings = lookup(self.allocations, named.toDF("username", *ends), ["username"])
+        employees = lookup(self.employees, named.toDF("acc", *ends), ["acc"], hot=hot)
+        bookings = lookup(self.allocations, named.toDF("username", *ends), ["username"], hot=hot)
         overlapping = bookings.where("from_date <= window_to AND to_date >= window_from")
         return replace(
             self,

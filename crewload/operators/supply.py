@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewload.operators.calendar import Calendar
-from crewload.operators.ranges import RANGE, each_date, intersect, sweep
+from crewload.operators.ranges import RANGE, each_date, intersect, merge_ranges, sweep
 from crewload.operators.skew import first_per, partition_for_growth
 
 DIRECTORY = ("name", "acc", "branch", "job_title")
@@ -71,9 +71,10 @@ def attendance_ranges(
 
 
 def attendance(employees: DataFrame, calendar: Calendar) -> DataFrame:
-    """Each account's disjoint stretches in the unit, ``available`` or on leave."""
+    """Each account's longest unbroken stretches in the unit, ``available`` or on leave."""
     stretches = sweep(attendance_ranges(employees, calendar), ["acc"], ATTENDANCE)
-    return stretches.where("tenures > 0").selectExpr("acc", *RANGE, "leaves = 0 AS available")
+    in_unit = stretches.where("tenures > 0").withColumn("available", F.expr("leaves = 0"))
+    return merge_ranges(in_unit, ["acc", "available"]).drop("parts")
 
 
 def availability(employees: DataFrame, calendar: Calendar) -> DataFrame:

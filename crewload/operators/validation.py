@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewload.operators.demand import assigned
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.schema import InputError
 
@@ -51,7 +51,7 @@ def _issues(rows: DataFrame, source: str, row_id: str, rules: dict[str, str]) ->
 def input_issues(employees: DataFrame, allocations: DataFrame) -> DataFrame:
     """One row per input row and issue that it has."""
     unknown = unknown_usernames(employees, allocations).selectExpr("username", "true AS _unknown")
-    marked = lookup(allocations, unknown, ["username"], "left")
+    marked = lookup(allocations, unknown, ["username"], "left", hot_keys(allocations, ["username"]))
     return (
         _issues(employees, "employees", "emp_row_id", EMPLOYEE_ISSUES)
         .unionByName(_issues(marked, "allocations", "alloc_row_id", ALLOCATION_ISSUES))
@@ -98,7 +98,7 @@ def duplicate_bookings(allocations: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        lookup(rows, repeated, BOOKING_IDENTITY)
+        lookup(rows, repeated, BOOKING_IDENTITY, hot=hot_keys(rows, BOOKING_IDENTITY))
         .where("alloc_row_id != kept_row_id")
         .select("alloc_row_id", "username", "kept_row_id", "copies")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crewload.functions.text import csv_fields, parse_date, parse_hours
-from crewload.operators.skew import lookup
+from crewload.operators.skew import hot_keys, lookup
 from crewload.sources.files import Folder
 from crewload.sources.layouts import LAYOUTS, Converter, Layout, field, missing_headers
 
@@ -95,7 +95,8 @@ def parse_lines(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFr
         .when(_unconvertible(dates, _date), "bad_date")
         .when(_unconvertible(hours, _hours), "bad_hours")
     )
-    return lookup(records, headers, ["file_path"], "left").withColumn("reason", reason)
+    large_files = hot_keys(body, ["file_path"])
+    return lookup(records, headers, ["file_path"], "left", large_files).withColumn("reason", reason)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -203,6 +203,13 @@ class UtilizationLedger:
     def _started(self) -> int:
         return max(self.employees.table.version, self.allocations.table.version)
 
+    def _staffing(self, as_of: int) -> Staffing:
+        return Staffing(self.employees.read(as_of), self.allocations.read(as_of), self.calendar)
+
+    @cached_property
+    def _hot_accounts(self) -> list[int]:
+        return self._staffing(self.summary.version).hot_accounts()
+
     def _totals(self, as_of: int) -> DataFrame:
         return self._with_status(self.weeks.read(as_of).where("working_days > 0"))
 
@@ -220,9 +227,8 @@ class UtilizationLedger:
             .selectExpr(*WEEK_KEY, "struct(ticks, working_days) AS old", "status")
             .withColumnRenamed("status", "previous_status")
         )
-        sheets = self.employees.read(version), self.allocations.read(version)
         return (
-            weekly_totals(Staffing(*sheets, self.calendar).within(touched))
+            weekly_totals(self._staffing(version).within(touched, self._hot_accounts))
             .join(old, list(WEEK_KEY), "full")
             .where("old IS DISTINCT FROM struct(ticks, working_days)")
             .fillna(0, ["ticks", "working_days"])

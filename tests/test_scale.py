@@ -8,9 +8,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import BlockedWindow, lookup
-from crewload.plans import people, report
-from crewload.session import working_folder
+from crewload.operators import skew
+from crewload.operators.skew import BlockedWindow, hot_keys, lookup
+from crewload.plans import days, edits, people, quality, report, staffing, uploads
+from crewload.plans.statements import statement_of
+from crewload.session import with_settings, working_folder
+from tests.helpers import assert_same_rows, run_sql
+
+# No side is small enough to broadcast, and the thresholds are scaled down to the size of a test.
+LIKE_A_CLUSTER = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def final_plan(rows) -> str:
@@ -41,25 +53,42 @@ def test_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def rows_per_task(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, how):
-    session = spark.newSession()
-    # A cluster's thresholds, scaled down to the size of the test.
-    for name, value in {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }.items():
-        session.conf.set(name, value)
-    rows = session.range(0, 90_000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id % 997) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), ["key"], how)
-    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+@pytest.mark.parametrize("salted", [True, False])
+def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, how, salted):
+    session = with_settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.enabled": not salted})
+    rows = session.range(0, 90_000, 1, 32).selectExpr("IF(id % 3 = 0, NULL, id % 997) AS key", "id")
+    table = rows.groupBy("key").agg(F.min("id").alias("first"))
+    joined = lookup(rows, table, ["key"], how, hot_keys(rows, ["key"]) if salted else ())
+    tasks = rows_per_task(joined)
     assert tasks.sum() == 90_000
     assert tasks.max() < 9_000
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        days.daily_load,
+        edits.status_restatements,
+        people.booking_overlap_counts,
+        quality.duplicate_bookings,
+        quality.input_validation,
+        report.allocated_detail,
+        staffing.similar_project_teams,
+        staffing.staffing_pools,
+        uploads.export_line_rejects,
+    ],
+)
+def test_salting_changes_no_result(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "_HOT_ROWS", 1)
+    assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(odd_dir, statement_of(job)))
+
+
 def test_a_blocked_window_equals_a_plain_one(spark):
     draw = Random(1)
     rows = [(draw.choice([None, "a", "a", "b"]), n, draw.randint(-9, 99)) for n in range(200)]

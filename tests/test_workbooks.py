@@ -9,6 +9,7 @@ from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from crewload import jobs
 from crewload.plans import streams, uploads
@@ -338,3 +339,16 @@ def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
         "IDLE (2)": ["acc", "c", "d"],
         "IDLE (3)": ["acc", "e"],
     }
+
+
+def test_a_failed_write_leaves_no_half_written_file(spark, tmp_path, monkeypatch):
+    def write_half(stream, _):
+        stream.write(b"PK")
+        raise OSError("no space left")
+
+    idle = spark.createDataFrame([("u", "ann")], "org_unit string, acc string")
+    with monkeypatch.context() as patched, pytest.raises(PythonException, match="no space left"):
+        patched.setattr(xlsx, "write_tabs", write_half)
+        write_unit_workbooks(idle.select("org_unit"), {IDLE: idle}, str(tmp_path))
+    assert not file_stamps(tmp_path)
+    assert write_unit_workbooks(idle.select("org_unit"), {IDLE: idle}, str(tmp_path)) == 1
