@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -131,6 +132,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments and unusable inputs end it with a message and status 2."""
     parser = _parser()
     args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("crewload").setLevel(logging.INFO)
     try:
         args.command(args)
     except (ValueError, FileExistsError, AnalysisException) as error:

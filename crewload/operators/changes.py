@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewload.functions.hours import status, to_hours
 from crewload.operators.calendar import Calendar
-from crewload.operators.skew import BlockedWindow, last_per
+from crewload.operators.skew import BlockedWindow, broadcast_if_few, last_per
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import weekly_totals
 from crewload.session import materialize
@@ -29,6 +29,11 @@ def winning_changes(changes: DataFrame, row_id: str) -> DataFrame:
     return last_per(changes, [row_id], EDIT_ORDER)
 
 
+def edited_ids(changes: DataFrame, row_id: str) -> DataFrame:
+    """The ids of the rows that ``changes`` touch. A few are broadcast to meet a large sheet."""
+    return broadcast_if_few(changes.select(row_id).distinct())
+
+
 def _edited_columns(rows: DataFrame, changes: DataFrame) -> list[str]:
     return [name for name in rows.columns if name in changes.columns]
 
@@ -36,7 +41,7 @@ def _edited_columns(rows: DataFrame, changes: DataFrame) -> list[str]:
 def apply_changes(rows: DataFrame, changes: DataFrame, row_id: str) -> DataFrame:
     """The sheet after all ``changes``. Columns that the feed lacks are null on edited rows."""
     edited = winning_changes(changes, row_id).where(KEEPS_ROW)
-    untouched = rows.join(changes.select(row_id).distinct(), row_id, "left_anti")
+    untouched = rows.join(edited_ids(changes, row_id), row_id, "left_anti")
     return untouched.unionByName(
         edited.select(*_edited_columns(rows, changes)), allowMissingColumns=True
     )
@@ -107,7 +112,7 @@ def touched_windows(claims: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _edited_claims(rows: DataFrame, changes: DataFrame, row_id: str, claim: str) -> DataFrame:
-    before = rows.join(changes.select(row_id).distinct(), row_id, "left_semi")
+    before = rows.join(edited_ids(changes, row_id), row_id, "left_semi")
     return before.selectExpr(f"inline(array({claim}))").union(
         changes.selectExpr(f"inline(array({claim}))")
     )
@@ -123,7 +128,7 @@ def restatements(
     calendar = staffing.calendar
     staff = _edited_claims(staffing.employees, employee_changes, "emp_row_id", EMPLOYEE_CLAIM)
     work = _edited_claims(staffing.allocations, allocation_changes, "alloc_row_id", BOOKING_CLAIM)
-    touched = materialize(touched_windows(staff.union(work), calendar), "touched")
+    touched = broadcast_if_few(materialize(touched_windows(staff.union(work), calendar), "touched"))
     edited = after_changes(staffing, employee_changes, allocation_changes)
     hot = staffing.hot_accounts()
     old, new = (

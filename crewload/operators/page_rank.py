@@ -20,6 +20,12 @@ from crewload.session import cached, materialize, with_settings
 _STEPS = 8
 _MAX_CYCLES = 200
 
+# All steps have the same shape and known size, so refining their plans would only cost time.
+_PLAIN_PLANNING = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 # A vertex is a node, or one of the relays of a node with very many outgoing edges.
 _VERTEX = ["node", "relay"]
 
@@ -90,10 +96,7 @@ def page_rank(
     tasks = ceil(edges.count() / edges_per_task)
     if not tasks:
         return edges.selectExpr("node", "0D AS score")
-    # All steps have the same known size, so adapting the plan after each would only cost time.
-    steady = with_settings(
-        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)}
-    )
+    steady = with_settings(spark, _PLAIN_PLANNING | {"spark.sql.shuffle.partitions": str(tasks)})
     stored = materialize(_flows(edges, damping, edges_per_task), "flows", steady)
     with cached(stored.repartition(*_VERTEX)) as flows:
         scores = flows.selectExpr(*_VERTEX, "1D AS score0").distinct()

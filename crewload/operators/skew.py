@@ -11,6 +11,7 @@ _HOT_ROWS = 20_000
 _SAMPLED_SHARE = 0.01
 _MAX_HOT_KEYS = 64
 _MAX_SALTS = 4096
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -55,6 +56,14 @@ def lookup(
     return rows.join(keyed, F.expr(same_key), how).drop("_key", "_salt", "_copy")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a narrow table, and mark it for broadcast if it is short; else joins shuffle it.
+
+    Adaptive execution would find that out too, but only after it had shuffled the large side.
+    """
+    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_ROWS else keys
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``. Every input task sends on only its own first."""
     return _pick(F.min_by, rows, keys, order)

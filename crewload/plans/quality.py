@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crewload.operators import validation
+from crewload.operators.skew import broadcast_if_few
 from crewload.operators.spelling import suggest_accounts
 from crewload.session import working_folder
 from crewload.sources.tables import read_staffing, read_table, write_parquet, write_tables
@@ -31,7 +32,8 @@ def duplicate_bookings(spark: SparkSession, data_dir: str, output: str | None =
     output = output or working_folder(spark, "duplicate-bookings")
     allocations = read_table(spark, data_dir, "allocations")
     copies = write_parquet(validation.duplicate_bookings(allocations), f"{output}/duplicates")
-    write_parquet(allocations.join(copies, "alloc_row_id", "left_anti"), f"{output}/allocations")
+    dropped = broadcast_if_few(copies.select("alloc_row_id"))
+    write_parquet(allocations.join(dropped, "alloc_row_id", "left_anti"), f"{output}/allocations")
     return copies
 
 

@@ -16,9 +16,11 @@ from crewload.operators.changes import (
     EDIT_ORDER,
     EMPLOYEE_CLAIM,
     KEEPS_ROW,
+    edited_ids,
     touched_windows,
     winning_changes,
 )
+from crewload.operators.skew import broadcast_if_few
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import describe_weeks, weekly_totals
 from crewload.schema import ALLOCATION_CHANGES, EMPLOYEE_CHANGES, PERIOD
@@ -108,11 +110,10 @@ class EditedSheet:
     def merge(self, version: int, changes: DataFrame) -> None:
         """Store those of ``changes`` that are newer than the edit their row has."""
         order = f"struct({', '.join(EDIT_ORDER)})"
-        current = (
-            self.table.read(version - 1)
-            .join(changes.select(self.row_id).distinct(), self.row_id, "left_semi")
-            .selectExpr(self.row_id, f"{order} AS edit", f"{self.claim} AS previous_claim")
-        )
+        edited = edited_ids(changes, self.row_id)
+        current = self.table.read_some(
+            version - 1, lambda rows: rows.join(edited, self.row_id, "left_semi")
+        ).selectExpr(self.row_id, f"{order} AS edit", f"{self.claim} AS previous_claim")
         newer = (
             winning_changes(changes, self.row_id)
             .join(current, self.row_id, "left")
@@ -185,7 +186,7 @@ class UtilizationLedger:
             self.allocations.claims_changed(version)
         )
         with cached(touched_windows(claims, self.calendar)) as touched:
-            self.weeks.update(version, self._changed_weeks(version, touched))
+            self.weeks.update(version, self._changed_weeks(version, broadcast_if_few(touched)))
         self.summary.replace(version, self._corrected_summary(version))
 
     def catch_up(

@@ -1,6 +1,7 @@
 """Storing reports: one week's four sheets, or a whole calendar's divided by period."""
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -23,6 +24,8 @@ from crewload.sources.tables import (
     write_tables,
 )
 
+_log = logging.getLogger(__name__)
+
 SHEET_FOLDERS = {
     SUMMARY: "summary",
     ALLOCATED: "allocated",
@@ -115,6 +118,7 @@ class PublishedReports:
             )
             run_together(self.spark, *writes)
         self._record(others | periods)
+        _log.info("published %s in %s", staffing.calendar, self.folder.location)
 
     def _pending_steps(self, periods: Sequence[Span], size: int) -> Iterator[list[Span]]:
         complete = self.complete_periods()

@@ -1,5 +1,8 @@
 """Parquet tables that batches update without rewriting them, and that survive a stopped batch."""
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -7,6 +10,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from crewload.operators.skew import last_per
 from crewload.sources.files import Folder, replacing
 
+_log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _SNAPSHOT = "snapshot"
 _PATCH = "patch"
@@ -57,6 +62,12 @@ class VersionedTable:
             rows = rows.unionByName(kept)
         return rows.drop("_version")
 
+    def read_some(self, as_of: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``choose`` keeps, going by their key, without resolving all the others."""
+        snapshots, patches = self._layers(as_of)
+        rows = choose(self._load(snapshots + patches))
+        return (last_per(rows, self.key, ["_version"]) if patches else rows).drop("_version")
+
     def patch(self, version: int) -> DataFrame:
         """The rows that :meth:`update` stored as ``version``."""
         return self._load([f"{_PATCH}-{version}"]).drop("_version")
@@ -92,6 +103,7 @@ class VersionedTable:
             stamped = rows.select(*self.schema.names, F.expr(f"{version}L AS _version"))
             replacing(stamped, self.folder / name).parquet(self.folder / name)
             self.folder.write_text(f"{_COMMITS}/{name}")
+            _log.info("committed %s", self.folder / name)
 
 
 class SummedTable(VersionedTable):

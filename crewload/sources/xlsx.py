@@ -9,6 +9,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
+from itertools import islice
 from numbers import Number
 from string import digits
 from typing import NamedTuple
@@ -57,12 +58,18 @@ def read_tabs(content: bytes, count: int | None) -> tuple[bool, dict[str, list[S
         book, parts = fromstring(package.read(book_part)), _relations(package, book_part)
         shared = parts.get("sharedStrings")
         strings = [_text(item) for item in _elements(package, shared, "si")] if shared else []
-        tabs = {}
-        for sheet in book.findall("{*}sheets/{*}sheet")[:count]:
-            (part,) = (parts[value] for name, value in sheet.items() if name.endswith("}id"))
-            tabs[sheet.get("name")] = list(_rows(_elements(package, part, "row"), strings))
-    if not tabs:
-        raise ValueError("the workbook has no tabs")
+        sheets = {
+            sheet.get("name"): parts[value]
+            for sheet in book.findall("{*}sheets/{*}sheet")
+            for name, value in sheet.items()
+            if name.endswith("}id")
+        }
+        if not sheets or {"[Content_Types].xml", *sheets.values()} - set(package.namelist()):
+            raise BadZipFile("the workbook is incomplete")
+        tabs = {
+            name: list(_rows(_elements(package, part, "row"), strings))
+            for name, part in islice(sheets.items(), count)
+        }
     return any(each.get("date1904") in ("1", "true") for each in book), tabs
 
 

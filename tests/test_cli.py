@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from crewload.cli import main
@@ -38,6 +40,9 @@ def test_every_job_is_listed_with_a_description(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(JOBS)
+    documented = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    for name, purpose in listed.items():
+        assert f"`{name}`" in documented and purpose in documented
 
 
 @pytest.mark.parametrize(

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from crewload.operators import skew
+from crewload.operators.changes import apply_changes
 from crewload.operators.skew import BlockedWindow, hot_keys, lookup
 from crewload.plans import days, edits, people, quality, report, staffing, uploads
 from crewload.plans.statements import statement_of
 from crewload.session import with_settings, working_folder
+from crewload.sources.tables import read_table
 from tests.helpers import assert_same_rows, run_sql
 
 # No side is small enough to broadcast, and the thresholds are scaled down to the size of a test.
@@ -48,6 +50,13 @@ def test_the_weekly_table_takes_two_shuffles_and_no_join(spark, sample_dir):
         assert "Join" not in plan
 
 
+def test_a_short_feed_does_not_shuffle_the_sheet(spark, sample_dir):
+    sheet = read_table(spark, sample_dir, "employees")
+    feed = read_table(spark, sample_dir, "employee_changes")
+    untouched = final_plan(apply_changes(sheet, feed, "emp_row_id")).split("employees.parquet")[0]
+    assert "BroadcastHashJoin" in untouched and "Exchange" not in untouched
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, sample_dir):
     plan = final_plan(people.top_unbooked_by_branch(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
@@ -83,9 +92,10 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, how, salted):
         uploads.export_line_rejects,
     ],
 )
-def test_salting_changes_no_result(spark, odd_dir, monkeypatch, job):
+def test_the_plans_for_large_inputs_give_the_same_result(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
     monkeypatch.setattr(skew, "_HOT_ROWS", 1)
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
     assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(odd_dir, statement_of(job)))
 
 

@@ -104,6 +104,7 @@ def test_unusable_files_in_a_folder_are_set_aside(spark, tmp_path):
         "c/members.xlsx": workbook(["name", "Acc", "Branch", *list(MEMBER_HEADERS)[4:]], ["Ann"]),
         "c/allocations empty.xlsx": b"",
         "c/notes.xlsx": workbook(),
+        "c/partial.xlsx": workbook(edit=lambda parts: parts.pop("[Content_Types].xml")),
     }
     for name, content in files.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -117,8 +118,9 @@ def test_unusable_files_in_a_folder_are_set_aside(spark, tmp_path):
         ("c/allocations empty.xlsx", "unreadable", None, None),
         ("c/members.xlsx", "missing_columns", "Name,Job Title", 1),
         ("c/notes.xlsx", "ok", None, 0),
+        ("c/partial.xlsx", "unreadable", None, None),
     ]
-    assert loaded["rejected_files"].where("reason IS NOT NULL").count() == 5
+    assert loaded["rejected_files"].where("reason IS NOT NULL").count() == 6
     assert tuples(loaded["allocations"], "org_unit", "username") == [("a b", "ann")]
 
 
