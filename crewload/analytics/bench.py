@@ -107,7 +107,7 @@ def upcoming_rolloffs(staffing: Staffing, week: Calendar, horizon_weeks: int = 4
 def time_to_first_booking(staffing: Staffing) -> DataFrame:
     """Per month of joining, how many work dates the joiners waited for their first hours."""
     calendar = staffing.calendar
-    calendar.single_year()
+    calendar.require_one_year()
     joiners = (
         staffing.employees.where("acc IS NOT NULL")
         .groupBy("acc")

@@ -19,7 +19,7 @@ def top_unbooked_by_branch(staffing: Staffing, places: int = 10) -> DataFrame:
     Spark keeps each task's own leaders before it shuffles, so a large branch is no burden.
     """
     calendar = staffing.calendar
-    calendar.single_year()
+    calendar.require_one_year()
     unfilled = workload(staffing).where(F.col("ticks") < calendar.full_day)
     quarters = (
         calendar.months.split(unfilled)

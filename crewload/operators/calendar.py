@@ -173,7 +173,7 @@ class Calendar:
         """A full day in ticks."""
         return ticks_in(self.full_day_hours)
 
-    def single_year(self) -> int:
+    def require_one_year(self) -> int:
         """The year, for results that name none and would mix up the months of several."""
         if self.first_date.year != self.last_date.year:
             raise ValueError(f"the calendar must lie within one year, not run from {self}")
@@ -206,7 +206,7 @@ class Calendar:
         operator returns no rows under its usual schema.
         """
         check_week(month, week)
-        labels = year or self.single_year(), month, week
+        labels = year or self.require_one_year(), month, week
         for period in self.periods:
             if period.labels == labels:
                 return self.between(period.first_date, period.last_date)

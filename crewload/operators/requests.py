@@ -39,7 +39,7 @@ def answer_requests(requests: DataFrame, staffing: Staffing) -> DataFrame:
             ),
         )
         .select(*calendar.periods.labels(), "total", *_STATUS_COLUMNS)
-        .where(F.col("year") == calendar.single_year())
+        .where(F.col("year") == calendar.require_one_year())
     )
     outcome = F.coalesce(_problem("month", MONTHS), _problem("week", WEEKS), F.lit("ok"))
     valid = F.col("outcome") == "ok"

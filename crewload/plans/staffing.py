@@ -50,7 +50,7 @@ def approx_project_reach(
     spark: SparkSession, data_dir: str, output: str | None = None, calendar: Calendar = YEAR_2023
 ) -> DataFrame:
     """Store a sketch per project and month, and estimate distinct people from these alone."""
-    calendar.single_year()
+    calendar.require_one_year()
     output = output or working_folder(spark, "project-reach")
     sketches = projects.reach_sketches(read_table(spark, data_dir, "allocations"), calendar)
     return projects.reach(write_parquet(sketches, f"{output}/sketches"))

@@ -4,9 +4,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -46,8 +47,11 @@ def build_session(
 def with_settings(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A second session that differs from ``spark`` in ``settings``, leaving the first as it is."""
     session = spark.newSession()
-    changed_at_runtime = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for name, value in (changed_at_runtime | settings).items():
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Options given to a session that was already running are listed, but cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 

@@ -9,7 +9,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
-from itertools import islice
+from itertools import chain, islice
 from numbers import Number
 from string import digits
 from typing import NamedTuple
@@ -29,6 +29,7 @@ _STYLES = (
     "<borders><border/></borders><cellStyleXfs><xf/></cellStyleXfs>"
     '<cellXfs><xf/><xf numFmtId="14" applyNumberFormat="1"/></cellXfs></styleSheet>'
 )
+_SHORT_SHEET_ROWS = 20_000
 _DAY_ZERO = date(1899, 12, 30)
 _FIRST_SERIAL_DATE = date(1900, 3, 1)
 
@@ -144,17 +145,13 @@ def _column_index(letters: str) -> int:
 
 
 def write_tabs(stream, tabs: Iterable[tuple[str, Iterable[Sequence]]]) -> None:
-    """Write named tabs of rows to a binary stream, holding one row in memory at a time."""
+    """Write named tabs of rows to a binary stream, without holding a long tab in memory."""
     with ZipFile(stream, "w", ZIP_DEFLATED) as package:
         sheets, parts = [], {}
         for number, (name, rows) in enumerate(tabs, 1):
             sheets.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>')
             parts[f"worksheets/sheet{number}.xml"] = "worksheet"
-            part = package.open(f"xl/worksheets/sheet{number}.xml", "w")
-            with io.TextIOWrapper(part, "utf-8", newline="") as text:
-                text.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
-                text.writelines(_row_xml(row_no, row) for row_no, row in enumerate(rows, 1))
-                text.write("</sheetData></worksheet>")
+            _write_sheet(package, f"xl/worksheets/sheet{number}.xml", rows)
         parts["styles.xml"] = "styles"
         overrides = "".join(
             f'<Override PartName="/xl/{part}" ContentType="{_CONTENT}.{kind}+xml"/>'
@@ -176,6 +173,17 @@ def write_tabs(stream, tabs: Iterable[tuple[str, Iterable[Sequence]]]) -> None:
         package.writestr("_rels/.rels", _relations_xml({"xl/workbook.xml": "officeDocument"}))
 
 
+def _write_sheet(package: ZipFile, part: str, rows: Iterable[Sequence]) -> None:
+    lines = (_row_xml(row_no, row) for row_no, row in enumerate(rows, 1))
+    # A part above 2 GB needs ZIP64 from its start, but some programs cannot read that format.
+    head = list(islice(lines, _SHORT_SHEET_ROWS))
+    stream = package.open(part, "w", force_zip64=len(head) == _SHORT_SHEET_ROWS)
+    with io.TextIOWrapper(stream, "utf-8", newline="") as text:
+        text.write(f'<worksheet xmlns="{_MAIN}"><sheetData>')
+        text.writelines(chain(head, lines))
+        text.write("</sheetData></worksheet>")
+
+
 def _relations_xml(parts: dict[str, str]) -> str:
     relations = "".join(
         f'<Relationship Id="rId{number}" Type="{_RELATIONS}/{kind}" Target="{part}"/>'

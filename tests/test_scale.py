@@ -6,6 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from crewload.operators import skew
@@ -112,6 +113,14 @@ def test_a_blocked_window_equals_a_plain_one(spark):
         assert [row.peak for row in found if row.key == key] == [None, *accumulate(earlier, max)]
 
 
+def test_a_second_session_inherits_what_can_be_set_at_runtime(spark):
+    options = {"spark.task.maxFailures": "4", "fs.example.region": "north"}
+    first = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+    second = with_settings(first, {"spark.sql.shuffle.partitions": "1"})
+    assert second.conf.get("fs.example.region") == "north"
+    assert [each.conf.get("spark.sql.shuffle.partitions") for each in (first, second)] == ["8", "1"]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)

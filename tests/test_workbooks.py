@@ -343,6 +343,12 @@ def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
     }
 
 
+def test_a_long_sheet_survives_writing_and_reading():
+    rows = [[f"row {number}"] for number in range(25_000)]
+    _, tabs = xlsx.read_tabs(workbook(*rows), 1)
+    assert [row.fields for row in tabs["Sheet"]] == rows
+
+
 def test_a_failed_write_leaves_no_half_written_file(spark, tmp_path, monkeypatch):
     def write_half(stream, _):
         stream.write(b"PK")
