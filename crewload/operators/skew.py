@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from crewload.functions.text import quoted
 
+# A key is hot from this many rows on, as estimated from this share of them.
 _HOT_ROWS = 20_000
 _SAMPLED_SHARE = 0.01
+
+# These bound the table rows that salting repeats. Further keys are still joined in full.
 _MAX_HOT_KEYS = 64
 _MAX_SALTS = 4096
+
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
