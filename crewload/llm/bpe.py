@@ -48,7 +48,7 @@ class Codec:
         return head + b"".join(map(self._words.__getitem__, words))
 
     def append(self, ids: bytearray, more: bytes, text: str, join: int, end: int) -> None:
-        """Extend ``ids``, of ``text[:join]``, by ``more``, of ``text[join:end]``, and mend the join.
+        """Extend ``ids``, of ``text[:join]``, by ``more``, of ``text[join:end]``, mending the join.
 
         The text around the join is encoded anew. That stretch grows until it ends at word breaks
         and its two halves agree exactly with the ids that they are to replace.

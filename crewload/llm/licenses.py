@@ -34,7 +34,7 @@ def _gram_hashes(words: Column, k: Column | int) -> Column:
 
 def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
     if sum(len(notice.text) for notice in notices) > MAX_NOTICE_CHARS:
-        raise ValueError(f"the notices exceed {MAX_NOTICE_CHARS} characters; scan for them in turns")
+        raise ValueError(f"the notices exceed {MAX_NOTICE_CHARS} characters; scan in several runs")
     rows = [(number, *notice) for number, notice in enumerate(dict.fromkeys(notices))]
     literal = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     typed = literal.cast("array<struct<notice:int,label:string,text:string,exact:boolean>>")

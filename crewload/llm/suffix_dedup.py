@@ -30,7 +30,7 @@ _SEGMENT = ("anchor", "digest")
 
 
 def _segments(batches: Batches, min_bytes: int) -> Iterator[dict]:
-    """The segments of every text. A periodic stretch is one row, whose ``copies`` end at ``reach``."""
+    """Every text's segments. A periodic stretch is one row, whose ``copies`` end at ``reach``."""
     for batch in slices(batches):
         data, offsets = concatenated(batch["text"])
         row, start, stop, anchor = anchor_runs(data, offsets, min_bytes, ANCHOR_BYTES)
