@@ -33,35 +33,38 @@ def trim_weekends(ranges: DataFrame) -> DataFrame:
     return ranges.withColumns(ends).where("first_date <= last_date")
 
 
-def sweep(
-    ranges: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[str],
-    weekdays_only: bool = False,
-    will_grow: bool = False,
+def steps(
+    ranges: DataFrame, keys: Sequence[str], measures: Sequence[str], weekdays_only: bool = False
 ) -> DataFrame:
-    """Add up overlapping ranges: per key, the disjoint stretches on which all sums are constant.
+    """By how much the sums of ``measures`` change per key on each ``first_date``.
 
-    A range raises its ``measures`` on its first date and lowers them after its last. The steps
-    are summed per date before they are shuffled, and a running total gives the level between one
-    step and the next. Gaps between ranges come out as stretches of zeros. With ``weekdays_only``
-    weekends do not interrupt a stretch, and stretches start and end on weekdays. Set
-    ``will_grow`` if the stretches are about to be cut into many more rows.
+    A range raises them on its first date and lowers them after its last. The steps are summed per
+    date before they are shuffled, and those of two tables add up to those of their union.
     """
     step_date = next_weekday("step") if weekdays_only else F.col("step")
-    steps = (
+    return (
         ranges.selectExpr("*", "explode(array(1, -1)) AS sign")
         .selectExpr("*", "IF(sign = 1, first_date, date_add(last_date, 1)) AS step")
         .groupBy(*keys, step_date.alias("first_date"))
         .agg(*(F.expr(f"sum(sign * coalesce({name}, 0)) AS {name}") for name in measures))
         .where(" OR ".join(f"{name} != 0" for name in measures))
     )
+
+
+def levels(
+    changes: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    weekdays_only: bool = False,
+    will_grow: bool = False,
+) -> DataFrame:
+    """The stretch from each of some :func:`steps` to the next, with the running totals on it."""
     in_order = Window.partitionBy(*keys).orderBy("first_date")
     last_date = F.date_sub(F.lead("first_date").over(in_order), 1)
-    levels = (F.sum(name).over(in_order.rowsBetween(*SO_FAR)).alias(name) for name in measures)
+    totals = (F.sum(name).over(in_order.rowsBetween(*SO_FAR)).alias(name) for name in measures)
     stretches = (
-        (partition_for_growth(steps, *keys) if will_grow else steps)
-        .select(*keys, "first_date", last_date.alias("last_date"), *levels)
+        (partition_for_growth(changes, *keys) if will_grow else changes)
+        .select(*keys, "first_date", last_date.alias("last_date"), *totals)
         .where("last_date IS NOT NULL")
     )
     if weekdays_only:
@@ -69,6 +72,23 @@ def sweep(
     return stretches
 
 
+def sweep(
+    ranges: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    weekdays_only: bool = False,
+    will_grow: bool = False,
+) -> DataFrame:
+    """Add up overlapping ranges: per key, the disjoint stretches on which all sums are constant.
+
+    Gaps between ranges come out as stretches of zeros. With ``weekdays_only`` weekends do not
+    interrupt a stretch, and stretches start and end on weekdays. Set ``will_grow`` if the stretches
+    are about to be cut into many more rows.
+    """
+    changes = steps(ranges, keys, measures, weekdays_only)
+    return levels(changes, keys, measures, weekdays_only, will_grow)
+
+
 def merge_ranges(ranges: DataFrame, keys: Sequence[str], over_weekends: bool = False) -> DataFrame:
     """Join each key's overlapping and adjacent ranges; ``parts`` counts those joined.
 

@@ -60,12 +60,14 @@ def lookup(
     return rows.join(keyed, F.expr(same_key), how).drop("_key", "_salt", "_copy")
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count a narrow table, and mark it for broadcast if it is short; else joins shuffle it.
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it is short; else joins shuffle it.
 
-    Adaptive execution would find that out too, but only after it had shuffled the large side.
+    It is counted unless its ``count`` is given. Adaptive execution would find the size too, but
+    only after it had shuffled the large side.
     """
-    return F.broadcast(keys) if keys.count() <= _MAX_BROADCAST_ROWS else keys
+    count = keys.count() if count is None else count
+    return F.broadcast(keys) if count <= _MAX_BROADCAST_ROWS else keys
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

@@ -4,6 +4,8 @@ Tenures, leaves and bookings go through one sweep instead of being expanded to d
 A pooled account with a third of all bookings leaves each input task as one row per date.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,51 +13,69 @@ from crewload.functions.dates import day_count
 from crewload.functions.hours import effort, status, to_hours
 from crewload.operators import demand, supply
 from crewload.operators.calendar import Calendar
-from crewload.operators.ranges import RANGE, intersect, sweep, trim_weekends
+from crewload.operators.ranges import RANGE, intersect, levels, steps, trim_weekends
 from crewload.operators.staffing import Staffing
 
+WORKLOAD = (*supply.ATTENDANCE, "ticks")
 
-def workload(staffing: Staffing) -> DataFrame:
-    """Each account's work dates, as stretches on whose weekdays nothing changes.
 
-    ``ticks`` is the time booked on each of these days, and ``tenures`` the number of employee
-    rows that cover them.
-    """
+def workload_steps(staffing: Staffing) -> DataFrame:
+    """By how much each account's ``WORKLOAD`` changes on each weekday, named ``first_date``."""
     calendar = staffing.calendar
     with_hours = staffing.allocations.where("hours_per_day != 0")
     booked = demand.booked_ranges(with_hours, calendar, *staffing.scope)
     attending = supply.attendance_ranges(staffing.employees, calendar, staffing.account)
-    stretches = sweep(
-        attending.unionByName(booked, allowMissingColumns=True),
-        staffing.account,
-        [*supply.ATTENDANCE, "ticks"],
-        weekdays_only=True,
-        will_grow=len(calendar.months) > 1,
-    )
+    ranges = attending.unionByName(booked, allowMissingColumns=True)
+    return steps(ranges, staffing.account, WORKLOAD, weekdays_only=True)
+
+
+def _at_work(changes: DataFrame, calendar: Calendar, account: Sequence[str]) -> DataFrame:
+    grows = len(calendar.months) > 1
+    stretches = levels(changes, account, WORKLOAD, weekdays_only=True, will_grow=grows)
     return stretches.where(supply.AT_WORK)
 
 
-def period_workload(staffing: Staffing) -> DataFrame:
-    """The workload cut into periods; ``days`` counts the dates of each piece."""
-    return staffing.calendar.periods.split(workload(staffing)).withColumn("days", day_count())
+def _per_period(stretches: DataFrame, calendar: Calendar) -> DataFrame:
+    return calendar.periods.split(stretches).withColumn("days", day_count())
 
 
-def weekly_totals(staffing: Staffing, *further: Column) -> DataFrame:
-    """``ticks``, ``working_days`` and ``status`` per account and ``period`` with a work day.
+def workload(staffing: Staffing) -> DataFrame:
+    """Each account's work dates, as stretches on whose weekdays nothing changes.
 
-    A day counts once for every employee row that covers it. ``further`` adds aggregates over the
-    columns of :func:`period_workload`.
+    ``ticks`` is the time booked on each of these days, and ``tenures`` the number of employee
+    rows that cover them.
     """
+    return _at_work(workload_steps(staffing), staffing.calendar, staffing.account)
+
+
+def period_workload(staffing: Staffing) -> DataFrame:
+    """The workload cut into periods; ``days`` counts the dates of each piece."""
+    return _per_period(workload(staffing), staffing.calendar)
+
+
+def totals_of_steps(
+    changes: DataFrame, calendar: Calendar, account: Sequence[str] = ("acc",), *further: Column
+) -> DataFrame:
+    """The :func:`weekly_totals` that some :func:`workload_steps` amount to."""
     totals = (
-        period_workload(staffing)
-        .groupBy(*staffing.account, "period")
+        _per_period(_at_work(changes, calendar, account), calendar)
+        .groupBy(*account, "period")
         .agg(
             F.expr("sum(days * tenures * ticks) AS ticks"),
             F.expr("sum(days * tenures) AS working_days"),
             *further,
         )
     )
-    return totals.withColumn("status", status("ticks", "working_days", staffing.calendar.full_day))
+    return totals.withColumn("status", status("ticks", "working_days", calendar.full_day))
+
+
+def weekly_totals(staffing: Staffing, *further: Column) -> DataFrame:
+    """``ticks``, ``working_days`` and ``status`` per account and ``period`` with a work day.
+
+    A day counts once for every employee row that covers it. ``further`` adds aggregates over the
+    columns of :func:`period_workload`.
+    """
+    return totals_of_steps(workload_steps(staffing), staffing.calendar, staffing.account, *further)
 
 
 def utilization_columns(calendar: Calendar) -> list[Column]:

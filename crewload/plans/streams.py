@@ -6,6 +6,7 @@ Run again on the same ``output``, a job resumes, and takes in any files added to
 from pyspark.sql import DataFrame, SparkSession
 
 from crewload.operators.calendar import YEAR_2023, Calendar
+from crewload.operators.skew import hot_keys
 from crewload.plans.defaults import BATCHES
 from crewload.session import working_folder
 from crewload.sources.tables import read_staffing, read_table
@@ -41,7 +42,8 @@ def stream_overbooking_alerts(
 ) -> DataFrame:
     """Raise an alert when arriving bookings put someone above a full day; return those days."""
     output = output or working_folder(spark, "overbooking-alerts")
-    job = OverbookingAlerts(spark, output, calendar)
+    bookings = read_table(spark, data_dir, "allocations").count()
+    job = OverbookingAlerts(spark, output, calendar, expected_alerts=bookings)
     job.start(replay_table(spark, data_dir, "allocations", output, batches)).awaitTermination()
     return job.totals.read()
 
@@ -86,11 +88,16 @@ def stream_change_activity(
 
 
 def stream_leave_conflicts(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batches: int = BATCHES,
+    salts: int | None = None,
 ) -> DataFrame:
     """Flag arriving leave and booking edits that claim the same person for the same days."""
     output = output or working_folder(spark, "leave-conflicts")
-    job = LeaveConflicts(spark, output)
+    hot = hot_keys(read_table(spark, data_dir, "allocation_changes"), ["username"])
+    job = LeaveConflicts(spark, output, hot=hot, salts=salts)
     feeds = (replay_table(spark, data_dir, feed, output, batches) for feed in _FEEDS)
     job.start(*feeds).awaitTermination()
     return job.read()

@@ -1,31 +1,25 @@
 """Stored sheets and utilization tables that follow the change feeds, batch by batch."""
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewload.functions.hours import status
+from crewload.functions.text import quoted
 from crewload.operators import headcounts
 from crewload.operators.calendar import Calendar
-from crewload.operators.changes import (
-    BOOKING_CLAIM,
-    EDIT_ORDER,
-    EMPLOYEE_CLAIM,
-    KEEPS_ROW,
-    edited_ids,
-    touched_windows,
-    winning_changes,
-)
-from crewload.operators.skew import broadcast_if_few
+from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW, winning_changes
 from crewload.operators.staffing import Staffing
-from crewload.operators.utilization import describe_weeks, weekly_totals
-from crewload.schema import ALLOCATION_CHANGES, EMPLOYEE_CHANGES, PERIOD
-from crewload.session import cached, run_together
-from crewload.sources.versioned import VersionedTable
+from crewload.operators.utilization import WORKLOAD, describe_weeks, totals_of_steps, workload_steps
+from crewload.schema import PERIOD, TABLES
+from crewload.session import run_together
+from crewload.sources.files import Folder
+from crewload.sources.versioned import SummedTable, VersionedTable
 
 # The version of the tables as they were before any change.
 SEED = 0
@@ -34,7 +28,8 @@ _MICROSECOND = timedelta(microseconds=1)
 
 WEEK_KEY = ("acc", "period")
 WEEK_TOTALS = "acc string, period int, ticks bigint, working_days bigint"
-_CLAIM = "acc string, first_date date, last_date date"
+STEP_KEY = ("acc", "first_date")
+STEPS = "acc string, first_date date, tenures bigint, leaves bigint, ticks bigint"
 _SUMMARY = "year int, month int, week_number int, type string, headcount bigint"
 
 
@@ -74,49 +69,58 @@ def receipt_batches(
         yield reached + 1, received(SEED, done)
 
 
+def _with_all_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    absent = (field for field in schema if field.name not in rows.columns)
+    return rows.select("*", *(F.lit(None).cast(each.dataType).alias(each.name) for each in absent))
+
+
 class EditedSheet:
-    """A sheet's declared columns, stored with the edit that last touched each row.
+    """A sheet with all its columns, stored in buckets of row ids with the edit that each row has.
 
-    Deleted rows stay as tombstones, so that a late older edit cannot revive them.
+    Deleted rows stay as tombstones, so that a late older edit cannot revive them. A further column
+    that the feed lacks is null on edited rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, feed: StructType, claim: str):
-        self.row_id, self.claim = feed.names[1], claim
-        about_the_edit = (*EDIT_ORDER, "op", "received_at")
-        self.columns = [name for name in feed.names if name not in about_the_edit]
-        stored = StructType([feed[name] for name in (*self.columns, *EDIT_ORDER, "op")])
-        stored.add("previous_claim", StructType.fromDDL(_CLAIM))
-        self.table = VersionedTable(spark, location, stored, (self.row_id,))
+    _COLUMNS = "_columns.json"
+
+    def __init__(self, spark: SparkSession, output: str, sheet: str):
+        self.folder, self.row_id = Folder(spark, f"{output}/{sheet}"), TABLES[sheet].names[0]
+        noted = self.folder.read_text(self._COLUMNS)
+        self.columns = StructType.fromJson(json.loads(noted)) if noted else TABLES[sheet]
+        key = [self.row_id]
+        self.table = VersionedTable(spark, self.folder.location, self._stored(), key, bucket_by=key)
 
     @classmethod
     def of_employees(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The members sheet in ``output/employees``."""
-        return cls(spark, f"{output}/employees", EMPLOYEE_CHANGES, EMPLOYEE_CLAIM)
+        return cls(spark, output, "employees")
 
     @classmethod
     def of_allocations(cls, spark: SparkSession, output: str) -> "EditedSheet":
         """The allocation sheet in ``output/allocations``."""
-        return cls(spark, f"{output}/allocations", ALLOCATION_CHANGES, BOOKING_CLAIM)
+        return cls(spark, output, "allocations")
 
     def seed(self, rows: DataFrame) -> None:
         """Store the sheet as it was before any edit, unless that has been done."""
-        unedited = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in self.table.schema
-            if field.name not in self.columns
-        }
-        self.table.replace(SEED, rows.withColumns(unedited))
+        if self.table.has(SEED):
+            return
+        self.columns = rows.schema.toNullable()
+        self.folder.write_text(self._COLUMNS, self.columns.json())
+        self.table.schema = self._stored()
+        self.table.size_for(rows)
+        packed = rows.select(self.row_id, F.struct("*").alias("row"))
+        self.table.replace(SEED, _with_all_columns(packed, self.table.schema))
 
     def merge(self, version: int, changes: DataFrame) -> None:
         """Store those of ``changes`` that are newer than the edit their row has."""
         order = f"struct({', '.join(EDIT_ORDER)})"
-        edited = edited_ids(changes, self.row_id)
-        current = self.table.read_some(
-            version - 1, lambda rows: rows.join(edited, self.row_id, "left_semi")
-        ).selectExpr(self.row_id, f"{order} AS edit", f"{self.claim} AS previous_claim")
+        current = self.table.read_some(changes.select(self.row_id), version - 1)
+        row = F.when(F.expr(KEEPS_ROW), F.struct(*map(quoted, self.columns.names))).alias("row")
+        edits = _with_all_columns(changes, self.columns).select(self.row_id, *EDIT_ORDER, row)
+        previous = current.selectExpr(self.row_id, f"{order} AS edit", "row AS previous_row")
         newer = (
-            winning_changes(changes, self.row_id)
-            .join(current, self.row_id, "left")
+            winning_changes(edits, self.row_id)
+            .join(previous, self.row_id, "left")
             .where(f"edit IS NULL OR {order} > edit")
         )
         self.table.update(version, newer)
@@ -128,44 +132,54 @@ class EditedSheet:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows that exist, with the ``last_change_id`` of those that were edited."""
-        rows = self.table.read(as_of).where(KEEPS_ROW)
-        return rows.selectExpr(*self.columns, "change_id AS last_change_id")
+        rows = self.table.read(as_of).where("row IS NOT NULL")
+        marked = F.col("row").withField("last_change_id", F.col("change_id"))
+        return rows.select(marked.alias("row")).select("row.*")
 
-    def claims_changed(self, version: int) -> DataFrame:
-        """The ``acc`` and date range of the rows that a version changed, before and after."""
-        claims = f"inline(array({self.claim}, previous_claim))"
-        return self.table.patch(version).selectExpr(claims)
+    def edited(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that a version took out of the sheet, and those that it put in."""
+        patch = self.table.patch(version)
+        before, after = (patch.dropna(subset=side) for side in ("previous_row", "row"))
+        return before.select("previous_row.*"), after.select("row.*")
+
+    def _stored(self) -> StructType:
+        edit = f"{self.row_id} bigint, changed_at timestamp_ntz, change_id bigint"
+        return StructType.fromDDL(edit).add("row", self.columns).add("previous_row", self.columns)
 
 
 class UtilizationLedger:
     """Both sheets, the weekly table and the summary, kept in step with the two change feeds.
 
-    A batch commits to the four tables in that order, each step skipping what is already there.
-    The summary's version is therefore the last finished batch. In the weekly table, a row
-    without working days marks a deleted one.
+    ``steps`` holds each account's changes of workload by date. An edit takes back the steps of the
+    old row and adds those of the new, and the weeks of their owners follow from their steps alone.
+    So a batch reads only the buckets of its rows and accounts, and even a pooled account has at
+    most one step per date.
+
+    A batch commits to the tables in turn, each step skipping what is already there. The summary
+    comes last, so its version is the last finished batch. In the weekly table, a row without
+    working days marks a deleted one.
     """
 
     def __init__(self, spark: SparkSession, output: str, calendar: Calendar):
         self.spark, self.calendar = spark, calendar
         self.employees = EditedSheet.of_employees(spark, output)
         self.allocations = EditedSheet.of_allocations(spark, output)
+        self.steps = SummedTable(spark, f"{output}/steps", STEPS, STEP_KEY, bucket_by=["acc"])
         weeks = f"{WEEK_TOTALS}, previous_status string"
-        self.weeks = VersionedTable(spark, f"{output}/weekly", weeks, WEEK_KEY)
+        self.weeks = VersionedTable(spark, f"{output}/weekly", weeks, WEEK_KEY, bucket_by=["acc"])
         self.summary = VersionedTable(spark, f"{output}/summary", _SUMMARY)
         # Periods are stored as positions, which mean something else on another calendar.
         self.weeks.folder.reserve_for(f"the weeks of {calendar}")
 
     def seed(self, employees: DataFrame, allocations: DataFrame) -> None:
         """Store the tables as they are before any change, unless that has been done."""
-        totals = weekly_totals(Staffing(employees, allocations, self.calendar))
-        no_status = F.lit(None).cast("string")
         run_together(
             self.spark,
             partial(self.employees.seed, employees),
             partial(self.allocations.seed, allocations),
-            partial(self.weeks.replace, SEED, totals.withColumn("previous_status", no_status)),
+            partial(self._seed_weeks, Staffing(employees, allocations, self.calendar)),
         )
-        counts = headcounts.status_counts(self._totals(SEED))
+        counts = headcounts.status_counts(self._existing(self.weeks.read(SEED)))
         self.summary.replace(SEED, headcounts.summarize(counts, self.calendar))
 
     def apply(
@@ -182,11 +196,8 @@ class UtilizationLedger:
             partial(self.employees.merge, version, employee_changes),
             partial(self.allocations.merge, version, allocation_changes),
         )
-        claims = self.employees.claims_changed(version).union(
-            self.allocations.claims_changed(version)
-        )
-        with cached(touched_windows(claims, self.calendar)) as touched:
-            self.weeks.update(version, self._changed_weeks(version, broadcast_if_few(touched)))
+        self.steps.update(version, self._changed_steps(version))
+        self.weeks.update(version, self._changed_weeks(version))
         self.summary.replace(version, self._corrected_summary(version))
 
     def catch_up(
@@ -199,37 +210,51 @@ class UtilizationLedger:
 
     def utilization(self) -> DataFrame:
         """The weekly utilization after the last finished batch."""
-        return describe_weeks(self._totals(self.summary.version), self.calendar)
+        return describe_weeks(self._existing(self.weeks.read(self.summary.version)), self.calendar)
 
     def _started(self) -> int:
         return max(self.employees.table.version, self.allocations.table.version)
 
-    def _staffing(self, as_of: int) -> Staffing:
-        return Staffing(self.employees.read(as_of), self.allocations.read(as_of), self.calendar)
-
-    @cached_property
-    def _hot_accounts(self) -> list[int]:
-        return self._staffing(self.summary.version).hot_accounts()
+    def _seed_weeks(self, staffing: Staffing) -> None:
+        if self.weeks.has(SEED):
+            return
+        for table in (self.steps, self.weeks):
+            table.size_for(staffing.employees.count() * len(self.calendar.periods))
+        self.steps.replace(SEED, workload_steps(staffing))
+        totals = totals_of_steps(self.steps.read(SEED), self.calendar)
+        self.weeks.replace(SEED, _with_all_columns(totals, self.weeks.schema))
 
-    def _totals(self, as_of: int) -> DataFrame:
-        return self._with_status(self.weeks.read(as_of).where("working_days > 0"))
+    def _existing(self, weeks: DataFrame) -> DataFrame:
+        return self._with_status(weeks.where("working_days > 0"))
 
     def _with_status(self, weeks: DataFrame) -> DataFrame:
         label = status("ticks", "working_days", self.calendar.full_day)
         return weeks.withColumn("status", F.when(F.col("working_days") > 0, label))
 
-    def _changed_weeks(self, version: int, touched: DataFrame) -> DataFrame:
-        """The touched weekly rows that are now new, different or gone."""
-        opens = self.calendar.periods.first_date()
-        old = (
-            self._totals(version - 1)
-            .join(touched, "acc")
-            .where(opens.between(F.col("first_date"), F.col("last_date")))
-            .selectExpr(*WEEK_KEY, "struct(ticks, working_days) AS old", "status")
-            .withColumnRenamed("status", "previous_status")
+    def _changed_steps(self, version: int) -> DataFrame:
+        """The steps of the new rows less those of the old; none for an edit to a note."""
+        sides = zip(self.employees.edited(version), self.allocations.edited(version), strict=True)
+        old, new = (workload_steps(Staffing(*side, self.calendar)) for side in sides)
+        return (
+            new.union(old.withColumns({name: -F.col(name) for name in WORKLOAD}))
+            .groupBy(*STEP_KEY)
+            .agg(*(F.sum(name).alias(name) for name in WORKLOAD))
+            .where(" OR ".join(f"{name} != 0" for name in WORKLOAD))
+        )
+
+    def _changed_weeks(self, version: int) -> DataFrame:
+        """The weekly rows of the touched accounts that are now new, different or gone."""
+        touched = self.steps.patch(version).select("acc").distinct()
+        weeks, steps = run_together(
+            self.spark,
+            partial(self.weeks.read_some, touched, version - 1),
+            partial(self.steps.read_some, touched, version),
+        )
+        old = self._existing(weeks).selectExpr(
+            *WEEK_KEY, "struct(ticks, working_days) AS old", "status AS previous_status"
         )
         return (
-            weekly_totals(self._staffing(version).within(touched, self._hot_accounts))
+            totals_of_steps(steps, self.calendar)
             .join(old, list(WEEK_KEY), "full")
             .where("old IS DISTINCT FROM struct(ticks, working_days)")
             .fillna(0, ["ticks", "working_days"])

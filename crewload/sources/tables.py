@@ -24,7 +24,7 @@ _CONVERTIBLE = {
     T.LongType: (T.IntegralType,),
     T.IntegerType: (T.IntegralType,),
 }
-_OPTIONAL = dict.fromkeys(("allocations", "allocation_changes"), OPTIONAL_ALLOCATION_COLUMNS)
+OPTIONAL_COLUMNS = dict.fromkeys(("allocations", "allocation_changes"), OPTIONAL_ALLOCATION_COLUMNS)
 
 # RFC 4180 quoting, with text kept exactly as it is.
 _CSV_OPTIONS = {
@@ -80,7 +80,7 @@ def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     The stored schema is checked rather than replaced, because a reader that is handed a schema
     fills a missing column with nulls.
     """
-    return conform(spark.read.parquet(path), TABLES[table], table, _OPTIONAL.get(table, ()))
+    return conform(spark.read.parquet(path), TABLES[table], table, OPTIONAL_COLUMNS.get(table, ()))
 
 
 def table_path(data_dir: str, table: str) -> str:

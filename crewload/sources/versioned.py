@@ -1,30 +1,58 @@
 """Parquet tables that batches update without rewriting them, and that survive a stopped batch."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import cached_property
+from math import ceil, inf
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from crewload.operators.skew import last_per
+from crewload.functions.text import quoted
+from crewload.operators.skew import broadcast_if_few, last_per
 from crewload.sources.files import Folder, replacing
 
 _log = logging.getLogger(__name__)
 
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 2_000_000
+
 _COMMITS = "_commits"
-_SNAPSHOT = "snapshot"
-_PATCH = "patch"
+_BUCKETS = "_buckets"
+_PATCH, _SNAPSHOT = 0, inf
+_KINDS = {"patch": _PATCH, "snapshot": _SNAPSHOT}
+
+
+class _Layer(NamedTuple):
+    """A folder of rows. It stands for all earlier ones of lower ``level`` back to the last peer."""
+
+    version: int
+    level: float
+
+    @classmethod
+    def named(cls, name: str) -> "_Layer":
+        kind, _, version = name.partition("-")
+        return cls(int(version), _KINDS[kind] if kind in _KINDS else int(kind.removeprefix("tier")))
+
+    def __str__(self) -> str:
+        kinds = (kind for kind, level in _KINDS.items() if level == self.level)
+        return f"{next(kinds, f'tier{self.level}')}-{self.version}"
 
 
 class VersionedTable:
     """A snapshot followed by patches, each in a folder of its own. One writer at a time.
 
     A patch's rows replace those with the same ``key``; without a key they are appended. A batch
-    therefore writes only what it changes. Readers see a folder once its marker exists in
-    ``_commits``, and writing a committed version again does nothing, so any batch can be rerun.
-    After ``max_patches`` patches the table is folded into a new snapshot to keep reads cheap.
-    Older folders stay for readers that still use them.
+    therefore writes only what it changes. With ``bucket_by`` it also reads only the buckets that
+    it touches, by a hash of these expressions: a snapshot has a subfolder for each, and the much
+    smaller patches are sorted by bucket, so that Parquet skips the pages of the others.
+
+    Readers see a folder once its marker exists in ``_commits``, and writing a committed version
+    again does nothing, so any batch can be rerun. Every ``max_patches`` patches, a table with a key
+    is folded into a new snapshot. One without merges them into a tier, and as many tiers into a
+    higher one, so its history is never rewritten whole. Older folders stay for running readers.
     """
 
     def __init__(
@@ -32,78 +60,129 @@ class VersionedTable:
         spark: SparkSession,
         location: str,
         schema: StructType | str,
-        key: tuple[str, ...] = (),
+        key: Sequence[str] = (),
+        bucket_by: Sequence[str] = (),
         max_patches: int = 24,
     ):
         self.spark = spark
         self.folder = Folder(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = list(key)
+        self.key, self.bucket_by = list(key), list(bucket_by)
         self.max_patches = max_patches
+        # The writer knows all commits after its first, and need not list them again.
+        self._written: frozenset[_Layer] | None = None
 
     @property
     def version(self) -> int | None:
         """The highest committed version, None if there is none yet."""
-        return max((version for _, version in self._commits()), default=None)
+        return max((layer.version for layer in self._commits()), default=None)
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is committed."""
-        return any(each == version for _, each in self._commits())
+        return any(layer.version == version for layer in self._commits())
+
+    def size_for(self, rows: DataFrame | int) -> None:
+        """Fix the number of buckets for about that many rows, unless it is fixed already."""
+        if not self.folder.read_text(_BUCKETS):
+            count = rows.count() if isinstance(rows, DataFrame) else rows
+            self.folder.write_text(_BUCKETS, str(max(MIN_BUCKETS, ceil(count / ROWS_PER_BUCKET))))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after all versions up to ``as_of``, by default the latest."""
-        snapshots, patches = self._layers(as_of)
-        if not self.key or not patches:
-            return self._load(snapshots + patches).drop("_version")
+        layers = self._layers(as_of)
+        if not self.key or len(layers) < 2 or layers[0].level != _SNAPSHOT:
+            return self._resolved(self._load(layers), layers)
+        snapshot, *patches = layers
         changed = self._load(patches)
-        rows = last_per(changed, self.key, ["_version"]) if len(patches) > 1 else changed
-        if snapshots:
-            kept = self._load(snapshots).join(changed.select(*self.key), self.key, "left_anti")
-            rows = rows.unionByName(kept)
-        return rows.drop("_version")
-
-    def read_some(self, as_of: int, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``choose`` keeps, going by their key, without resolving all the others."""
-        snapshots, patches = self._layers(as_of)
-        rows = choose(self._load(snapshots + patches))
-        return (last_per(rows, self.key, ["_version"]) if patches else rows).drop("_version")
+        kept = self._load([snapshot]).join(changed.select(*self.key), self.key, "left_anti")
+        return self._resolved(changed, patches).unionByName(kept.drop("_version"))
+
+    def read_some(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The rows that agree with one of ``wanted``, a table of whole or partial keys.
+
+        Only their buckets are read, and versions are resolved only for the rows that are left.
+        """
+        counts = wanted.groupBy(self._bucket).count().collect()
+        layers = self._layers(as_of)
+        rows = self._load(layers, [bucket for bucket, _ in counts])
+        keys = broadcast_if_few(wanted, sum(count for _, count in counts))
+        return self._resolved(rows.join(keys, wanted.columns, "left_semi"), layers)
 
     def patch(self, version: int) -> DataFrame:
         """The rows that :meth:`update` stored as ``version``."""
-        return self._load([f"{_PATCH}-{version}"]).drop("_version")
+        return self._load([_Layer(version, _PATCH)]).drop("_version")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table from ``version`` on."""
-        self._commit(_SNAPSHOT, version, rows)
+        self._commit(_Layer(version, _SNAPSHOT), rows)
 
     def update(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, from ``version`` on."""
-        self._commit(_PATCH, version, rows)
-        if self.key and len(self._layers(version)[1]) >= self.max_patches:
-            self.replace(version, self.read(version))
-
-    def _commits(self) -> list[tuple[str, int]]:
-        markers = (name.partition("-") for name in self.folder.names(_COMMITS))
-        return [(kind, int(version)) for kind, _, version in markers]
-
-    def _layers(self, as_of: int | None) -> tuple[list[str], list[str]]:
-        """The folders of the newest snapshot, if any, and of the patches after it."""
-        commits = [each for each in self._commits() if as_of is None or each[1] <= as_of]
-        base = max((version for kind, version in commits if kind == _SNAPSHOT), default=-1)
-        patches = [f"{kind}-{version}" for kind, version in commits if version > base]
-        return [f"{_SNAPSHOT}-{base}"] if base >= 0 else [], patches
-
-    def _load(self, names: list[str]) -> DataFrame:
-        stored = StructType([*self.schema.fields, StructField("_version", LongType())])
-        return self.spark.read.schema(stored).parquet(*(self.folder / name for name in names))
-
-    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        name = f"{kind}-{version}"
-        if not self.folder.holds(f"{_COMMITS}/{name}"):
-            stamped = rows.select(*self.schema.names, F.expr(f"{version}L AS _version"))
-            replacing(stamped, self.folder / name).parquet(self.folder / name)
-            self.folder.write_text(f"{_COMMITS}/{name}")
-            _log.info("committed %s", self.folder / name)
+        level = _PATCH
+        while True:
+            self._commit(_Layer(version, level), rows)
+            peers = [layer for layer in self._layers(version) if layer.level == level]
+            if level == _SNAPSHOT or len(peers) < max(self.max_patches, 2):
+                return
+            if self.key:
+                level, rows = _SNAPSHOT, self.read(version)
+            else:
+                level, rows = level + 1, self._load(peers)
+
+    @cached_property
+    def _bucket(self) -> Column:
+        self.size_for(0)
+        buckets = int(self.folder.read_text(_BUCKETS))
+        number = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), buckets)
+        return number.cast("int").alias("_bucket")
+
+    def _resolved(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
+        superseding = self.key and len(layers) > 1
+        return (last_per(rows, self.key, ["_version"]) if superseding else rows).drop("_version")
+
+    def _commits(self) -> frozenset[_Layer]:
+        return self._written or frozenset(map(_Layer.named, self.folder.names(_COMMITS)))
+
+    def _layers(self, as_of: int | None) -> list[_Layer]:
+        """The folders that make up the table, oldest first."""
+        layers, level = [], _PATCH
+        for layer in sorted(self._commits(), reverse=True):
+            if (as_of is None or layer.version <= as_of) and layer.level >= level != _SNAPSHOT:
+                layers.append(layer)
+                level = layer.level
+        return layers[::-1]
+
+    def _load(self, layers: Sequence[_Layer], buckets: Sequence[int] | None = None) -> DataFrame:
+        stored = StructType([*self.schema, *StructType.fromDDL("_version bigint, _bucket int")])
+        reader = self.spark.read.schema(stored).option("recursiveFileLookup", True)
+        rows = reader.parquet(*(path for layer in layers for path in self._paths(layer, buckets)))
+        if buckets is not None:
+            rows = rows.where(F.col("_bucket").isin(buckets))
+        return rows.drop("_bucket")
+
+    def _paths(self, layer: _Layer, buckets: Sequence[int] | None) -> list[str]:
+        if buckets is None or layer.level == _PATCH:
+            return [self.folder / str(layer)]
+        parts = {f"_part={bucket}" for bucket in buckets} & set(self.folder.names(str(layer)))
+        return [self.folder / f"{layer}/{part}" for part in parts]
+
+    def _commit(self, layer: _Layer, rows: DataFrame) -> None:
+        committed = self._commits()
+        if layer in committed:
+            return
+        self._written, location = None, self.folder / str(layer)
+        version = F.expr(f"{layer.version}L AS _version")
+        stamped = rows.select(*map(quoted, self.schema.names), version)
+        if self.bucket_by:
+            stamped = stamped.select("*", self._bucket).sortWithinPartitions("_bucket")
+        if self.bucket_by and layer.level != _PATCH:
+            divided = stamped.withColumn("_part", F.col("_bucket")).hint("rebalance", "_part")
+            replacing(divided, location).partitionBy("_part").parquet(location)
+        else:
+            replacing(stamped, location).parquet(location)
+        self.folder.write_text(f"{_COMMITS}/{layer}")
+        self._written = committed | {layer}
+        _log.info("committed %s", location)
 
 
 class SummedTable(VersionedTable):
@@ -111,6 +190,9 @@ class SummedTable(VersionedTable):
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """Each key's sums over all versions up to ``as_of``, by default the latest."""
-        snapshots, patches = self._layers(as_of)
+        layers = self._layers(as_of)
+        return self._resolved(self._load(layers), layers)
+
+    def _resolved(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
-        return self._load(snapshots + patches).groupBy(*self.key).agg(*sums)
+        return rows.groupBy(*self.key).agg(*sums)

@@ -9,41 +9,51 @@ from crewload.functions.hours import status, to_hours
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.demand import booked_ranges
 from crewload.operators.staffing import Staffing
-from crewload.operators.utilization import describe_weeks, weekly_totals
+from crewload.operators.utilization import WORKLOAD, describe_weeks, totals_of_steps, workload_steps
 from crewload.operators.validation import UNDATED_BOOKING
 from crewload.schema import ALLOCATIONS
 from crewload.session import cached
-from crewload.sources.ledger import SEED, WEEK_KEY, WEEK_TOTALS
+from crewload.sources.ledger import SEED, STEP_KEY, STEPS, WEEK_KEY, WEEK_TOTALS
 from crewload.sources.versioned import SummedTable, VersionedTable
 from crewload.streaming.feeds import start_versions
 
 _OVERBOOKED_DAYS = "username string, date date, hours double, bookings bigint"
+_BUCKETS_PER_WEEK = 4
 
 
 class LiveUtilization:
     """Keeps the weekly utilization of a fixed staff current.
 
     Everyone starts out idle. Hours add up over bookings, so a batch stores only its own weekly
-    hours, and neither earlier bookings nor the stored table are read again.
+    hours. It reads the attendance of its own accounts, and neither earlier bookings nor weeks.
     """
 
     def __init__(self, spark: SparkSession, output: str, calendar: Calendar = YEAR_2023):
         self.spark, self.output, self.calendar = spark, output, calendar
         self.weeks = SummedTable(spark, f"{output}/weekly", WEEK_TOTALS, WEEK_KEY)
         self.weeks.folder.reserve_for(f"the summed weeks of {calendar}")
+        self.attendance = VersionedTable(spark, f"{output}/attendance", STEPS, bucket_by=["acc"])
         self.quarantine = VersionedTable(spark, f"{output}/quarantine", ALLOCATIONS)
 
     def start(
         self, employees: DataFrame, allocations: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume following the stream ``allocations``."""
-        unbooked = self.spark.createDataFrame([], ALLOCATIONS).where("false")
-        self.weeks.replace(SEED, weekly_totals(Staffing(employees, unbooked, self.calendar)))
+        if not self.weeks.has(SEED):
+            self._seed(employees)
 
         def store(version: int, batch: DataFrame) -> None:
             self.quarantine.update(version, batch.where(UNDATED_BOOKING))
-            more = weekly_totals(Staffing(employees, batch, self.calendar)).where("ticks != 0")
-            self.weeks.update(version, more.withColumn("working_days", F.expr("0L")))
+            arrived = Staffing(employees.where("false"), batch, self.calendar)
+            with cached(workload_steps(arrived)) as booked:
+                steps = (
+                    self.attendance.read_some(booked.select("acc").distinct())
+                    .unionByName(booked)
+                    .groupBy(*STEP_KEY)
+                    .agg(*(F.sum(name).alias(name) for name in WORKLOAD))
+                )
+                more = totals_of_steps(steps, self.calendar).where("ticks != 0")
+                self.weeks.update(version, more.withColumn("working_days", F.expr("0L")))
 
         return start_versions(allocations, store, self.weeks, self.output, every)
 
@@ -52,16 +62,32 @@ class LiveUtilization:
         label = status("ticks", "working_days", self.calendar.full_day)
         return describe_weeks(self.weeks.read().withColumn("status", label), self.calendar)
 
+    def _seed(self, employees: DataFrame) -> None:
+        unbooked = self.spark.createDataFrame([], ALLOCATIONS).where("false")
+        self.attendance.size_for(employees)
+        self.attendance.replace(SEED, workload_steps(Staffing(employees, unbooked, self.calendar)))
+        self.weeks.replace(SEED, totals_of_steps(self.attendance.read(), self.calendar))
+
 
 class OverbookingAlerts:
     """Raises one alert per person and weekday, in the batch that first takes it above a full day.
 
-    ``alerts`` holds each day as it stood then, and ``totals`` as it stands now.
+    ``alerts`` holds each day as it stood then, and ``totals`` as it stands now. Alerts are stored
+    in buckets by week and person, sized for ``expected_alerts``, and a batch looks for earlier ones
+    only in the buckets of its own days.
     """
 
-    def __init__(self, spark: SparkSession, output: str, calendar: Calendar = YEAR_2023):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        calendar: Calendar = YEAR_2023,
+        expected_alerts: int = 0,
+    ):
         self.spark, self.output, self.calendar = spark, output, calendar
-        self.alerts = VersionedTable(spark, f"{output}/alerts", _OVERBOOKED_DAYS)
+        cell = ["trunc(date, 'week')", f"pmod(xxhash64(username), {_BUCKETS_PER_WEEK})"]
+        self.alerts = VersionedTable(spark, f"{output}/alerts", _OVERBOOKED_DAYS, bucket_by=cell)
+        self.alerts.size_for(expected_alerts)
         self.totals = VersionedTable(
             spark, f"{output}/totals", _OVERBOOKED_DAYS, ("username", "date")
         )
@@ -92,6 +118,6 @@ class OverbookingAlerts:
             .withColumn("hours", to_hours())
         )
         with cached(overbooked) as days:
-            raised = self.alerts.read(version - 1)
+            raised = self.alerts.read_some(days.select(*self.totals.key), version - 1)
             self.alerts.update(version, days.join(raised, self.totals.key, "left_anti"))
             self.totals.update(version, days)

@@ -4,12 +4,16 @@ Edits arrive weeks late and must still count, so these jobs set no watermark. Th
 with the feed, and belongs in RocksDB, which the recommended session settings select.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW
+from crewload.sources.files import Folder
 from crewload.sources.ledger import UtilizationLedger
 from crewload.sources.versioned import VersionedTable
 from crewload.streaming.feeds import start, start_versions
@@ -116,14 +120,27 @@ class ChangeActivity:
 class LeaveConflicts:
     """Flags leave and booking edits, made within ``max_days_apart``, that claim the same days.
 
-    Adaptive execution cannot split a join of two streams, so this one is salted: an account's
-    bookings are spread over ``salts`` keys, and its far fewer leaves are sent to each of them.
-    Neither number may change once the job has started.
+    Adaptive execution cannot split a join of two streams, so the ``hot`` accounts, as ``hot_keys``
+    gives them, are salted: their bookings are spread over ``salts`` keys, by default one for each
+    shuffle partition, and their far fewer leaves are sent to each. The stored state depends on
+    both, so a resumed job keeps those that it started with.
     """
 
-    def __init__(self, spark: SparkSession, output: str, max_days_apart: int = 90, salts: int = 16):
-        self.spark, self.output = spark, output
-        self.max_days_apart, self.salts = max_days_apart, salts
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        max_days_apart: int = 90,
+        hot: Sequence[int] = (),
+        salts: int | None = None,
+    ):
+        self.spark, self.output, self.max_days_apart = spark, output, max_days_apart
+        folder = Folder(spark, output)
+        folder.reserve_for(f"the conflicts within {max_days_apart} days")
+        if not folder.read_text("_salting.json"):
+            salts = salts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            folder.write_text("_salting.json", json.dumps([salts, list(hot)]))
+        self.salts, self.hot = json.loads(folder.read_text("_salting.json"))
 
     def start(
         self, employee_changes: DataFrame, allocation_changes: DataFrame, every: str | None = None
@@ -135,8 +152,8 @@ class LeaveConflicts:
         bookings = allocation_changes.where(
             f"{KEEPS_ROW} AND username IS NOT NULL AND hours_per_day > 0 AND from_date <= to_date"
         ).select("change_id", "changed_at", "username", "project", "from_date", "to_date")
-        every_salt = F.expr(f"explode(sequence(0, {self.salts - 1}))")
-        own_salt = F.expr(f"pmod(hash(change_id), {self.salts})")
+        every_salt = F.explode(F.sequence(F.lit(0), self._salts_of("acc") - 1))
+        own_salt = F.pmod(F.hash("change_id"), self._salts_of("username"))
         conflict = f"""acc = username AND leave.salt = booking.salt
             AND off_from <= to_date AND from_date <= off_to
             AND abs(leave.changed_at - booking.changed_at) <= INTERVAL {self.max_days_apart} DAYS"""
@@ -163,3 +180,6 @@ class LeaveConflicts:
     def read(self) -> DataFrame:
         """The conflicts found so far, each once."""
         return self.spark.read.schema(_CONFLICTS).parquet(f"{self.output}/conflicts")
+
+    def _salts_of(self, account: str) -> Column:
+        return F.when(F.xxhash64(account).isin(self.hot), self.salts).otherwise(1)

@@ -4,20 +4,50 @@ from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
 
 from crewload.schema import TABLES
 from crewload.sources.files import Folder, replacing
-from crewload.sources.tables import read_table
+from crewload.sources.tables import OPTIONAL_COLUMNS, read_table
 from crewload.sources.versioned import VersionedTable
 
+# By type, a value that no real row has. It is what a column reads as in a file that lacks it.
+_ABSENT = {
+    "long": "-9223372036854775783L",
+    "integer": "-2147483629",
+    "string": "'\ufdd0absent'",
+    "binary": "X'EFB790'",
+    "date": "DATE '1583-07-19'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '1901-07-19 01:02:03.456789'",
+    "decimal": "-98765432.1987BD",
+}
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, under the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that arrive in ``folder``, under the declared schema of ``table``.
+
+    A file that lacks a required column fails its batch with an error that names both, instead of
+    being read as nulls. The job resumes once a complete file has taken its place.
+    """
+    schema, lacking = StructType(), []
+    for field in TABLES[table]:
+        if field.name in OPTIONAL_COLUMNS.get(table, ()):
+            schema.add(field)
+        else:
+            absent = _ABSENT[field.dataType.typeName()]
+            schema.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": absent})
+            lacking.append(F.when(F.col(field.name) == F.expr(absent), field.name))
+    column = F.coalesce(*lacking)
+    message = F.concat("_metadata.file_path", F.lit(" lacks the required column "), column)
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    # A generator is a barrier to filters, which could otherwise skip the file unchecked.
+    checked = F.when(column.isNull(), F.array(F.struct(*schema.names)))
+    rows = F.inline(checked.otherwise(F.raise_error(message)).cast(ArrayType(TABLES[table])))
+    return files.parquet(folder).select(rows)
 
 
 def replay_table(
@@ -37,8 +67,8 @@ def replay_table(
         writer = replacing(rows, landing / table).option("maxRecordsPerFile", rows_per_file)
         writer.parquet(landing / table)
         landing.write_text(f"_{table}_copied")
-    files = spark.read.schema(TABLES[table]).parquet(landing / table).inputFiles()
-    return read_feed(spark, landing / table, table, ceil(len(files) / batches))
+    files = spark.read.format("binaryFile").load(landing / table).count()
+    return read_feed(spark, landing / table, table, ceil(files / batches))
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:

@@ -1,14 +1,20 @@
 """Stored tables and streams: late and repeated input, interruptions, and picking up again."""
 
+import re
+from collections import defaultdict
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from crewload import Calendar
+from crewload import YEAR_2023, Calendar
+from crewload.operators.changes import apply_changes
 from crewload.plans import edits, streams
 from crewload.plans.statements import statement_of
 from crewload.sources.files import Folder
 from crewload.sources.ledger import EditedSheet, UtilizationLedger
+from crewload.sources.versioned import VersionedTable
 from crewload.streaming.bookings import LiveUtilization, OverbookingAlerts
 from crewload.streaming.changes import LeaveConflicts
 from crewload.streaming.feeds import read_feed
@@ -127,6 +133,62 @@ def test_a_refresh_rewrites_only_the_old_and_new_owners_weeks(spark, tmp_path):
         UtilizationLedger(spark, str(tmp_path), Calendar.of_year(2024))
 
 
+def test_a_merge_keeps_further_columns_whatever_their_names(spark, tmp_path):
+    further = {name: F.lit(name) for name in ("client", "row", "a.b")}
+    rows = table(spark, "employees", [{"acc": "ann"}, {"acc": "bob"}]).withColumns(further)
+    edit = [change(1, "update", "2023-02-01", emp_row_id=2, acc="new")]
+    feed = table(spark, "employee_changes", edit).withColumn("client", F.lit("Acme"))
+    EditedSheet.of_employees(spark, str(tmp_path)).seed(rows)
+    sheet = EditedSheet.of_employees(spark, str(tmp_path))
+    sheet.catch_up(feed, batches=1)
+    merged = sheet.read().drop("last_change_id")
+    assert merged.columns == rows.columns
+    assert tuples(merged) == tuples(apply_changes(rows, feed, "emp_row_id"))
+
+
+@pytest.fixture
+def buckets_read(monkeypatch) -> dict[str, set]:
+    """The buckets of which each stored table has opened the folder or returned a row."""
+    read, load = defaultdict(set), VersionedTable._load
+
+    def recording(stored, *args):
+        rows = load(stored, *args)
+        if stored.bucket_by:
+            opened = re.findall(r"_part=(\d+)", " ".join(rows.inputFiles()))
+            returned = (bucket for (bucket,) in rows.select(stored._bucket).collect())
+            read[stored.folder.name].update(map(int, opened), returned)
+        return rows
+
+    monkeypatch.setattr(VersionedTable, "_load", recording)
+    return read
+
+
+def test_a_small_batch_reads_one_bucket_of_each_table(spark, tmp_path, buckets_read):
+    people = [{"acc": f"u{n}"} for n in range(100)]
+    bookings = [booking(person["acc"], "2023-03-06", "2023-03-10") for person in people]
+    ledger = UtilizationLedger(spark, str(tmp_path), YEAR_2023)
+    ledger.seed(table(spark, "employees", people), table(spark, "allocations", bookings))
+    assert len(buckets_read["weekly"]) > 10
+    buckets_read.clear()
+    leaving = change(1, "update", "2023-02-01", emp_row_id=1, acc="u0", unit_to="2023-06-30")
+    cancelled = change(1, "delete", "2023-02-01", alloc_row_id=1)
+    feeds = {"employee_changes": [leaving], "allocation_changes": [cancelled]}
+    ledger.apply(1, *(table(spark, name, rows) for name, rows in feeds.items()))
+    counts = {name: len(buckets) for name, buckets in buckets_read.items()}
+    assert counts == dict.fromkeys(("employees", "allocations", "steps", "weekly"), 1)
+
+
+def test_an_appended_table_merges_its_patches_in_tiers(spark, tmp_path):
+    log = VersionedTable(spark, f"{tmp_path}/log", "id bigint", max_patches=2)
+    for version in range(1, 8):
+        log.update(version, spark.range(version, version + 1))
+    reader = VersionedTable(spark, f"{tmp_path}/log", "id bigint")
+    assert tuples(reader.read()) == [(n,) for n in range(1, 8)]
+    assert tuples(reader.read(as_of=3)) == [(1,), (2,), (3,)]
+    folders = {file.split("/")[-2] for file in reader.read().inputFiles()}
+    assert folders == {"tier2-4", "tier1-6", "patch-7"}
+
+
 def deliver(spark, folder, name: str, rows: list[dict]):
     """Add a file to the landing folder of a table, and return the stream of that folder."""
     landing = folder / name
@@ -169,3 +231,37 @@ def test_a_conflict_is_appended_once_whichever_side_comes_first(spark, tmp_path)
             deliver(spark, tmp_path, "allocation_changes", bookings),
         ).awaitTermination()
     assert tuples(job.read(), "leave_change_id", "booking_change_id") == [(9, 1), (9, 2)]
+
+
+def test_a_streamed_booking_reads_only_its_own_buckets(spark, tmp_path, buckets_read):
+    people = table(spark, "employees", [{"acc": f"u{n}"} for n in range(50)])
+    live = LiveUtilization(spark, f"{tmp_path}/a")
+    alerts = OverbookingAlerts(spark, f"{tmp_path}/b")
+    everyone = [booking(f"u{n}", "2023-01-01", "2023-06-30", 9) for n in range(50)]
+    for arrived in (everyone, [booking("u0", "2023-03-06", "2023-03-10")]):
+        stream = deliver(spark, tmp_path, "allocations", arrived)
+        buckets_read.clear()
+        for query in (live.start(people, stream), alerts.start(stream)):
+            query.awaitTermination()
+    assert len(buckets_read["attendance"]) == len(buckets_read["alerts"]) == 1
+    assert alerts.alerts.patch(2).isEmpty()
+
+
+def test_a_streamed_file_that_lacks_a_required_column_is_refused(spark, tmp_path):
+    rows = arrow_table("allocations", [booking("ann", "2023-03-06", "2023-03-06", 9)])
+    stream = deliver(spark, tmp_path, "allocations", [])
+    pq.write_table(rows.drop_columns("note"), tmp_path / "allocations/plain.parquet")
+    job = OverbookingAlerts(spark, f"{tmp_path}/out")
+    job.start(stream).awaitTermination()
+    pq.write_table(rows.drop_columns("hours_per_day"), tmp_path / "allocations/short.parquet")
+    with pytest.raises(StreamingQueryException, match="short.parquet lacks .* hours_per_day"):
+        job.start(stream).awaitTermination()
+    pq.write_table(rows, tmp_path / "allocations/short.parquet")
+    job.start(stream).awaitTermination()
+    assert tuples(job.totals.read(), "hours", "bookings") == [(18, 2)]
+
+
+def test_a_resumed_conflict_job_keeps_its_salting(spark, tmp_path):
+    LeaveConflicts(spark, str(tmp_path), hot=[7], salts=64)
+    resumed = LeaveConflicts(spark, str(tmp_path), salts=2)
+    assert (resumed.hot, resumed.salts) == ([7], 64)
