@@ -1,118 +1,194 @@
 """Hand bookings over from overbooked to underbooked people, one period at a time.
 
 A hand-over moves the days that someone would work on a booking in one period to a colleague who
-has the job title it asks for and works that whole period. It is proposed only if it brings at
-least one of the two to exactly a full week, so few are needed. Nobody takes more than one per
-period, no taker ends up overbooked and no giver underbooked. Both sides are numbered and joined on
-their numbers, so pairs of people are never enumerated.
+has the job title it asks for and works on these days. Moves are made only in sets that bring
+someone to exactly a full week. No taker ends up overbooked and no giver underbooked.
+
+The best choice is a bin packing problem. So the people of a period are dealt into circles of
+bounded size, each circle trades greedily in a task, and those who are left are dealt anew on their
+updated balances for as long as that pays. Pairs of people are never joined.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from crewload.functions.dates import day_count
+from crewload.analytics import trading
+from crewload.functions.dates import WORKWEEK
 from crewload.functions.hours import to_hours
-from crewload.operators.ranges import RANGE
-from crewload.operators.skew import BlockedWindow, lookup
+from crewload.operators.skew import lookup, partition_for_growth
 from crewload.operators.staffing import Staffing
 from crewload.operators.supply import with_profile
 from crewload.operators.utilization import weekly_totals, worked_bookings
 from crewload.session import materialize
 
-_OFFER = ["alloc_row_id", "first_date"]
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(trading)
+
+_WEEK = ["acc", "period"]
+_OFFER = ["period", "alloc_row_id", "first_day"]
+_MOVES = """period int, alloc_row_id bigint, first_day int, from_acc string, to_acc string,
+    given bigint, taken bigint, all_met boolean"""
 
+# A pooled account takes several seats, each with about this many offers and a share of its excess.
+_OFFERS_PER_SEAT = 50
 
-def _ordered(keys: list[str], priority: str, identity: list[str]) -> BlockedWindow:
-    """By ``priority`` and then in a repeatable order that spreads ties over many blocks."""
-    block = F.expr(f"struct({priority}, pmod(xxhash64({', '.join(identity)}), 256))")
-    return BlockedWindow(keys, block, identity)
+
+def _day_of_period(staffing: Staffing, day: str) -> Column:
+    return F.datediff(day, staffing.calendar.periods.first_date())
 
 
 def _balances(staffing: Staffing) -> DataFrame:
     """The weeks that are not full, with their ``excess`` of ticks, negative where some are free.
 
-    A week in which employee rows overlap on only some days weighs its days unevenly, so it has no
-    single excess and takes no part.
+    ``weights`` says how many employee rows make each day of the period a work day.
     """
-    calendar = staffing.calendar
-    weeks = weekly_totals(
-        staffing,
-        F.expr(f"sum(days * (ticks - {calendar.full_day})) AS excess"),
-        F.expr("min(tenures) = max(tenures) AS even"),
-        (F.sum("days") == calendar.periods.length()).alias("whole"),
+    first, last = (_day_of_period(staffing, end) for end in ("first_date", "last_date"))
+    weights = (
+        F.max(F.when(F.lit(day).between(first, last), F.col("tenures")).otherwise(0))
+        for day in range(WORKWEEK)
     )
-    unbalanced = weeks.where("even AND excess != 0").select("acc", "period", "excess", "whole")
+    weeks = weekly_totals(staffing, F.array(*weights).alias("weights"))
+    excess = F.col("ticks") - F.col("working_days") * staffing.calendar.full_day
+    unbalanced = weeks.select(*_WEEK, "weights", excess.alias("excess")).where("excess != 0")
     return with_profile(unbalanced, staffing.employees, "job_title")
 
 
 def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
-    """What each overbooked person can give away: their largest bookings that fit in the excess."""
+    """Every part of a booking whose ``size`` fits in the excess of its overbooked owner."""
     worked = worked_bookings(
         staffing.with_bookings("hours_per_day > 0"), "alloc_row_id", "project", "role"
     )
-    pieces = staffing.calendar.periods.split(worked)
-    fitting = (
-        lookup(pieces, balances.where("excess > 0"), ["acc", "period"])
-        .withColumn("size", F.col("ticks") * day_count())
-        .withColumn("job_title", F.coalesce("role", "job_title"))
-        .where("size <= excess AND job_title IS NOT NULL")
+    pieces = staffing.calendar.periods.split(worked).withColumns(
+        {
+            "first_day": _day_of_period(staffing, "first_date"),
+            "days": F.datediff("last_date", "first_date") + 1,
+        }
     )
-    largest_first = _ordered(["acc", "period"], "-size", _OFFER)
+    size = "ticks * aggregate(slice(weights, first_day + 1, days), 0L, (sum, day) -> sum + day)"
     return (
-        largest_first.sum_before(materialize(fitting, "offers"), F.col("size"), "given")
-        .where("given + size <= excess")
-        .selectExpr(
-            "period",
-            "job_title",
-            "alloc_row_id",
-            "project",
-            *RANGE,
-            "size",
-            "acc AS from_acc",
-            "size = excess AS relieves_giver",
-        )
+        lookup(pieces, balances.where("excess > 0"), _WEEK)
+        .withColumns({"size": F.expr(size), "job_title": F.coalesce("role", "job_title")})
+        .where("size <= excess AND job_title IS NOT NULL")
+        .drop("role", "weights", "excess")
     )
 
 
-def propose_handovers(staffing: Staffing) -> DataFrame:
-    """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who gets a full week.
+def _seats(balances: DataFrame, offers: DataFrame) -> DataFrame:
+    """One row per underbooked week, and one per lot of the ``offers`` of an overbooked week."""
+    owners = offers.groupBy(*_WEEK).agg(
+        F.ceil(F.count("*") / _OFFERS_PER_SEAT).alias("lots"), F.sum("size").alias("offered")
+    )
+    offer = F.struct("alloc_row_id", "first_day", "days", "ticks", "job_title")
+    lots = (
+        lookup(offers, owners, _WEEK)
+        .groupBy(*_WEEK, "offered", F.pmod(F.xxhash64(*_OFFER), F.col("lots")).alias("lot"))
+        .agg(F.sum("size").alias("size"), F.sort_array(F.collect_list(offer)).alias("offers"))
+    )
+    share = F.expr("CAST(excess AS DECIMAL(19)) * CAST(size AS DECIMAL(18)) DIV offered")
+    givers = lookup(lots, balances, _WEEK).withColumns(
+        {"excess": share, "whole": F.expr("size = offered")}
+    )
+    takers = balances.where("excess < 0").withColumns({"lot": F.lit(0), "whole": F.lit(True)})
+    return givers.drop("size", "offered").unionByName(takers, allowMissingColumns=True)
 
-    Offers first go to people whose free hours they fill exactly, starting with those that also
-    relieve their giver. Offers left that relieve their giver then go to whoever has most room.
-    """
-    balances = materialize(_balances(staffing), "balances")
-    offers = materialize(_offers(staffing, balances), "offers")
-    takers = balances.where("excess < 0 AND whole").selectExpr(
-        "period", "job_title", "acc AS to_acc", "-excess AS room"
+
+def _deal(seats: DataFrame, deal: int, circle_size: int) -> DataFrame:
+    """The moves of one deal. ``all_met`` marks a period that fitted in a single circle."""
+    schema = StructType.fromDDL(_MOVES)
+    arrow_schema = to_arrow_schema(schema)
+
+    def week_of(seat: dict) -> trading.Week:
+        weights = tuple(seat["weights"])
+        week = trading.Week(seat["acc"], seat["job_title"], weights, seat["excess"], seat["whole"])
+        week.offers = [
+            trading.Offer(week, booking, slice(first, first + days), ticks, title)
+            for booking, first, days, ticks, title in map(dict.values, seat["offers"] or ())
+        ]
+        return week
+
+    def trade(circle: pa.Table) -> pa.Table:
+        seated = circle.sort_by([("acc", "ascending"), ("lot", "ascending")]).to_pylist()
+        moves = [
+            {
+                "period": seated[0]["period"],
+                "alloc_row_id": offer.booking,
+                "first_day": offer.days.start,
+                "from_acc": offer.giver.acc,
+                "to_acc": taker.acc,
+                "given": offer.giver.size(offer),
+                "taken": taker.size(offer),
+                "all_met": seated[0]["circles"] == 1,
+            }
+            for offer, taker in trading.Circle([week_of(seat) for seat in seated]).trade()
+        ]
+        return pa.Table.from_pylist(moves, arrow_schema)
+
+    rows = F.sum(F.greatest(F.size("offers"), F.lit(1)))
+    circles = seats.groupBy("period").agg(F.ceil(rows / circle_size).alias("circles"))
+    # There is one row for each period of the calendar.
+    dealt = seats.join(F.broadcast(circles), "period").withColumn(
+        "circle", F.pmod(F.xxhash64("acc", "lot", F.lit(deal)), F.col("circles"))
     )
-    trade = ["period", "job_title"]
-    same_size = [*trade, "size"]
-    exact = materialize(
-        _ordered(same_size, "NOT relieves_giver", _OFFER)
-        .rank(offers)
-        .join(
-            _ordered(same_size, "room", ["to_acc"]).rank(takers.withColumn("size", F.col("room"))),
-            [*same_size, "rank"],
-        ),
-        "handovers",
+    circle = ["period", "circle"]
+    return partition_for_growth(dealt, *circle).groupBy(*circle).applyInArrow(trade, schema)
+
+
+def _after(moves: DataFrame, balances: DataFrame) -> DataFrame:
+    """The balances of the weeks that ``moves`` leave short of full, or above it."""
+    shifts = (
+        moves.selectExpr("period", "stack(2, from_acc, -given, to_acc, taken) AS (acc, ticks)")
+        .groupBy(*_WEEK)
+        .agg(F.sum("ticks").alias("shift"))
     )
-    offers_left = offers.where("relieves_giver").join(exact, _OFFER, "left_anti")
-    takers_left = takers.join(exact, ["period", "to_acc"], "left_anti")
-    roomy = (
-        _ordered(trade, "size", _OFFER)
-        .rank(offers_left)
-        .join(_ordered(trade, "-room", ["to_acc"]).rank(takers_left), [*trade, "rank"])
-        .where("size <= room")
+    return (
+        balances.join(shifts, _WEEK, "left")
+        .withColumn("excess", F.expr("excess + coalesce(shift, 0)"))
+        .where("excess != 0")
+        .drop("shift")
     )
-    return exact.unionByName(roomy).select(
+
+
+def propose_handovers(
+    staffing: Staffing, circle_size: int = 2000, min_gain: float = 0.02
+) -> DataFrame:
+    """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who ends at a full week.
+
+    A circle has about ``circle_size`` people and offers. Dealing stops after a deal that adds no
+    more than the share ``min_gain`` to the full weeks gained; at 0 it goes on until one adds none.
+    """
+    balances = materialize(_balances(staffing), "balances")
+    offers = left = materialize(_offers(staffing, balances), "offers")
+    deals, unbalanced = [], [balances.count()]
+    while True:
+        seats = materialize(_seats(balances, left), "seats")
+        moves = materialize(_deal(seats, len(deals), circle_size), "handovers")
+        deals.append(moves)
+        balances = materialize(_after(moves, balances), "balances")
+        unbalanced.append(balances.count())
+        gained, in_all = unbalanced[-2] - unbalanced[-1], unbalanced[0] - unbalanced[-1]
+        if gained <= min_gain * in_all or moves.where("NOT all_met").isEmpty():
+            break
+        left = materialize(left.join(moves, _OFFER, "left_anti"), "offers")
+    proposed = reduce(DataFrame.union, deals).join(offers.drop("acc"), _OFFER)
+    for person, outcome in (("from_acc", "relieves_giver"), ("to_acc", "fills_taker")):
+        not_full = balances.selectExpr(f"acc AS {person}", "period", f"false AS {outcome}")
+        proposed = lookup(proposed, not_full, [person, "period"], "left").fillna({outcome: True})
+    return proposed.select(
         *staffing.calendar.periods.labels(),
         "alloc_row_id",
         "project",
         "job_title",
-        *RANGE,
-        to_hours("size").alias("hours"),
+        "first_date",
+        "last_date",
+        to_hours(F.col("ticks") * F.col("days")).alias("hours"),
         "from_acc",
         "to_acc",
         "relieves_giver",
-        F.expr("size = room AS fills_taker"),
+        "fills_taker",
     )

@@ -2,15 +2,17 @@
 
 In each period the requests choose in order of entry. A request takes the lowest free account from
 the *queue* of its project's candidates with the job title it asks for, or else from the queue of
-all the project's candidates. One choice changes all later ones, so there are two ways to run it:
+all the project's candidates. One choice can change all later ones, but only within a *pool* of
+projects that share candidates.
 
-* If no period has more than ``shard_size`` rows, each period is served by one task in one pass.
-* Otherwise the candidates are cut into shards by account, and requests move from shard to shard
-  until none is turned away. This is deferred acceptance (Gale and Shapley, 1962), and since all
-  candidates prefer the earlier request it ends in exactly the same choices.
+Pools are cut into shards by account, and requests move from shard to shard until none is turned
+away. This is deferred acceptance (Gale and Shapley, 1962), and since all candidates prefer the
+earlier request it ends in the same choices as serving them one by one. A shard is served again only
+if its requests have changed, and a pool leaves the loop as soon as it has settled.
 """
 
 from collections import defaultdict
+from functools import reduce
 from math import ceil
 from operator import itemgetter
 
@@ -19,7 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.operators import demand
-from crewload.operators.skew import BlockedWindow, lookup
+from crewload.operators.graphs import connected_components
+from crewload.operators.skew import BlockedWindow, hot_keys, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.supply import with_profile
 from crewload.operators.utilization import weekly_totals
@@ -27,6 +30,8 @@ from crewload.schema import IDLE
 from crewload.session import materialize
 
 _REQUEST = ["period", "alloc_row_id"]
+_POOL = ["period", "pool"]
+_SHARD = [*_POOL, "shard"]
 # A null title stands for the queue of all the project's candidates.
 _QUEUE = ["period", "project", "title"]
 
@@ -34,13 +39,13 @@ _QUEUE = ["period", "project", "title"]
 def _candidates(staffing: Staffing, requests: DataFrame) -> DataFrame:
     """Who is idle in a period and was booked before it on a project that asks for people."""
     idle = weekly_totals(staffing).where(F.col("status") == IDLE).select("acc", "period")
-    experience = (
-        demand.assigned(staffing.allocations)
-        .groupBy(F.col("username").alias("acc"), "project")
-        .agg(F.min("from_date").alias("since"))
+    booked = demand.assigned(staffing.allocations)
+    experience = booked.groupBy(F.col("username").alias("acc"), "project").agg(
+        F.min("from_date").alias("since")
     )
+    people = with_profile(idle, staffing.employees, "job_title")
     able = (
-        lookup(experience, with_profile(idle, staffing.employees, "job_title"), ["acc"])
+        lookup(experience, people, ["acc"], hot=hot_keys(booked, ["username"]))
         .where(F.col("since") < staffing.calendar.periods.first_date())
         .selectExpr("period", "acc", "project", "job_title AS title")
     )
@@ -48,8 +53,23 @@ def _candidates(staffing: Staffing, requests: DataFrame) -> DataFrame:
     return lookup(able, asking, ["period", "project"], "left_semi")
 
 
-def _serve(requests: DataFrame, candidates: DataFrame, group: list[str]) -> DataFrame:
-    """Let the requests of each group choose in order, trying the queues in their ``titles``."""
+def _sharded(candidates: DataFrame, shard_size: int) -> DataFrame:
+    """Add each candidate's ``pool``, and cut the pools into runs of about ``shard_size`` rows."""
+    lowest = candidates.groupBy("period", "acc").agg(F.min("project").alias("lowest"))
+    links = lookup(candidates, lowest, ["period", "acc"]).selectExpr(
+        "struct(period, project) AS node", "struct(period, lowest AS project) AS other"
+    )
+    pools = connected_components(links).selectExpr("node.*", "component.project AS pool")
+    return (
+        lookup(candidates, pools, ["period", "project"], "left")
+        .withColumn("pool", F.coalesce("pool", "project"))
+        .repartitionByRange(max(1, ceil(candidates.count() / shard_size)), *_POOL, "acc")
+        .withColumn("shard", F.spark_partition_id())
+    )
+
+
+def _serve(requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Let the requests of each shard choose in order, trying the queues in their ``titles``."""
 
     def choose(asking: pa.Table, offered: pa.Table) -> pa.Table:
         queues = defaultdict(list)
@@ -69,11 +89,13 @@ def _serve(requests: DataFrame, candidates: DataFrame, group: list[str]) -> Data
 
         asking = asking.sort_by("alloc_row_id")
         chosen = map(first_free, asking["project"].to_pylist(), asking["titles"].to_pylist())
-        return asking.select(_REQUEST).append_column("acc", pa.array(list(chosen), pa.string()))
+        return asking.select(_REQUEST).append_column("choice", pa.array(list(chosen), pa.string()))
 
-    asking = requests.select(*group, "alloc_row_id", "project", "titles").groupBy(*group)
-    return asking.cogroup(candidates.groupBy(*group)).applyInArrow(
-        choose, "period int, alloc_row_id bigint, acc string"
+    task = ["period", "shard"]
+    asking = requests.select(*task, "alloc_row_id", "project", "titles").groupBy(*task)
+    offered = candidates.select(*task, "acc", "project", "title").groupBy(*task)
+    return asking.cogroup(offered).applyInArrow(
+        choose, "period int, alloc_row_id bigint, choice string"
     )
 
 
@@ -108,45 +130,70 @@ def _line_up(waiting: DataFrame) -> DataFrame:
     )
 
 
-def _serve_in_shards(requests: DataFrame, candidates: DataFrame, shard_size: int) -> DataFrame:
-    """A request's ``place`` is the first in its queue that it is not yet known to miss."""
-    shards = max(1, ceil(candidates.count() / shard_size))
-    cut = candidates.repartitionByRange(shards, "period", "acc")
-    sharded = materialize(cut.withColumn("shard", F.spark_partition_id()), "candidates")
-    places = materialize(_queue_places(sharded), "places")
-    waiting = requests.selectExpr(*_REQUEST, "project", "role AS title", "0L AS place")
-    while True:
-        lined_up = _line_up(waiting)
-        routed = materialize(lookup(lined_up, places, [*_QUEUE, "place"], "left"), "routed")
-        asking = routed.where("shard IS NOT NULL").withColumn("titles", F.array("title"))
-        answered = routed.join(_serve(asking, sharded, ["period", "shard"]), _REQUEST, "left")
-        stays_in_queue = "acc IS NOT NULL OR resume IS NOT NULL"
-        state = materialize(
-            answered.where(f"{stays_in_queue} OR title IS NOT NULL").selectExpr(
-                *_REQUEST,
-                "project",
-                f"IF({stays_in_queue}, title, NULL) AS title",
-                "IF(acc IS NULL, coalesce(resume, 0), place) AS place",
-                "acc",
-            ),
-            "choices",
+def _unserved(requests: DataFrame, sharded: DataFrame) -> DataFrame:
+    """The requests that have candidates, each marked ``whole`` if one shard holds all of them."""
+    projects = sharded.groupBy(*_POOL, "project").agg(F.expr("min(shard) = max(shard) AS whole"))
+    return lookup(requests, projects, ["period", "project"]).selectExpr(
+        *_REQUEST,
+        "pool",
+        "project",
+        "whole",
+        "role AS title",
+        "0L AS place",
+        "CAST(NULL AS INT) AS held_in",
+        "CAST(NULL AS STRING) AS acc",
+    )
+
+
+def _one_pass(waiting: DataFrame, sharded: DataFrame, places: DataFrame) -> DataFrame:
+    """Serve the shards that requests enter or leave, and drop the requests that have nowhere left.
+
+    A request's ``place`` is the first in its queue that it is not yet known to miss, and ``acc``
+    whom it holds for now, in the shard ``held_in``.
+    """
+    routed = materialize(lookup(_line_up(waiting), places, [*_QUEUE, "place"], "left"), "routed")
+    moved = routed.where("shard IS DISTINCT FROM held_in")
+    changed = moved.selectExpr(*_POOL, "explode(array_compact(array(shard, held_in))) AS shard")
+    asking, offered = (rows.join(changed, _SHARD, "left_semi") for rows in (routed, sharded))
+    titles = F.expr("IF(whole, array(title, NULL), array(title))")
+    answers = _serve(asking.withColumn("titles", titles), offered).withColumn("served", F.lit(True))
+    stays_in_queue = "acc IS NOT NULL OR resume IS NOT NULL"
+    has_other_queue = "title IS NOT NULL AND NOT (whole AND served IS NOT NULL)"
+    return (
+        routed.join(answers, _REQUEST, "left")
+        .withColumn("acc", F.expr("CASE WHEN served THEN choice WHEN shard = held_in THEN acc END"))
+        .where(f"{stays_in_queue} OR {has_other_queue}")
+        .withColumns(
+            {
+                "title": F.expr(f"IF({stays_in_queue}, title, NULL)"),
+                "place": F.expr("IF(acc IS NULL, coalesce(resume, 0), place)"),
+                "held_in": F.expr("IF(acc IS NULL, NULL, shard)"),
+            }
         )
-        if state.where("acc IS NULL").isEmpty():
-            return state.select(*_REQUEST, "acc")
-        waiting = state.drop("acc")
+        .select(*waiting.columns)
+    )
 
 
 def fill_open_requests(staffing: Staffing, shard_size: int = 500_000) -> DataFrame:
-    """One row per open request and period with the proposed ``acc``, null if nobody is left."""
+    """One row per open request and period with the proposed ``acc``, null if nobody is left.
+
+    ``shard_size`` bounds the rows that a task holds, and never changes the result.
+    """
     named = staffing.allocations.where("project IS NOT NULL")
     requests = demand.open_requests(named, staffing.calendar).select(*_REQUEST, "project", "role")
     candidates = materialize(_candidates(staffing, requests), "candidates")
-    sizes = requests.select("period").union(candidates.select("period")).groupBy("period").count()
-    if sizes.where(F.col("count") > shard_size).isEmpty():
-        asking = requests.withColumn("titles", F.expr("array(role, NULL)"))
-        choices = _serve(asking, candidates, ["period"])
-    else:
-        choices = _serve_in_shards(requests, candidates, shard_size)
+    sharded = materialize(_sharded(candidates, shard_size), "candidates")
+    places = materialize(_queue_places(sharded), "places")
+    waiting = materialize(_unserved(requests, sharded), "requests")
+    settled = []
+    while True:
+        state = materialize(_one_pass(waiting, sharded, places), "requests")
+        unsettled = state.where("acc IS NULL").select(*_POOL).distinct()
+        if unsettled.isEmpty():
+            break
+        settled.append(lookup(state, unsettled, _POOL, "left_anti"))
+        waiting = lookup(state, unsettled, _POOL, "left_semi")
+    choices = reduce(DataFrame.union, settled, state).select(*_REQUEST, "acc")
     return requests.join(choices, _REQUEST, "left").select(
         "alloc_row_id", *staffing.calendar.periods.labels(), "project", "acc"
     )

@@ -85,5 +85,5 @@ def fill_open_requests(
 def rebalance_overbooking(
     spark: SparkSession, data_dir: str, calendar: Calendar = YEAR_2023
 ) -> DataFrame:
-    """Hand-overs from overbooked to underbooked people that each give someone a full week."""
+    """Few hand-overs from overbooked to underbooked people that bring many to a full week."""
     return handovers.propose_handovers(read_staffing(spark, data_dir, calendar))

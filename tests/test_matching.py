@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from random import Random
 
 import pytest
 
+from crewload.analytics import open_requests
 from crewload.analytics.handovers import propose_handovers
 from crewload.analytics.open_requests import fill_open_requests
 from crewload.plans import staffing
@@ -70,6 +72,86 @@ def test_contested_choices_are_the_same_when_served_in_shards(spark, tmp_path):
     assert tuples(sharded) == choices_one_by_one(data)
 
 
+def test_settled_pools_are_not_served_again(spark, tmp_path, monkeypatch):
+    served, serve = [], open_requests._serve
+
+    def recording(requests, candidates):
+        served.append({row.project for row in requests.collect()})
+        return serve(requests, candidates)
+
+    monkeypatch.setattr(open_requests, "_serve", recording)
+    teams = {"a": "0", "b": "01", "c": "12", "d": "23", "quiet": "9"}
+    past = [booking(acc, "2022-01-03", "2022-01-07", project=p) for p in teams for acc in teams[p]]
+    data = write_data(
+        tmp_path,
+        employees=[{"acc": acc} for acc in "01239"],
+        allocations=past + [booking(None, *WEEK, project=project) for project in teams],
+    )
+    assert tuples(fill_open_requests(read_staffing(spark, data), 2)) == choices_one_by_one(data)
+    assert "quiet" in served[0] and not any("quiet" in projects for projects in served[1:])
+    assert served[-1] == {"d"}
+
+
+def full_weeks_gained(moves) -> int:
+    relieved = {(move.from_acc, period_of(move)) for move in moves if move.relieves_giver}
+    return len(relieved | {(move.to_acc, period_of(move)) for move in moves if move.fills_taker})
+
+
+def team_staffing(spark, teams: list[list[list[int]]]):
+    """Each team has a job title of its own, and each member bookings of the given daily hours."""
+    members = {(t, m): hours for t, team in enumerate(teams) for m, hours in enumerate(team)}
+    people = [{"acc": f"{t}.{m}", "job_title": str(t)} for t, m in members]
+    booked = [booking(f"{t}.{m}", *WEEK, h) for (t, m), hours in members.items() for h in hours]
+    return staffing_of(spark, people, booked).in_week(3, 2)
+
+
+def most_full_weeks(team: list[list[int]]) -> int:
+    excess = [sum(hours) - 8 for hours in team]
+    takers = [n for n, hours in enumerate(excess) if hours < 0]
+    offers = [(n, hours) for n, own in enumerate(team) for hours in own if hours <= excess[n]]
+    best = 0
+    for choice in product(*([giver, *takers] for giver, _ in offers)):
+        after = list(excess)
+        for (giver, hours), taker in zip(offers, choice, strict=True):
+            after[giver] -= hours
+            after[taker] += hours
+        if all(old * new >= 0 for old, new in zip(excess, after, strict=True)):
+            best = max(best, after.count(0) - excess.count(0))
+    return best
+
+
+def test_small_bookings_are_offered_and_a_taker_may_take_several(spark):
+    teams = [[[4, 4, 4, 4], []], [[6, 4, 2], [6]], [[8, 1], [8, 5], [2], [6]]]
+    moves = propose_handovers(team_staffing(spark, teams)).collect()
+    assert (full_weeks_gained(moves), len(moves)) == (sum(map(most_full_weeks, teams)), 5) == (6, 5)
+
+
+def test_handovers_come_close_to_the_exhaustive_optimum(spark):
+    draw, bookings = Random(5), (0, 1, 1, 2, 3, 3)
+    teams = [[draw.choices([1, 2, 3, 4, 6, 8], k=count) for count in bookings] for _ in range(60)]
+    moves = propose_handovers(team_staffing(spark, teams)).collect()
+    assert 0.9 <= full_weeks_gained(moves) / sum(map(most_full_weeks, teams)) <= 1
+
+
+def test_a_pooled_account_fills_takers_in_many_circles_over_several_deals(spark):
+    crowd = team_staffing(spark, [[[4] * 300, *[[]] * 120]])
+    moves = propose_handovers(crowd, circle_size=60).collect()
+    assert len({move.alloc_row_id for move in moves}) == len(moves)
+    assert set(Counter(move.to_acc for move in moves).values()) == {2}
+    assert full_weeks_gained(moves) >= 110
+
+
+def test_repeated_and_missing_work_days_weigh_as_they_do_in_the_report(spark):
+    people = [{"acc": "twice"}, {"acc": "twice", "unit_from": WEEK[1]}]
+    people += [{"acc": "late", "unit_from": WEEK[1]}]
+    bookings = [booking("twice", *WEEK), booking("twice", WEEK[1], WEEK[1])]
+    titled = [person | {"job_title": "Developer"} for person in people]
+    moves = propose_handovers(staffing_of(spark, titled, bookings).in_week(3, 2))
+    assert tuples(moves, "to_acc", "hours", "relieves_giver", "fills_taker") == [
+        ("late", 8, True, True)
+    ]
+
+
 def test_handovers_prefer_moves_that_help_both_sides(spark):
     people = [{"acc": acc, "job_title": "Developer"} for acc in ("over", "over2", "short", "idle")]
     people += [
@@ -112,4 +194,4 @@ def test_every_handover_gives_someone_a_full_week_and_harms_nobody(spark, reques
         assert giver >= 0 >= taker
         assert move.relieves_giver or move.fills_taker
         assert (taker == 0) == move.fills_taker and (giver == 0 or not move.relieves_giver)
-    assert sum(hours == 0 for hours in excess.values()) >= full_before + len(moves)
+    assert sum(hours == 0 for hours in excess.values()) == full_before + full_weeks_gained(moves)
