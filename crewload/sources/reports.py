@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewload.operators import rosters, validation
-from crewload.operators.calendar import Span
+from crewload.operators.calendar import Calendar, Span
 from crewload.operators.headcounts import in_reading_order
 from crewload.operators.staffing import Staffing
 from crewload.schema import ALLOCATED, IDLE, NOT_FULL, PERIOD, STATUSES, SUMMARY, TOTAL
@@ -67,11 +67,17 @@ def _period_path(labels: Iterable[int]) -> str:
     return "/".join(f"{name}={value}" for name, value in zip(PERIOD, labels, strict=True))
 
 
+def _terms(period: Span, calendar: Calendar) -> tuple[str, str]:
+    """A period's subfolder, with the dates and the full day that its rows are computed for."""
+    return _period_path(period.labels), str(calendar.between(period.first_date, period.last_date))
+
+
 class PublishedReports:
     """The summary and the three rosters of many weeks, each table divided by period.
 
-    ``_complete_periods`` lists the periods whose four tables are whole. A period leaves the list
-    before it is written and returns afterwards, so an interruption can only cause repeated work.
+    ``_complete_periods`` lists the periods whose four tables are whole, with the dates and the full
+    day of each. A period leaves the list before it is written and returns afterwards, so an
+    interruption can only cause repeated work.
     """
 
     _PROGRESS = "_complete_periods"
@@ -91,18 +97,22 @@ class PublishedReports:
 
     def complete_periods(self) -> set[str]:
         """The subfolders, like ``year=2023/month=3/week_number=2``, of the finished periods."""
-        return set((self.folder.read_text(self._PROGRESS) or "").split())
+        return set(self._recorded())
 
     def backfill(self, staffing: Staffing, periods_per_step: int = 30) -> None:
-        """Publish the periods of the calendar that are not complete yet, a few at a time."""
-        for step in self._pending_steps(staffing.calendar.periods, periods_per_step):
+        """Publish the periods of the calendar that are not complete yet, a few at a time.
+
+        A period that was published for other dates, such as its first days alone, or for another
+        full day is published again.
+        """
+        for step in self._pending_steps(staffing.calendar, periods_per_step):
             dates = staffing.calendar.between(step[0].first_date, step[-1].last_date)
             self.publish(staffing.during(dates))
 
     def publish(self, staffing: Staffing) -> None:
         """Replace the periods of the calendar in all four tables, and leave the others alone."""
-        periods = {_period_path(period.labels) for period in staffing.calendar.periods}
-        others = self.complete_periods() - periods
+        periods = dict(_terms(period, staffing.calendar) for period in staffing.calendar.periods)
+        others = {path: terms for path, terms in self._recorded().items() if path not in periods}
         self._record(others)
         with cached(rosters.placements(staffing)) as placed:
             summary = rosters.placed_summary(placed, staffing)
@@ -120,9 +130,9 @@ class PublishedReports:
         self._record(others | periods)
         _log.info("published %s in %s", staffing.calendar, self.folder.location)
 
-    def _pending_steps(self, periods: Sequence[Span], size: int) -> Iterator[list[Span]]:
-        complete = self.complete_periods()
-        for done, run in groupby(periods, lambda period: _period_path(period.labels) in complete):
+    def _pending_steps(self, calendar: Calendar, size: int) -> Iterator[list[Span]]:
+        complete = self._recorded().items()
+        for done, run in groupby(calendar.periods, lambda each: _terms(each, calendar) in complete):
             if not done:
                 pending = list(run)
                 yield from (pending[start : start + size] for start in range(0, len(pending), size))
@@ -137,5 +147,10 @@ class PublishedReports:
                 replacing(rows.drop(*PERIOD).where("false"), table).parquet(f"{table}/{period}")
         self.folder.write_text(f"_schemas/{name}.json", rows.schema.json())
 
-    def _record(self, periods: set[str]) -> None:
-        self.folder.write_text(self._PROGRESS, "".join(f"{each}\n" for each in sorted(periods)))
+    def _recorded(self) -> dict[str, str]:
+        lines = (self.folder.read_text(self._PROGRESS) or "").splitlines()
+        return {path: terms for path, _, terms in (line.partition(" ") for line in lines)}
+
+    def _record(self, periods: dict[str, str]) -> None:
+        lines = (f"{path} {terms}\n" for path, terms in sorted(periods.items()))
+        self.folder.write_text(self._PROGRESS, "".join(lines))

@@ -1,5 +1,6 @@
 """Publishing many weeks: stopping, resuming and replacing one."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -63,3 +64,15 @@ def test_republishing_replaces_one_period_even_with_nothing(spark, tmp_path):
     assert contents(published) == once
     assert data_files(tmp_path, lambda name: "week_number=2" not in name) == others
     assert len(published.complete_periods()) == 5
+
+
+@pytest.mark.parametrize(
+    "earlier", [replace(MARCH, last_date=date(2023, 3, 22)), replace(MARCH, full_day_hours=4)]
+)
+def test_a_part_of_a_week_or_another_full_day_is_published_again(spark, tmp_path, earlier):
+    staffing = staffing_of(spark, ["ann", "bob"], BOOKINGS, MARCH)
+    fresh, continued = (PublishedReports(spark, f"{tmp_path}/{name}") for name in "ab")
+    fresh.backfill(staffing)
+    continued.backfill(staffing.during(earlier))
+    continued.backfill(staffing)
+    assert contents(continued) == contents(fresh)
