@@ -14,10 +14,12 @@ from crewload.operators.calendar import YEAR_2023, Calendar, check_week
 from crewload.plans.catalog import JOBS
 from crewload.schema import SUMMARY
 from crewload.session import build_session
-from crewload.sources.exports import read_export_folder
-from crewload.sources.intake import load_exports, load_workbooks
+from crewload.sources.intake import load_export_folder, load_workbooks
+from crewload.sources.layouts import LAYOUTS
 from crewload.sources.workbooks import read_workbook_folder
 
+_KINDS = [layout.kind for layout in LAYOUTS]
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crewload", description=__doc__)
@@ -29,20 +31,26 @@ def _parser() -> argparse.ArgumentParser:
     week.add_argument("--week", type=int, required=True, help="week of the month, 1 to 6")
     week.add_argument("--year", type=int, default=YEAR_2023.first_date.year)
     week.add_argument("--full-day-hours", type=float, default=YEAR_2023.full_day_hours)
+    week.add_argument("--strict", action="store_true", help="stop at a row that lacks a date")
+
+    named = argparse.ArgumentParser(add_help=False)
+    for kind in _KINDS:
+        named.add_argument(f"--{kind}", metavar="PATH", help="within the folder; * is any text")
 
-    report = commands.add_parser("report", parents=[week], help="one week's summary and rosters")
+    report = commands.add_parser("report", parents=[week, named], help="one week's four sheets")
     inputs = report.add_mutually_exclusive_group(required=True)
     inputs.add_argument("--tables", nargs=2, metavar=("EMPLOYEES", "ALLOCATIONS"), help="Parquet")
     inputs.add_argument("--workbooks", metavar="FOLDER", help="XLSX files")
     inputs.add_argument("--exports", metavar="FOLDER", help="CSV files; the report is CSV too")
-    report.add_argument("--strict", action="store_true", help="stop at a row that lacks a date")
     report.set_defaults(command=_report)
 
-    units = commands.add_parser("unit-reports", parents=[week], help="one XLSX report per unit")
+    units = commands.add_parser("unit-reports", parents=[week, named], help="a report per unit")
     units.add_argument("--workbooks", metavar="FOLDER", required=True, help="a subfolder per unit")
+    units.add_argument("--uploaded-headings", action="store_true", help="instead of column names")
+    units.add_argument("--csv", action="store_true", help="a CSV file per sheet instead of XLSX")
     units.set_defaults(command=_unit_reports)
 
-    load = commands.add_parser("load", help="uploaded files into typed Parquet tables")
+    load = commands.add_parser("load", parents=[named], help="uploads into typed Parquet tables")
     files = load.add_mutually_exclusive_group(required=True)
     files.add_argument("--workbooks", metavar="FOLDER", help="XLSX files")
     files.add_argument("--exports", metavar="FOLDER", help="CSV files")
@@ -68,31 +76,37 @@ def _session() -> SparkSession:
 
 def _week_options(args: argparse.Namespace) -> tuple:
     check_week(args.month, args.week)
-    return args.output, args.month, args.week, Calendar.of_year(args.year, args.full_day_hours)
+    calendar = Calendar.of_year(args.year, args.full_day_hours)
+    return args.output, args.month, args.week, calendar, args.strict
+
+
+def _patterns(args: argparse.Namespace) -> jobs.Patterns:
+    return {kind: getattr(args, kind) for kind in _KINDS if getattr(args, kind)} or None
 
 
 def _report(args: argparse.Namespace) -> None:
-    options = (*_week_options(args), args.strict)
+    options = _week_options(args)
     if args.tables:
         sheets = jobs.report_from_tables(_session(), *args.tables, *options)
     elif args.workbooks:
-        sheets = jobs.report_from_workbooks(_session(), args.workbooks, *options)
+        sheets = jobs.report_from_workbooks(_session(), args.workbooks, *options, _patterns(args))
     else:
-        sheets = jobs.report_from_exports(_session(), args.exports, *options)
+        sheets = jobs.report_from_exports(_session(), args.exports, *options, _patterns(args))
     sheets[SUMMARY].show(truncate=False)
 
 
 def _unit_reports(args: argparse.Namespace) -> None:
-    options = _week_options(args)
+    options = (*_week_options(args), _patterns(args), args.uploaded_headings, args.csv)
     units = jobs.report_per_unit(_session(), args.workbooks, *options)
     print(f"Units with a report in {args.output}/reports: {units.count()}")
 
 
 def _load(args: argparse.Namespace) -> None:
     if args.workbooks:
-        tables = load_workbooks(read_workbook_folder(_session(), args.workbooks), args.output)
+        files = read_workbook_folder(_session(), args.workbooks, _patterns(args))
+        tables = load_workbooks(files, args.output)
     else:
-        tables = load_exports(read_export_folder(_session(), args.exports), args.output)
+        tables = load_export_folder(_session(), args.exports, args.output, _patterns(args))
     for name, rows in tables.items():
         print(f"{args.output}/{name}: {rows.count()} rows")
 

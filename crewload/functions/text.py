@@ -9,7 +9,8 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 
 # One RFC 4180 field. Possessive quantifiers keep long notes off the regex engine's stack.
-_CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD = rf'"{_QUOTED_TEXT}"|[^",]*+'
 
 # Spreadsheet date systems: day 0 of each, and the serial of 29 February 1900, which never was.
 _EPOCH_1900 = "1899-12-31"
@@ -54,6 +55,16 @@ def serial_date(number: Column, date1904: Column) -> Column:
     return F.when(offset <= F.datediff(F.lit(_LAST_DATE), epoch), F.date_add(epoch, offset))
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a line starts a CSV record and ends inside a quoted field."""
+    return line.rlike(rf'\A(?:(?:{_CSV_FIELD}),)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether a line starts inside a quoted field and ends a CSV record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,(?:{_CSV_FIELD}))*+\z')
+
+
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of one RFC 4180 record, or null if its quoting is broken.
 

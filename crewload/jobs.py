@@ -1,27 +1,36 @@
 """The weekly report from end to end: from input locations to an output folder.
 
-Every job checks the month and week before it reads anything.
+Every job checks the month and week before it reads anything. Jobs over uploads take ``patterns``, a
+path for each kind of sheet in which ``*`` is any text, like ``{"members": "*/staff.xlsx",
+"allocations": "*/plan*.xlsx"}``. Without them a file's name, or else its header, tells its kind.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewload.operators import rosters
+from crewload.operators import rosters, validation
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.staffing import Staffing
 from crewload.session import cached, run_together
-from crewload.sources.exports import read_export_folder
+from crewload.sources import headings
 from crewload.sources.files import Folder
-from crewload.sources.intake import load_exports, load_workbooks
-from crewload.sources.layouts import sheet_staffing, with_further_columns
+from crewload.sources.intake import (
+    load_export_folder,
+    load_exports,
+    load_workbooks,
+    require_both_kinds,
+)
+from crewload.sources.layouts import kind_by_path, sheet_staffing, with_further_columns
 from crewload.sources.reports import quarantine, write_report
 from crewload.sources.tables import read_parquet, write_csv, write_parquet
-from crewload.sources.unit_workbooks import write_unit_workbooks
+from crewload.sources.unit_workbooks import write_unit_csv, write_unit_workbooks
 from crewload.sources.workbooks import read_workbook_folder, unit_readiness, unready_units
 
 Sheets = dict[str, DataFrame]
+Patterns = Mapping[str, str] | None
 
 
 def report_from_tables(
@@ -52,10 +61,16 @@ def report_from_workbooks(
     week: int,
     calendar: Calendar = YEAR_2023,
     strict: bool = False,
+    patterns: Patterns = None,
 ) -> Sheets:
-    """Report one week for all units together, from a folder or a table of XLSX files."""
+    """Report one week for all units together, from a folder or a table of XLSX files.
+
+    A folder without a usable file of each kind is refused.
+    """
     period = calendar.week(month, week)
-    loaded = load_workbooks(_workbook_table(spark, workbooks), f"{output}/intake")
+    loaded = load_workbooks(_workbook_table(spark, workbooks, patterns), f"{output}/intake")
+    if not isinstance(workbooks, DataFrame):
+        require_both_kinds(loaded["files"].where("verdict = 'ok'"))
     return write_report(_as_one_company(loaded, "row_no", period), output, strict=strict)
 
 
@@ -67,11 +82,19 @@ def report_from_exports(
     week: int,
     calendar: Calendar = YEAR_2023,
     strict: bool = False,
+    patterns: Patterns = None,
 ) -> Sheets:
-    """Report one week as CSV, from a folder of CSV files or a table of their lines."""
+    """Report one week as CSV, from a folder of CSV files or a table of their lines.
+
+    A folder without a usable file of each kind is refused.
+    """
     period = calendar.week(month, week)
-    lines = exports if isinstance(exports, DataFrame) else read_export_folder(spark, exports)
-    loaded = load_exports(lines, f"{output}/intake")
+    if isinstance(exports, DataFrame):
+        lines = exports.withColumn("kind", kind_by_path(patterns)) if patterns else exports
+        loaded = load_exports(lines, f"{output}/intake")
+    else:
+        loaded = load_export_folder(spark, exports, f"{output}/intake", patterns)
+        require_both_kinds(loaded["files"].where("reason IS NULL"))
     return write_report(_as_one_company(loaded, "line_no", period), output, write_csv, strict)
 
 
@@ -82,23 +105,32 @@ def report_per_unit(
     month: int,
     week: int,
     calendar: Calendar = YEAR_2023,
+    strict: bool = False,
+    patterns: Patterns = None,
+    uploaded_headings: bool = False,
+    as_csv: bool = False,
 ) -> DataFrame:
-    """Give each unit a four-sheet XLSX report from its own workbooks, and return those units.
+    """Give each unit a four-sheet report from its own workbooks, and return those units.
 
-    The files go to ``output/reports``. Units that have theirs keep it, so a restart finishes the
-    rest. ``output/unreported_units`` says why a unit gets none.
+    The files go to ``output/reports``: an XLSX file per unit, or ``as_csv`` one per sheet. With
+    ``uploaded_headings`` the columns are headed as in the unit's own sheets. A rerun writes the
+    workbooks that are missing or stale. ``output/unreported_units`` says why a unit gets none.
     """
     period = calendar.week(month, week)
     Folder(spark, output).reserve_for(f"the reports of {period}")
-    loaded = load_workbooks(_workbook_table(spark, workbooks), f"{output}/intake")
+    loaded = load_workbooks(_workbook_table(spark, workbooks, patterns), f"{output}/intake")
     staffing = sheet_staffing(
         loaded["employees"], loaded["allocations"], "row_no", period, ("org_unit",)
     )
+    if strict:
+        validation.require_dates(staffing)
     units = unit_readiness(loaded["files"]).where("ready").select("org_unit")
+    header_rows = headings.uploaded_headings(units, loaded["files"]) if uploaded_headings else None
+    write = write_unit_csv if as_csv else write_unit_workbooks
     with cached(rosters.placements(staffing)) as placed:
         run_together(
             spark,
-            partial(write_unit_workbooks, units, rosters.report_sheets(placed, staffing), output),
+            partial(write, units, rosters.report_sheets(placed, staffing), output, header_rows),
             partial(write_parquet, unready_units(loaded["files"]), f"{output}/unreported_units"),
             partial(quarantine, staffing, output),
         )
@@ -111,5 +143,9 @@ def _as_one_company(loaded: dict[str, DataFrame], position: str, period: Calenda
     return replace(staffing, allocations=with_further_columns(staffing.allocations))
 
 
-def _workbook_table(spark: SparkSession, workbooks: str | DataFrame) -> DataFrame:
-    return workbooks if isinstance(workbooks, DataFrame) else read_workbook_folder(spark, workbooks)
+def _workbook_table(
+    spark: SparkSession, workbooks: str | DataFrame, patterns: Patterns
+) -> DataFrame:
+    if not isinstance(workbooks, DataFrame):
+        return read_workbook_folder(spark, workbooks, patterns)
+    return workbooks.withColumn("kind", kind_by_path(patterns)) if patterns else workbooks

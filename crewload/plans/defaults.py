@@ -19,3 +19,6 @@ HOURS_HELD_OUT_FROM = date(2024, 1, 1)
 
 # The number of batches in which a stored feed is taken in.
 BATCHES = 3
+
+# The paths of the two kinds of workbook; * is any text.
+WORKBOOK_PATTERNS = {"members": "*/members*.xlsx", "allocations": "*/allocations*.xlsx"}

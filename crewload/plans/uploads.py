@@ -7,13 +7,13 @@ from crewload import jobs
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.rosters import stack_sheets
 from crewload.operators.skew import use_all_cores
-from crewload.plans.defaults import MONTH, WEEK_NUMBER
+from crewload.plans.defaults import MONTH, WEEK_NUMBER, WORKBOOK_PATTERNS
 from crewload.session import working_folder
 from crewload.sources import exports, workbooks
 from crewload.sources.intake import load_exports, load_workbooks
 from crewload.sources.layouts import ALLOCATIONS, MEMBERS, Layout
 from crewload.sources.tables import read_table, write_parquet
-from crewload.sources.unit_workbooks import written_summaries
+from crewload.sources.unit_workbooks import written_cells, written_summaries
 
 
 def _workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,25 @@ def unit_report_workbooks(
     return written_summaries(units, output)
 
 
+def report_in_uploaded_headings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    month: int = MONTH,
+    week_number: int = WEEK_NUMBER,
+    calendar: Calendar = YEAR_2023,
+    strict: bool = False,
+    patterns: jobs.Patterns = WORKBOOK_PATTERNS,
+) -> DataFrame:
+    """Write each unit's report under the headings it uploaded, and return the cells written."""
+    files = _workbooks(spark, data_dir)
+    output = output or working_folder(spark, "unit-reports")
+    units = jobs.report_per_unit(
+        spark, files, output, month, week_number, calendar, strict, patterns, uploaded_headings=True
+    )
+    return written_cells(units, output)
+
+
 def export_line_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the CSV lines that cannot be loaded, each with a reason and its raw text."""
     parsed = exports.parse_lines(_export_lines(spark, data_dir))

@@ -1,20 +1,31 @@
-"""CSV exports of the two sheets, each file with its own column order. One line is one record.
+"""CSV exports of the two sheets, each file with its own column order.
 
 Lines are parsed in the JVM and meet their file's header in a join, so a large file is spread over
 as many tasks as any other data of its size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crewload.functions.text import csv_fields, parse_date, parse_hours
-from crewload.operators.skew import hot_keys, lookup
+from crewload.functions.text import closes_quote, csv_fields, opens_quote, parse_date, parse_hours
+from crewload.operators.skew import BlockedWindow, hot_keys, lookup
+from crewload.session import materialize
 from crewload.sources.files import Folder
-from crewload.sources.layouts import LAYOUTS, Converter, Layout, field, missing_headers
+from crewload.sources.layouts import (
+    LAYOUTS,
+    NEITHER_KIND,
+    OTHER,
+    Converter,
+    Layout,
+    field,
+    kind_by_header,
+    kind_by_path,
+    missing_headers,
+)
 
 _MAX_HOUR_DIGITS = 7
 
@@ -26,7 +37,8 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     file's earlier splits, so numbering never gathers a file in one task.
     """
     split = ["uri", "split_start"]
-    lines = spark.read.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
+    files = spark.read.text(folder, pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
+    lines = files.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
@@ -47,6 +59,65 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _broken_records(lines: DataFrame) -> DataFrame:
+    """Each line of a record that has quoted line breaks, with the number of its ``first_line``.
+
+    Such a record starts and ends on lines with an odd number of quotes. Pairing them by their form,
+    not by counting, keeps one stray quote from turning the rest of its file inside out.
+    """
+    line = F.col("line")
+    odd = lines.where(F.regexp_count(line, F.lit('"')) % 2 == 1).select(
+        "file_path", "line_no", opens_quote(line).alias("opens"), closes_quote(line).alias("closes")
+    )
+    in_file = BlockedWindow(["file_path"], F.expr("shiftright(line_no, 20)"), ["line_no"])
+    linked = in_file.max_before(
+        in_file.rank(materialize(odd, "quotes")), F.struct("line_no", "opens"), "previous"
+    ).withColumn("linked", F.expr("closes AND previous.opens IS TRUE"))
+    chained = in_file.max_before(linked, F.expr("IF(linked, NULL, rank)"), "chain_start")
+    return chained.where("linked AND (rank - chain_start) % 2 = 1").selectExpr(
+        "file_path",
+        "previous.line_no AS first_line",
+        "explode(sequence(previous.line_no, line_no)) AS line_no",
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """``lines`` with those of one record joined by line feeds, under the number of the first."""
+    marked = lookup(lines, _broken_records(lines), ["file_path", "line_no"], "left")
+    parts = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        marked.where("first_line IS NOT NULL")
+        .groupBy("file_path", "first_line")
+        .agg(F.array_join(parts, "\n"))
+    )
+    return marked.where("first_line IS NULL").drop("first_line").union(joined)
+
+
+def file_kinds(folder: Folder, records: DataFrame, patterns: Mapping[str, str] | None) -> DataFrame:
+    """Every file of a folder with its ``kind``, and the ``reason`` if it is not loaded."""
+    headers = records.where("line_no = 1").select("file_path", _header().alias("header"))
+    reason = (
+        F.when(~F.lower("file_path").endswith(".csv"), "not named .csv")
+        .when(F.col("unread"), "empty or hidden")
+        .when(F.col("kind") == OTHER, NEITHER_KIND)
+        .when(F.size(missing_headers()) > 0, F.concat_ws(" ", F.lit("lacks"), _missing()))
+    )
+    return (
+        folder.files()
+        .join(headers, "file_path", "left")
+        .withColumn("kind", F.coalesce(kind_by_path(patterns), kind_by_header(), F.lit(OTHER)))
+        .select("file_path", "kind", reason.alias("reason"))
+    )
+
+
+def _missing() -> Column:
+    return F.array_join(missing_headers(), ",")
+
+
+def _header() -> Column:
+    return _fields(F.regexp_replace("line", "^\N{BYTE ORDER MARK}", ""))
+
+
 def _fields(line: Column) -> Column:
     return F.transform(csv_fields(line), lambda text: F.when(text != "", text))
 
@@ -71,15 +142,17 @@ def _unconvertible(headers: dict[str, list[str]], convert: Converter) -> Column:
 def parse_lines(lines: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Every non-empty line after a header, with its ``fields`` and any ``reason`` to reject it.
 
-    A file's kind is told by the end of its name; files of other kinds are left out.
+    Unless ``lines`` has a ``kind``, it is told by the end of the file's name. Files of other kinds
+    are left out.
     """
-    path = F.col("file_path")
-    kind = F.coalesce(*(F.when(path.endswith(f"{each.kind}.csv"), each.kind) for each in layouts))
-    known = lines.withColumn("kind", kind).where("kind IS NOT NULL")
-    without_mark = F.regexp_replace("line", "^\N{BYTE ORDER MARK}", "")
+    kinds = [each.kind for each in layouts]
+    if "kind" not in lines.columns:
+        by_name = (F.when(F.col("file_path").endswith(f"{kind}.csv"), kind) for kind in kinds)
+        lines = lines.withColumn("kind", F.coalesce(*by_name))
+    known = lines.where(F.col("kind").isin(kinds))
     headers = (
         known.where("line_no = 1")
-        .withColumn("header", _fields(without_mark))
+        .withColumn("header", _header())
         .where(F.size(missing_headers()) == 0)
         .select("file_path", "header")
     )

@@ -1,7 +1,15 @@
 """Listings and small marker files, on whichever file system Spark itself reads and writes."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+_ENTRIES = "file_path string, bytes bigint, modified_ns bigint"
 
 
 class Folder:
@@ -18,9 +26,9 @@ class Folder:
         return f"{self.location}/{name}"
 
     @property
-    def uri(self) -> str:
-        """The absolute location, with its scheme."""
-        return self._absolute.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The absolute location, with the scheme by which tasks reach it through PyArrow."""
+        return self._absolute.toUri().toASCIIString().replace("s3a://", "s3://", 1)
 
     def create(self, *subfolders: str) -> None:
         """Make sure that the subfolders exist."""
@@ -38,6 +46,39 @@ class Folder:
         entries = self._system.listStatus(self._path(self / subfolder))
         return [entry.getPath().getName() for entry in entries]
 
+    def files(self) -> DataFrame:
+        """The ``file_path``, ``bytes`` and ``modified_at`` of all files in and below the folder.
+
+        Tasks list them, a subfolder each. Spark's readers give no row for an empty file or for one
+        below a name that starts with ``_`` or ``.``; these are marked ``unread``. The checksums and
+        markers that file systems and writers leave are not listed.
+        """
+        root, entry = self.arrow_uri, to_arrow_type(StructType.fromDDL(_ENTRIES))
+
+        def entries(folders: DataFrame, recursive: bool) -> DataFrame:
+            def list_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                system, top = fs.FileSystem.from_uri(root)
+                for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+                    found = system.get_file_info(fs.FileSelector(f"{top}/{path}", False, recursive))
+                    rows = [(each.path[len(top) + 1 :], each.size, each.mtime_ns) for each in found]
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, entry))
+
+            return folders.mapInArrow(list_each, _ENTRIES)
+
+        top = entries(self.spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), False)
+        cores = self.spark.sparkContext.defaultParallelism
+        subfolders = top.where("bytes IS NULL").repartition(cores)
+        return (
+            top.union(entries(subfolders, True))
+            .where(r"bytes IS NOT NULL AND file_path NOT RLIKE '(^|/)([.].*[.]crc|_SUCCESS)$'")
+            .selectExpr(
+                "file_path",
+                "bytes",
+                "CAST(timestamp_millis(modified_ns DIV 1000000) AS TIMESTAMP_NTZ) AS modified_at",
+                "bytes = 0 OR file_path RLIKE '(^|/)([.]|_[^=/]*(/|$))' AS unread",
+            )
+        )
+
     def read_text(self, name: str) -> str | None:
         """The content of a small file, or None if there is none."""
         if not self.holds(name):

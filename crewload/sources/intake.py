@@ -1,14 +1,17 @@
 """Loading uploaded files into stored, typed tables, with everything unusable set aside."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from crewload.session import cached
+from crewload.operators.skew import lookup
+from crewload.schema import InputError
+from crewload.session import cached, materialize
 from crewload.sources import exports, workbooks
+from crewload.sources.files import Folder
 from crewload.sources.layouts import LAYOUTS, Layout
-from crewload.sources.tables import write_tables
+from crewload.sources.tables import write_parquet, write_tables
 
 
 def load_workbooks(
@@ -40,3 +43,27 @@ def load_exports(
     with cached(exports.parse_lines(lines, layouts)) as parsed:
         tables = {layout.table: exports.typed_rows(parsed, layout) for layout in layouts}
         return write_tables(tables | {"rejected_lines": exports.rejected_lines(parsed)}, output)
+
+
+def load_export_folder(
+    spark: SparkSession, folder: str, output: str, patterns: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Like :func:`load_exports`, from the CSV files in and below ``folder``.
+
+    Quoted fields may hold line breaks. A file's kind follows from its path, see ``kind_by_path``,
+    or else from its header. ``files`` lists every file, and ``rejected_files`` the unused ones.
+    """
+    records = exports.whole_records(exports.read_export_folder(spark, folder))
+    records = materialize(records, "records")
+    kinds = exports.file_kinds(Folder(spark, folder), records, patterns)
+    files = write_parquet(kinds, f"{output}/files")
+    unused = write_parquet(files.where("reason IS NOT NULL"), f"{output}/rejected_files")
+    loaded = load_exports(lookup(records, files.drop("reason"), ["file_path"]), output)
+    return loaded | {"files": files, "rejected_files": unused}
+
+
+def require_both_kinds(files: DataFrame) -> None:
+    """Raise :class:`InputError` unless ``files`` has each kind, or all would seem idle."""
+    for layout in LAYOUTS:
+        if files.where(files.kind == layout.kind).isEmpty():
+            raise InputError(f"no usable {layout.kind} file was found; see rejected_files")

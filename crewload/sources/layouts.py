@@ -3,7 +3,8 @@
 Both readers produce rows with the file's ``header`` and the row's ``fields`` as arrays of text.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,6 @@ from crewload import schema
 from crewload.operators.calendar import Calendar
 from crewload.operators.staffing import Staffing
 
-MAX_FURTHER_COLUMNS = 200
-
 # Gives the typed value of the column under a header.
 Converter = Callable[[str], Column]
 
@@ -29,6 +28,11 @@ def _texts(values) -> str:
     return "array(" + ", ".join(f"'{value}'" for value in values) + ")"
 
 
+def further_key(header: str) -> str:
+    """The SQL for the key in ``extra`` of a header, which must not look like a numbered column."""
+    return f"IF({header} RLIKE '#[0-9]+$', {header} || '#0', {header})"
+
+
 @dataclass(frozen=True)
 class Layout:
     """One kind of sheet: its headers, the columns they become, and which of them may be absent."""
@@ -78,7 +82,7 @@ class Layout:
         leftmost = f"array_position(header, {name}) = place + 1"
         key = f"""CASE
             WHEN {leftmost} AND array_contains({_texts(self.columns)}, {name}) THEN NULL
-            WHEN {leftmost} AND {name} NOT RLIKE '#[0-9]+$' THEN {name}
+            WHEN {leftmost} THEN {further_key(name)}
             ELSE concat(coalesce({name}, ''), '#', place + 1) END"""
         entries = f"transform(fields, (value, place) -> struct({key} AS key, value))"
         filled = "entry -> entry.key IS NOT NULL AND entry.value IS NOT NULL"
@@ -90,6 +94,8 @@ ALLOCATIONS = Layout(
     "allocations", "allocations", schema.ALLOCATION_HEADERS, schema.OPTIONAL_ALLOCATION_HEADERS
 )
 LAYOUTS = (MEMBERS, ALLOCATIONS)
+OTHER = "other"
+NEITHER_KIND = "neither a members nor an allocation sheet"
 
 
 def missing_headers() -> Column:
@@ -98,14 +104,38 @@ def missing_headers() -> Column:
     return F.expr(f"array_except(CASE kind {cases} ELSE array() END, coalesce(header, array()))")
 
 
+def kind_by_header() -> Column:
+    """The kind of sheet whose required headers are all in ``header``, else null."""
+    complete = "WHEN size(array_except({}, header)) = 0 THEN '{}'"
+    cases = " ".join(complete.format(_texts(each.required), each.kind) for each in LAYOUTS)
+    return F.expr(f"CASE {cases} END")
+
+
+def kind_by_path(patterns: Mapping[str, str] | None = None) -> Column:
+    """The kind of sheet that ``file_path`` names, or null where the header must tell.
+
+    ``patterns`` gives the path of each kind, in which ``*`` is any text; a file that matches none
+    is of kind ``other``. Without patterns, the file's name may hold "member" or "allocation".
+    """
+    path = F.col("file_path")
+    if patterns is None:
+        name = F.lower(F.substring_index(path, "/", -1))
+        fits = {each.kind: name.contains(each.kind.removesuffix("s")) for each in LAYOUTS}
+    elif patterns.keys() == {each.kind for each in LAYOUTS}:
+        literal = {kind: re.sub(r"([\\%_])", r"\\\1", text) for kind, text in patterns.items()}
+        fits = {kind: path.like(pattern.replace("*", "%")) for kind, pattern in literal.items()}
+    else:
+        raise ValueError("give a path or pattern both for members and for allocations")
+    kinds = F.array_compact(F.array(*(F.when(fit, kind) for kind, fit in fits.items())))
+    return F.when(F.size(kinds) == 1, kinds[0]).when(F.size(kinds) == 0, patterns and OTHER)
+
+
 def with_further_columns(rows: DataFrame) -> DataFrame:
-    """Give each header in ``extra`` a column of its own, unless the files have too many of them.
+    """Give each header in ``extra`` a column of its own, however many there are.
 
     A header that is spelt like an earlier column, in any case, gets a trailing underscore.
     """
-    headers = rows.selectExpr("explode(map_keys(extra))").distinct().take(MAX_FURTHER_COLUMNS + 1)
-    if len(headers) > MAX_FURTHER_COLUMNS:
-        return rows
+    headers = rows.selectExpr("explode(map_keys(extra))").distinct().collect()
     columns = {name.lower(): F.col(name) for name in rows.columns if name != "extra"}
     for (header,) in sorted(headers):
         name = header

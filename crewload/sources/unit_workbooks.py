@@ -1,11 +1,13 @@
-"""One XLSX report per unit, written by the executors.
+"""One report per unit, as an XLSX file or as four CSV files, written by the executors.
 
 A file has one writer, so a unit's finished report rows pass through one task. They arrive sorted
 and are streamed to the file, never held together, and the report itself is computed per account.
 """
 
+import csv
+import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import chain, count, groupby, islice
 from operator import itemgetter
 
@@ -14,13 +16,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewload.functions.text import quoted
+from crewload.functions.text import quoted, serial_date
 from crewload.operators.rosters import row_order
 from crewload.operators.skew import lookup, partition_for_growth
-from crewload.schema import SUMMARY
+from crewload.schema import IDLE, SUMMARY
 from crewload.sources import xlsx
 from crewload.sources.files import Folder
-from crewload.sources.layouts import field
+from crewload.sources.headings import WEEK_HEADINGS, column_names
+from crewload.sources.layouts import ALLOCATIONS, field
 from crewload.sources.workbooks import sheet_rows
 
 # A sheet holds 1,048,576 rows with its header. Longer rosters continue on further sheets.
@@ -28,48 +31,60 @@ MAX_SHEET_ROWS = 2**20 - 1
 
 _REPORTS = "reports"
 _UNFINISHED = "_unfinished"
+_DIGEST_LENGTH = 32
 
 
-def report_file_name() -> Column:
+def _file_stem() -> Column:
     """A unit's own name where that is safe on every file system, else a readable digest of it."""
     unit = F.col("org_unit")
     safe = unit.rlike(r"\A[a-z0-9][a-z0-9_-]{0,99}\z")
     readable = F.left(F.regexp_replace(unit, "[^A-Za-z0-9]+", "-"), F.lit(60))
-    digested = F.concat_ws(".", F.lit("unit"), readable, F.md5(unit))
-    return F.concat(F.when(safe, unit).otherwise(digested), F.lit(".xlsx"))
+    return F.when(safe, unit).otherwise(F.concat_ws(".", F.lit("unit"), readable, F.md5(unit)))
 
 
-def _writer(root: str, headers: dict[str, list[str]], max_rows: int) -> Callable:
-    """The task that writes the files of the units in its partition.
+def _workbook_names(units: DataFrame) -> DataFrame:
+    return units.withColumn("file_name", F.concat(_file_stem(), F.lit(".xlsx")))
 
-    Each sheet of a file opens with a row that has no cells, only the unit's ``further`` headers.
-    These take the place of a sheet's ``extra`` column.
+
+def _writer(root: str, names: Sequence[str], max_rows: int) -> Callable:
+    """The task that writes the files in its partition.
+
+    Each sheet of a file opens with a row that has no cells, only ``columns`` and ``digest``.
     """
-    names = list(headers)
+
+    def lines(number: int, rows: Iterator[dict]) -> Iterator[list]:
+        columns = next(rows)["columns"]
+        yield [column["heading"] for column in columns]
+        for cells in map(itemgetter(f"cells_{number}"), rows):
+            extra = dict(cells.get("extra") or ())
+            yield [cells[c["column"]] if c["column"] else extra.get(c["further"]) for c in columns]
 
     def tabs(rows: Iterator[dict]) -> Iterator[tuple[str, Iterator]]:
-        for number, sheet in groupby(rows, itemgetter("sheet")):
-            name, opening = names[number], next(sheet)
-            own = [column for column in headers[name] if column != "extra"]
-            further = opening["further"] if "extra" in headers[name] else []
-            values = (
-                [*map(cells.get, own), *map(dict(cells.get("extra", ())).get, further)]
-                for cells in map(itemgetter(f"cells_{number}"), sheet)
-            )
-            yield name, chain([own + further], islice(values, max_rows))
+        for number, sheet in groupby(rows, itemgetter("number")):
+            values = lines(number, sheet)
+            header = next(values)
+            yield names[number], chain([header], islice(values, max_rows))
             for part, first in zip(count(2), values):
                 rest = islice(values, max_rows - 1)
-                yield f"{name} ({part})", chain([own + further, first], rest)
+                yield f"{names[number]} ({part})", chain([header, first], rest)
+
+    def fill(stream, opening: dict, rows: Iterator[dict]) -> None:
+        rows = chain([opening], rows)
+        if opening["file_name"].endswith(".xlsx"):
+            xlsx.write_tabs(stream, tabs(rows), opening["digest"])
+        else:
+            with io.TextIOWrapper(stream, "utf-8", newline="") as text:
+                csv.writer(text).writerows(lines(opening["number"], rows))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
+        system, folder = fs.FileSystem.from_uri(root)
         rows = (row for batch in batches for row in batch.to_pylist())
         for file_name, file_rows in groupby(rows, itemgetter("file_name")):
             draft = f"{folder}/{_UNFINISHED}/{uuid.uuid4().hex}"
             stream = system.open_output_stream(draft)
             try:
                 with stream:
-                    xlsx.write_tabs(stream, tabs(file_rows))
+                    fill(stream, next(file_rows), file_rows)
             except BaseException:
                 system.delete_file(draft)
                 raise
@@ -79,70 +94,100 @@ def _writer(root: str, headers: dict[str, list[str]], max_rows: int) -> Callable
     return write
 
 
+def _write(
+    files: DataFrame, sheets: dict[str, DataFrame], headings: DataFrame, to: Folder, max_rows: int
+) -> int:
+    """Write each ``sheet`` of an ``org_unit`` in ``files`` to its ``file_name``."""
+    rows = headings
+    for number, (name, sheet) in enumerate(sheets.items()):
+        cells = F.struct(*(quoted(column) for column in sheet.columns if column != "org_unit"))
+        part = sheet.select(
+            "org_unit",
+            F.lit(name).alias("sheet"),
+            row_order(name).alias("row_order"),
+            cells.alias(f"cells_{number}"),
+        )
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    numbered = rows.withColumn("number", F.array_position(F.lit(list(sheets)), F.col("sheet")) - 1)
+    return (
+        partition_for_growth(lookup(numbered, files, ["org_unit", "sheet"]), "file_name")
+        .sortWithinPartitions("file_name", "number", "row_order")
+        .mapInArrow(_writer(to.arrow_uri, list(sheets), max_rows), "file_name string")
+        .count()
+    )
+
+
 def _stored_files(output: Folder) -> DataFrame:
     files = output.spark.read.format("binaryFile").load(output / _REPORTS, pathGlobFilter="*.xlsx")
     return files.select("_metadata.file_name", "content")
 
 
-def _further_headers(units: DataFrame, sheets: dict[str, DataFrame]) -> DataFrame:
-    """Each unit with the sorted keys that its rows have in ``extra``."""
-    headers = units.selectExpr("org_unit", "CAST(NULL AS STRING) AS header")
-    for sheet in sheets.values():
-        if "extra" in sheet.columns:
-            headers = headers.union(sheet.selectExpr("org_unit", "explode(map_keys(extra))"))
-    return headers.groupBy("org_unit").agg(F.expr("sort_array(collect_set(header)) AS further"))
+def _with_digests(units: DataFrame, *inputs: DataFrame) -> DataFrame:
+    """Add a ``digest`` of each unit's rows in ``inputs``, whatever their order."""
+    hashes = units.selectExpr("org_unit", "0L AS hash")
+    for number, rows in enumerate(inputs):
+        content = F.xxhash64(F.lit(number), F.to_json(F.struct("*")))
+        hashes = hashes.union(rows.select("org_unit", content))
+    total = F.sum(F.col("hash").cast("decimal(38)")).cast("string")
+    return units.join(hashes.groupBy("org_unit").agg(F.md5(total).alias("digest")), "org_unit")
 
 
 def write_unit_workbooks(
-    units: DataFrame, sheets: dict[str, DataFrame], output: str, max_rows: int = MAX_SHEET_ROWS
+    units: DataFrame,
+    sheets: dict[str, DataFrame],
+    output: str,
+    headings: DataFrame | None = None,
+    max_rows: int = MAX_SHEET_ROWS,
 ) -> int:
-    """Write ``sheets`` to ``output/reports`` for those ``units`` that have no file there yet.
+    """Write ``sheets`` to ``output/reports`` for those ``units`` whose file is missing or stale.
 
-    A file gets its name only once it is complete, so a stopped run can simply be started again.
-    Returns the number of files written.
+    A file ends with a digest of all that it shows, and gets its name only once it is complete. So a
+    stopped run can be started again, and a run after new uploads replaces just the reports that
+    they change. Returns the number of files written.
     """
     folder = Folder(units.sparkSession, output)
     folder.create(_REPORTS, _UNFINISHED)
-    pending = units.select("org_unit", report_file_name().alias("file_name")).join(
-        _stored_files(folder).select("file_name"), "file_name", "left_anti"
+    headings = headings or column_names(units, sheets)
+    ending = F.substring("content", -_DIGEST_LENGTH, _DIGEST_LENGTH).cast("string")
+    stored = _stored_files(folder).select("file_name", ending.alias("digest"))
+    pending = (
+        _workbook_names(_with_digests(units, headings, *sheets.values()))
+        .join(stored, ["file_name", "digest"], "left_anti")
+        .withColumn("sheet", F.explode(F.lit(list(sheets))))
     )
-    every_sheet = F.explode(F.lit(list(range(len(sheets)))))
-    rows = _further_headers(units, sheets).withColumn("sheet", every_sheet)
-    headers = {}
-    for number, (name, sheet) in enumerate(sheets.items()):
-        headers[name] = [column for column in sheet.columns if column != "org_unit"]
-        cells = F.struct(*map(quoted, headers[name])).alias(f"cells_{number}")
-        part = sheet.select(
-            "org_unit", F.lit(number).alias("sheet"), row_order(name).alias("row_order"), cells
-        )
-        rows = rows.unionByName(part, allowMissingColumns=True)
-    return (
-        partition_for_growth(lookup(rows, pending, ["org_unit"]), "file_name")
-        .sortWithinPartitions("file_name", "sheet", "row_order")
-        .mapInArrow(_writer(folder.uri, headers, max_rows), "file_name string")
-        .count()
+    return _write(pending, sheets, headings, folder, max_rows)
+
+
+def write_unit_csv(
+    units: DataFrame, sheets: dict[str, DataFrame], output: str, headings: DataFrame | None = None
+) -> int:
+    """Write each sheet of each unit anew, to ``output/reports/<unit>.<sheet>.csv``."""
+    folder = Folder(units.sparkSession, output)
+    folder.create(_REPORTS, _UNFINISHED)
+    files = units.withColumn("sheet", F.explode(F.lit(list(sheets)))).withColumn(
+        "file_name", F.concat_ws(".", _file_stem(), "sheet", F.lit("csv"))
     )
+    return _write(files, sheets, headings or column_names(units, sheets), folder, MAX_SHEET_ROWS)
 
 
 def read_unit_workbooks(units: DataFrame, output: str) -> DataFrame:
-    """The rows of every tab in the stored reports of ``units``, as raw fields."""
-    files = _stored_files(Folder(units.sparkSession, output)).join(
-        units.select("org_unit", report_file_name().alias("file_name")), "file_name"
-    )
-    workbooks = files.selectExpr(
+    """The rows of every ``sheet`` in the stored reports of ``units``, as raw fields."""
+    stored = _stored_files(Folder(units.sparkSession, output))
+    workbooks = stored.join(_workbook_names(units), "file_name").selectExpr(
         "file_name AS file_path",
         "org_unit",
         "'report' AS kind",
         "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
         "content",
     )
-    return sheet_rows(workbooks, all_tabs=True).where("row_no IS NOT NULL")
+    rows = sheet_rows(workbooks, all_tabs=True).where("row_no IS NOT NULL")
+    return rows.withColumn("sheet", F.substring_index("tab", " (", 1))
 
 
 def written_summaries(units: DataFrame, output: str) -> DataFrame:
     """The summary rows in the stored reports, each with the length of its status's roster."""
-    on_summary = F.col("tab") == SUMMARY
-    label = F.when(on_summary, field("type")).otherwise(F.substring_index("tab", " (", 1))
+    on_summary = F.col("sheet") == SUMMARY
+    label = F.when(on_summary, field("type")).otherwise(F.col("sheet"))
     return (
         read_unit_workbooks(units, output)
         .groupBy("org_unit", label.alias("type"))
@@ -151,3 +196,20 @@ def written_summaries(units: DataFrame, output: str) -> DataFrame:
             F.sum(F.when(~on_summary, 1)).alias("roster_rows"),
         )
     )
+
+
+def written_cells(units: DataFrame, output: str) -> DataFrame:
+    """Every filled cell of reports under uploaded headings, as text, with its row's ``label``."""
+    sheet, value = F.col("sheet"), F.col("value")
+    label = F.when(sheet == SUMMARY, field("Type")).when(sheet == IDLE, field("Acc"))
+    heading = F.get("header", F.col("place")).alias("heading")
+    dates = [*ALLOCATIONS.date_headers, *(h for h, name in WEEK_HEADINGS.items() if name == "date")]
+    is_date = F.get("numeric", F.col("place")) & F.regexp_replace(heading, "(_y)+$", "").isin(dates)
+    shown = F.when(is_date, serial_date(value, F.col("date1904")).cast("string")).otherwise(value)
+    return (
+        read_unit_workbooks(units, output)
+        .withColumn("label", label.otherwise(field("Username")))
+        .select("*", F.posexplode("fields").alias("place", "value"))
+        .where("value IS NOT NULL")
+        .select("org_unit", "sheet", "label", heading, shown.alias("value"))
+    )

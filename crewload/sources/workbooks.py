@@ -1,7 +1,7 @@
 """Uploaded XLSX workbooks. Tasks unpack the cells; Spark checks headers and converts types."""
 
-from collections.abc import Callable, Iterator
-from itertools import islice
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,14 +15,23 @@ from crewload.functions.text import parse_date, parse_hours, serial_date
 from crewload.schema import HOURS, WORKBOOKS
 from crewload.sources import xlsx
 from crewload.sources.files import Folder
-from crewload.sources.layouts import ALLOCATIONS, MEMBERS, Layout, field, missing_headers
+from crewload.sources.layouts import (
+    ALLOCATIONS,
+    MEMBERS,
+    NEITHER_KIND,
+    OTHER,
+    Layout,
+    field,
+    kind_by_header,
+    kind_by_path,
+    missing_headers,
+)
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("file_path", "org_unit", "kind", "modified_at")
 
-_FILES = "uri string, modificationTime timestamp, content binary"
 _SHEET_ROWS = (
     T.StructType([WORKBOOKS[name] for name in FILE_COLUMNS])
     .add("problem", T.StringType())
@@ -37,62 +46,64 @@ _SHEET_ROWS = (
 _ROWS_PER_BATCH = 5_000
 
 
-def _as_workbooks(files: DataFrame, root: Folder) -> DataFrame:
-    path = root.relative_path(F.col("uri"))
-    name = F.lower(F.substring_index(path, "/", -1))
-    return files.select(
-        path.alias("file_path"),
-        F.when(path.contains("/"), F.substring_index(path, "/", 1))
-        .otherwise(root.name)
-        .alias("org_unit"),
-        F.when(name.contains("allocation"), ALLOCATIONS.kind)
-        .when(name.contains("member"), MEMBERS.kind)
-        .otherwise("other")
-        .alias("kind"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+def _as_workbooks(files: DataFrame, root: Folder, patterns: Mapping[str, str] | None) -> DataFrame:
+    path = F.col("file_path")
+    unit = F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise(root.name)
+    named = files.withColumns({"org_unit": unit, "kind": kind_by_path(patterns)})
+    return named.select(*WORKBOOKS.names)
 
 
-def _load_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _load_files(reader: DataFrameReader | DataStreamReader, root: Folder) -> DataFrame:
     files = reader.load(
-        folder,
+        root.location,
         "binaryFile",
         "path string, modificationTime timestamp, length bigint, content binary",
         pathGlobFilter="*.[xX][lL][sS][xX]",
         recursiveFileLookup=True,
     )
-    return files.selectExpr("_metadata.file_path AS uri", "modificationTime", "content")
+    return files.select(
+        root.relative_path(F.col("_metadata.file_path")).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )
 
 
-def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The XLSX files in and below ``folder``, as a ``workbooks`` table.
+def read_workbook_folder(
+    spark: SparkSession, folder: str, patterns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The files in and below ``folder``, as a ``workbooks`` table.
 
-    A file's unit is the first subfolder on its path, or else ``folder`` itself. It is of kind
-    ``members`` or ``allocations`` if its name holds "member" or "allocation".
+    A file's unit is the first subfolder on its path, or else ``folder`` itself. Its kind follows
+    from its path, see ``kind_by_path``, or else from its header. Files that are empty, hidden or
+    not named ``.xlsx`` are listed without content, so that they are reported as unreadable.
     """
-    root, files = Folder(spark, folder), _load_files(spark.read, folder)
-    filled = _as_workbooks(files, root)
-    # Spark lists a file of no bytes but gives it no row, and an empty upload must be reported.
-    listed = spark.createDataFrame([(uri, None, b"") for uri in files.inputFiles()], _FILES)
-    empty = _as_workbooks(listed, root).join(filled.select("file_path"), "file_path", "left_anti")
-    return filled.unionByName(empty)
+    root = Folder(spark, folder)
+    unread = root.files().where("unread OR NOT endswith(lower(file_path), '.xlsx')")
+    files = _load_files(spark.read, root).unionByName(unread, allowMissingColumns=True)
+    return _as_workbooks(files, root, patterns)
 
 
 def watch_workbook_folder(
-    spark: SparkSession, folder: str, files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    files_per_batch: int = 10_000,
+    patterns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Like :func:`read_workbook_folder`, as a stream. Files must be whole when they appear."""
+    root = Folder(spark, folder)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return _as_workbooks(_load_files(reader, folder), Folder(spark, folder))
+    return _as_workbooks(_load_files(reader, root), root, patterns)
 
 
 def _unpacker(tab_count: int | None) -> Callable:
     arrow_schema = to_arrow_schema(_SHEET_ROWS)
 
     def file_rows(file: dict) -> Iterator[dict]:
+        if (content := file.pop("content")) is None:
+            yield file | {"problem": "empty, hidden or not named .xlsx"}
+            return
         try:
-            date1904, tabs = xlsx.read_tabs(file.pop("content"), tab_count)
+            date1904, tabs = xlsx.read_tabs(content, tab_count)
         except MemoryError:
             raise
         except Exception as error:
@@ -100,10 +111,12 @@ def _unpacker(tab_count: int | None) -> Callable:
             yield file | {"problem": f"{type(error).__name__}: {error}"}
             return
         for name, rows in tabs.items():
-            header = next((row.fields for row in rows if row.row_no == 1), [])
+            rows = iter(rows)
+            top = list(islice(rows, 1))
+            header = next((row.fields for row in top if row.row_no == 1), [])
             tab = file | {"date1904": date1904, "tab": name, "header": header}
             yield tab
-            yield from (tab | row._asdict() for row in rows if row.row_no > 1)
+            yield from (tab | row._asdict() for row in chain(top, rows) if row.row_no > 1)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in batch.to_pylist() for row in file_rows(file))
@@ -119,7 +132,9 @@ def sheet_rows(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
     Every file also has one row without a ``row_no``, so empty and unreadable files stay visible.
     """
     files = workbooks.select(*WORKBOOKS.names)
-    rows = files.mapInArrow(_unpacker(None if all_tabs else 1), _SHEET_ROWS)
+    rows = files.mapInArrow(_unpacker(None if all_tabs else 1), _SHEET_ROWS).withColumn(
+        "kind", F.coalesce("kind", kind_by_header(), F.lit(OTHER))
+    )
     missing = F.nullif(F.array_join(missing_headers(), ","), F.lit(""))
     return rows.withColumn("missing", F.when(F.col("problem").isNull(), missing)).withColumn(
         "verdict",
@@ -138,17 +153,18 @@ def raw_cells(rows: DataFrame) -> DataFrame:
 
 
 def audit(rows: DataFrame) -> DataFrame:
-    """One row per file: its ``verdict``, what is wrong with it, and its ``data_rows``."""
-    return rows.groupBy(*FILE_COLUMNS, "verdict", "missing", "problem").agg(
+    """One row per file: its ``verdict``, what is wrong with it, ``header`` and ``data_rows``."""
+    return rows.groupBy(*FILE_COLUMNS, "verdict", "missing", "problem", "header").agg(
         F.expr("IF(problem IS NULL, count(row_no), NULL) AS data_rows")
     )
 
 
 def rejected_files(rows: DataFrame) -> DataFrame:
     """The files that give no rows, each with the ``reason``."""
-    return rows.where("row_no IS NULL AND verdict != 'ok'").selectExpr(
-        *FILE_COLUMNS, "verdict", "coalesce(problem, 'lacks ' || missing) AS reason"
-    )
+    known = F.col("kind").isin(MEMBERS.kind, ALLOCATIONS.kind)
+    reason = F.coalesce("problem", F.expr("'lacks ' || missing"), F.when(~known, NEITHER_KIND))
+    listed = rows.where("row_no IS NULL").select(*FILE_COLUMNS, "verdict", reason.alias("reason"))
+    return listed.where("reason IS NOT NULL")
 
 
 def unit_readiness(audited: DataFrame) -> DataFrame:

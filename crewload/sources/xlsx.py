@@ -47,33 +47,49 @@ class SheetRow(NamedTuple):
     errors: list[tuple[int, str]]
 
 
-def read_tabs(content: bytes, count: int | None) -> tuple[bool, dict[str, list[SheetRow]]]:
+def read_tabs(content: bytes, count: int | None) -> tuple[bool, dict[str, Iterable[SheetRow]]]:
     """Whether dates count from 1904, and the first ``count`` tabs (None: all) in tab order.
 
-    Rows without a value are left out. A damaged file raises an exception.
+    Rows without a value are left out. A damaged file raises an exception here, before it has given
+    any row. A long tab is not kept for that, but parsed a second time as its rows are asked for.
     """
-    with ZipFile(io.BytesIO(content)) as package:
-        if damaged := package.testzip():
-            raise BadZipFile(f"{damaged} is damaged")
-        book_part = _relations(package, "")["officeDocument"]
-        book, parts = fromstring(package.read(book_part)), _relations(package, book_part)
-        shared = parts.get("sharedStrings")
-        strings = [_text(item) for item in _elements(package, shared, "si")] if shared else []
-        sheets = {
-            sheet.get("name"): parts[value]
-            for sheet in book.findall("{*}sheets/{*}sheet")
-            for name, value in sheet.items()
-            if name.endswith("}id")
-        }
-        if not sheets or {"[Content_Types].xml", *sheets.values()} - set(package.namelist()):
-            raise BadZipFile("the workbook is incomplete")
-        tabs = {
-            name: list(_rows(_elements(package, part, "row"), strings))
-            for name, part in islice(sheets.items(), count)
-        }
+    package = ZipFile(io.BytesIO(content))
+    book_part = _relations(package, "")["officeDocument"]
+    book, parts = fromstring(package.read(book_part)), _relations(package, book_part)
+    shared = parts.get("sharedStrings")
+    strings = [_text(item) for item in _elements(package, shared, "si")] if shared else []
+    sheets = {
+        sheet.get("name"): parts[value]
+        for sheet in book.findall("{*}sheets/{*}sheet")
+        for name, value in sheet.items()
+        if name.endswith("}id")
+    }
+    if not sheets or {"[Content_Types].xml", *sheets.values()} - set(package.namelist()):
+        raise BadZipFile("the workbook is incomplete")
+    wanted = dict(islice(sheets.items(), count))
+    # Reading a part to its end verifies its checksum.
+    for part in set(package.namelist()) - {book_part, shared, *wanted.values()}:
+        with package.open(part) as stream:
+            while stream.read(1 << 20):
+                pass
+    tabs = {name: _checked_rows(package, part, strings) for name, part in wanted.items()}
     return any(each.get("date1904") in ("1", "true") for each in book), tabs
 
 
+def _checked_rows(package: ZipFile, part: str, strings: list[str]) -> Iterable[SheetRow]:
+    """A tab's rows, with row 1 first wherever it is stored."""
+    header, body = [], []
+    for row in _rows(_elements(package, part, "row"), strings):
+        if row.row_no == 1:
+            header = header or [row]
+        elif len(body) < _SHORT_SHEET_ROWS:
+            body.append(row)
+    if len(body) < _SHORT_SHEET_ROWS:
+        return header + body
+    again = _rows(_elements(package, part, "row"), strings)
+    return chain(header, (row for row in again if row.row_no > 1))
+
+
 def _relations(package: ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` refers to, by relation id and by type."""
     folder, name = posixpath.split(part)
@@ -144,9 +160,13 @@ def _column_index(letters: str) -> int:
     return index - 1
 
 
-def write_tabs(stream, tabs: Iterable[tuple[str, Iterable[Sequence]]]) -> None:
-    """Write named tabs of rows to a binary stream, without holding a long tab in memory."""
+def write_tabs(stream, tabs: Iterable[tuple[str, Iterable[Sequence]]], comment: str = "") -> None:
+    """Write named tabs of rows to a binary stream, without holding a long tab in memory.
+
+    The ``comment`` becomes the last bytes of the file.
+    """
     with ZipFile(stream, "w", ZIP_DEFLATED) as package:
+        package.comment = comment.encode()
         sheets, parts = [], {}
         for number, (name, rows) in enumerate(tabs, 1):
             sheets.append(f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="rId{number}"/>')

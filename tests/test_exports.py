@@ -5,18 +5,20 @@ import io
 from collections import defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crewload import jobs
 from crewload.functions.text import csv_fields
-from crewload.schema import ALLOCATED
-from crewload.sources.exports import read_export_folder
+from crewload.schema import ALLOCATED, InputError
+from crewload.sources.exports import read_export_folder, whole_records
 from crewload.sources.tables import write_csv
-from tests.helpers import tuples
+from tests.helpers import table, tuples
 
 MEMBERS = "Name,Acc,Branch,Job Title,In SDU From,In SDU To,Off Type,Off From,Off To"
+BOOKINGS, FULL_WEEK = "Username,From Date,To Date,Hours / Day", "ann,2023-03-06,2023-03-10,8"
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -71,3 +73,55 @@ def test_a_report_from_a_folder_keeps_further_columns_and_sets_lines_aside(spark
     assert tuples(rejected, "line_no", "reason") == [(3, "bad_hours")]
     undated = spark.read.parquet(f"{tmp_path}/out/quarantine/allocations")
     assert tuples(undated, "alloc_line_no") == [(4,)]
+
+
+def uploads(folder, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / "in" / name).write_text(text)
+    return f"{folder}/in"
+
+
+@pytest.mark.parametrize("count", [5, 500])
+def test_every_further_header_is_a_column_however_many_there_are(spark, tmp_path, count):
+    names = [f"c{number}" for number in range(count)]
+    further = ",".join(names)
+    files = {"members.csv": f"{MEMBERS}\n,ann,,,,,,,"}
+    files["allocations.csv"] = f"{BOOKINGS},{further}\n{FULL_WEEK},{further}"
+    sheets = jobs.report_from_exports(spark, uploads(tmp_path, files), f"{tmp_path}/out", 3, 2)
+    assert len(sheets[ALLOCATED].columns) == 21 + count
+    assert tuples(sheets[ALLOCATED], *names) == [tuple(names)]
+
+
+def test_no_file_in_a_folder_is_skipped_in_silence(spark, tmp_path):
+    files = {
+        "all_members.CSV": f"{MEMBERS}\n,ann,,,,,,,",
+        "a/plan.csv": f'{BOOKINGS},Note\n{FULL_WEEK},"two\n\n""lines"""',
+        "a/allocations.csv": "Username\nann",
+        "a/b/empty.csv": "",
+        "a/_old/members.csv": MEMBERS,
+        "costs.csv": "Item,Price",
+        "readme.txt": "Hello",
+    }
+    folder, output = uploads(tmp_path, files), f"{tmp_path}/out"
+    sheets = jobs.report_from_exports(spark, folder, output, 3, 2)
+    assert tuples(sheets[ALLOCATED], "acc", "note") == [("ann", 'two\n\n"lines"')]
+    assert dict(tuples(spark.read.parquet(f"{output}/intake/rejected_files").drop("kind"))) == {
+        "a/allocations.csv": "lacks From Date,To Date,Hours / Day",
+        "a/b/empty.csv": "empty or hidden",
+        "a/_old/members.csv": "empty or hidden",
+        "costs.csv": "neither a members nor an allocation sheet",
+        "readme.txt": "not named .csv",
+    }
+    with pytest.raises(InputError, match="no usable allocations file"):
+        patterns = {"members": "all_members.CSV", "allocations": "*/pla_.csv"}
+        jobs.report_from_exports(spark, folder, output, 3, 2, patterns=patterns)
+
+
+def test_quoted_line_breaks_are_joined_and_a_stray_quote_harms_only_its_line(spark):
+    records = ['a,5" disk', 'b,"x\ny",c', 'c,"never closed', "d,plain", 'e,"x\ny","z\n"']
+    records += ['"\n"', '"\n"', 'f,"x\n"']
+    texts = enumerate("\n".join(records).split("\n"), 1)
+    lines = [{"file_path": "f", "line_no": number, "line": text} for number, text in texts]
+    joined = whole_records(table(spark, "export_lines", lines)).orderBy("line_no")
+    assert [row.line for row in joined.collect()] == records

@@ -1,5 +1,6 @@
 """XLSX intake and per-unit XLSX reports, against hand-made files and a naive reader."""
 
+import csv
 import io
 import re
 from datetime import date, timedelta
@@ -13,7 +14,17 @@ from pyspark.errors import PythonException
 
 from crewload import jobs
 from crewload.plans import streams, uploads
-from crewload.schema import ALLOCATION_HEADERS, IDLE, MEMBER_HEADERS, SHEETS, SUMMARY, TOTAL
+from crewload.schema import (
+    ALLOCATED,
+    ALLOCATION_HEADERS,
+    IDLE,
+    MEMBER_HEADERS,
+    NOT_FULL,
+    SHEETS,
+    SUMMARY,
+    TOTAL,
+    InputError,
+)
 from crewload.sources import xlsx
 from crewload.sources.intake import load_workbooks
 from crewload.sources.unit_workbooks import write_unit_workbooks, written_summaries
@@ -120,7 +131,8 @@ def test_unusable_files_in_a_folder_are_set_aside(spark, tmp_path):
         ("c/notes.xlsx", "ok", None, 0),
         ("c/partial.xlsx", "unreadable", None, None),
     ]
-    assert loaded["rejected_files"].where("reason IS NOT NULL").count() == 6
+    reasons = dict(tuples(loaded["rejected_files"], "file_path", "reason"))
+    assert all(reasons.values()) and set(reasons) == set(files) - {"a b/allocations.xlsx"}
     assert tuples(loaded["allocations"], "org_unit", "username") == [("a b", "ann")]
 
 
@@ -178,6 +190,11 @@ def naive_files(sample_dir) -> list[dict]:
             missing = ",".join(name for name in REQUIRED[file["kind"]] if name not in letters)
             verdict = "missing_columns" if missing else "ok"
             file |= {"verdict": verdict, "missing": missing or None, "data_rows": len(rows)}
+            file["headings"] = [] if missing else list(letters)
+            file["cells"] = [
+                {header: naive_value(header, row.get(letters[header])) for header in letters}
+                for row in ([] if missing else rows.values())
+            ]
             for number in [] if missing else rows:
                 file["rows"][number] = {
                     name: naive_value(header, rows[number].get(letters.get(header)))
@@ -346,11 +363,14 @@ def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
 def test_a_long_sheet_survives_writing_and_reading():
     rows = [[f"row {number}"] for number in range(25_000)]
     _, tabs = xlsx.read_tabs(workbook(*rows), 1)
+    assert not isinstance(tabs["Sheet"], list)
     assert [row.fields for row in tabs["Sheet"]] == rows
+    with pytest.raises(SyntaxError):
+        xlsx.read_tabs(workbook(*rows, edit=with_rows("<row>")), 1)
 
 
 def test_a_failed_write_leaves_no_half_written_file(spark, tmp_path, monkeypatch):
-    def write_half(stream, _):
+    def write_half(stream, *_):
         stream.write(b"PK")
         raise OSError("no space left")
 
@@ -360,3 +380,90 @@ def test_a_failed_write_leaves_no_half_written_file(spark, tmp_path, monkeypatch
         write_unit_workbooks(idle.select("org_unit"), {IDLE: idle}, str(tmp_path))
     assert not file_stamps(tmp_path)
     assert write_unit_workbooks(idle.select("org_unit"), {IDLE: idle}, str(tmp_path)) == 1
+
+
+def test_a_rerun_rewrites_just_the_reports_that_new_uploads_change(spark, tmp_path):
+    first = unit_uploads("north", 4) + unit_uploads("south", 4)
+    jobs.report_per_unit(spark, table(spark, "workbooks", first), str(tmp_path), 3, 2)
+    before = file_stamps(tmp_path / "reports")
+    more = upload("north/b", workbook(BOOKING_HEADER, ["ann", MONDAY, FRIDAY, 4]), unit="north")
+    units = jobs.report_per_unit(spark, table(spark, "workbooks", [*first, more]), tmp_path, 3, 2)
+    assert dict(before.items() & file_stamps(tmp_path / "reports").items()).keys() == {"south.xlsx"}
+    statuses = written_summaries(units, str(tmp_path)).where(f"type != '{TOTAL}'")
+    assert tuples(statuses, "org_unit", "type") == [("north", ALLOCATED), ("south", NOT_FULL)]
+
+
+def test_the_header_tells_the_kind_where_the_name_does_not(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    members, bookings = unit_uploads("north", 8)
+    (tmp_path / "in/staff.xlsx").write_bytes(members["content"])
+    (tmp_path / "in/bookings.xls").write_bytes(bookings["content"])
+    with pytest.raises(InputError, match="no usable allocations file"):
+        jobs.report_from_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out", 3, 2)
+    (tmp_path / "in/bookings.xlsx").write_bytes(bookings["content"])
+    sheets = jobs.report_from_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out", 3, 2)
+    assert tuples(sheets[ALLOCATED], "acc") == [("ann",)]
+    rejected = spark.read.parquet(f"{tmp_path}/out/intake/rejected_files")
+    assert tuples(rejected, "file_path") == [("bookings.xls",)]
+
+
+def naive_cells(files: list[dict], folder) -> list[tuple]:
+    naive_report(files, folder)
+    members, bookings = (
+        [row for file in files if file["kind"] == kind for row in file.get("cells", ())]
+        for kind in COLUMNS
+    )
+    uploaded = {h for f in files if f["kind"] == "allocations" for h in f.get("headings", ())}
+    cells = []
+    for row in stated(str(folder), "weekly_report"):
+        added, own = {}, {}
+        if row["sheet"] == SUMMARY:
+            added = {"Month": 3, "Week number": 2, "Acc": row["headcount"], "Type": row["label"]}
+        if row["emp_row_id"]:
+            person = members[row["emp_row_id"] - 1]
+            added = {name: person[name] for name in ("Name", "Acc", "Branch", "Job Title")}
+        if row["alloc_row_id"]:
+            added |= dict.fromkeys(("project_duration", "all_date"), row["date"])
+            added |= {"Month": 3, "Week": 10, "Week number": 2}
+            own = {h + "_x" * (h in added): v for h, v in bookings[row["alloc_row_id"] - 1].items()}
+            added = {h + "_y" * (h in uploaded): v for h, v in added.items()}
+        cells += [
+            (row["sheet"], row["label"], heading, str(v[0] if isinstance(v, tuple) else v))
+            for heading, v in (own | added).items()
+            if v not in (None, "")
+        ]
+    return cells
+
+
+def test_cells_under_uploaded_headings_agree_with_the_naive_ones(
+    spark, sample_dir, naive_files, tmp_path
+):
+    expected = [
+        (unit, *cell)
+        for unit, files in by_unit(naive_files).items()
+        if is_ready(files)
+        for cell in naive_cells(files, tmp_path / unit)
+    ]
+    written = uploads.report_in_uploaded_headings(spark, sample_dir)
+    assert expected and tuples(written) == sorted(expected, key=repr)
+
+
+def test_clashing_headings_are_told_apart_in_csv_files_and_strict_names_a_row(spark, tmp_path):
+    header = ["Name", *BOOKING_HEADER, "Month", "Month_x", "Lot #2", "Lot #2", None, "Unused"]
+    rows = ["Setup", "ann", MONDAY, FRIDAY, 8, "May", "x", "left", "right", "loose"], ["", "ann"]
+    members = workbook(list(MEMBER_HEADERS), ['Lê, "A"', "ann"])
+    named = [upload("u/plan 1.xlsx", workbook(header, *rows)), upload("u/staff.xlsx", members)]
+    patterns = {"members": "u/staff.xlsx", "allocations": "*/plan*"}
+    job = spark, table(spark, "workbooks", named), str(tmp_path), 3, 2
+    with pytest.raises(InputError, match="u/plan 1.xlsx, alloc_row_no 3 lacks a date"):
+        jobs.report_per_unit(*job, strict=True, patterns=patterns)
+    jobs.report_per_unit(*job, patterns=patterns, uploaded_headings=True, as_csv=True)
+    assert set(file_stamps(tmp_path / "reports")) == {f"unit.{sheet}.csv" for sheet in SHEETS}
+    written = (tmp_path / "reports/unit.Allocated.csv").read_text("utf-8")
+    assert list(zip(*csv.reader(written.splitlines()), strict=True)) == [
+        *(("Name_x", "Setup"), ("Username", "ann"), ("From Date", "2023-03-06")),
+        *(("To Date", "2023-03-10"), ("Hours / Day", "8.0000"), ("Month_x_x", "May")),
+        *(("Month_x", "x"), ("Lot #2", "left"), ("Unused", ""), ("project_duration", "2023-03-06")),
+        *(("all_date", "2023-03-06"), ("Month_y", "3"), ("Week", "10"), ("Week number", "2")),
+        *(("Name_y", 'Lê, "A"'), ("Acc", "ann"), ("Branch", ""), ("Job Title", "")),
+    ]
