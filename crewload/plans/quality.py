@@ -1,12 +1,22 @@
 """Jobs that check and clean the two input tables."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from crewload.operators import validation
+from crewload.operators import repairs, validation
+from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.skew import broadcast_if_few
 from crewload.operators.spelling import suggest_accounts
-from crewload.session import working_folder
-from crewload.sources.tables import read_staffing, read_table, write_parquet, write_tables
+from crewload.operators.utilization import weekly_utilization
+from crewload.session import materialize, working_folder
+from crewload.sources.tables import (
+    read_staffing,
+    read_table,
+    write_by_period,
+    write_parquet,
+    write_tables,
+)
 
 
 def input_validation(
@@ -41,3 +51,16 @@ def unknown_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the intended employee for each booked username that matches no account."""
     staffing = read_staffing(spark, data_dir)
     return suggest_accounts(staffing.employees, staffing.allocations)
+
+
+def repair_bookings(
+    spark: SparkSession, data_dir: str, output: str | None = None, calendar: Calendar = YEAR_2023
+) -> DataFrame:
+    """Store repaired bookings and their weekly table, and list each repair with its hours."""
+    output = output or working_folder(spark, "repaired-bookings")
+    staffing = read_staffing(spark, data_dir, calendar)
+    found = materialize(repairs.find_repairs(staffing), "repairs")
+    log = write_parquet(repairs.with_originals(found, staffing.allocations), f"{output}/repairs")
+    bookings = write_parquet(repairs.repaired(staffing.allocations, log), f"{output}/allocations")
+    write_by_period(weekly_utilization(replace(staffing, allocations=bookings)), f"{output}/weekly")
+    return repairs.hours_changes(staffing, log)
