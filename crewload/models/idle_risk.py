@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import weekly_totals
 from crewload.schema import IDLE
+from crewload.session import materialize
 
 _COARSE = ["last_status", "starts_midweek"]
 _FINE = [*_COARSE, "earlier_status", "back_from_absence", "idle_habit"]
@@ -46,7 +47,7 @@ def predict_idleness(staffing: Staffing, predict_from: date) -> DataFrame:
     """Train on the periods before ``predict_from`` and predict each weekly row from then on."""
     periods = staffing.calendar.periods
     training = F.col("period") < periods.count_before(predict_from)
-    features = _features(staffing)
+    features = materialize(_features(staffing), "features")
     cells = features.groupBy(*_FINE).agg(
         F.count_if(training & F.col("is_idle")).alias("idle"), F.count_if(training).alias("rows")
     )

@@ -213,6 +213,11 @@ class Calendar:
         sunday = self.first_date + timedelta(6 - self.first_date.weekday())
         return self.between(sunday, sunday)
 
+    def overlaps(self, first: str, last: str) -> str:
+        """The SQL condition that the range between two columns shares a date with the calendar."""
+        start, end = f"DATE '{self.first_date}'", f"DATE '{self.last_date}'"
+        return f"{first} <= {last} AND {first} <= {end} AND {last} >= {start}"
+
     def clip(
         self, rows: DataFrame, first: str = "first_date", last: str = "last_date"
     ) -> DataFrame:
@@ -221,12 +226,10 @@ class Calendar:
         Ranges that are inverted or lack an end cover nothing. The conditions are on the input
         columns, so they reach the scan, and an end in 9999 costs no more than any other.
         """
-        start, end = f"DATE '{self.first_date}'", f"DATE '{self.last_date}'"
-        inside = rows.where(f"{first} <= {last} AND {first} <= {end} AND {last} >= {start}")
-        return inside.withColumns(
+        return rows.where(self.overlaps(first, last)).withColumns(
             {
-                "first_date": F.expr(f"greatest({first}, {start})"),
-                "last_date": F.expr(f"least({last}, {end})"),
+                "first_date": F.expr(f"greatest({first}, DATE '{self.first_date}')"),
+                "last_date": F.expr(f"least({last}, DATE '{self.last_date}')"),
             }
         )
 

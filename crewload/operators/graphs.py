@@ -70,8 +70,9 @@ def half_overlapping_sets(members: DataFrame, min_size: int) -> DataFrame:
     rarest_first = BlockedWindow(
         ["name"], F.expr("sets * 64 + pmod(xxhash64(member), 64)"), ["member"]
     )
-    sized = lookup(members, sizes, ["name"], hot=hot_keys(members, ["name"]))
-    counted = lookup(sized, frequencies, ["member"], hot=hot_keys(members, ["member"]))
+    huge_sets, common_members = hot_keys(members, ["name"]), hot_keys(members, ["member"])
+    sized = lookup(members, sizes, ["name"], hot=huge_sets)
+    counted = lookup(sized, frequencies, ["member"], hot=common_members)
     ranked = materialize(rarest_first.rank(counted).drop("sets"), "members")
 
     def prefix(side: str, divisor: int) -> DataFrame:
@@ -82,14 +83,15 @@ def half_overlapping_sets(members: DataFrame, min_size: int) -> DataFrame:
     pair = ["small", "large", "small_size", "large_size"]
     enough = "3 * ({}) >= small_size + large_size"
     candidates = (
-        lookup(prefix("large", 2), prefix("small", 3), ["member"])
+        lookup(prefix("large", 2), prefix("small", 3), ["member"], hot=common_members)
         .where("small_size < large_size OR (small_size = large_size AND small < large)")
         .where("large_size <= 2 * small_size")
         .groupBy(*pair)
         .agg(F.expr("count(*) + least(min(small_rest), min(large_rest)) AS at_most"))
         .where(enough.format("at_most"))
     )
-    of_small = lookup(candidates, ranked.selectExpr("name AS small", "member"), ["small"])
+    small_members = ranked.selectExpr("name AS small", "member")
+    of_small = lookup(small_members, candidates, ["small"], hot=huge_sets)
     of_large = ranked.selectExpr("name AS large", "member")
     return (
         of_small.join(of_large, ["large", "member"], "left_semi")

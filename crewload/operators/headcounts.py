@@ -44,4 +44,7 @@ def headcount(staffing: Staffing, label: str = TOTAL) -> DataFrame:
     """One line of the summary, the total or a status, for every period that has it."""
     if label not in SUMMARY_TYPES:
         raise ValueError(f"label must be one of {SUMMARY_TYPES}, not {label!r}")
+    if label == TOTAL:
+        # Who works depends on the employees alone, so the bookings are not even read.
+        staffing = staffing.with_bookings("false")
     return summary(staffing).where(F.col("type") == label).drop("type")

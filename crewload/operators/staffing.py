@@ -58,7 +58,9 @@ class Staffing:
         }
         named = windows.select("acc", *RANGE)
         employees = lookup(self.employees, named.toDF("acc", *ends), ["acc"], hot=hot)
-        bookings = lookup(self.allocations, named.toDF("username", *ends), ["username"], hot=hot)
+        # No filter can pass a salted join, so the dates reach the scan only if they come first.
+        current = self.allocations.where(self.calendar.overlaps("from_date", "to_date"))
+        bookings = lookup(current, named.toDF("username", *ends), ["username"], hot=hot)
         overlapping = bookings.where("from_date <= window_to AND to_date >= window_from")
         return replace(
             self,

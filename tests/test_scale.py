@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crewload.operators import skew
 from crewload.operators.changes import apply_changes
 from crewload.operators.skew import BlockedWindow, hot_keys, lookup
-from crewload.plans import days, edits, people, quality, report, staffing, uploads
+from crewload.plans import days, edits, people, quality, report, staffing, streams, uploads
 from crewload.plans.statements import statement_of
 from crewload.session import with_settings, working_folder
 from crewload.sources.tables import read_table
@@ -44,6 +44,20 @@ def test_a_weeks_report_reads_only_the_columns_and_dates_it_needs(spark, sample_
     assert "GreaterThanOrEqual(to_date,2023-03-06)" in scan
 
 
+def test_a_total_headcount_reads_no_bookings(spark, sample_dir):
+    for job in (report.total_headcount, report.period_total_headcount):
+        assert "allocations.parquet" not in final_plan(job(spark, sample_dir))
+
+
+def test_the_dates_reach_the_booking_scans_of_a_salted_join(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_HOT_ROWS", 1)
+    session = with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"})
+    plan = final_plan(edits.status_restatements(session, sample_dir))
+    scans = [line for line in plan.splitlines() if "/allocations.parquet" in line]
+    assert "_salt" in plan and scans
+    assert all("LessThanOrEqual(from_date,2023-12-31)" in scan for scan in scans)
+
+
 def test_the_weekly_table_takes_two_shuffles_and_no_join(spark, sample_dir):
     for job in (report.weekly_totals, people.rolling_utilization, people.idle_spells):
         plan = final_plan(job(spark, sample_dir))
@@ -87,9 +101,11 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, how, salted):
         people.booking_overlap_counts,
         quality.duplicate_bookings,
         quality.input_validation,
+        quality.repair_bookings,
         report.allocated_detail,
         staffing.similar_project_teams,
         staffing.staffing_pools,
+        streams.stream_leave_conflicts,
         uploads.export_line_rejects,
     ],
 )
