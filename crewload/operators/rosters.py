@@ -18,10 +18,9 @@ from crewload.operators.utilization import weekly_totals
 from crewload.schema import IDLE, NOT_FULL, STATUSES, SUMMARY
 
 
-def _period_bookings(staffing: Staffing) -> DataFrame:
+def _bookings(staffing: Staffing) -> DataFrame:
     allocations = demand.without_clashes(staffing.allocations, staffing.employee_order)
-    packed = demand.packed_bookings(allocations, staffing.calendar, *staffing.scope)
-    return staffing.calendar.periods.split(packed)
+    return demand.packed_bookings(allocations, staffing.calendar, *staffing.scope)
 
 
 def _entries(staffing: Staffing) -> DataFrame:
@@ -44,31 +43,38 @@ def detail(staffing: Staffing, status: str) -> DataFrame:
     if status != NOT_FULL:
         holders = lookup(entries, holders, account, hot=hot_keys(entries, account))
     if status != IDLE:
-        booked, week = _period_bookings(staffing), [*account, "period"]
+        booked, week = staffing.calendar.periods.split(_bookings(staffing)), [*account, "period"]
         holders = each_date(lookup(booked, holders, week, hot=hot_keys(booked, week)))
     return holders.select(*staffing.scope, *_list_columns(status))
 
 
-def placements(staffing: Staffing) -> DataFrame:
-    """One row per account and period: its ``status``, first ``booking`` and first ``entry``.
-
-    ``date`` is the booking's first date in the period. The firsts are picked before they are
-    joined, so every join is one to one and the detail lists are never built.
-    """
-    week = [*staffing.account, "period"]
+def standings(staffing: Staffing) -> DataFrame:
+    """One row per account and period: its ``status`` and first ``entry``, enough for the idle."""
     first_entries = first_per(
         _entries(staffing), staffing.account, [f"entry.{name}" for name in staffing.employee_order]
     )
-    first_bookings = first_per(
-        _period_bookings(staffing).selectExpr(*week, "booking", "first_date AS date"),
-        week,
-        [f"booking.{name}" for name in staffing.allocation_order],
-    )
+    weeks = weekly_totals(staffing).select(*staffing.account, "period", "status")
+    return weeks.join(first_entries, list(staffing.account), "left")
+
+
+def placements(staffing: Staffing) -> DataFrame:
+    """The :func:`standings` with each one's first ``booking`` and its first ``date`` in the period.
+
+    The firsts are picked before they are joined, so the detail lists are never built. Only their
+    position is picked; a booking's other columns are shuffled once, not once for every period.
+    """
+    periods, week = staffing.calendar.periods, [*staffing.account, "period"]
+    order = [F.col(f"booking.{name}") for name in staffing.allocation_order]
+    # The minimum of a plain number, unlike that of a struct, needs no sort.
+    position = order[0] if len(order) == 1 else F.struct(*order)
+    bookings = _bookings(staffing).withColumn("position", position)
+    firsts = periods.split(bookings).groupBy(*week).agg(F.min("position").alias("position"))
     return (
-        weekly_totals(staffing)
-        .select(*week, "status")
-        .join(first_entries, list(staffing.account), "left")
-        .join(first_bookings, week, "left")
+        standings(staffing)
+        .join(firsts, week, "left")
+        .join(bookings, [*staffing.account, "position"], "left")
+        .withColumn("date", F.greatest("first_date", periods.first_date()))
+        .select(*week, "status", "entry", "booking", "date")
     )
 
 

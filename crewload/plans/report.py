@@ -174,4 +174,4 @@ def not_full_roster(spark: SparkSession, data_dir: str, week: Calendar = WEEK) -
 
 def idle_roster(spark: SparkSession, data_dir: str, week: Calendar = WEEK) -> DataFrame:
     """Each idle person once, with their first directory entry."""
-    return rosters.roster(rosters.placements(read_staffing(spark, data_dir, week)), IDLE)
+    return rosters.roster(rosters.standings(read_staffing(spark, data_dir, week)), IDLE)
