@@ -1,7 +1,7 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Unless an operator says otherwise, it reads the columns ``doc_id`` and ``text``, takes a null text
-as empty, returns one row per input row, and ignores further columns whatever their names.
+Unless an operator says otherwise, it reads the integer ``doc_id`` and the ``text``, takes a null
+text as empty, returns one row per input row, and ignores further columns whatever their names.
 """
 
 import sys

@@ -117,15 +117,19 @@ def mask_secrets(
     rules: Sequence[Rule] = RULES,
     index: DataFrame | None = None,
     mask: str = "[SECRET]",
+    length_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns, with ``mask`` in the text for what :func:`find_secrets` finds.
 
-    Secrets that overlap or touch get one mask. A text without secrets, null included, is unchanged.
+    Secrets that overlap or touch get one mask, and ``length_column`` gets the new number of
+    characters. A row without secrets, as one with a null text is, stays unchanged.
     """
     text, secrets = F.col("text"), F.col("secrets")
     starts = F.array_prepend(running(secrets["end"], F.greatest), 0)
     between = F.zip_with(starts, F.array_append(secrets["start"], F.length(text)), span)
     clear = F.filter(between, lambda s, i: (s["start"] < s["end"]) | i.isin(0, F.size(secrets)))
-    masked = F.when(F.size(secrets) > 0, F.array_join(substrings(text, clear), mask))
-    row = F.col("row").withField("text", F.coalesce(masked, F.col("row.text")))
+    masked = F.col("row").withField("text", F.array_join(substrings(text, clear), mask))
+    if length_column:
+        masked = masked.withField(length_column, F.length(masked["text"]))
+    row = F.when(F.size(secrets) > 0, masked).otherwise(F.col("row"))
     return _scan(docs, rules, index).select(row.alias("row")).select("row.*")
