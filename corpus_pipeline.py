@@ -1,10 +1,14 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, mask secrets, encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
-the last return the columns that they were given, further ones of any name included, and each turns
-an empty table into an empty one.
+the last return the columns that they were given, further ones of any name included. In every stage
+a null text counts as empty, texts of any length are read whole, nulls in other columns pass
+through, and an empty table gives an empty one. Repeated rows and rows with tied ids are judged one
+by one; only the second stage removes copies.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from crewload.llm.plans import default_tokenizer, read_corpus, with_token_digest
 from crewload.llm.quality import drop_low_quality
 from crewload.llm.secrets import mask_secrets
 from crewload.llm.tokenization import encode_documents
+from crewload.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with its credentials masked and ``n_chars`` counted anew unless null."""
-    recounted = F.coalesce(F.length("text").cast("long"), "n_chars")
-    return mask_secrets(docs).withColumn("n_chars", F.when(F.isnotnull("n_chars"), recounted))
+    """Keep every row. Where credentials are masked, ``n_chars`` is counted anew."""
+    return mask_secrets(docs, length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data).write.parquet(arguments.output)
