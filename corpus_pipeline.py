@@ -10,7 +10,6 @@ by one; only the second stage removes copies.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crewload.llm.decontamination import drop_contaminated
 from crewload.llm.documents import store
