@@ -29,9 +29,10 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[dict]], ddl:
 
 
 def slices(batches: Batches, column: str = "text") -> Batches:
-    """The same rows in slices with half a megabyte in ``column``, plus at most one value."""
+    """The same rows in slices of half a megabyte plus one row; ``column`` has texts or sizes."""
     for batch in batches:
-        lengths = pc.binary_length(batch[column]).to_numpy()
+        sizes = batch[column]
+        lengths = np.asarray(sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes))
         numbers = (np.cumsum(lengths) - lengths) // _SLICE_BYTES
         _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, counts)

@@ -1,8 +1,8 @@
 """A BPE tokenizer that remembers words, and can join encodings that were made apart."""
 
-import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 
 import pyarrow as pa
@@ -16,36 +16,83 @@ _PROBE = "It's the end of the day,  isn't it?\n In the U.S. 3 000 naïve (new) i
 _MEMO_BYTES = 96 << 20
 _MEMO_ENTRY_BYTES = 150
 _FIRST_REACH = 16
+_LATIN_LETTERS = [chr(code) for code in range(0x250) if chr(code).isalpha()]
+_END_MARKS = ",.;:!?"
+
+
+def _encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
+    return array("i", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = text if normalizer is None else normalizer.normalize_str(text)
+    return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
+    """Encodes a space and a word, skipping the steps before the model where they are foreseeable.
+
+    These steps take most of the library's time, yet they merely respell a word of Latin letters and
+    cut off its end mark. How they do so is asked of the tokenizer itself, once for each character.
+    """
+    lead = "".join(_pre_tokens(tokenizer, " a")).removesuffix("a")
+    spelling = {}
+    for letter in _LATIN_LETTERS:
+        first, *rest = _pre_tokens(tokenizer, f" a{letter}a")
+        if not rest and (inner := re.fullmatch(f"{re.escape(lead)}a(.+)a", first)):
+            spelling[ord(letter)] = inner[1]
+    marks = {
+        mark: _encode_whole(tokenizer, mark)
+        for mark in ("", *_END_MARKS)
+        if _pre_tokens(tokenizer, f" a{mark}") == [f"{lead}a", *_pre_tokens(tokenizer, mark)]
+    }
+    known = {" ", *marks, *map(chr, spelling)}
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not spelling or any(known.issuperset(token.content) for token in added):
+        return lambda word: _encode_whole(tokenizer, f" {word}")
+    letters, merge = re.compile(f"[{''.join(map(chr, spelling))}]+"), tokenizer.model.tokenize
+
+    def encode(word: str) -> bytes:
+        stem = letters.match(word)
+        if not stem or (mark := marks.get(word[stem.end() :])) is None:
+            return _encode_whole(tokenizer, f" {word}")
+        tokens = merge(lead + stem[0].translate(spelling))
+        return array("i", [token.id for token in tokens]).tobytes() + mark
+
+    return encode
+
+
+class _Memo(dict):
+    """The results of ``encode`` by word, forgotten all at once when they take too much memory."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode, self._held = encode, 0
+
+    def __missing__(self, word: str) -> bytes:
+        if self._held > _MEMO_BYTES:
+            self.clear()
+            self._held = 0
+        ids = self[word] = self._encode(word)
+        self._held += _MEMO_ENTRY_BYTES + len(word) + len(ids)
+        return ids
 
 
 class Codec:
     """Encodes to packed 32-bit ids, exactly as the ``tokenizers`` library does for a whole text."""
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
-        self._held = 0
-        if [self.encode(_PROBE)] != self._encode_each([_PROBE]):
+        self._words = _Memo(_word_encoder(self._tokenizer))
+        if self.encode(_PROBE) != _encode_whole(self._tokenizer, _PROBE):
             raise ValueError("the tokenizer does not encode the words of a text independently")
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
-        if self._held > _MEMO_BYTES:
-            self._words, self._held = {}, 0
         first, *words = WORD_BREAK.split(text)
-        unseen = list(set(words).difference(self._words))
-        head, *encoded = self._encode_each([first, *(f" {word}" for word in unseen)])
-        self._words.update(zip(unseen, encoded, strict=True))
-        self._held += _MEMO_ENTRY_BYTES * len(unseen) + sum(map(len, unseen + encoded))
-        return head + b"".join(map(self._words.__getitem__, words))
+        return _encode_whole(self._tokenizer, first) + b"".join(map(self._words.__getitem__, words))
 
     def append(self, ids: bytearray, more: bytes, text: str, join: int, end: int) -> None:
         """Extend ``ids``, of ``text[:join]``, by ``more``, of ``text[join:end]``, mending the join.

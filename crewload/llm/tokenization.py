@@ -70,7 +70,8 @@ def _pack(batches: Batches) -> Iterator[dict]:
     """Texts are compressed for their one shuffle, whose own codec does little for prose."""
     pack = zstandard.ZstdCompressor(level=1).compress
     for batch in slices(batches):
-        yield keys_of(batch) | {"text": [pack(text) for text in as_bytes(batch["text"])]}
+        texts = as_bytes(batch["text"])
+        yield keys_of(batch) | {"text": [*map(pack, texts)], "size": [*map(len, texts)]}
 
 
 def _assemble(codec: Codec, data: bytes, shared: list[tuple[int, int, bytes]]) -> np.ndarray:
@@ -94,7 +95,7 @@ def _assemble(codec: Codec, data: bytes, shared: list[tuple[int, int, bytes]]) -
 
 def _encode_texts(batches: Batches, definition: Broadcast, decode: bool) -> Iterator[dict]:
     codec, unpack = None, zstandard.ZstdDecompressor().decompress
-    for batch in slices(batches):
+    for batch in slices(batches, "size"):
         codec = codec or Codec(definition.value)
         encoded, reused = [], []
         for text, chunks in zip(as_bytes(batch["text"]), batch["shared"].to_pylist(), strict=True):
@@ -143,9 +144,10 @@ def encode_documents(
         .groupBy(key)
         .agg(F.collect_list(F.struct("start", "end", "ids")).alias("shared"))
     )
-    packed = map_batches(texts, _pack, f"{KEY_SCHEMA}, text binary").select(key, "text")
+    packed = map_batches(texts, _pack, f"{KEY_SCHEMA}, text binary, size int")
+    joined = packed.select(key, "text", "size").join(shared, "key", "left")
     return map_batches(
-        packed.join(shared, "key", "left").select("key.doc_id", "text", "shared"),
+        joined.select("key.doc_id", "text", "size", "shared"),
         partial(_encode_texts, definition=definition, decode=decode),
         "doc_id long, ids array<int>, reused_bytes long" + ", decoded string" * decode,
     )
