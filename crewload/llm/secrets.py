@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewload.llm.documents import KEY, keyed, whole_row
-from crewload.llm.expressions import let, matches, running, span, substrings
+from crewload.llm.expressions import matches, running, span, substrings
 from crewload.llm.trigrams import ANY_TEXT, Query, trigram_index, trigram_query
 from crewload.operators.skew import lookup
 

@@ -60,6 +60,13 @@ def test_hits_are_those_of_looking_up_every_window(spark, tmp_path):
     assert tuples(found) == in_order(expected)
 
 
+def test_passages_in_realistic_texts_are_found(spark, sample_dir):
+    docs, benchmark = (plans.read_corpus(spark, sample_dir, t) for t in ("documents", "benchmark"))
+    expected = by_lookup(tuples(docs, "doc_id", "text"), tuples(benchmark))
+    assert any(hit for _, _, hit, _ in expected)
+    assert tuples(find_contamination(docs, benchmark)) == in_order(expected)
+
+
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_a_benchmark_in_several_blocks_or_without_items(spark, tmp_path, items):
     docs, benchmark = frame(spark, tmp_path, ROWS), frame(spark, tmp_path, items, "benchmark")

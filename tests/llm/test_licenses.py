@@ -44,6 +44,14 @@ def test_every_place_of_a_license_name_is_found(spark, tmp_path):
     assert all(r.labels == r.base_labels and r.score == bool(r.n_base) for r in found)
 
 
+def test_realistic_texts_get_a_label_only_for_a_license_line(spark, tmp_path, sample_texts):
+    data = write_corpus(tmp_path, documents=list(enumerate(sample_texts)))
+    for row in plans.license_scan(spark, data).collect():
+        text = sample_texts[row.doc_id]
+        assert row[1:6] == by_plain_search(text)
+        assert bool(row.labels) == ("icense" in text or "rights reserved" in text)
+
+
 def test_every_notice_is_told_from_its_relatives(spark, tmp_path):
     notices = [notice for notice in NOTICES if not notice.exact]
     rows = [(n, f"{prose(n, 20)}. {each.text}. {prose(-1, 9)}") for n, each in enumerate(notices)]

@@ -37,7 +37,7 @@ def by_all_pairs(rows: list[tuple], width: int = 5, percent: int = 80) -> list[t
     ]
 
 
-def test_groups_are_those_of_all_pairs(spark, tmp_path):
+def test_groups_are_those_of_all_pairs(spark, tmp_path, sample_texts):
     base, passage, words = prose("base", 150), prose("passage", 60), prose("chain", 400).split()
     texts = [
         *(edited(base, n, n % 7) for n in range(60)),
@@ -46,7 +46,7 @@ def test_groups_are_those_of_all_pairs(spark, tmp_path):
         *(prose("grows", length) for length in (1, 2, 4, 5, 6, 8, 9, 83, 104, 129, 161)),
         *("Ab  CD\n", "ab cd", "ab É", "ab é", "a a a a a", "a a a a a a a", "a a a a"),
     ]
-    rows = with_odd_rows(Random(1).sample(texts, len(texts)))
+    rows = with_odd_rows(Random(1).sample(texts, len(texts)) + sample_texts)
     found = plans.near_duplicate_groups(spark, write_corpus(tmp_path, documents=rows))
     assert tuples(found) == in_order(by_all_pairs(rows))
 

@@ -30,12 +30,12 @@ def counted(text: str | None) -> tuple:
     return *counts, failed
 
 
-def test_counts_are_those_of_plain_python(spark, tmp_path):
+def test_counts_are_those_of_plain_python(spark, tmp_path, sample_texts):
     draw, parts = Random(1), ["a ", "b ", "A ", "a\n", "\n", " \n", "#😀 ", "<|>\r\n"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 150))) for _ in range(100)]
     texts += [f"{prose(1, 5)} {prose(2, between)} {prose(1, 5)}" for between in (39, 40)]
     texts += [prose(3, 9), prose(3, 10), "a " * 6, "a b c " * 20_000]
-    rows = with_odd_rows(texts)
+    rows = with_odd_rows(texts + sample_texts)
     expected = [(n, *counted(text), not counted(text)[-1], None) for n, text in rows]
     found = plans.quality_verdicts(spark, write_corpus(tmp_path, documents=rows))
     assert tuples(found) == in_order(expected)

@@ -54,12 +54,12 @@ def satisfies(text: str, query: Query | str) -> bool:
     return (all if query.needs_all else any)(satisfies(text, term) for term in query.terms)
 
 
-def test_the_scan_finds_what_every_rule_finds_on_every_text(spark, tmp_path):
+def test_the_scan_finds_what_every_rule_finds_on_every_text(spark, tmp_path, sample_texts):
     draw = Random(1)
     texts = ["".join(draw.choices(FRAGMENTS, k=25)) for _ in range(300)]
     texts += [f"😀 {token} é" for token in TOKENS]
     texts += ["token=token: abcdefgh", f"é {HEX} " * 20_000]
-    rows, expected = with_odd_rows(texts), []
+    rows, expected = with_odd_rows(texts + sample_texts), []
     for doc_id, text in rows:
         base, every = spans(text, PLAIN_BASE), spans(text, [*PLAIN_BASE, *TOKEN_RULES])
         counts = (sum(span.startswith(rule.kind) for span in base) for rule in PLAIN_BASE)

@@ -53,7 +53,7 @@ def test_suffixes_come_out_sorted_with_their_ties(seed, depth):
     assert tied.tolist() == [False, *(a == b for a, b in windows(sorted(keys), 2))]
 
 
-def test_exactly_the_bytes_of_repeated_strings_go(spark, tmp_path):
+def test_exactly_the_bytes_of_repeated_strings_go(spark, tmp_path, sample_texts):
     draw, passage = Random(1), prose("passage", 400)
     exact, short = ("".join(draw.choices("abcdefgh", k=length)) for length in (200, 199))
     texts = [
@@ -64,7 +64,7 @@ def test_exactly_the_bytes_of_repeated_strings_go(spark, tmp_path):
         f"é{prose(3, 50)}語",
         f"©{prose(3, 50)}誠",
     ]
-    rows = with_odd_rows(texts)
+    rows = with_odd_rows(texts + sample_texts)
     expected = ((*row[:4], digest(row[4])) for row in by_counting(rows, 200))
     found = plans.suffix_dedup(spark, write_corpus(tmp_path, documents=rows))
     assert tuples(found) == in_order(expected)

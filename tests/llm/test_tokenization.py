@@ -15,7 +15,7 @@ from tests.helpers import tuples
 from tests.llm.corpus import digest, edited, frame, in_order, prose, with_odd_rows, write_corpus
 
 AWKWARD = [" ", "  ", "\n", "\u00a0", "\x1c", "'s", "'", "e", "\u0301", "Σ", "1", "!", "the", "語"]
-AWKWARD += ["<|endoftext|>", "<|", "😀", "\u1100", "\u1161", "international"]
+AWKWARD += ["<|endoftext|>", "<|", "😀", "\u1100", "\u1161", "international", *"Éİß,."]
 PASSAGE = prose("passage", 1500)
 TEXTS = [
     *(f"{prose(n, 7 * n)} {edited(PASSAGE, n, n)}" for n in range(4)),
@@ -29,9 +29,9 @@ def tokenizer_file(request) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], request.param)
 
 
-def test_digests_equal_those_of_whole_texts(spark, tmp_path):
-    rows, tokenizer = with_odd_rows(TEXTS), Tokenizer.from_file(plans.default_tokenizer())
-    expected = []
+def test_digests_equal_those_of_whole_texts(spark, tmp_path, sample_texts):
+    rows, expected = with_odd_rows(TEXTS + sample_texts), []
+    tokenizer = Tokenizer.from_file(plans.default_tokenizer())
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
