@@ -195,3 +195,4 @@ def test_every_handover_gives_someone_a_full_week_and_harms_nobody(spark, reques
         assert move.relieves_giver or move.fills_taker
         assert (taker == 0) == move.fills_taker and (giver == 0 or not move.relieves_giver)
     assert sum(hours == 0 for hours in excess.values()) == full_before + full_weeks_gained(moves)
+    assert tables == "odd_dir" or full_weeks_gained(moves) >= len(moves)
