@@ -41,7 +41,7 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, window: int =
     A chunk's first occurrence stays: the earliest in the document with the lowest id. Runs of later
     occurrences go if they reach ``min_bytes``, so common phrases stay too. Chunks average about 45
     bytes with the default ``window``; the one at either end of a passage is usually left, and words
-    are not split. A stretch that only repeats a word of under eight bytes is a single chunk.
+    are not split. A long stretch that only repeats a word or a character loses all but its ends.
 
     A null text is empty, and texts of any length are read whole. A null id ranks last. Rows that
     tie on their id, repeated rows among them, do not count against each other, and each gets a

@@ -66,10 +66,13 @@ def chunk_bounds(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and end of chunks cut at anchors, about ``(window - span) / 2`` bytes apart.
 
-    An anchor within ``min_bytes`` of the one before makes no cut, and no cut splits a character.
+    Where anchors follow each other within ``min_bytes``, as when a short word is repeated, only one
+    in every half window makes a cut. No chunk reaches two windows, and no cut splits a character.
     """
     anchors = anchor_runs(data, offsets, window, span).anchor
-    cuts = anchors[np.diff(anchors, prepend=-min_bytes) >= min_bytes]
+    apart = np.diff(anchors, prepend=-min_bytes) >= min_bytes
+    into_crowd = anchors - np.maximum.accumulate(anchors * apart)
+    cuts = anchors[apart | (np.diff(into_crowd // (window // 2), prepend=0) > 0)]
     view = np.frombuffer(data, np.uint8)
     for _ in range(3):
         cuts += view[cuts] & 0xC0 == 0x80

@@ -46,6 +46,14 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert len(before) > 200 and len(set(before) - set(after)) <= 4
 
 
+@pytest.mark.parametrize("unit", ["z", "no ", "spam ", "語", "😀 ", "longer word "])
+def test_a_periodic_stretch_falls_into_a_few_short_chunks_that_recur(unit):
+    text = f"{prose(3, 30)} {unit * 3000}{prose(4, 30)}"
+    cut = chunks(text)
+    assert "".join(chunk.decode() for chunk in cut) == text
+    assert max(map(len, cut)) < 2 * 96 and len(set(cut)) < 25 < len(cut)
+
+
 def test_later_occurrences_of_passages_go_and_all_else_stays(spark, tmp_path):
     passages = [prose(f"passage {n}", 51) for n in range(30)]
     texts = [
@@ -62,9 +70,14 @@ def test_later_occurrences_of_passages_go_and_all_else_stays(spark, tmp_path):
         assert row.n_spans == 1 and len(passage.encode()) / 2 < row.n_removed
         assert row.n_bytes - row.n_removed == len(row.text.encode())
         assert words - set(passage.split()) <= set(row.text.split()) < words
-    unchanged = [(n, text or "") for n, text in rows if n not in range(130, 160)]
+    # The run of one letter keeps its first chunk, of half a window, and its last.
+    rest = [
+        (n, "z" * (48 + 112) if n == 8 else text or "")
+        for n, text in rows
+        if n not in range(130, 160)
+    ]
     assert len(later) == 30
-    assert in_order((r.doc_id, r.text) for r in found if r not in later) == in_order(unchanged)
+    assert in_order((r.doc_id, r.text) for r in found if r not in later) == in_order(rest)
 
 
 def test_removals_are_the_long_runs_of_chunks_that_a_single_reader_has_seen(spark, tmp_path):
