@@ -1,4 +1,4 @@
-"""Groups of documents whose word shingles are nearly the same, found exactly.
+"""Links and groups of documents whose word shingles are nearly the same, found exactly.
 
 Most documents resemble no other. They are ruled out first, by counting a quarter of their shingles:
 in hash order, similar sets must share part of that quarter. The others go to the size-aware join,
@@ -7,6 +7,7 @@ one for each different set.
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from xxhash import xxh3_128_digest
 
 from crewload.llm.batches import Batches, as_bytes, keys_of, map_batches, slices
 from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, listed, store, unlisted, whole_row
-from crewload.llm.set_join import similar_set_groups
+from crewload.llm.set_join import similar_set_groups, similar_set_links
 from crewload.llm.spans import digests
 from crewload.operators.skew import broadcast_if_few, first_per, hot_keys, lookup
 
@@ -25,6 +26,13 @@ _SPARE_ONE_IN = 20
 _SAMPLES = f"{KEY_SCHEMA}, size long, digest binary, sample array<long>, max_own long"
 
 
+class Links(NamedTuple):
+    """The result of a join in which documents with equal shingles form one class."""
+
+    members: DataFrame
+    pairs: DataFrame
+
+
 def shingles(text: bytes, width: int) -> np.ndarray:
     """The sorted distinct hashes of every ``width`` words, or of all words if there are fewer."""
     words = digests(text.lower().split())
@@ -80,8 +88,8 @@ def _suspects(samples: DataFrame) -> DataFrame:
     )
 
 
-def _with_leaders(docs: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
-    """Each row's key and ``size``, with the key of its group's ``leader`` unless it is alone."""
+def _screen(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's key, ``size`` and ``digest``; the :func:`_suspects`; and their whole sets."""
     if width < 1 or not 50 < percent <= 100:
         raise ValueError("width must be positive, and percent above 50 and at most 100")
     texts = keyed(docs)
@@ -95,13 +103,18 @@ def _with_leaders(docs: DataFrame, width: int, percent: int, boundary: int | Non
         partial(_sets, width=width),
         "node long, size long, elements array<long>",
     )
-    groups = similar_set_groups(store(sets, "sets"), percent, boundary)
+    return samples.select(*KEY, "size", "digest"), suspects, store(sets, "sets")
+
+
+def _with_leaders(docs: DataFrame, width: int, percent: int, boundary: int | None) -> DataFrame:
+    """Each row's key and ``size``, with the key of its group's ``leader`` unless it is alone."""
+    rows, suspects, sets = _screen(docs, width, percent)
+    groups = similar_set_groups(sets, percent, boundary)
     grouped = suspects.join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
     led = lookup(grouped, leaders, ["component"]).select("digest", "leader")
-    rows = samples.select(*KEY, "size", "digest")
     return lookup(rows, led, ["digest"], "left", hot=hot_keys(rows, ["digest"]))
 
 
@@ -124,6 +137,42 @@ def group_near_duplicates(
     )
 
 
+def link_near_duplicates(
+    docs: DataFrame, width: int = 5, percent: int = 80, boundary: int | None = None
+) -> Links:
+    """The links behind :func:`group_near_duplicates`, under the same rules for odd rows.
+
+    Rows with equal shingles form a class, named by its lowest id, and are not paired with each
+    other. ``pairs`` has ``class_id``, ``other_id`` and ``jaccard`` once for every two classes that
+    link, the lower id first and null last; classes that tie on their id still get a row each.
+    ``members`` has each row's ``doc_id``, ``n_shingles``, ``class_id``, and as ``n_links`` the
+    number of other rows that it links with, its copies included.
+
+    Different texts that all link have a pair for every two of them. Ask for the groups alone
+    where such crowds are large.
+    """
+    rows, suspects, sets = _screen(docs, width, percent)
+    links = store(similar_set_links(sets, percent, boundary), "links")
+    classes = store(suspects.join(rows.groupBy("digest").count(), "digest"), "classes")
+    others = classes.selectExpr("node AS other", "first AS other_first", "count AS other_count")
+    both_ways = links.selectExpr("stack(2, node, other, other, node) AS (node, other)", "jaccard")
+    reached = lookup(both_ways, others, ["other"])
+    pairs = (
+        lookup(reached, classes, ["node"])
+        .where("first < other_first")
+        .selectExpr("first.doc_id AS class_id", "other_first.doc_id AS other_id", "jaccard")
+    )
+    near = reached.groupBy("node").agg(F.sum("other_count").alias("near"))
+    counted = classes.join(near, "node", "left")
+    members = lookup(rows, counted, ["digest"], "left", hot=hot_keys(rows, ["digest"])).selectExpr(
+        "doc_id",
+        "size AS n_shingles",
+        "coalesce(first.doc_id, doc_id) AS class_id",
+        "coalesce(count - 1, 0) + coalesce(near, 0) AS n_links",
+    )
+    return Links(members, pairs)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row of each group of :func:`group_near_duplicates`, with all its columns.
 

@@ -1,12 +1,12 @@
-"""An exact, size-aware Jaccard join of sets that returns the groups which its links connect.
+"""An exact, size-aware Jaccard join of sets that returns its links, or the groups they connect.
 
 With elements ordered from the rarest on, two similar sets share two elements of their prefixes.
 Light sets enumerate the two-element subsets of their prefix and meet on an equal subset. Heavy sets
 would have too many, and scan the inverted lists of single elements instead. The boundary between
 the two is chosen by cost (Deng, Tao and Li, SIGMOD 2018).
 
-A crowd of near copies must not yield all its pairs. So the members of every long list are first
-compared with one hub, and the join then skips the pairs that are already connected.
+Grouping a crowd of near copies does not need all its pairs. So for groups the members of every long
+list are first compared with one hub, and the join then skips the pairs that are already connected.
 """
 
 from itertools import accumulate
@@ -58,7 +58,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = lookup(lookup(pairs, sets, ["node"]), others, ["other"])
     shared = F.size(F.array_intersect("elements", "other_elements")).cast("long")
     similar = _reaches(shared, F.col("size"), F.col("other_size"), percent)
-    return both.where(similar).select("node", "other")
+    jaccard = shared / (F.col("size") + F.col("other_size") - shared)
+    return both.where(similar).select("node", "other", jaccard.alias("jaccard"))
 
 
 def _hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -179,16 +180,32 @@ def _candidates(postings: DataFrame, boundary: int, percent: int) -> DataFrame:
     )
 
 
-def similar_set_groups(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
-    """``(node, component)`` for each set with a Jaccard index of ``percent`` or more to another.
+def _open_pairs(
+    postings: DataFrame, known: DataFrame, percent: int, boundary: int | None
+) -> DataFrame:
+    """The pairs that may link and that lie in different ``known`` groups."""
+    postings = store(_open_postings(postings, known, percent), "postings")
+    return _candidates(postings, boundary or cheapest_boundary(postings), percent)
+
+
+def similar_set_links(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
+    """``(node, other, jaccard)`` once for every two sets with an index of ``percent`` or more.
 
     ``sets`` holds different sets as ``(node, size, elements)``, and ``percent`` is above 50.
     ``boundary`` overrides the choice by cost, and never changes the result.
     """
     postings = store(_postings(sets, percent), "postings")
-    to_hubs = store(_verified(_hub_pairs(postings, percent), sets, percent), "links")
-    known = store(connected_components(to_hubs), "groups")
-    postings = store(_open_postings(postings, known, percent), "postings")
-    pairs = _candidates(postings, boundary or cheapest_boundary(postings), percent)
-    links = store(_verified(pairs, sets, percent), "links")
+    each_alone = sets.selectExpr("node", "node AS component")
+    return _verified(_open_pairs(postings, each_alone, percent, boundary), sets, percent)
+
+
+def similar_set_groups(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
+    """``(node, component)`` for each set that :func:`similar_set_links` would link to another."""
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return store(_verified(pairs, sets, percent).drop("jaccard"), "links")
+
+    postings = store(_postings(sets, percent), "postings")
+    known = store(connected_components(linked(_hub_pairs(postings, percent))), "groups")
+    links = linked(_open_pairs(postings, known, percent, boundary))
     return connected_components(links.union(known.selectExpr("node", "component AS other")))

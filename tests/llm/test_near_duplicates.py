@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from crewload.llm import plans, set_join
-from crewload.llm.near_duplicates import group_near_duplicates
+from crewload.llm.near_duplicates import group_near_duplicates, link_near_duplicates
 from tests.helpers import tuples
 from tests.llm.corpus import (
     edited,
@@ -21,9 +21,13 @@ from tests.llm.corpus import (
 )
 
 
-def by_all_pairs(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
+def shingle_sets(rows: list[tuple], width: int = 5) -> list[frozenset]:
     texts = (tuple(spaced_words(lowered(text))) for _, text in rows)
-    sets = [set(windows(words, min(width, len(words)))) if words else set() for words in texts]
+    return [frozenset(words and windows(words, min(width, len(words)))) for words in texts]
+
+
+def by_all_pairs(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
+    sets = shingle_sets(rows, width)
     groups = [{n} for n in range(len(rows))]
     for (m, a), (n, b) in combinations(enumerate(sets), 2):
         shared = len(a & b)
@@ -65,6 +69,39 @@ def test_any_boundary_and_block_size_give_the_same_groups(
     assert tuples(found) == in_order(expected)
 
 
+def test_links_and_their_counts_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(set_join, "_BLOCK_SETS", 4)
+    texts = [edited(prose("base", size), n, n % 4) for size in (30, 60, 150) for n in range(20)]
+    rows = with_odd_rows([*texts, prose("no id", 58), prose("repeated", 58), prose("tied", 38)])
+    sets = shingle_sets(rows)
+
+    def link(a: frozenset, b: frozenset) -> bool:
+        return bool(a) and 180 * len(a & b) >= 80 * (len(a) + len(b))
+
+    def null_last(doc_id: int | None) -> tuple:
+        return doc_id is None, doc_id
+
+    ids = {}
+    for (doc_id, _), shingles in zip(rows, sets, strict=True):
+        ids[shingles] = min(ids.get(shingles), doc_id, key=null_last)
+    pairs = [
+        (*sorted((ids[a], ids[b]), key=null_last), len(a & b) / len(a | b))
+        for a, b in combinations(ids, 2)
+        if link(a, b)
+    ]
+    members = [
+        (doc_id, len(a), ids[a] if a else doc_id, sum(link(a, b) for b in sets) - bool(a))
+        for (doc_id, _), a in zip(rows, sets, strict=True)
+    ]
+    found = link_near_duplicates(frame(spark, tmp_path, rows), boundary=56)
+    assert len(pairs) > 30 and tuples(found.pairs) == in_order(pairs)
+    assert tuples(found.members) == in_order(members)
+
+
+def test_an_empty_table_has_no_links(spark, tmp_path):
+    assert [*map(tuples, link_near_duplicates(frame(spark, tmp_path, [])))] == [[], []]
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
     compared, verified = [], set_join._verified
 
