@@ -21,6 +21,7 @@ TEXTS = [
     *(f"{prose(n, 7 * n)} {edited(PASSAGE, n, n)}" for n in range(4)),
     *(f"{n} {' '.join(AWKWARD * 200)}" for n in range(2)),
     *(f"{n}{prose('no spaces', 2000).replace(' ', '')}" for n in range(2)),
+    *(unit * 5000 for unit in ("no ", "it's ", "語  ")),
 ]
 
 
@@ -40,6 +41,7 @@ def test_digests_equal_those_of_whole_texts(spark, tmp_path, sample_texts):
     assert in_order(row[:4] for row in found) == in_order(expected)
     reused = {row[0]: row[4] for row in found}
     assert reused[101] > len(PASSAGE) / 2 and reused[7] == 0
+    assert reused[108] > len(TEXTS[8]) / 2
 
 
 def test_byte_level_ids_decode_to_the_text_however_small_the_chunks(spark, tmp_path):
