@@ -1,4 +1,4 @@
-"""What each job returns, stated as plain DuckDB SQL in ``sql/<job>.sql``.
+"""What each job returns, stated as plain DuckDB SQL in ``sql/<job>.sql`` of the job's package.
 
 The statements go day by day and pair by pair, sharing no technique with the Spark code, so they
 serve both as a definition and as a cross-check. A first line ``-- with: a, b`` names further files
@@ -7,28 +7,34 @@ that the statement uses as common table expressions.
 
 from collections.abc import Callable
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
-_FOLDER = files(__package__) / "sql"
 _USES = "-- with:"
 
 
-def _with_dependencies(name: str, found: dict[str, str]) -> dict[str, str]:
+def _file(name: str, package: str) -> Traversable:
+    return files(package) / "sql" / f"{name}.sql"
+
+
+def _with_dependencies(name: str, package: str, found: dict[str, str]) -> dict[str, str]:
     if name not in found:
-        text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+        text = _file(name, package).read_text(encoding="utf-8")
         if text.startswith(_USES):
             uses, text = text.removeprefix(_USES).split("\n", 1)
             for used in uses.split(","):
-                _with_dependencies(used.strip(), found)
+                _with_dependencies(used.strip(), package, found)
         found[name] = text
     return found
 
 
-def statement(name: str) -> str:
+def statement(name: str, package: str = __package__) -> str:
     """The self-contained statement of ``sql/<name>.sql``, over views named like the tables."""
-    parts = ",\n".join(f"{part} AS (\n{sql})" for part, sql in _with_dependencies(name, {}).items())
+    used = _with_dependencies(name, package, {})
+    parts = ",\n".join(f"{part} AS (\n{sql})" for part, sql in used.items())
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 
 def statement_of(job: Callable) -> str | None:
     """The statement of a job, or None where SQL cannot state its result."""
-    return statement(job.__name__) if (_FOLDER / f"{job.__name__}.sql").is_file() else None
+    name, package = job.__name__, job.__module__.rpartition(".")[0]
+    return statement(name, package) if package and _file(name, package).is_file() else None

@@ -79,10 +79,10 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=repr)
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in tables:
         connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
     return pa.table(connection.sql(sql))
 
