@@ -26,13 +26,12 @@ def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every filled cell on the first tab of every readable workbook, as text under its header."""
-    rows = workbooks.sheet_rows(_workbooks(spark, data_dir))
-    return workbooks.raw_cells(rows)
+    return workbooks.raw_cells(workbooks.sheet_blocks(_workbooks(spark, data_dir)))
 
 
 def workbook_intake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every workbook: can it be read, which required columns it lacks, and its row count."""
-    files = workbooks.audit(workbooks.sheet_rows(_workbooks(spark, data_dir)))
+    files = workbooks.audit(workbooks.sheet_blocks(_workbooks(spark, data_dir)))
     return files.select("file_path", "kind", "verdict", "missing", "data_rows")
 
 

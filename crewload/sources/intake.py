@@ -22,13 +22,13 @@ def load_workbooks(
     Besides ``employees`` and ``allocations`` these are ``rejected_files`` with a reason each,
     ``unconverted_cells``, and ``files`` with every file's verdict.
     """
-    with cached(workbooks.sheet_rows(files)) as rows:
-        cells = (workbooks.unconverted_cells(rows, layout) for layout in layouts)
-        tables = {each.table: workbooks.typed_rows(rows, each, "org_unit") for each in layouts}
+    with cached(workbooks.sheet_blocks(files)) as blocks:
+        cells = (workbooks.unconverted_cells(blocks, layout) for layout in layouts)
+        tables = {each.table: workbooks.typed_rows(blocks, each, "org_unit") for each in layouts}
         tables |= {
-            "rejected_files": workbooks.rejected_files(rows),
+            "rejected_files": workbooks.rejected_files(blocks),
             "unconverted_cells": reduce(DataFrame.union, cells),
-            "files": workbooks.audit(rows),
+            "files": workbooks.audit(blocks),
         }
         return write_tables(tables, output)
 

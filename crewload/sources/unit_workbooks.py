@@ -24,7 +24,7 @@ from crewload.sources import xlsx
 from crewload.sources.files import Folder
 from crewload.sources.headings import WEEK_HEADINGS, column_names
 from crewload.sources.layouts import ALLOCATIONS, field
-from crewload.sources.workbooks import sheet_rows
+from crewload.sources.workbooks import sheet_blocks, sheet_rows
 
 # A sheet holds 1,048,576 rows with its header. Longer rosters continue on further sheets.
 MAX_SHEET_ROWS = 2**20 - 1
@@ -180,7 +180,7 @@ def read_unit_workbooks(units: DataFrame, output: str) -> DataFrame:
         "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
         "content",
     )
-    rows = sheet_rows(workbooks, all_tabs=True).where("row_no IS NOT NULL")
+    rows = sheet_rows(sheet_blocks(workbooks, all_tabs=True))
     return rows.withColumn("sheet", F.substring_index("tab", " (", 1))
 
 

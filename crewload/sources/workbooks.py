@@ -32,18 +32,23 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 FILE_COLUMNS = ("file_path", "org_unit", "kind", "modified_at")
 
-_SHEET_ROWS = (
+_ROW = (
+    T.StructType()
+    .add("row_no", T.IntegerType())
+    .add("fields", T.ArrayType(T.StringType()))
+    .add("numeric", T.ArrayType(T.BooleanType()))
+    .add("errors", T.MapType(T.IntegerType(), T.StringType()))
+)
+_BLOCK = (
     T.StructType([WORKBOOKS[name] for name in FILE_COLUMNS])
     .add("problem", T.StringType())
     .add("date1904", T.BooleanType())
     .add("tab", T.StringType())
     .add("header", T.ArrayType(T.StringType()))
-    .add("row_no", T.IntegerType())
-    .add("fields", T.ArrayType(T.StringType()))
-    .add("numeric", T.ArrayType(T.BooleanType()))
-    .add("errors", T.MapType(T.IntegerType(), T.StringType()))
+    .add("rows", T.ArrayType(_ROW))
 )
-_ROWS_PER_BATCH = 5_000
+_ROWS_PER_BLOCK = 100
+_BLOCKS_PER_BATCH = 100
 
 
 def _as_workbooks(files: DataFrame, root: Folder, patterns: Mapping[str, str] | None) -> DataFrame:
@@ -96,9 +101,9 @@ def watch_workbook_folder(
 
 
 def _unpacker(tab_count: int | None) -> Callable:
-    arrow_schema = to_arrow_schema(_SHEET_ROWS)
+    arrow_schema = to_arrow_schema(_BLOCK)
 
-    def file_rows(file: dict) -> Iterator[dict]:
+    def blocks_of(file: dict) -> Iterator[dict]:
         if (content := file.pop("content")) is None:
             yield file | {"problem": "empty, hidden or not named .xlsx"}
             return
@@ -116,27 +121,31 @@ def _unpacker(tab_count: int | None) -> Callable:
             header = next((row.fields for row in top if row.row_no == 1), [])
             tab = file | {"date1904": date1904, "tab": name, "header": header}
             yield tab
-            yield from (tab | row._asdict() for row in chain(top, rows) if row.row_no > 1)
+            body = (row for row in chain(top, rows) if row.row_no > 1)
+            while block := list(islice(body, _ROWS_PER_BLOCK)):
+                yield tab | {"rows": block}
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for file in batch.to_pylist() for row in file_rows(file))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        files = (file for batch in batches for file in batch.to_pylist())
+        blocks = chain.from_iterable(map(blocks_of, files))
+        while chunk := list(islice(blocks, _BLOCKS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return unpack
 
 
-def sheet_rows(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
-    """The non-blank rows after the header of each workbook's first tab, with the file's verdict.
+def sheet_blocks(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
+    """The non-blank ``rows`` after the header of each workbook's first tab, in short blocks.
 
-    Every file also has one row without a ``row_no``, so empty and unreadable files stay visible.
+    A block holds its file's header and verdict once for all its rows. Every file also has one block
+    whose ``rows`` are null, so empty and unreadable files stay visible.
     """
     files = workbooks.select(*WORKBOOKS.names)
-    rows = files.mapInArrow(_unpacker(None if all_tabs else 1), _SHEET_ROWS).withColumn(
+    blocks = files.mapInArrow(_unpacker(None if all_tabs else 1), _BLOCK).withColumn(
         "kind", F.coalesce("kind", kind_by_header(), F.lit(OTHER))
     )
     missing = F.nullif(F.array_join(missing_headers(), ","), F.lit(""))
-    return rows.withColumn("missing", F.when(F.col("problem").isNull(), missing)).withColumn(
+    return blocks.withColumn("missing", F.when(F.col("problem").isNull(), missing)).withColumn(
         "verdict",
         F.when(F.col("problem").isNotNull(), "unreadable")
         .when(F.col("missing").isNotNull(), "missing_columns")
@@ -144,26 +153,31 @@ def sheet_rows(workbooks: DataFrame, all_tabs: bool = False) -> DataFrame:
     )
 
 
-def raw_cells(rows: DataFrame) -> DataFrame:
+def sheet_rows(blocks: DataFrame) -> DataFrame:
+    """Each row of some :func:`sheet_blocks`, after the columns of its file."""
+    return blocks.select("*", F.inline("rows")).drop("rows")
+
+
+def raw_cells(blocks: DataFrame) -> DataFrame:
     """One row per filled cell, with its header and stored text, whatever the verdict."""
-    cells = rows.selectExpr("file_path", "row_no", "header", "posexplode(fields) AS (place, value)")
+    cells = sheet_rows(blocks).selectExpr("*", "posexplode(fields) AS (place, value)")
     return cells.where("value IS NOT NULL").selectExpr(
         "file_path", "row_no", "place + 1 AS column_no", "get(header, place) AS header", "value"
     )
 
 
-def audit(rows: DataFrame) -> DataFrame:
+def audit(blocks: DataFrame) -> DataFrame:
     """One row per file: its ``verdict``, what is wrong with it, ``header`` and ``data_rows``."""
-    return rows.groupBy(*FILE_COLUMNS, "verdict", "missing", "problem", "header").agg(
-        F.expr("IF(problem IS NULL, count(row_no), NULL) AS data_rows")
+    return blocks.groupBy(*FILE_COLUMNS, "verdict", "missing", "problem", "header").agg(
+        F.expr("IF(problem IS NULL, coalesce(sum(array_size(rows)), 0), NULL) AS data_rows")
     )
 
 
-def rejected_files(rows: DataFrame) -> DataFrame:
+def rejected_files(blocks: DataFrame) -> DataFrame:
     """The files that give no rows, each with the ``reason``."""
     known = F.col("kind").isin(MEMBERS.kind, ALLOCATIONS.kind)
     reason = F.coalesce("problem", F.expr("'lacks ' || missing"), F.when(~known, NEITHER_KIND))
-    listed = rows.where("row_no IS NULL").select(*FILE_COLUMNS, "verdict", reason.alias("reason"))
+    listed = blocks.where("rows IS NULL").select(*FILE_COLUMNS, "verdict", reason.alias("reason"))
     return listed.where("reason IS NOT NULL")
 
 
@@ -208,17 +222,17 @@ def _hours(header: str) -> Column:
     return F.when(field(header, "numeric"), text.try_cast(HOURS)).otherwise(parse_hours(text))
 
 
-def _accepted(rows: DataFrame, layout: Layout) -> DataFrame:
-    return rows.where(f"verdict = 'ok' AND row_no IS NOT NULL AND kind = '{layout.kind}'")
+def _accepted(blocks: DataFrame, layout: Layout) -> DataFrame:
+    return sheet_rows(blocks.where(f"verdict = 'ok' AND kind = '{layout.kind}'"))
 
 
-def typed_rows(rows: DataFrame, layout: Layout, *keep: str) -> DataFrame:
+def typed_rows(blocks: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """The accepted files of one kind as a typed table, after any file columns to ``keep``."""
     columns = layout.typed(_date, _hours)
-    return _accepted(rows, layout).select(*keep, "file_path", "row_no", *columns)
+    return _accepted(blocks, layout).select(*keep, "file_path", "row_no", *columns)
 
 
-def unconverted_cells(rows: DataFrame, layout: Layout) -> DataFrame:
+def unconverted_cells(blocks: DataFrame, layout: Layout) -> DataFrame:
     """The cells that loading turns into null: errors, and dates or hours that are none."""
     cells = (
         F.struct(
@@ -229,7 +243,7 @@ def unconverted_cells(rows: DataFrame, layout: Layout) -> DataFrame:
     )
     under_header = "error -> struct(get(header, error.key) AS header, error.value AS value)"
     return (
-        _accepted(rows, layout)
+        _accepted(blocks, layout)
         .withColumn("errors", F.expr(f"transform(map_entries(errors), {under_header})"))
         .select("file_path", "row_no", F.inline(F.concat(F.array(*cells), "errors")))
         .where("value IS NOT NULL")

@@ -12,10 +12,10 @@ from crewload.sources import layouts, workbooks
 from crewload.sources.versioned import VersionedTable
 from crewload.streaming.feeds import start_versions
 
-# The tables that each batch appends to, and how they are cut from its sheet rows.
+# The tables that each batch appends to, and how they are cut from its sheet blocks.
 _TABLES = {
-    "employees": lambda rows: workbooks.typed_rows(rows, layouts.MEMBERS, "org_unit"),
-    "allocations": lambda rows: workbooks.typed_rows(rows, layouts.ALLOCATIONS, "org_unit"),
+    "employees": lambda blocks: workbooks.typed_rows(blocks, layouts.MEMBERS, "org_unit"),
+    "allocations": lambda blocks: workbooks.typed_rows(blocks, layouts.ALLOCATIONS, "org_unit"),
     "rejected_files": workbooks.rejected_files,
     "files": workbooks.audit,
 }
@@ -26,9 +26,9 @@ class WorkbookIntake:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark, self.output = spark, output
-        no_rows = workbooks.sheet_rows(spark.createDataFrame([], WORKBOOKS))
+        no_blocks = workbooks.sheet_blocks(spark.createDataFrame([], WORKBOOKS))
         self.tables = {
-            name: VersionedTable(spark, f"{output}/{name}", cut(no_rows).schema)
+            name: VersionedTable(spark, f"{output}/{name}", cut(no_blocks).schema)
             for name, cut in _TABLES.items()
         }
 
@@ -41,9 +41,9 @@ class WorkbookIntake:
         return workbooks.unit_readiness(self.tables["files"].read())
 
     def _store(self, version: int, uploads: DataFrame) -> None:
-        with cached(workbooks.sheet_rows(use_all_cores(uploads, "file_path"))) as rows:
+        with cached(workbooks.sheet_blocks(use_all_cores(uploads, "file_path"))) as blocks:
             *contents, files = (
-                partial(self.tables[name].update, version, cut(rows))
+                partial(self.tables[name].update, version, cut(blocks))
                 for name, cut in _TABLES.items()
             )
             run_together(self.spark, *contents)

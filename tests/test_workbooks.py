@@ -28,7 +28,7 @@ from crewload.schema import (
 from crewload.sources import xlsx
 from crewload.sources.intake import load_workbooks
 from crewload.sources.unit_workbooks import write_unit_workbooks, written_summaries
-from crewload.sources.workbooks import read_workbook_folder, watch_workbook_folder
+from crewload.sources.workbooks import read_workbook_folder, sheet_blocks, watch_workbook_folder
 from crewload.streaming.uploads import WorkbookIntake
 from tests.helpers import file_stamps, stated, table, tuples, write_data
 
@@ -136,6 +136,16 @@ def test_unusable_files_in_a_folder_are_set_aside(spark, tmp_path):
     assert tuples(loaded["allocations"], "org_unit", "username") == [("a b", "ann")]
 
 
+def test_a_sheet_is_unpacked_in_blocks_that_share_its_header(spark, tmp_path):
+    accounts = [f"p{number}" for number in range(250)]
+    content = workbook(BOOKING_HEADER, *([acc, MONDAY, FRIDAY, 8] for acc in accounts))
+    files = table(spark, "workbooks", [upload("a", content)])
+    assert tuples(sheet_blocks(files).selectExpr("count(header)")) == [(4,)]
+    loaded = load_workbooks(files, str(tmp_path))
+    assert tuples(loaded["files"], "header", "data_rows") == [(BOOKING_HEADER, 250)]
+    assert sorted(tuples(loaded["allocations"], "row_no", "username")) == [*enumerate(accounts, 2)]
+
+
 def naive_rows(content: bytes) -> dict[int, dict] | None:
     """The first tab by regular expressions: values by row number and column letter."""
     if b"PK\x05\x06" not in content[-22:]:
