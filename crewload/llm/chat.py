@@ -68,7 +68,8 @@ def format_chats(
 
     ``loss_spans`` are the code point spans of the texts of ``trained_role``, markers excluded.
     Part n holds the turns numbered from n * ``turns_per_part``, so an endless conversation is
-    formatted by many tasks. Its parts, joined in order, are its transcript.
+    formatted by many tasks. Its parts, joined in order, are its transcript. Each part can also be
+    read on its own, because turns are merged only within a part.
 
     A null role or text is empty, and texts of any length are kept whole. Turns with the same
     number are ordered by role and then text, and repeated rows all stay. Turns without a number
