@@ -91,8 +91,12 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         F.when(F.lit(query == ANY_TEXT) | F.array_contains("rules", n), _verified(rule, n))
         for n, (rule, query) in enumerate(zip(rules, queries, strict=True))
     ]
-    rows = lookup(keyed(docs, whole_row()), _candidates(docs, queries, index), KEY, "left")
-    return rows.withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*findings)))))
+    # The text leaves its row only after the join, which would else shuffle it twice.
+    return (
+        lookup(keyed(docs, whole_row()), _candidates(docs, queries, index), KEY, "left")
+        .withColumn("text", F.col("row.text").cast("string"))
+        .withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*findings)))))
+    )
 
 
 def find_secrets(

@@ -110,3 +110,10 @@ def test_masking_covers_overlapping_secrets_once_and_keeps_all_else(spark, tmp_p
     found = mask_secrets(frame(spark, tmp_path / "in", with_odd_rows(masked)), mask="#")
     expected = frame(spark, tmp_path / "out", with_odd_rows(masked.values()))
     assert found.columns == expected.columns and tuples(found) == tuples(expected)
+
+
+def test_masking_shuffles_a_text_only_within_its_row(spark, tmp_path):
+    masked = mask_secrets(frame(spark, tmp_path, [(1, HEX)]))
+    plan = masked._sc._jvm.PythonSQLUtils.explainString(masked._jdf.queryExecution(), "formatted")
+    shuffled = " ".join(re.findall(r"Exchange\nInput.*", plan))
+    assert re.findall(r"\b(row|text)#", shuffled) == ["row"]
