@@ -30,6 +30,12 @@ def _pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
     return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
 
 
+def _drops_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether spaces and line feeds only keep words apart, and leave no trace in the ids."""
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return _pre_tokens(tokenizer, " a\nb  ,\n\n. ") == [*"ab,."] and not re.search("[ \n]", added)
+
+
 def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], bytes]:
     """Encodes a space and a word, skipping the steps before the model where they are foreseeable.
 
@@ -85,14 +91,17 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _Memo(_word_encoder(self._tokenizer))
+        self._word_ids = _Memo(_word_encoder(self._tokenizer)).__getitem__
+        self._drops_blanks = _drops_blanks(self._tokenizer)
         if self.encode(_PROBE) != _encode_whole(self._tokenizer, _PROBE):
             raise ValueError("the tokenizer does not encode the words of a text independently")
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``."""
+        if self._drops_blanks:
+            return b"".join(map(self._word_ids, text.replace("\n", " ").split(" ")))
         first, *words = WORD_BREAK.split(text)
-        return _encode_whole(self._tokenizer, first) + b"".join(map(self._words.__getitem__, words))
+        return _encode_whole(self._tokenizer, first) + b"".join(map(self._word_ids, words))
 
     def append(self, ids: bytearray, more: bytes, text: str, join: int, end: int) -> None:
         """Extend ``ids``, of ``text[:join]``, by ``more``, of ``text[join:end]``, mending the join.

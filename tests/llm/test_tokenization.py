@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
-from crewload.llm import plans
+from crewload.llm import bpe, plans
 from crewload.llm.bpe import Codec
 from crewload.llm.tokenization import decode_documents, encode_documents
 from tests.helpers import tuples
@@ -68,6 +68,13 @@ def test_a_join_anywhere_is_mended(tokenizer_file):
     check()
 
 
+def test_known_words_are_not_encoded_again_around_line_breaks(monkeypatch):
+    codec = Codec(Path(plans.default_tokenizer()).read_text(encoding="utf-8"))
+    on_one_line = codec.encode("One line.  Another line.")
+    monkeypatch.delattr(bpe, "_encode_whole")
+    assert codec.encode("One line.\n\nAnother\nline.") == on_one_line
+
+
 def test_a_tokenizer_that_merges_across_words_is_refused():
     across = Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")]))
     with pytest.raises(ValueError, match="independently"):
