@@ -4,16 +4,18 @@ A hand-over moves the days that someone would work on a booking in one period to
 has the job title it asks for and works on these days. Moves are made only in sets that bring
 someone to exactly a full week. No taker ends up overbooked and no giver underbooked.
 
-The best choice is a bin packing problem. So the people of a period are dealt into circles of
-bounded size, each circle trades greedily in a task, and those who are left are dealt anew on their
-updated balances for as long as that pays. Pairs of people are never joined.
+The best choice is a bin packing problem, so the choice is greedy. Single moves that complete both
+weeks are matched first, over all rows. The rest trade in circles of one job title. Then a sweep
+lets every kind of week that is left in a period meet every other, and the period is dealt anew
+until its sweep has nothing more to complete. Pairs of people are never listed.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 from crewload.analytics import trading
 from crewload.functions.dates import WORKWEEK
 from crewload.functions.hours import to_hours
-from crewload.operators.skew import lookup, partition_for_growth
+from crewload.operators.skew import BlockedWindow, first_per, lookup, partition_for_growth
 from crewload.operators.staffing import Staffing
 from crewload.operators.supply import with_profile
 from crewload.operators.utilization import weekly_totals, worked_bookings
@@ -32,11 +34,18 @@ cloudpickle.register_pickle_by_value(trading)
 
 _WEEK = ["acc", "period"]
 _OFFER = ["period", "alloc_row_id", "first_day"]
+_TITLE = ["period", "job_title"]
+_SHAPE = [*_TITLE, "first_day", "days", "ticks"]
+_WORKED = "slice(weights, first_day + 1, days)"
+_WEIGHT = f"aggregate({_WORKED}, 0L, (sum, day) -> sum + day)"
 _MOVES = """period int, alloc_row_id bigint, first_day int, from_acc string, to_acc string,
     given bigint, taken bigint, all_met boolean"""
 
 # A pooled account takes several seats, each with about this many offers and a share of its excess.
 _OFFERS_PER_SEAT = 50
+# A sweep seats this many equal weeks even where fewer would do, so that fewer sweeps are needed.
+_MIN_STAND_INS = 200
+_RANK_BLOCKS = 64
 
 
 def _day_of_period(staffing: Staffing, day: str) -> Column:
@@ -70,7 +79,7 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
             "days": F.datediff("last_date", "first_date") + 1,
         }
     )
-    size = "ticks * aggregate(slice(weights, first_day + 1, days), 0L, (sum, day) -> sum + day)"
+    size = f"ticks * {_WEIGHT}"
     return (
         lookup(pieces, balances.where("excess > 0"), _WEEK)
         .withColumns({"size": F.expr(size), "job_title": F.coalesce("role", "job_title")})
@@ -79,27 +88,148 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
     )
 
 
-def _seats(balances: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per underbooked week, and one per lot of the ``offers`` of an overbooked week."""
-    owners = offers.groupBy(*_WEEK).agg(
-        F.ceil(F.count("*") / _OFFERS_PER_SEAT).alias("lots"), F.sum("size").alias("offered")
+def _ranked(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each account's ``rank`` within its key, in an order that differs from key to key."""
+    draw = F.xxhash64("acc", *keys)
+    return BlockedWindow(keys, F.pmod(draw, F.lit(_RANK_BLOCKS)), [draw, "acc"]).rank(weeks)
+
+
+def _exact_fits(balances: DataFrame, offers: DataFrame) -> DataFrame:
+    """Single moves that complete the weeks of both giver and taker, until no such pair is left.
+
+    Both sides are ranked under each shape of booking that would complete them, and equal ranks
+    pair up. Whoever gets several partners keeps one, and the others are ranked again.
+    """
+    reliefs = (
+        lookup(offers, balances.select(*_WEEK, "excess"), _WEEK)
+        .where("size = excess")
+        .groupBy(*_SHAPE, "acc", "excess")
+        .agg(F.min("alloc_row_id").alias("alloc_row_id"))
+    )
+    spans = (
+        F.struct(F.lit(first).alias("first_day"), F.lit(days).alias("days"))
+        for first in range(WORKWEEK)
+        for days in range(1, WORKWEEK - first + 1)
+    )
+    rooms = (
+        balances.where("excess < 0")
+        .select("*", F.inline(F.array(*spans)))
+        .where(f"array_min({_WORKED}) > 0 AND try_mod(excess, {_WEIGHT}) = 0")
+        .withColumn("ticks", F.expr(f"-excess DIV greatest({_WEIGHT}, 1)"))
+        .select(*_SHAPE, "acc", "excess")
+    )
+    wanted = lookup(rooms, reliefs.select(*_SHAPE).distinct(), _SHAPE, "left_semi")
+    both = reliefs.unionByName(wanted, allowMissingColumns=True)
+    sides, found = both.withColumn("gives", F.col("excess") > 0), []
+    while True:
+        sides = materialize(sides, "sides")
+        pairs = (
+            _ranked(sides, [*_SHAPE, "gives"])
+            .groupBy(*_SHAPE, "rank")
+            .agg(
+                F.max("alloc_row_id").alias("alloc_row_id"),
+                F.max_by("acc", "excess").alias("from_acc"),
+                F.min_by("acc", "excess").alias("to_acc"),
+                F.max("excess").alias("given"),
+                (-F.min("excess")).alias("taken"),
+            )
+            .where("given > 0 AND taken > 0")
+            .select(*_OFFER, "from_acc", "to_acc", "given", "taken")
+        )
+        for person in ("from_acc", "to_acc"):
+            pairs = first_per(pairs, [person, "period"], _OFFER)
+        found.append(materialize(pairs, "handovers"))
+        if found[-1].isEmpty():
+            return reduce(DataFrame.union, found)
+        matched = found[-1].selectExpr("period", "stack(2, from_acc, to_acc) AS acc")
+        sides = sides.join(matched, _WEEK, "left_anti")
+
+
+def _still_open(balances: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers that their owner can still spare and that fit the title's largest ``room``."""
+    rooms = balances.where("excess < 0").groupBy(*_TITLE).agg((-F.min("excess")).alias("room"))
+    owned = lookup(offers.drop("room"), balances.select(*_WEEK, "excess"), _WEEK)
+    fitting = lookup(owned, rooms, _TITLE).where("size <= excess AND ticks * days <= room")
+    return fitting.drop("excess")
+
+
+def _listed(*first: str) -> Column:
+    offer = F.struct(*first, "first_day", "days", "ticks", "job_title")
+    return F.sort_array(F.collect_list(offer))
+
+
+def _takers(balances: DataFrame, offers: DataFrame) -> DataFrame:
+    """A seat per underbooked week whose title is asked for; a giver uses ``needed`` at most."""
+    owned = offers.groupBy(*_TITLE, "acc").count()
+    asked = owned.groupBy(*_TITLE).agg(F.max("count").alias("needed"))
+    takers = lookup(balances.where("excess < 0"), asked, _TITLE)
+    return takers.withColumns({"lot": F.lit(0), "whole": F.lit(True)})
+
+
+def _seats(balances: DataFrame, offers: DataFrame, deal: int) -> DataFrame:
+    """The takers, and each lot of an overbooked week under a title that its ``offers`` ask for."""
+    week = Window.partitionBy(*_WEEK)
+    owners = (
+        offers.groupBy(*_TITLE, "acc")
+        .agg(F.count("*").alias("count"), F.sum("size").alias("offered"))
+        .withColumn("offered", F.sum("offered").over(week))
+        .withColumn("pooled", F.sum("count").over(week) > _OFFERS_PER_SEAT)
     )
-    offer = F.struct("alloc_row_id", "first_day", "days", "ticks", "job_title")
+    lot = F.pmod(F.xxhash64(*_OFFER), F.ceil(F.col("count") / _OFFERS_PER_SEAT))
     lots = (
-        lookup(offers, owners, _WEEK)
-        .groupBy(*_WEEK, "offered", F.pmod(F.xxhash64(*_OFFER), F.col("lots")).alias("lot"))
-        .agg(F.sum("size").alias("size"), F.sort_array(F.collect_list(offer)).alias("offers"))
+        lookup(offers, owners, [*_TITLE, "acc"])
+        .groupBy(*_WEEK, "offered", F.expr("IF(pooled, job_title, NULL) AS part"), lot.alias("lot"))
+        .agg(
+            F.sum("size").alias("size"),
+            _listed("alloc_row_id").alias("offers"),
+            F.min_by("job_title", F.xxhash64("job_title", F.lit(deal))).alias("job_title"),
+        )
     )
     share = F.expr("CAST(excess AS DECIMAL(19)) * CAST(size AS DECIMAL(18)) DIV offered")
-    givers = lookup(lots, balances, _WEEK).withColumns(
+    givers = lookup(lots, balances.drop("job_title"), _WEEK).withColumns(
         {"excess": share, "whole": F.expr("size = offered")}
     )
-    takers = balances.where("excess < 0").withColumns({"lot": F.lit(0), "whole": F.lit(True)})
-    return givers.drop("size", "offered").unionByName(takers, allowMissingColumns=True)
+    seats = givers.unionByName(_takers(balances, offers), allowMissingColumns=True)
+    return seats.drop("size", "offered", "part", "needed")
 
 
-def _deal(seats: DataFrame, deal: int, circle_size: int) -> DataFrame:
-    """The moves of one deal. ``all_met`` marks a period that fitted in a single circle."""
+def _deal(balances: DataFrame, offers: DataFrame, deal: int, circle_size: int) -> DataFrame:
+    """The moves within circles of one job title and about ``circle_size`` people and offers."""
+    seats = materialize(_seats(balances, offers, deal), "seats")
+    rows = F.sum(F.greatest(F.size("offers"), F.lit(1)))
+    circles = seats.groupBy(*_TITLE).agg(F.ceil(rows / circle_size).alias("circles"))
+    circle = F.pmod(F.xxhash64("acc", "lot", F.lit(deal)), F.col("circles"))
+    dealt = lookup(seats, circles, _TITLE).withColumns({"circle": circle, "all_met": F.lit(False)})
+    return _trade(dealt, [*_TITLE, "circle"])
+
+
+def _sweep(balances: DataFrame, offers: DataFrame) -> DataFrame:
+    """The moves among all kinds of week in a period. ``all_met`` marks one that seated everybody.
+
+    Weeks of one kind differ only in their account, so any can stand in for another. Each kind
+    seats as many as one set of moves could need, and every giver brings all its offers and excess.
+    Any set of moves that is possible in the period is therefore possible among those seated.
+    """
+    owners = offers.groupBy(*_WEEK).agg(
+        _listed("alloc_row_id").alias("offers"),
+        _listed().alias("shapes"),
+        F.max(F.expr("room DIV (ticks * days)")).alias("needed"),
+    )
+    givers = lookup(owners, balances.drop("job_title"), _WEEK).withColumns(
+        {"lot": F.lit(0), "whole": F.lit(True)}
+    )
+    weeks = givers.unionByName(_takers(balances, offers), allowMissingColumns=True)
+    weeks = materialize(weeks, "seats")
+    kind, places = [*_TITLE, "weights", "excess", "shapes"], f"greatest(needed, {_MIN_STAND_INS})"
+    sizes = weeks.groupBy(*kind, "needed").count()
+    periods = sizes.groupBy("period").agg(F.expr(f"every(count <= {places}) AS all_met"))
+    # There is one row for each period of the calendar.
+    seated = _ranked(weeks, kind).where(f"rank < {places}").join(F.broadcast(periods), "period")
+    return _trade(seated, ["period"])
+
+
+def _trade(seats: DataFrame, circle: Sequence[str]) -> DataFrame:
+    """The moves among the seats that agree in the ``circle`` columns."""
     schema = StructType.fromDDL(_MOVES)
     arrow_schema = to_arrow_schema(schema)
 
@@ -112,8 +242,8 @@ def _deal(seats: DataFrame, deal: int, circle_size: int) -> DataFrame:
         ]
         return week
 
-    def trade(circle: pa.Table) -> pa.Table:
-        seated = circle.sort_by([("acc", "ascending"), ("lot", "ascending")]).to_pylist()
+    def trade(members: pa.Table) -> pa.Table:
+        seated = members.sort_by([("acc", "ascending"), ("lot", "ascending")]).to_pylist()
         moves = [
             {
                 "period": seated[0]["period"],
@@ -123,20 +253,13 @@ def _deal(seats: DataFrame, deal: int, circle_size: int) -> DataFrame:
                 "to_acc": taker.acc,
                 "given": offer.giver.size(offer),
                 "taken": taker.size(offer),
-                "all_met": seated[0]["circles"] == 1,
+                "all_met": seated[0]["all_met"],
             }
             for offer, taker in trading.Circle([week_of(seat) for seat in seated]).trade()
         ]
         return pa.Table.from_pylist(moves, arrow_schema)
 
-    rows = F.sum(F.greatest(F.size("offers"), F.lit(1)))
-    circles = seats.groupBy("period").agg(F.ceil(rows / circle_size).alias("circles"))
-    # There is one row for each period of the calendar.
-    dealt = seats.join(F.broadcast(circles), "period").withColumn(
-        "circle", F.pmod(F.xxhash64("acc", "lot", F.lit(deal)), F.col("circles"))
-    )
-    circle = ["period", "circle"]
-    return partition_for_growth(dealt, *circle).groupBy(*circle).applyInArrow(trade, schema)
+    return partition_for_growth(seats, *circle).groupBy(*circle).applyInArrow(trade, schema)
 
 
 def _after(moves: DataFrame, balances: DataFrame) -> DataFrame:
@@ -154,27 +277,29 @@ def _after(moves: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
-def propose_handovers(
-    staffing: Staffing, circle_size: int = 2000, min_gain: float = 0.02
-) -> DataFrame:
+def propose_handovers(staffing: Staffing, circle_size: int = 2000) -> DataFrame:
     """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who ends at a full week.
 
-    A circle has about ``circle_size`` people and offers. Dealing stops after a deal that adds no
-    more than the share ``min_gain`` to the full weeks gained; at 0 it goes on until one adds none.
+    A circle has about ``circle_size`` people and offers. That spreads the work, and keeps nobody
+    from a partner: whom the circles leave over, the sweep of their period brings together.
     """
     balances = materialize(_balances(staffing), "balances")
     offers = left = materialize(_offers(staffing, balances), "offers")
-    deals, unbalanced = [], [balances.count()]
-    while True:
-        seats = materialize(_seats(balances, left), "seats")
-        moves = materialize(_deal(seats, len(deals), circle_size), "handovers")
-        deals.append(moves)
+    deals = []
+
+    def settle(chosen: DataFrame) -> DataFrame:
+        nonlocal balances, left
+        moves = materialize(chosen, "handovers")
+        deals.append(moves.drop("all_met"))
         balances = materialize(_after(moves, balances), "balances")
-        unbalanced.append(balances.count())
-        gained, in_all = unbalanced[-2] - unbalanced[-1], unbalanced[0] - unbalanced[-1]
-        if gained <= min_gain * in_all or moves.where("NOT all_met").isEmpty():
-            break
-        left = materialize(left.join(moves, _OFFER, "left_anti"), "offers")
+        left = materialize(_still_open(balances, left.join(moves, _OFFER, "left_anti")), "offers")
+        return moves
+
+    settle(_exact_fits(balances, offers))
+    while not left.isEmpty():
+        settle(_deal(balances, left, len(deals), circle_size))
+        unfinished = settle(_sweep(balances, left)).where("NOT all_met").select("period").distinct()
+        left = left.join(F.broadcast(unfinished), "period", "left_semi")
     proposed = reduce(DataFrame.union, deals).join(offers.drop("acc"), _OFFER)
     for person, outcome in (("from_acc", "relieves_giver"), ("to_acc", "fills_taker")):
         not_full = balances.selectExpr(f"acc AS {person}", "period", f"false AS {outcome}")

@@ -41,10 +41,12 @@ class Offer:
     title: str
 
 
-def _adding_up_to(target: int, sized: Iterable[tuple], allowed: Callable = bool) -> tuple:
-    """Items of the ``(size, item)`` whose sizes make ``target``, large ones first; else none."""
+def _adding_up_to(
+    target: int, sized: Iterable[tuple], allowed: Callable = bool, large_first: bool = True
+) -> tuple:
+    """Items of the ``(size, item)`` whose sizes make ``target``; else none."""
     reached, copies = {0: ()}, Counter()
-    for size, item in sorted(sized, key=itemgetter(0), reverse=True):
+    for size, item in sorted(sized, key=itemgetter(0), reverse=large_first):
         if (rest := reached.get(target - size)) is not None and allowed((*rest, item)):
             return (*rest, item)
         copies[size] += 1
@@ -60,7 +62,16 @@ def _can_be_spared(offers: Sequence[Offer]) -> bool:
 
 
 def _relief(giver: Week, offers: Iterable[Offer]) -> tuple[Offer, ...]:
-    return _adding_up_to(giver.excess, ((giver.size(offer), offer) for offer in offers))
+    """Offers that make up the excess. If less stays than goes, what stays is searched for."""
+    sized = [(giver.size(offer), offer) for offer in offers]
+    staying = sum(size for size, _ in sized) - giver.excess
+    if staying >= giver.excess:
+        return _adding_up_to(giver.excess, sized)
+    kept = set(_adding_up_to(staying, sized, large_first=False))
+    if staying and not kept:
+        return ()
+    going = (offer for _, offer in sized if offer not in kept)
+    return tuple(sorted(going, key=giver.size, reverse=True))
 
 
 class Circle:

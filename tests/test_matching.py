@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from crewload.analytics import open_requests
+from crewload.analytics import handovers, open_requests
 from crewload.analytics.handovers import propose_handovers
 from crewload.analytics.open_requests import fill_open_requests
 from crewload.plans import staffing
@@ -141,6 +141,28 @@ def test_a_pooled_account_fills_takers_in_many_circles_over_several_deals(spark)
     assert full_weeks_gained(moves) >= 110
 
 
+def test_a_crowd_keeps_no_partners_apart(spark):
+    exact, in_two_parts, from_two = [[8, 2], [6]], [[8, 2, 3], [3]], [[5, 4, 4], [5, 4, 4], []]
+    teams = [exact + [[]] * 100, in_two_parts + [[7]] * 100, from_two + [[7]] * 100, [[6]] * 100]
+    moves = propose_handovers(team_staffing(spark, teams), circle_size=5)
+    assert tuples(moves.where("job_title < '2'"), "from_acc", "to_acc", "hours") == [
+        ("0.0", "0.1", 10),
+        ("1.0", "1.1", 10),
+        ("1.0", "1.1", 15),
+    ]
+    best = sum(map(most_full_weeks, (exact, in_two_parts, from_two)))
+    assert full_weeks_gained(moves.collect()) == best
+
+
+def test_sweeps_go_on_until_every_giver_with_several_titles_is_relieved(spark, monkeypatch):
+    monkeypatch.setattr(handovers, "_MIN_STAND_INS", 1)
+    people = [{"acc": f"{title}{n}", "job_title": title} for title in "abc" for n in range(3)]
+    hours = [("a", 8, "a"), ("a", 1, "b"), ("a", 2, "c"), ("b", 7, "b"), ("c", 6, "c")]
+    booked = [booking(f"{who}{n}", *WEEK, h, role=role) for who, h, role in hours for n in range(3)]
+    moves = propose_handovers(staffing_of(spark, people, booked).in_week(3, 2), circle_size=1)
+    assert full_weeks_gained(moves.collect()) == len(people)
+
+
 def test_repeated_and_missing_work_days_weigh_as_they_do_in_the_report(spark):
     people = [{"acc": "twice"}, {"acc": "twice", "unit_from": WEEK[1]}]
     people += [{"acc": "late", "unit_from": WEEK[1]}]
