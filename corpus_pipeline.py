@@ -22,7 +22,7 @@ from crewload.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null, empty, short and repetitive texts, and all from hosts that mostly break rules."""
+    """Drop null, short, repetitive and symbol-laden texts, and all from hosts that mostly fail."""
     return drop_low_quality(docs)
 
 

@@ -96,7 +96,9 @@ def _with_failures(signals: DataFrame) -> DataFrame:
     base = (n_words < MIN_WORDS) | repetitive
     symbols = 100 * F.col("n_symbols") > MAX_SYMBOLS_PER_100_WORDS * n_words
     lines = 100 * F.col("n_dup_lines") > MAX_DUPLICATE_LINES_PERCENT * F.col("n_lines")
-    return signals.withColumns({"base_failed": base, "any_failed": base | symbols | lines})
+    return signals.withColumns(
+        {"base_failed": base, "symbols_failed": symbols, "any_failed": base | symbols | lines}
+    )
 
 
 def fit_prior(hosts: DataFrame) -> BetaPrior:
@@ -124,9 +126,10 @@ def judge_documents(
 ) -> DataFrame:
     """Each row's counts, ``base_failed``, ``host``, ``host_failure_rate`` and ``kept``.
 
-    A document that is too short or too repetitive fails on its own. Those rules and two more, on
-    symbols and repeated lines, count against its host. It is kept unless it fails on its own or
-    its host's shrunk failure rate is above ``max_failure_rate``; exactly that rate passes.
+    A document fails on its own if it is too short or too repetitive (``base_failed``), or has too
+    many symbols (``symbols_failed``). Those rules and one on repeated lines count against its host.
+    It is kept unless it fails on its own or its host's shrunk failure rate is above
+    ``max_failure_rate``; exactly that rate passes.
 
     ``host_column`` holds host names or URLs. A row with a null or empty host is judged on its own.
     A null or empty text has no words and fails; texts of any length are read whole. Repeated rows
@@ -149,7 +152,7 @@ def judge_documents(
     trusted = F.coalesce(F.col("host_failure_rate") <= max_failure_rate, F.lit(True))
     return (
         lookup(sited, rates, ["site"], "left", hot=hot_keys(sited, ["site"]))
-        .withColumn("kept", ~F.col("base_failed") & trusted)
+        .withColumn("kept", ~F.col("base_failed") & ~F.col("symbols_failed") & trusted)
         .drop("site")
     )
 

@@ -21,5 +21,6 @@ WITH judged AS (
     FROM moments
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
-       NOT base_failed AND coalesce(host_failure_rate, 0) <= 0.5 AS kept, host_failure_rate
+       NOT base_failed AND 10 * n_symbols <= n_words
+           AND coalesce(host_failure_rate, 0) <= 0.5 AS kept, host_failure_rate
 FROM judged LEFT JOIN shrunk USING (host)

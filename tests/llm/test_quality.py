@@ -30,17 +30,30 @@ def counted(text: str | None) -> tuple:
     return *counts, failed
 
 
+def passes(text: str | None) -> bool:
+    words, _, symbols, *_, failed = counted(text)
+    return not failed and 10 * symbols <= words
+
+
 def test_counts_are_those_of_plain_python(spark, tmp_path, sample_texts):
     draw, parts = Random(1), ["a ", "b ", "A ", "a\n", "\n", " \n", "#😀 ", "<|>\r\n"]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 150))) for _ in range(100)]
     texts += [f"{prose(1, 5)} {prose(2, between)} {prose(1, 5)}" for between in (39, 40)]
     texts += [prose(3, 9), prose(3, 10), "a " * 6, "a b c " * 20_000]
     rows = with_odd_rows(texts + sample_texts)
-    expected = [(n, *counted(text), not counted(text)[-1], None) for n, text in rows]
+    expected = [(n, *counted(text), passes(text), None) for n, text in rows]
     found = plans.quality_verdicts(spark, write_corpus(tmp_path, documents=rows))
     assert tuples(found) == in_order(expected)
 
 
+def test_too_many_symbols_reject_a_document_of_a_trusted_host(spark, tmp_path):
+    rows = [(n, f"{prose(n, 20)}{'#' * (n % 3)}", "site.org") for n in range(20)]
+    # Junk that is made up for the test.
+    junk = [(20, f"{prose(20, 20)}#$%", "site.org"), (21, f"{prose(21, 20)}<|>", None)]
+    kept = drop_low_quality(frame(spark, tmp_path, rows + junk))
+    assert tuples(kept, "doc_id", "text", "source") == in_order(rows)
+
+
 def test_a_host_falls_only_on_enough_evidence(spark, tmp_path):
     def pages(host, good: int, bad: int, junk: str = "too short") -> list[tuple]:
         return [(n, prose(n, 20) if n < good else junk, host) for n in range(good + bad)]
