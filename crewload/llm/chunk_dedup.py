@@ -2,46 +2,110 @@
 
 Texts are cut where a gear rolling hash has a local minimum. An insertion moves only the cuts next
 to it, so a passage falls into the same chunks wherever it stands. Only digests and positions are
-shuffled to find the chunks that were seen before.
+shuffled to find the chunks that were seen before. The chunks at a passage's ends also hold other
+text, so there the bytes are compared with those around the first occurrence.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.llm.batches import Batches, concatenated, keys_of, map_batches, slices
-from crewload.llm.documents import KEY_SCHEMA, keyed, store
+from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, store
 from crewload.llm.rolling_hash import MAX_WINDOW, chunk_bounds, pieces
-from crewload.llm.spans import digests, remove_spans
+from crewload.llm.spans import digests, remove_spans, with_bytes
 from crewload.operators.skew import lookup
 
-_CHUNKS = f"{KEY_SCHEMA}, start int, end int, digest long, again boolean"
+_CHUNKS = f"{KEY_SCHEMA}, start int, end int, digest long, own_first int"
 _LAST_ID = 2**63 - 1
+# A passage too short for a whole chunk still has a cut, and is known by these bytes after it.
+_SEED_BYTES = 32
 
 
 def _chunks(batches: Batches, window: int) -> Iterator[dict]:
-    """Every chunk, and whether it comes ``again`` after an equal one in the same text."""
+    """Every chunk and seed, with the start of the first equal one in its text as ``own_first``."""
     for batch in slices(batches):
         data, offsets = concatenated(batch["text"])
         row, start, end = chunk_bounds(data, offsets, window)
+        seeded = (start + _SEED_BYTES <= offsets[row + 1]) & (start + _SEED_BYTES != end)
+        end = np.append(end, start[seeded] + _SEED_BYTES)
+        row, start = np.append(row, row[seeded]), np.append(start, start[seeded])
+        by_place = np.argsort(start, kind="stable")
+        row, start, end = row[by_place], start[by_place], end[by_place]
         digest = digests(pieces(data, start, end))
         order = np.argsort(digest, kind="stable")
         again = np.zeros(len(order), bool)
         again[order[1:]] = (np.diff(digest[order]) == 0) & (np.diff(row[order]) == 0)
         places = {"start": start - offsets[row], "end": end - offsets[row]}
-        yield keys_of(batch, row) | places | {"digest": digest, "again": again}
+        firsts = np.empty_like(order)
+        firsts[order] = order[np.maximum.accumulate(np.arange(len(order)) * ~again[order])]
+        found = {"digest": digest, "own_first": places["start"][firsts]}
+        yield keys_of(batch, row) | places | found
+
+
+def _runs(chunks: DataFrame) -> DataFrame:
+    """Adjacent chunks whose first occurrences are adjacent too, ``shift`` away in ``source``."""
+    rank = F.coalesce("doc_id", F.lit(_LAST_ID))
+    place = F.struct(rank.alias("rank"), F.struct(*KEY).alias("key"), "own_first")
+    repeated = chunks.groupBy("digest").count().where("count > 1")
+    shared = store(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
+    firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
+    first = F.when(rank > F.col("first.rank"), F.col("first")).otherwise(place)
+    origin = {"source": first["key"], "shift": first["own_first"] - F.col("start")}
+    later = (
+        lookup(shared, firsts, ["digest"])
+        .where((rank > F.col("first.rank")) | (F.col("start") > F.col("own_first")))
+        .withColumns(origin)
+    )
+    along = Window.partitionBy(*KEY, *origin).orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = later.withColumn("gap", reached < F.col("start"))
+    return (
+        gaps.withColumn("run", F.count_if("gap").over(along))
+        .groupBy(*KEY, *origin, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
+def _with_margins(texts: DataFrame, runs: DataFrame, reach: int) -> DataFrame:
+    """Each run twice: with the ``margin`` of bytes ``before`` its first occurrence, and after."""
+    sides = runs.selectExpr(
+        "*",
+        f"""stack(2, true, greatest(start + shift - {reach}, 0), start + shift,
+            false, end + shift, end + shift + {reach}) AS (before, low, high)""",
+    )
+    wanted = sides.selectExpr("source.*", "low AS start", "high AS end").distinct()
+    margins = with_bytes(texts, wanted).select(
+        F.struct(*KEY).alias("source"),
+        F.col("start").alias("low"),
+        F.col("end").alias("high"),
+        F.col("bytes").alias("margin"),
+    )
+    found = lookup(sides, margins, ["source", "low", "high"])
+    return found.select(*KEY, "start", "end", "before", "margin")
+
+
+def _extended(text: bytes, start: int, end: int, before: bool, margin: bytes) -> tuple[int, int]:
+    """A run's bounds, moved outwards on one side for as long as the text equals the margin."""
+    if before:
+        own = text[max(start - len(margin), 0) : start]
+        return start - len(commonprefix([own[::-1], margin[::-1]])), end
+    return start, end + len(commonprefix([text[end : end + len(margin)], margin]))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, window: int = 96) -> DataFrame:
     """Each row's ``doc_id``, ``n_bytes``, ``n_removed``, removed byte ``spans`` and new ``text``.
 
     A chunk's first occurrence stays: the earliest in the document with the lowest id. Runs of later
-    occurrences go if they reach ``min_bytes``, so common phrases stay too. Chunks average about 45
-    bytes with the default ``window``; the one at either end of a passage is usually left, and words
-    are not split. A long stretch that only repeats a word or a character loses all but its ends.
+    occurrences are extended byte by byte against the first, and go if they then reach
+    ``min_bytes``, so common phrases stay too. Words are not split. A passage is found through any
+    whole chunk in it, or the 32 bytes after a cut. Chunks average about 45 bytes with the default
+    ``window``. A long stretch that only repeats a word or a character loses all but its start.
 
     A null text is empty, and texts of any length are read whole. A null id ranks last. Rows that
     tie on their id, repeated rows among them, do not count against each other, and each gets a
@@ -51,12 +115,7 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, window: int =
         raise ValueError(f"window must be from 32 to {MAX_WINDOW} bytes")
     texts = keyed(docs)
     chunks = store(map_batches(texts, partial(_chunks, window=window), _CHUNKS), "chunks")
-    rank = F.coalesce("doc_id", F.lit(_LAST_ID))
-    repeated = (
-        chunks.groupBy("digest")
-        .agg(F.min(rank).alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    later = lookup(chunks, repeated, ["digest"]).where(F.col("again") | (rank > F.col("first_id")))
-    removed = remove_spans(texts, later, min_bytes, whole_words=True)
+    # No chunk reaches two windows, so a margin of that length spans the one next to a run.
+    marks = _with_margins(texts, store(_runs(chunks), "runs"), 2 * window)
+    removed = remove_spans(texts, marks, min_bytes, whole_words=True, widen=_extended)
     return removed.withColumn("text", F.col("kept").cast("string")).drop("kept")

@@ -1,9 +1,10 @@
 """Fetching and removing byte spans of documents, given as rows of key, ``start`` and ``end``."""
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -59,18 +60,28 @@ def _between_words(text: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def remove_spans(
-    texts: DataFrame, marked: DataFrame, min_bytes: int = 1, whole_words: bool = False
+    texts: DataFrame,
+    marked: DataFrame,
+    min_bytes: int = 1,
+    whole_words: bool = False,
+    widen: Callable[..., tuple[int, int]] | None = None,
 ) -> DataFrame:
     """Each text's ``doc_id``, ``n_bytes``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
 
     Marked spans that overlap or touch form one run. Runs of at least ``min_bytes`` are removed.
+    ``widen`` first gives each mark new bounds, from the text and the mark's columns by name.
     """
 
+    def bounds(text: bytes, marks: pa.ListScalar) -> Iterator[np.ndarray]:
+        if widen:
+            return iter(np.array([widen(text, **mark) for mark in marks.as_py()]).T)
+        return map(np.asarray, marks.values.flatten())
+
     def remove(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches):
             whole, spans, kept = as_bytes(batch["text"]), [], []
             for text, marks in zip(whole, batch["marks"], strict=True):
-                runs = _merged(*map(np.asarray, marks.values.flatten())) if marks.is_valid else []
+                runs = _merged(*bounds(text, marks)) if marks.is_valid else []
                 runs = [(start, end) for start, end in runs if end - start >= min_bytes]
                 if whole_words:
                     runs = [_between_words(text, *run) for run in runs]
@@ -87,5 +98,6 @@ def remove_spans(
                 "kept": kept,
             }
 
-    marks = marked.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("marks"))
+    fields = marked.drop(*KEY).columns if widen else ["start", "end"]
+    marks = marked.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("marks"))
     return map_batches(lookup(texts, store(marks, "marks"), KEY, "left"), remove, _REMOVALS)

@@ -1,6 +1,6 @@
 """Content-defined chunks, and the removal of those seen before."""
 
-from itertools import groupby
+from itertools import accumulate, groupby
 from random import Random
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from crewload.llm import plans, rolling_hash
 from crewload.llm.chunk_dedup import remove_repeated_chunks
 from crewload.llm.rolling_hash import anchor_runs, chunk_bounds, gear_hashes, pieces
+from tests.helpers import tuples
 from tests.llm.corpus import frame, in_order, prose, with_odd_rows, write_corpus
 
 
@@ -70,25 +71,42 @@ def test_later_occurrences_of_passages_go_and_all_else_stays(spark, tmp_path):
         assert row.n_spans == 1 and len(passage.encode()) / 2 < row.n_removed
         assert row.n_bytes - row.n_removed == len(row.text.encode())
         assert words - set(passage.split()) <= set(row.text.split()) < words
-    # The run of one letter keeps its first chunk, of half a window, and its last.
-    rest = [
-        (n, "z" * (48 + 112) if n == 8 else text or "")
-        for n, text in rows
-        if n not in range(130, 160)
-    ]
+    # The run of one letter keeps only its first chunk, of half a window.
+    rest = [(n, "z" * 48 if n == 8 else text or "") for n, text in rows if n not in range(130, 160)]
     assert len(later) == 30
     assert in_order((r.doc_id, r.text) for r in found if r not in later) == in_order(rest)
 
 
+def test_passages_of_short_words_go_whole(spark, tmp_path):
+    draw, words = Random(4), [a + b for a in "bdklmnst" for b in ("a", "e", "io", "un")]
+    passages = [" ".join(draw.choices(words, k=51)) for _ in range(100)]
+    around = [(f"{prose(n, 20)} {n}", f"{n} {prose(f'end {n}', 20)}") for n in range(200)]
+    rows = [(n, f"{head} {passages[n % 100]} {tail}") for n, (head, tail) in enumerate(around)]
+    expected = rows[:100] + [(n, " ".join(around[n])) for n in range(100, 200)]
+    found = remove_repeated_chunks(frame(spark, tmp_path, rows))
+    assert tuples(found, "doc_id", "text") == in_order(expected)
+
+
 def test_removals_are_the_long_runs_of_chunks_that_a_single_reader_has_seen(spark, tmp_path):
     draw, parts = Random(3), [prose(n, 10 + 9 * n) for n in range(12)]
     rows = [(n, " ".join(draw.choices(parts, k=4))) for n in [*range(25), None]]
-    seen, expected = set(), {}
+    seen, expected = {}, {}
     for doc_id, text in rows:
-        marks = []
-        for chunk in chunks(text):
-            marks += [chunk in seen] * len(chunk)
-            seen.add(chunk)
+        data, cut = text.encode(), chunks(text)
+        marks, starts = [False] * len(data), [0, *accumulate(map(len, cut[:-1]))]
+        seeds = [(start, data[start : start + 32]) for start in starts if start + 32 <= len(data)]
+        for start, chunk in sorted({*zip(starts, cut, strict=True), *seeds}):
+            end = start + len(chunk)
+            if chunk in seen:
+                source, first = seen[chunk]
+                for way in (range(start, end + 192), range(start - 1, start - 193, -1)):
+                    for here in way:
+                        there = here - start + first
+                        inside = 0 <= here < len(data) and 0 <= there < len(source)
+                        if not inside or data[here] != source[there]:
+                            break
+                        marks[here] = True
+            seen.setdefault(chunk, (data, start))
         runs = (list(run) for old, run in groupby(range(len(marks)), marks.__getitem__) if old)
         expected[doc_id] = [(run[0], run[-1] + 1) for run in runs if len(run) >= 100]
     for row in remove_repeated_chunks(frame(spark, tmp_path, rows)).collect():
