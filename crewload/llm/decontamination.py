@@ -1,14 +1,16 @@
 """Finding the documents that quote a benchmark.
 
-The benchmark's search tables travel to the texts, so no text is shuffled. A benchmark too large to
-broadcast at once is searched in blocks, with one pass over the corpus for each.
+The benchmark's search tables are built in tasks and travel to the texts, so no text is shuffled. A
+benchmark too large to broadcast at once is searched in blocks, with one corpus pass for each.
 """
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +18,32 @@ from pyspark.sql import functions as F
 from crewload.llm.batches import Batches, as_bytes, keys_of, map_batches, slices
 from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, store, unlisted, whole_row
 from crewload.llm.wu_manber import build_tables, search
-from crewload.operators.skew import lookup
+from crewload.operators.skew import BlockedWindow, lookup, partition_for_growth
 
 # Lower-cases A-Z, and blanks every ASCII character that is no letter or digit.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 _HITS = f"{KEY_SCHEMA}, n_words long, hit_words array<int>, item_ids array<string>"
 _BYTES_PER_ITEM = 200
+_ITEM_GROUPS = 1024
+_PART_BYTES = 1 << 16
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The ids and single-spaced words of the items, in at least one block of bounded size."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    block, size = [], 0
-    for item_id, text in items.where("text IS NOT NULL").toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        if words := b" ".join(bytes(text).translate(_PLAIN).split()):
-            block.append((item_id, words))
-            size += len(words) + _BYTES_PER_ITEM
-    yield block
+def _plain_items(batches: Batches) -> Iterator[dict]:
+    for batch in slices(batches):
+        words = [b" ".join(text.translate(_PLAIN).split()) for text in as_bytes(batch["text"])]
+        yield {"item_id": batch["item_id"], "words": words}
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """The id and single-spaced ``words`` of each item, and its ``block`` of bounded size."""
+    texts = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    plain = map_batches(texts.dropna(subset="text"), _plain_items, "item_id string, words binary")
+    items = store(plain.where(F.length("words") > 0), "items")
+    group = F.pmod(F.xxhash64("item_id", "words"), F.lit(_ITEM_GROUPS))
+    placed = BlockedWindow([], group, ["item_id", "words"]).sum_before(
+        items, F.length("words") + _BYTES_PER_ITEM, "place"
+    )
+    return placed.select("item_id", "words", F.expr(f"place DIV {max(block_bytes, 1)} AS block"))
 
 
 def _tables(block: list[tuple[str | None, bytes]], window: int) -> list[tuple]:
@@ -46,6 +54,30 @@ def _tables(block: list[tuple[str | None, bytes]], window: int) -> list[tuple]:
     return [build_tables(items, length) for length, items in by_length.items()]
 
 
+def _built_tables(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[tuple]:
+    """The item ids and finished tables of at least one block, fetched a block at a time."""
+
+    def build(items: pa.Table) -> pa.Table:
+        item_ids, words = items["item_id"].to_pylist(), items["words"].to_pylist()
+        packed = pickle.dumps((item_ids, _tables(list(zip(item_ids, words, strict=True)), window)))
+        block = items["block"][0].as_py()
+        return pa.Table.from_pylist(
+            [
+                {"block": block, "start": start, "part": packed[start : start + _PART_BYTES]}
+                for start in range(0, len(packed), _PART_BYTES)
+            ]
+        )
+
+    blocks = partition_for_growth(_blocks(benchmark, block_bytes), "block").groupBy("block")
+    built = store(blocks.applyInArrow(build, "block long, start long, part binary"), "tables")
+    numbers = built.where("start = 0").select("block").collect()
+    for (number,) in numbers:
+        parts = built.where(F.col("block") == number).select("start", "part").collect()
+        yield pickle.loads(b"".join(part for _, part in sorted(parts)))
+    if not numbers:
+        yield [], []
+
+
 def _search(batches: Batches, shipped: Broadcast) -> Iterator[dict]:
     item_ids, all_tables = shipped.value
     for batch in slices(batches):
@@ -67,9 +99,8 @@ def _hits(texts: DataFrame, benchmark: DataFrame, window: int, block_bytes: int)
     if not 1 <= window <= 255:
         raise ValueError("window must be from 1 to 255 words")
     passes = []
-    for block in _blocks(benchmark, block_bytes):
-        item_ids = [item_id for item_id, _ in block]
-        shipped = texts.sparkSession.sparkContext.broadcast((item_ids, _tables(block, window)))
+    for tables in _built_tables(benchmark, window, block_bytes):
+        shipped = texts.sparkSession.sparkContext.broadcast(tables)
         passes.append(store(map_batches(texts, partial(_search, shipped=shipped), _HITS), "hits"))
         shipped.destroy()
     return reduce(lambda earlier, later: earlier.union(later), passes)

@@ -4,8 +4,9 @@ from collections import defaultdict
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 
-from crewload.llm import plans, wu_manber
+from crewload.llm import decontamination, plans, wu_manber
 from crewload.llm.decontamination import find_contamination
 from tests.helpers import tuples
 from tests.llm.corpus import (
@@ -74,6 +75,16 @@ def test_a_benchmark_in_several_blocks_or_without_items(spark, tmp_path, items):
     assert tuples(found) == in_order(by_lookup(ROWS, items))
 
 
+def test_search_tables_are_built_in_tasks(spark, tmp_path, monkeypatch):
+    def in_a_task(items, length):
+        assert TaskContext.get() is not None
+        return wu_manber.build_tables(items, length)
+
+    monkeypatch.setattr(decontamination, "build_tables", in_a_task)
+    docs, benchmark = frame(spark, tmp_path, ROWS), frame(spark, tmp_path, ITEMS, "benchmark")
+    assert tuples(find_contamination(docs, benchmark)) == in_order(by_lookup(ROWS, ITEMS))
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 6, 10])
 @pytest.mark.parametrize("collisions", [False, True])
 def test_no_skip_passes_an_occurrence_and_no_collision_makes_one(monkeypatch, length, collisions):
