@@ -60,6 +60,11 @@ def lookup(
     return rows.join(keyed, F.expr(same_key), how).drop("_key", "_salt", "_copy")
 
 
+def fits_broadcast(count: int) -> bool:
+    """Whether a narrow table of ``count`` rows is short enough to send to every executor."""
+    return count <= _MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is short; else joins shuffle it.
 
@@ -67,7 +72,7 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     only after it had shuffled the large side.
     """
     count = keys.count() if count is None else count
-    return F.broadcast(keys) if count <= _MAX_BROADCAST_ROWS else keys
+    return F.broadcast(keys) if fits_broadcast(count) else keys
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
