@@ -26,17 +26,27 @@ _LAST_ID = 2**63 - 1
 _SEED_BYTES = 32
 
 
+def _cut(data: bytes, offsets: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The text, start, end and digest of every chunk and seed, ordered by start."""
+    row, start, end = chunk_bounds(data, offsets, window)
+    seeded = (start + _SEED_BYTES <= offsets[row + 1]) & (start + _SEED_BYTES != end)
+    end = np.append(end, start[seeded] + _SEED_BYTES)
+    row, start = np.append(row, row[seeded]), np.append(start, start[seeded])
+    by_place = np.argsort(start, kind="stable")
+    row, start, end = row[by_place], start[by_place], end[by_place]
+    return row, start, end, digests(pieces(data, start, end))
+
+
+def _digests(batches: Batches, window: int) -> Iterator[dict]:
+    for batch in slices(batches):
+        yield {"digest": _cut(*concatenated(batch["text"]), window)[-1]}
+
+
 def _chunks(batches: Batches, window: int) -> Iterator[dict]:
     """Every chunk and seed, with the start of the first equal one in its text as ``own_first``."""
     for batch in slices(batches):
         data, offsets = concatenated(batch["text"])
-        row, start, end = chunk_bounds(data, offsets, window)
-        seeded = (start + _SEED_BYTES <= offsets[row + 1]) & (start + _SEED_BYTES != end)
-        end = np.append(end, start[seeded] + _SEED_BYTES)
-        row, start = np.append(row, row[seeded]), np.append(start, start[seeded])
-        by_place = np.argsort(start, kind="stable")
-        row, start, end = row[by_place], start[by_place], end[by_place]
-        digest = digests(pieces(data, start, end))
+        row, start, end, digest = _cut(data, offsets, window)
         order = np.argsort(digest, kind="stable")
         again = np.zeros(len(order), bool)
         again[order[1:]] = (np.diff(digest[order]) == 0) & (np.diff(row[order]) == 0)
@@ -47,12 +57,22 @@ def _chunks(batches: Batches, window: int) -> Iterator[dict]:
         yield keys_of(batch, row) | places | found
 
 
-def _runs(chunks: DataFrame) -> DataFrame:
+def _shared_chunks(texts: DataFrame, window: int) -> DataFrame:
+    """The :func:`_chunks` whose digest occurs twice or more.
+
+    A table of all chunks would be as large as the corpus, and cost more to write than cutting the
+    texts twice does. So a first pass counts bare digests, and a second finds their places.
+    """
+    counts = map_batches(texts, partial(_digests, window=window), "digest long").groupBy("digest")
+    repeated = store(counts.count().where("count > 1").drop("count"), "repeated-digests")
+    chunks = map_batches(texts, partial(_chunks, window=window), _CHUNKS)
+    return store(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
+
+
+def _runs(shared: DataFrame) -> DataFrame:
     """Adjacent chunks whose first occurrences are adjacent too, ``shift`` away in ``source``."""
     rank = F.coalesce("doc_id", F.lit(_LAST_ID))
     place = F.struct(rank.alias("rank"), F.struct(*KEY).alias("key"), "own_first")
-    repeated = chunks.groupBy("digest").count().where("count > 1")
-    shared = store(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
     firsts = shared.groupBy("digest").agg(F.min(place).alias("first"))
     first = F.when(rank > F.col("first.rank"), F.col("first")).otherwise(place)
     origin = {"source": first["key"], "shift": first["own_first"] - F.col("start")}
@@ -114,8 +134,8 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, window: int =
     if not 32 <= window <= MAX_WINDOW:
         raise ValueError(f"window must be from 32 to {MAX_WINDOW} bytes")
     texts = keyed(docs)
-    chunks = store(map_batches(texts, partial(_chunks, window=window), _CHUNKS), "chunks")
+    runs = store(_runs(_shared_chunks(texts, window)), "runs")
     # No chunk reaches two windows, so a margin of that length spans the one next to a run.
-    marks = _with_margins(texts, store(_runs(chunks), "runs"), 2 * window)
+    marks = _with_margins(texts, runs, 2 * window)
     removed = remove_spans(texts, marks, min_bytes, whole_words=True, widen=_extended)
     return removed.withColumn("text", F.col("kept").cast("string")).drop("kept")

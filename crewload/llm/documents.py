@@ -1,11 +1,12 @@
 """Addressing the rows of a corpus, and storing what is found out about them."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import broadcast_if_few, lookup
+from crewload.operators.skew import fits_broadcast, lookup
 from crewload.session import materialize
 
 # Ids may be null or repeated, so findings return to their rows by id and text together. Unlike a
@@ -15,6 +16,10 @@ KEY_SCHEMA = "doc_id long, text_hash long"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# About one row in 200 passes such a filter by chance. The limit bounds what is broadcast.
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def keyed(docs: DataFrame, *more: Column) -> DataFrame:
     """The ``KEY`` and the ``text`` of every row, a null text as empty, followed by ``more``."""
@@ -28,14 +33,54 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+class _Sifted(NamedTuple):
+    """Rows divided where they lie. Unless the division is ``exact``, some ``passed`` by chance."""
+
+    passed: DataFrame
+    rest: DataFrame
+    exact: bool
+
+
+def _sift(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> _Sifted:
+    """Let all ``rows`` pass whose key is in ``stored``, and few others, without shuffling any.
+
+    Keys too many to broadcast go into a Bloom filter of bounded size, in which each sets a few
+    bits of one word. A filter that is too small for its keys only lets more rows pass.
+    """
+    keys = stored.select(*key)
+    count = keys.count()
+    if fits_broadcast(count):
+        sides = (lookup(rows, F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
+        return _Sifted(*sides, exact=True)
+    hashed = f"xxhash64({', '.join(key)})"
+    words = min(count // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {n} & 63))" for n in (0, 6, 12, 18)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    sides = (probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+    return _Sifted(*sides, exact=False)
+
+
 def listed(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The ``rows`` whose key is in the table ``stored``."""
-    return lookup(rows, broadcast_if_few(stored.select(*key)), key, "left_semi")
+    """The ``rows`` whose key is in ``stored``, a table with one row per key, with its columns.
+
+    Little more than these rows is shuffled.
+    """
+    return lookup(_sift(rows, stored, key).passed, stored, key)
 
 
 def unlisted(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The ``rows`` whose key is not in the table ``stored``."""
-    return lookup(rows, broadcast_if_few(stored.select(*key)), key, "left_anti")
+    """The ``rows`` whose key is not in the table ``stored``. Hardly any of them is shuffled."""
+    passed, rest, exact = _sift(rows, stored, key)
+    return rest if exact else rest.union(lookup(passed, stored.select(*key), key, "left_anti"))
+
+
+def with_findings(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """All ``rows``: those :func:`listed`, and the others, which stay where they lie, with nulls."""
+    passed, rest, _ = _sift(rows, stored, key)
+    return lookup(passed, stored, key, "left").unionByName(rest, allowMissingColumns=True)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

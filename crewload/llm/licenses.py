@@ -98,7 +98,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) ->
     found, wanted = F.concat_ws(" ", "found"), F.concat_ws(" ", "words")
     distance = F.levenshtein(found, wanted) / F.greatest(F.length(found), F.length(wanted))
     return (
-        lookup(listed(texts, candidates), candidates, KEY)
+        listed(texts, candidates)
         .select(*KEY, F.inline(let(_words(), with_found_words)))
         .join(F.broadcast(templates), "notice")
         .withColumns({"end": F.col("start") + F.size("found"), "similarity": 1 - distance})

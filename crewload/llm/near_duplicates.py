@@ -189,6 +189,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     )
     surplus = store(keys.where("follows OR count > 1"), "duplicates")
     rows = keyed(docs, whole_row()).drop("text")
-    repeated_leaders = listed(rows, surplus.where("NOT follows"))
+    repeated_leaders = listed(rows, surplus.where("NOT follows").select(*KEY))
     once = first_per(repeated_leaders, KEY, [F.xxhash64(F.to_json("row"))])
     return unlisted(rows, surplus).union(once).select("row.*")

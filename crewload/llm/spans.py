@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from crewload.llm.batches import Batches, as_bytes, map_batches, slices
-from crewload.llm.documents import KEY, listed, store
+from crewload.llm.documents import KEY, listed, store, with_findings
 from crewload.llm.expressions import let
-from crewload.operators.skew import lookup
 
 _REMOVALS = (
     "doc_id long, n_bytes long, n_removed long, "
@@ -37,7 +36,7 @@ def with_bytes(texts: DataFrame, spans: DataFrame) -> DataFrame:
         return span.withField("bytes", piece)
 
     filled = let(F.col("text").cast("binary"), lambda d: F.transform("spans", lambda s: cut(d, s)))
-    found = lookup(listed(texts, wanted), wanted, KEY).select(*KEY, F.inline(filled))
+    found = listed(texts, wanted).select(*KEY, F.inline(filled))
     # Repeated rows share a key, and each of them has answered.
     return found.distinct()
 
@@ -100,4 +99,4 @@ def remove_spans(
 
     fields = marked.drop(*KEY).columns if widen else ["start", "end"]
     marks = marked.groupBy(*KEY).agg(F.collect_set(F.struct(*fields)).alias("marks"))
-    return map_batches(lookup(texts, store(marks, "marks"), KEY, "left"), remove, _REMOVALS)
+    return map_batches(with_findings(texts, store(marks, "marks")), remove, _REMOVALS)

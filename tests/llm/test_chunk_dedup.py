@@ -4,13 +4,14 @@ from itertools import accumulate, groupby
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from crewload.llm import plans, rolling_hash
 from crewload.llm.chunk_dedup import remove_repeated_chunks
 from crewload.llm.rolling_hash import anchor_runs, chunk_bounds, gear_hashes, pieces
 from tests.helpers import tuples
-from tests.llm.corpus import frame, in_order, prose, with_odd_rows, write_corpus
+from tests.llm.corpus import frame, in_order, prose, windows, with_odd_rows, write_corpus
 
 
 def chunks(text: str) -> list[bytes]:
@@ -113,3 +114,27 @@ def test_removals_are_the_long_runs_of_chunks_that_a_single_reader_has_seen(spar
         for (start, end), (first, last) in zip(row.spans, expected.pop(row.doc_id), strict=True):
             assert 0 <= start - first < 16 and 0 <= last - end < 16
     assert not expected
+
+
+def bytes_seen_before(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """Per text, which bytes lie in a string of ``length`` that has also started earlier."""
+    seen, marks = set(), [np.zeros(len(text), bool) for text in texts]
+    for text, mark in zip(texts, marks, strict=True):
+        for start, string in enumerate(windows(text, length)):
+            if string in seen:
+                mark[start : start + length] = True
+            seen.add(string)
+    return marks
+
+
+def test_nearly_all_that_an_exact_search_finds_repeated_goes_and_little_else(spark, larger_dir):
+    docs = pq.read_table(f"{larger_dir}/documents.parquet").sort_by("doc_id")
+    texts = [(text or "").encode() for text in docs["text"].to_pylist()]
+    gone = [np.zeros(len(text), bool) for text in texts]
+    found = remove_repeated_chunks(plans.read_corpus(spark, larger_dir)).orderBy("doc_id")
+    for mark, row in zip(gone, found.collect(), strict=True):
+        for start, end in row.spans:
+            mark[start:end] = True
+    removed, repeated = np.concatenate(gone), np.concatenate(bytes_seen_before(texts, 100))
+    assert repeated.sum() > 100_000
+    assert removed[repeated].mean() >= 0.98 and repeated[removed].mean() >= 0.98
