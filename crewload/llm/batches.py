@@ -13,6 +13,9 @@ from crewload.llm.documents import KEY
 
 Batches = Iterator[pa.RecordBatch]
 
+# For ``bytes.translate``: lower-cases A-Z, and blanks all ASCII but letters and digits.
+PLAIN_BYTES = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+
 _SLICE_BYTES = 1 << 19
 _SLICE_ROWS = 1000
 
@@ -28,12 +31,12 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[dict]], ddl:
     return rows.mapInArrow(run, schema)
 
 
-def slices(batches: Batches, column: str = "text") -> Batches:
-    """The same rows in slices of half a megabyte plus one row; ``column`` has texts or sizes."""
+def slices(batches: Batches, column: str = "text", max_bytes: int = _SLICE_BYTES) -> Batches:
+    """The same rows in slices of up to half a megabyte and a row; ``column`` has texts or sizes."""
     for batch in batches:
         sizes = batch[column]
         lengths = np.asarray(sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes))
-        numbers = (np.cumsum(lengths) - lengths) // _SLICE_BYTES
+        numbers = (np.cumsum(lengths) - lengths) // min(max_bytes, _SLICE_BYTES)
         _, firsts, counts = np.unique(numbers, return_index=True, return_counts=True)
         yield from map(batch.slice, firsts, counts)
 
@@ -66,3 +69,9 @@ def concatenated(texts: pa.Array) -> tuple[bytes, np.ndarray]:
 def keys_of(batch: pa.RecordBatch, rows: np.ndarray | None = None) -> dict[str, pa.Array]:
     """The document keys of all of a batch's rows, or of those with the given numbers."""
     return {name: batch[name] if rows is None else batch[name].take(rows) for name in KEY}
+
+
+def ranges(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For runs of ``size`` numbers from ``first`` on: which run each is in, and the number."""
+    run = np.repeat(np.arange(len(size)), size)
+    return run, np.arange(len(run)) + (first - np.cumsum(size) + size)[run]

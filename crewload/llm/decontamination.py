@@ -15,13 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewload.llm.batches import Batches, as_bytes, keys_of, map_batches, slices
+from crewload.llm.batches import PLAIN_BYTES, Batches, as_bytes, keys_of, map_batches, slices
 from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, store, unlisted, whole_row
 from crewload.llm.wu_manber import build_tables, search
 from crewload.operators.skew import BlockedWindow, lookup, partition_for_growth
 
-# Lower-cases A-Z, and blanks every ASCII character that is no letter or digit.
-_PLAIN = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
 _HITS = f"{KEY_SCHEMA}, n_words long, hit_words array<int>, item_ids array<string>"
 _BYTES_PER_ITEM = 200
 _ITEM_GROUPS = 1024
@@ -30,8 +28,8 @@ _PART_BYTES = 1 << 16
 
 def _plain_items(batches: Batches) -> Iterator[dict]:
     for batch in slices(batches):
-        words = [b" ".join(text.translate(_PLAIN).split()) for text in as_bytes(batch["text"])]
-        yield {"item_id": batch["item_id"], "words": words}
+        words = (text.translate(PLAIN_BYTES).split() for text in as_bytes(batch["text"]))
+        yield {"item_id": batch["item_id"], "words": [b" ".join(own) for own in words]}
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
@@ -83,7 +81,7 @@ def _search(batches: Batches, shipped: Broadcast) -> Iterator[dict]:
     for batch in slices(batches):
         found = {"n_words": [], "hit_words": [], "item_ids": []}
         for text in as_bytes(batch["text"]):
-            words, hit, items = text.translate(_PLAIN).split(), set(), set()
+            words, hit, items = text.translate(PLAIN_BYTES).split(), set(), set()
             for tables in all_tables:
                 for places, number in search(words, tables):
                     hit.update(places)

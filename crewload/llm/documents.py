@@ -1,12 +1,11 @@
 """Addressing the rows of a corpus, and storing what is found out about them."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import fits_broadcast, lookup
+from crewload.operators.skew import first_per, fits_broadcast, lookup
 from crewload.session import materialize
 
 # Ids may be null or repeated, so findings return to their rows by id and text together. Unlike a
@@ -33,53 +32,55 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
-class _Sifted(NamedTuple):
-    """Rows divided where they lie. Unless the division is ``exact``, some ``passed`` by chance."""
+def lowest_id_first() -> Column:
+    """The ``KEY`` as a struct that sorts by id, null last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
 
-    passed: DataFrame
-    rest: DataFrame
-    exact: bool
 
+def _sift(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` whose key may be in ``stored``, and those whose key is not, with no shuffle.
 
-def _sift(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> _Sifted:
-    """Let all ``rows`` pass whose key is in ``stored``, and few others, without shuffling any.
-
-    Keys too many to broadcast go into a Bloom filter of bounded size, in which each sets a few
-    bits of one word. A filter that is too small for its keys only lets more rows pass.
+    The keys go into a Bloom filter of bounded size, in which each sets four bits of one word. A
+    filter that is too small for its keys only lets more rows pass.
     """
-    keys = stored.select(*key)
-    count = keys.count()
-    if fits_broadcast(count):
-        sides = (lookup(rows, F.broadcast(keys), key, how) for how in ("left_semi", "left_anti"))
-        return _Sifted(*sides, exact=True)
     hashed = f"xxhash64({', '.join(key)})"
-    words = min(count // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    words = min(stored.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
     word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
     bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {n} & 63))" for n in (0, 6, 12, 18)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    sides = (probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
-    return _Sifted(*sides, exact=False)
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
 
-def listed(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The ``rows`` whose key is in ``stored``, a table with one row per key, with its columns.
+def listed(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY, once: bool = False
+) -> DataFrame:
+    """The ``rows`` whose key is in the table ``stored``, with its columns. Few others move.
 
-    Little more than these rows is shuffled.
+    With ``once``, only one row of each key is taken, in the shuffle that the join needs anyway.
     """
-    return lookup(_sift(rows, stored, key).passed, stored, key)
+    passed = _sift(rows, stored, key)[0]
+    if not once:
+        return lookup(passed, stored, key)
+    whole_key = F.struct(*key).alias("_key")
+    place = F.row_number().over(Window.partitionBy("_key").orderBy(*key))
+    firsts = passed.select(whole_key, "*").withColumn("_place", place).where("_place = 1")
+    return firsts.join(stored.select(whole_key, "*").drop(*key), "_key").drop("_key", "_place")
 
 
 def unlisted(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """The ``rows`` whose key is not in the table ``stored``. Hardly any of them is shuffled."""
-    passed, rest, exact = _sift(rows, stored, key)
-    return rest if exact else rest.union(lookup(passed, stored.select(*key), key, "left_anti"))
+    """The ``rows`` whose key is not in the table ``stored``. Few of them move, if any."""
+    keys = stored.select(*key)
+    if fits_broadcast(keys.count()):
+        return lookup(rows, F.broadcast(keys), key, "left_anti")
+    passed, rest = _sift(rows, keys, key)
+    return rest.union(lookup(passed, keys, key, "left_anti"))
 
 
 def with_findings(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
-    """All ``rows``: those :func:`listed`, and the others, which stay where they lie, with nulls."""
-    passed, rest, _ = _sift(rows, stored, key)
+    """All ``rows``: those :func:`listed`, and with nulls the others, which stay where they lie."""
+    passed, rest = _sift(rows, stored, key)
     return lookup(passed, stored, key, "left").unionByName(rest, allowMissingColumns=True)
 
 
@@ -96,3 +97,19 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
+
+
+def keep_leaders(docs: DataFrame, grouped: DataFrame) -> DataFrame:
+    """One row of ``docs`` per group. ``grouped`` has each row's key, and its ``leader``'s or null.
+
+    Of a leader's repeated rows, that with the lowest hash stays.
+    """
+    follows = ~F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) | (
+        F.col("text_hash") != F.col("leader.text_hash")
+    )
+    keys = grouped.where("leader IS NOT NULL").groupBy(*KEY, follows.alias("follows")).count()
+    surplus = store(keys.where("follows OR count > 1"), "duplicates")
+    rows = keyed(docs, whole_row()).drop("text")
+    repeated_leaders = listed(rows, surplus.where("NOT follows").select(*KEY))
+    once = first_per(repeated_leaders, KEY, [F.xxhash64(F.to_json("row"))])
+    return unlisted(rows, surplus).union(once).select("row.*")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from crewload.llm.batches import Batches, as_bytes, keys_of, map_batches, slices
-from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, listed, store, unlisted, whole_row
+from crewload.llm.documents import KEY, KEY_SCHEMA, keep_leaders, keyed, listed, lowest_id_first, store
 from crewload.llm.set_join import similar_set_groups, similar_set_links
 from crewload.llm.spans import digests
-from crewload.operators.skew import broadcast_if_few, first_per, hot_keys, lookup
+from crewload.operators.skew import hot_keys, lookup
 
 _MULTIPLIER = 0x2545F4914F6CDD1D
 # A sample holds one shingle in this many more than a single common one would need.
@@ -79,12 +79,11 @@ def _suspects(samples: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.count("*").alias("own"))
     )
-    by_id = F.struct(F.isnull("doc_id").alias("unnamed"), *KEY)
     return (
         samples.join(own, "node", "left")
         .where("size > 0 AND coalesce(own, 0) <= max_own")
         .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.min(by_id).alias("first"))
+        .agg(F.min("node").alias("node"), F.min(lowest_id_first()).alias("first"))
     )
 
 
@@ -97,9 +96,9 @@ def _screen(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataF
     # The numbers are stored at once, so a task that is run again cannot change them.
     samples = store(sampled.withColumn("node", F.monotonically_increasing_id()), "samples")
     suspects = store(_suspects(samples), "suspects")
-    wanted = lookup(texts, broadcast_if_few(suspects.select("node", "first.*")), KEY)
+    wanted = listed(texts, suspects.select("node", "first.*"), once=True)
     sets = map_batches(
-        wanted.select("node", "text").distinct(),
+        wanted.select("node", "text"),
         partial(_sets, width=width),
         "node long, size long, elements array<long>",
     )
@@ -178,17 +177,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     The lowest id stays, null last. Ties go to the lower hash of the text, then of the whole row.
     """
-    follows = ~F.col("doc_id").eqNullSafe(F.col("leader.doc_id")) | (
-        F.col("text_hash") != F.col("leader.text_hash")
-    )
-    keys = (
-        _with_leaders(docs, width, percent, None)
-        .where("leader IS NOT NULL")
-        .groupBy(*KEY, follows.alias("follows"))
-        .count()
-    )
-    surplus = store(keys.where("follows OR count > 1"), "duplicates")
-    rows = keyed(docs, whole_row()).drop("text")
-    repeated_leaders = listed(rows, surplus.where("NOT follows").select(*KEY))
-    once = first_per(repeated_leaders, KEY, [F.xxhash64(F.to_json("row"))])
-    return unlisted(rows, surplus).union(once).select("row.*")
+    return keep_leaders(docs, _with_leaders(docs, width, percent, None))

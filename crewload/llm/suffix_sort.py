@@ -8,6 +8,8 @@ advances all groups together, so the work is done by NumPy.
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from crewload.llm.batches import ranges
+
 SHALLOW_BYTES = 32
 # Quicksort carries on below the shallow depth until a group is this small.
 MAX_TRIE_SUFFIXES = 32
@@ -15,12 +17,6 @@ MAX_TRIE_SUFFIXES = 32
 _KEY_BYTES = 8
 
 
-def _members(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The group and the slot of every member of groups that take ``size`` slots from ``first``."""
-    group = np.repeat(np.arange(len(size)), size)
-    return group, np.arange(len(group)) + (first - np.cumsum(size) + size)[group]
-
-
 def _blind_trie_paths(windows: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Build a binary blind trie per group, and return each suffix's path as a sortable number.
 
@@ -76,14 +72,14 @@ def sort_suffixes(
     agreed, deep, pivots = np.zeros_like(size), [], np.random.default_rng(0)
     while True:
         equal = (size > 1) & (agreed >= depth)
-        tied[_members(first[equal] + 1, size[equal] - 1)[1]] = True
+        tied[ranges(first[equal] + 1, size[equal] - 1)[1]] = True
         unsorted = (size > 1) & ~equal
         for_trie = unsorted & (agreed >= SHALLOW_BYTES) & (size <= MAX_TRIE_SUFFIXES)
         deep.append((first[for_trie], size[for_trie]))
         first, size, agreed = (column[unsorted & ~for_trie] for column in (first, size, agreed))
         if not len(size):
             break
-        group, slot = _members(first, size)
+        group, slot = ranges(first, size)
         suffix = order[slot]
         key = keys_at[starts[suffix] + np.minimum(agreed, depth - _KEY_BYTES)[group]]
         pivot = key[np.cumsum(size) - size + pivots.integers(size)][group]
@@ -93,7 +89,7 @@ def sort_suffixes(
         first = (first[:, None] + np.cumsum(sizes, axis=1) - sizes).ravel()
         size, agreed = sizes.ravel(), (agreed[:, None] + [0, _KEY_BYTES, 0]).ravel()
     first, size = map(np.concatenate, zip(*deep, strict=True))
-    group, slot = _members(first, size)
+    group, slot = ranges(first, size)
     windows = sliding_window_view(np.frombuffer(data, np.uint8), depth)
     place = group << MAX_TRIE_SUFFIXES | _blind_trie_paths(windows, starts[order[slot]], size)
     walk = np.argsort(place, kind="stable")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 CLASHING = (
     *("text_hash", "row", "words", "spans", "start", "count", "host", "site", "secrets", "rules"),
     *("ids", "node", "size", "kept", "label", "part", "pieces", "verdict", "_key", "a.b"),
+    *("term", "terms", "score", "query", "vector", "code", "error", "fingerprint", "mask", "_word"),
 )
 COLUMNS = {
     "documents": {
@@ -25,6 +26,7 @@ COLUMNS = {
         "n_chars": pa.int64(),
     },
     "benchmark": {"item_id": pa.int64(), "text": pa.string()},
+    "embeddings": {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()},
     "pages": {"page_id": pa.int64(), "url": pa.string()},
     "conversations": {
         "conv_id": pa.int64(),
@@ -81,8 +83,9 @@ def write_corpus(folder: Path, **tables: list[tuple]) -> str:
             column: pa.array([row[place] if place < len(row) else None for row in rows], kind)
             for place, (column, kind) in enumerate(COLUMNS[name].items())
         }
-        further = {column: pa.array([column] * len(rows), pa.string()) for column in CLASHING}
-        whole = pa.table(columns | further)
+        for column in CLASHING:
+            columns.setdefault(column, pa.array([column] * len(rows), pa.string()))
+        whole = pa.table(columns)
         (folder / f"{name}.parquet").mkdir(parents=True)
         for part in range(3):
             share = whole.take(pa.array(range(part, len(rows), 3), pa.int64()))
