@@ -5,6 +5,7 @@ them, by which two runs can be compared cheaply.
 """
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from crewload.llm.decontamination import find_contamination
 from crewload.llm.licenses import find_licenses
 from crewload.llm.near_duplicates import group_near_duplicates
 from crewload.llm.quality import judge_documents
+from crewload.llm.search import build_index, rank_documents
 from crewload.llm.secrets import BASE_RULES, find_secrets
+from crewload.llm.simhash import group_by_simhash
 from crewload.llm.suffix_dedup import remove_repeated_strings
 from crewload.llm.tokenization import encode_documents
 from crewload.llm.url_filter import (
@@ -25,6 +28,7 @@ from crewload.llm.url_filter import (
     label_by_rules,
     train_url_model,
 )
+from crewload.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 from crewload.sources.tables import table_path
 
 URL_RULES = (
@@ -169,3 +173,29 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(notices).alias("labels"),
         F.coalesce(F.array_max(notices["similarity"]), F.lit(0.0)).alias("score"),
     )
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    index = build_index(read_corpus(spark, data_dir))
+    return rank_documents(index, read_corpus(spark, data_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of 16 bytes, with what that loses for it and for its label."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    books = train_codebooks(embeddings)
+    written = ",".join(map(str, books.entries.ravel().tolist()))
+    return with_label_errors(encode_vectors(embeddings, books, "label")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(written.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the group of those that nearly share it."""
+    written = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return group_by_simhash(read_corpus(spark, data_dir)).withColumn("fingerprint", written)

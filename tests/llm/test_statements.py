@@ -12,6 +12,8 @@ STATED = [
     plans.near_duplicate_groups,
     plans.quality_verdicts,
     plans.benchmark_overlap,
+    plans.ranked_search,
+    plans.vector_codes,
 ]
 
 
