@@ -4,10 +4,11 @@ A hand-over moves the days that someone would work on a booking in one period to
 has the job title it asks for and works on these days. Moves are made only in sets that bring
 someone to exactly a full week. No taker ends up overbooked and no giver underbooked.
 
-The best choice is a bin packing problem, so the choice is greedy. Single moves that complete both
-weeks are matched first, over all rows. The rest trade in circles of one job title. Then a sweep
-lets every kind of week that is left in a period meet every other, and the period is dealt anew
-until its sweep has nothing more to complete. Pairs of people are never listed.
+The best choice is a bin packing problem, so the choice is greedy, in passes that go on until one
+completes no week. People whose weeks are alike can stand in for each other, and so can equal
+offers. A pass therefore counts each kind, matches the counts per period and job title, and finds
+the people by their rank within their kind. Bookings are named once, at the end, by rank too. Pairs
+of people are never listed, and nothing depends on how the work is divided.
 """
 
 from collections.abc import Sequence
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
 
 from crewload.analytics import trading
 from crewload.functions.dates import WORKWEEK
 from crewload.functions.hours import to_hours
-from crewload.operators.skew import BlockedWindow, first_per, lookup, partition_for_growth
+from crewload.operators.skew import BlockedWindow, lookup
 from crewload.operators.staffing import Staffing
 from crewload.operators.supply import with_profile
 from crewload.operators.utilization import weekly_totals, worked_bookings
@@ -33,19 +34,16 @@ from crewload.session import materialize
 cloudpickle.register_pickle_by_value(trading)
 
 _WEEK = ["acc", "period"]
-_OFFER = ["period", "alloc_row_id", "first_day"]
 _TITLE = ["period", "job_title"]
-_SHAPE = [*_TITLE, "first_day", "days", "ticks"]
-_WORKED = "slice(weights, first_day + 1, days)"
-_WEIGHT = f"aggregate({_WORKED}, 0L, (sum, day) -> sum + day)"
-_MOVES = """period int, alloc_row_id bigint, first_day int, from_acc string, to_acc string,
-    given bigint, taken bigint, all_met boolean"""
+_SHAPE = ["job_title", "first_day", "days", "ticks"]
+# An owner's offers that agree in these columns are interchangeable.
+_HOLDING = [*_WEEK, *_SHAPE, "size"]
+_GRADES = "array<struct<place:int,grade:bigint,count:bigint>>"
+_QUOTAS = "kind bigint, first bigint, count bigint, source bigint, start bigint, taken bigint"
 
-# A pooled account takes several seats, each with about this many offers and a share of its excess.
-_OFFERS_PER_SEAT = 50
-# A sweep seats this many equal weeks even where fewer would do, so that fewer sweeps are needed.
-_MIN_STAND_INS = 200
-_RANK_BLOCKS = 64
+# These spread a kind's rows over tasks, and have no bearing on the moves.
+_RANK_BLOCK_BITS = 8
+_RANKS_PER_BUCKET = 32
 
 
 def _day_of_period(staffing: Staffing, day: str) -> Column:
@@ -79,7 +77,7 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
             "days": F.datediff("last_date", "first_date") + 1,
         }
     )
-    size = f"ticks * {_WEIGHT}"
+    size = "ticks * aggregate(slice(weights, first_day + 1, days), 0L, (sum, day) -> sum + day)"
     return (
         lookup(pieces, balances.where("excess > 0"), _WEEK)
         .withColumns({"size": F.expr(size), "job_title": F.coalesce("role", "job_title")})
@@ -88,184 +86,131 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each account's ``rank`` within its key, in an order that differs from key to key."""
-    draw = F.xxhash64("acc", *keys)
-    return BlockedWindow(keys, F.pmod(draw, F.lit(_RANK_BLOCKS)), [draw, "acc"]).rank(weeks)
+def _ranked(rows: DataFrame, keys: Sequence[str], by: str, count: Column, name: str) -> DataFrame:
+    """Add the summed ``count`` of a key's earlier rows, in the order of a hash of ``by``."""
+    draw = F.xxhash64(by)
+    block = F.shiftright(draw, 64 - _RANK_BLOCK_BITS)
+    return BlockedWindow(keys, block, [draw, by]).sum_before(rows, count, name)
 
 
-def _exact_fits(balances: DataFrame, offers: DataFrame) -> DataFrame:
-    """Single moves that complete the weeks of both giver and taker, until no such pair is left.
+def _in_run(ranks: DataFrame, runs: DataFrame) -> DataFrame:
+    """Join each ``rank`` to the runs of its ``kind``, ``count`` from ``first`` on, that hold it."""
+    first, last = (f"({end}) DIV {_RANKS_PER_BUCKET}" for end in ("first", "first + count - 1"))
+    spread = runs.withColumn("bucket", F.expr(f"explode(sequence({first}, {last}))"))
+    bucketed = ranks.withColumn("bucket", F.expr(f"rank DIV {_RANKS_PER_BUCKET}"))
+    return bucketed.join(spread, ["kind", "bucket"]).where("rank >= first AND rank < first + count")
 
-    Both sides are ranked under each shape of booking that would complete them, and equal ranks
-    pair up. Whoever gets several partners keeps one, and the others are ranked again.
-    """
-    reliefs = (
-        lookup(offers, balances.select(*_WEEK, "excess"), _WEEK)
-        .where("size = excess")
-        .groupBy(*_SHAPE, "acc", "excess")
-        .agg(F.min("alloc_row_id").alias("alloc_row_id"))
-    )
-    spans = (
-        F.struct(F.lit(first).alias("first_day"), F.lit(days).alias("days"))
+
+def _placeable(holdings: DataFrame, takers: DataFrame) -> DataFrame:
+    """The holdings for which at least one taker has the title, the days and the room."""
+
+    def most_ticks(first: int, stop: int) -> Column:
+        weights = [f"weights[{day}]" for day in range(first, stop)]
+        worked = " AND ".join(f"{weight} > 0" for weight in weights)
+        return F.expr(f"max(IF({worked}, -excess DIV ({' + '.join(weights)}), 0))")
+
+    by_days = (
+        F.array(*(most_ticks(first, stop) for stop in range(first + 1, WORKWEEK + 1)))
         for first in range(WORKWEEK)
-        for days in range(1, WORKWEEK - first + 1)
-    )
-    rooms = (
-        balances.where("excess < 0")
-        .select("*", F.inline(F.array(*spans)))
-        .where(f"array_min({_WORKED}) > 0 AND try_mod(excess, {_WEIGHT}) = 0")
-        .withColumn("ticks", F.expr(f"-excess DIV greatest({_WEIGHT}, 1)"))
-        .select(*_SHAPE, "acc", "excess")
     )
-    wanted = lookup(rooms, reliefs.select(*_SHAPE).distinct(), _SHAPE, "left_semi")
-    both = reliefs.unionByName(wanted, allowMissingColumns=True)
-    sides, found = both.withColumn("gives", F.col("excess") > 0), []
-    while True:
-        sides = materialize(sides, "sides")
-        pairs = (
-            _ranked(sides, [*_SHAPE, "gives"])
-            .groupBy(*_SHAPE, "rank")
-            .agg(
-                F.max("alloc_row_id").alias("alloc_row_id"),
-                F.max_by("acc", "excess").alias("from_acc"),
-                F.min_by("acc", "excess").alias("to_acc"),
-                F.max("excess").alias("given"),
-                (-F.min("excess")).alias("taken"),
-            )
-            .where("given > 0 AND taken > 0")
-            .select(*_OFFER, "from_acc", "to_acc", "given", "taken")
-        )
-        for person in ("from_acc", "to_acc"):
-            pairs = first_per(pairs, [person, "period"], _OFFER)
-        found.append(materialize(pairs, "handovers"))
-        if found[-1].isEmpty():
-            return reduce(DataFrame.union, found)
-        matched = found[-1].selectExpr("period", "stack(2, from_acc, to_acc) AS acc")
-        sides = sides.join(matched, _WEEK, "left_anti")
-
-
-def _still_open(balances: DataFrame, offers: DataFrame) -> DataFrame:
-    """The offers that their owner can still spare and that fit the title's largest ``room``."""
-    rooms = balances.where("excess < 0").groupBy(*_TITLE).agg((-F.min("excess")).alias("room"))
-    owned = lookup(offers.drop("room"), balances.select(*_WEEK, "excess"), _WEEK)
-    fitting = lookup(owned, rooms, _TITLE).where("size <= excess AND ticks * days <= room")
-    return fitting.drop("excess")
-
-
-def _listed(*first: str) -> Column:
-    offer = F.struct(*first, "first_day", "days", "ticks", "job_title")
-    return F.sort_array(F.collect_list(offer))
-
-
-def _takers(balances: DataFrame, offers: DataFrame) -> DataFrame:
-    """A seat per underbooked week whose title is asked for; a giver uses ``needed`` at most."""
-    owned = offers.groupBy(*_TITLE, "acc").count()
-    asked = owned.groupBy(*_TITLE).agg(F.max("count").alias("needed"))
-    takers = lookup(balances.where("excess < 0"), asked, _TITLE)
-    return takers.withColumns({"lot": F.lit(0), "whole": F.lit(True)})
-
-
-def _seats(balances: DataFrame, offers: DataFrame, deal: int) -> DataFrame:
-    """The takers, and each lot of an overbooked week under a title that its ``offers`` ask for."""
-    week = Window.partitionBy(*_WEEK)
-    owners = (
-        offers.groupBy(*_TITLE, "acc")
-        .agg(F.count("*").alias("count"), F.sum("size").alias("offered"))
-        .withColumn("offered", F.sum("offered").over(week))
-        .withColumn("pooled", F.sum("count").over(week) > _OFFERS_PER_SEAT)
-    )
-    lot = F.pmod(F.xxhash64(*_OFFER), F.ceil(F.col("count") / _OFFERS_PER_SEAT))
-    lots = (
-        lookup(offers, owners, [*_TITLE, "acc"])
-        .groupBy(*_WEEK, "offered", F.expr("IF(pooled, job_title, NULL) AS part"), lot.alias("lot"))
-        .agg(
-            F.sum("size").alias("size"),
-            _listed("alloc_row_id").alias("offers"),
-            F.min_by("job_title", F.xxhash64("job_title", F.lit(deal))).alias("job_title"),
+    rooms = takers.groupBy(*_TITLE).agg(F.array(*by_days).alias("most"))
+    return lookup(holdings, rooms, _TITLE).where("ticks <= most[first_day][days - 1]")
+
+
+def _graded(holdings: DataFrame, balances: DataFrame) -> DataFrame:
+    """What owners can spare of their holdings, by ``grade``, and the ``kind`` of these offers."""
+    returned = DataType.fromDDL(_GRADES)
+    arrow_type = to_arrow_type(returned)
+
+    @F.arrow_udf(returned)
+    def grades(excess: pa.Array, sizes: pa.Array, counts: pa.Array) -> pa.Array:
+        owners = zip(excess.tolist(), sizes.tolist(), counts.tolist(), strict=True)
+        return pa.array([list(trading.grade_offers(*owner)) for owner in owners], arrow_type)
+
+    held = F.sort_array(F.collect_list(F.struct(*_SHAPE, "size", "count"))).alias("held")
+    return (
+        holdings.groupBy(*_WEEK)
+        .agg(held)
+        .join(balances.where("excess > 0"), _WEEK)
+        .select(*_WEEK, "excess", "held", F.inline(grades("excess", "held.size", "held.count")))
+        .select(
+            *_WEEK,
+            *(F.get("held", "place")[name].alias(name) for name in (*_SHAPE, "size")),
+            "excess",
+            "grade",
+            "count",
         )
+        .withColumn("kind", F.xxhash64("period", *_SHAPE, "grade"))
     )
-    share = F.expr("CAST(excess AS DECIMAL(19)) * CAST(size AS DECIMAL(18)) DIV offered")
-    givers = lookup(lots, balances.drop("job_title"), _WEEK).withColumns(
-        {"excess": share, "whole": F.expr("size = offered")}
-    )
-    seats = givers.unionByName(_takers(balances, offers), allowMissingColumns=True)
-    return seats.drop("size", "offered", "part", "needed")
 
 
-def _deal(balances: DataFrame, offers: DataFrame, deal: int, circle_size: int) -> DataFrame:
-    """The moves within circles of one job title and about ``circle_size`` people and offers."""
-    seats = materialize(_seats(balances, offers, deal), "seats")
-    rows = F.sum(F.greatest(F.size("offers"), F.lit(1)))
-    circles = seats.groupBy(*_TITLE).agg(F.ceil(rows / circle_size).alias("circles"))
-    circle = F.pmod(F.xxhash64("acc", "lot", F.lit(deal)), F.col("circles"))
-    dealt = lookup(seats, circles, _TITLE).withColumns({"circle": circle, "all_met": F.lit(False)})
-    return _trade(dealt, [*_TITLE, "circle"])
+def _quotas(offers: DataFrame, takers: DataFrame) -> DataFrame:
+    """Which ranks of each kind of taker get which ranks of each kind of offer."""
+    schema = DataType.fromDDL(_QUOTAS)
+    arrow_schema = to_arrow_schema(schema)
+
+    def match(kinds: pa.Table) -> pa.Table:
+        supply, demand = [], []
+        for row in kinds.to_pylist():
+            counted = row["kind"], row["count"]
+            if row["weights"]:
+                demand.append(trading.Takers(*counted, tuple(row["weights"]), -row["excess"]))
+            else:
+                days = slice(row["first_day"], row["first_day"] + row["days"])
+                supply.append(trading.Offers(*counted, days, row["ticks"], row["grade"]))
+        return pa.Table.from_pylist(list(trading.Market(supply, demand).quotas()), arrow_schema)
+
+    offered = offers.groupBy("kind", "period", *_SHAPE, "grade").agg(F.sum("count").alias("count"))
+    wanted = takers.groupBy("kind", *_TITLE, "weights", "excess").count()
+    kinds = offered.unionByName(wanted, allowMissingColumns=True)
+    return kinds.groupBy(*_TITLE).applyInArrow(match, schema)
+
+
+def _proposals(offers: DataFrame, takers: DataFrame) -> DataFrame:
+    """Each offer that the quotas deal out, with its holding and its taker ``to_acc``."""
+    owners = _ranked(offers, ["kind"], "acc", F.col("count"), "first")
+    queue = _ranked(takers.select("kind", "acc", "excess"), ["kind"], "acc", F.lit(1), "rank")
+    claims = _in_run(queue, _quotas(offers, takers)).selectExpr(
+        "acc AS to_acc",
+        "-excess AS room",
+        "taken",
+        "source AS kind",
+        "start + rank - first AS rank",
+    )
+    return _in_run(claims, owners).drop("bucket", "first", "count")
 
 
-def _sweep(balances: DataFrame, offers: DataFrame) -> DataFrame:
-    """The moves among all kinds of week in a period. ``all_met`` marks one that seated everybody.
+def _accepted(proposals: DataFrame) -> DataFrame:
+    """The proposals that their owner can afford, and that end in a full week on either side.
 
-    Weeks of one kind differ only in their account, so any can stand in for another. Each kind
-    seats as many as one set of moves could need, and every giver brings all its offers and excess.
-    Any set of moves that is possible in the period is therefore possible among those seated.
+    Alternatives can overdraw an owner. That owner gives none of them, or only the best one if that
+    is better than all else and stands in the way of no relief.
     """
-    owners = offers.groupBy(*_WEEK).agg(
-        _listed("alloc_row_id").alias("offers"),
-        _listed().alias("shapes"),
-        F.max(F.expr("room DIV (ticks * days)")).alias("needed"),
+    regular = F.col("grade") < trading.ALTERNATIVE
+    merit = F.struct(F.expr("taken = room AS fills"), regular.alias("regular"), "kind", "rank")
+    demands = proposals.groupBy(*_WEEK).agg(
+        F.sum("size").alias("asked"),
+        F.sum(F.when(regular, F.col("size")).otherwise(0)).alias("asked_regular"),
+        F.max(merit).alias("best"),
     )
-    givers = lookup(owners, balances.drop("job_title"), _WEEK).withColumns(
-        {"lot": F.lit(0), "whole": F.lit(True)}
+    affordable = (
+        F.when(F.expr("asked <= excess"), True)
+        .when(F.expr("asked_regular = excess OR best.regular"), regular)
+        .otherwise(merit == F.col("best"))
+    )
+    return (
+        lookup(proposals, demands, _WEEK)
+        .where(affordable)
+        .withColumn("received", F.sum("taken").over(Window.partitionBy("to_acc", "period")))
+        .where("received = room OR excess IN (asked, asked_regular)")
+        .select(*_HOLDING, "to_acc", "taken")
     )
-    weeks = givers.unionByName(_takers(balances, offers), allowMissingColumns=True)
-    weeks = materialize(weeks, "seats")
-    kind, places = [*_TITLE, "weights", "excess", "shapes"], f"greatest(needed, {_MIN_STAND_INS})"
-    sizes = weeks.groupBy(*kind, "needed").count()
-    periods = sizes.groupBy("period").agg(F.expr(f"every(count <= {places}) AS all_met"))
-    # There is one row for each period of the calendar.
-    seated = _ranked(weeks, kind).where(f"rank < {places}").join(F.broadcast(periods), "period")
-    return _trade(seated, ["period"])
-
-
-def _trade(seats: DataFrame, circle: Sequence[str]) -> DataFrame:
-    """The moves among the seats that agree in the ``circle`` columns."""
-    schema = StructType.fromDDL(_MOVES)
-    arrow_schema = to_arrow_schema(schema)
-
-    def week_of(seat: dict) -> trading.Week:
-        weights = tuple(seat["weights"])
-        week = trading.Week(seat["acc"], seat["job_title"], weights, seat["excess"], seat["whole"])
-        week.offers = [
-            trading.Offer(week, booking, slice(first, first + days), ticks, title)
-            for booking, first, days, ticks, title in map(dict.values, seat["offers"] or ())
-        ]
-        return week
-
-    def trade(members: pa.Table) -> pa.Table:
-        seated = members.sort_by([("acc", "ascending"), ("lot", "ascending")]).to_pylist()
-        moves = [
-            {
-                "period": seated[0]["period"],
-                "alloc_row_id": offer.booking,
-                "first_day": offer.days.start,
-                "from_acc": offer.giver.acc,
-                "to_acc": taker.acc,
-                "given": offer.giver.size(offer),
-                "taken": taker.size(offer),
-                "all_met": seated[0]["all_met"],
-            }
-            for offer, taker in trading.Circle([week_of(seat) for seat in seated]).trade()
-        ]
-        return pa.Table.from_pylist(moves, arrow_schema)
-
-    return partition_for_growth(seats, *circle).groupBy(*circle).applyInArrow(trade, schema)
 
 
 def _after(moves: DataFrame, balances: DataFrame) -> DataFrame:
     """The balances of the weeks that ``moves`` leave short of full, or above it."""
     shifts = (
-        moves.selectExpr("period", "stack(2, from_acc, -given, to_acc, taken) AS (acc, ticks)")
+        moves.selectExpr("period", "stack(2, acc, -size, to_acc, taken) AS (acc, ticks)")
         .groupBy(*_WEEK)
         .agg(F.sum("ticks").alias("shift"))
     )
@@ -277,30 +222,40 @@ def _after(moves: DataFrame, balances: DataFrame) -> DataFrame:
     )
 
 
-def propose_handovers(staffing: Staffing, circle_size: int = 2000) -> DataFrame:
-    """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who ends at a full week.
+def _trade(balances: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The moves of all passes, and the balances after them. A period rests once a pass is idle."""
+    passes, weeks = [], balances
+    while True:
+        kind = F.xxhash64(*_TITLE, "weights", "excess")
+        takers = weeks.where("excess < 0 AND job_title IS NOT NULL").withColumn("kind", kind)
+        offers = materialize(_graded(_placeable(holdings, takers), weeks), "offers")
+        proposals = materialize(_proposals(offers, takers), "proposals")
+        passes.append(moves := materialize(_accepted(proposals), "handovers"))
+        # There is at most one row for each period of the calendar.
+        busy = [row.period for row in moves.select("period").distinct().collect()]
+        if not busy:
+            return reduce(DataFrame.union, passes), balances
+        balances = materialize(_after(moves, balances), "balances")
+        weeks = balances.where(F.col("period").isin(busy))
+        holdings = (
+            offers.select(*_HOLDING, "count")
+            .union(moves.select(*_HOLDING, F.lit(-1)))
+            .groupBy(*_HOLDING)
+            .agg(F.sum("count").alias("count"))
+            .where("count > 0")
+        )
 
-    A circle has about ``circle_size`` people and offers. That spreads the work, and keeps nobody
-    from a partner: whom the circles leave over, the sweep of their period brings together.
-    """
-    balances = materialize(_balances(staffing), "balances")
-    offers = left = materialize(_offers(staffing, balances), "offers")
-    deals = []
 
-    def settle(chosen: DataFrame) -> DataFrame:
-        nonlocal balances, left
-        moves = materialize(chosen, "handovers")
-        deals.append(moves.drop("all_met"))
-        balances = materialize(_after(moves, balances), "balances")
-        left = materialize(_still_open(balances, left.join(moves, _OFFER, "left_anti")), "offers")
-        return moves
-
-    settle(_exact_fits(balances, offers))
-    while not left.isEmpty():
-        settle(_deal(balances, left, len(deals), circle_size))
-        unfinished = settle(_sweep(balances, left)).where("NOT all_met").select("period").distinct()
-        left = left.join(F.broadcast(unfinished), "period", "left_semi")
-    proposed = reduce(DataFrame.union, deals).join(offers.drop("acc"), _OFFER)
+def propose_handovers(staffing: Staffing) -> DataFrame:
+    """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who gets a full week."""
+    balances = materialize(_balances(staffing), "balances")
+    offers = materialize(_offers(staffing, balances), "offers")
+    moves, balances = _trade(balances, offers.groupBy(*_HOLDING).count())
+    proposed = (
+        _ranked(moves, _HOLDING, "to_acc", F.lit(1), "rank")
+        .join(_ranked(offers, _HOLDING, "alloc_row_id", F.lit(1), "rank"), [*_HOLDING, "rank"])
+        .withColumnRenamed("acc", "from_acc")
+    )
     for person, outcome in (("from_acc", "relieves_giver"), ("to_acc", "fills_taker")):
         not_full = balances.selectExpr(f"acc AS {person}", "period", f"false AS {outcome}")
         proposed = lookup(proposed, not_full, [person, "period"], "left").fillna({outcome: True})

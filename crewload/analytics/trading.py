@@ -1,153 +1,156 @@
-"""Choosing hand-overs within one circle of people, small enough for a task.
+"""The arithmetic of hand-overs, on counts of equal offers and equal weeks.
 
-This module is sent to executors by value and must not import the rest of the package.
+Nothing here sees a person or a booking, so the work follows the number of different sizes and not
+the size of the company. This module is sent to executors by value, and must not import the rest of
+the package.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
-from math import inf
-from operator import itemgetter
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
+from math import gcd, inf
+
+# An offer's grade is the number of offers that relieve its owner together with it, or one of these.
+# Spare offers can all go without leaving their owner short. An alternative can go in their place.
+SPARE, ALTERNATIVE = 1 << 40, 1 << 41
+
+
+def adding_up_to(target: int, stock: Mapping[int, int]) -> Counter:
+    """How many of each size in ``stock`` make ``target``, few if possible; empty if none do."""
+    sizes = sorted((size for size in stock if stock[size] and size <= target), reverse=True)
+    if not sizes or target % gcd(*sizes):
+        return Counter()
+    for size in sizes:
+        if size == target or stock.get(target - size, 0) > (2 * size == target):
+            return Counter(filter(None, (size, target - size)))
+    last_added = {0: 0}
+    for size in sizes:
+        totals, left = list(last_added), stock[size]
+        while totals and left and target not in last_added:
+            totals = [t + size for t in totals if t + size <= target and t + size not in last_added]
+            last_added.update(dict.fromkeys(totals, size))
+            left -= 1
+    chosen = Counter()
+    while size := last_added.get(target):
+        chosen[size] += 1
+        target -= size
+    return chosen
+
+
+def _relief(excess: int, stock: Counter) -> Counter:
+    """The sizes that make up the excess. If less stays than goes, what stays is searched for."""
+    staying = sum(size * count for size, count in stock.items()) - excess
+    if staying >= excess or excess in stock:
+        return adding_up_to(excess, stock)
+    kept = adding_up_to(staying, stock)
+    return stock - kept if kept or not staying else Counter()
+
+
+def grade_offers(excess: int, sizes: Sequence[int], counts: Sequence[int]) -> Iterator[dict]:
+    """Divide one owner's counts of offers by ``grade``; ``place`` is the position of the count."""
+    stock = Counter()
+    for size, count in zip(sizes, counts, strict=True):
+        stock[size] += count
+    chosen, left = _relief(excess, stock), excess
+    grade = chosen.total() or SPARE
+    for size in sorted(stock, reverse=True) if grade == SPARE else ():
+        chosen[size] = min(stock[size], left // size)
+        left -= size * chosen[size]
+    for place, (size, count) in enumerate(zip(sizes, counts, strict=True)):
+        own = min(count, chosen[size])
+        chosen[size] -= own
+        shares = ((grade, own), (ALTERNATIVE, min(count, excess // size) - own))
+        yield from ({"place": place, "grade": g, "count": n} for g, n in shares if n)
 
 
 @dataclass(eq=False)
-class Week:
-    """Someone's period: how often each day counts, and the ticks above or below a full week.
+class Offers:
+    """The equal offers of one ``kind`` that are still to be had, numbered from ``first``."""
 
-    A week that is not ``whole`` is a share of one, and gains nothing from reaching zero.
-    """
-
-    acc: str
-    title: str | None
-    weights: tuple[int, ...]
-    excess: int
-    whole: bool
-    offers: list["Offer"] = field(default_factory=list)
+    kind: int
+    count: int
+    days: slice
+    ticks: int
+    grade: int
+    first: int = 0
 
-    def size(self, *offers: "Offer") -> float:
-        """What the offers weigh in this week; too much if one has a day that is not worked."""
-        weights = ((offer.ticks, self.weights[offer.days]) for offer in offers)
-        return sum(ticks * sum(days) if all(days) else inf for ticks, days in weights)
+    def size(self, weights: Sequence[int]) -> float:
+        """What one weighs in a week with these day weights; too much if a day is not worked."""
+        return self.ticks * sum(weights[self.days]) if all(weights[self.days]) else inf
 
 
-@dataclass(eq=False)
-class Offer:
-    """Some days of a booking, which someone with ``title`` can take over."""
+@dataclass
+class Takers:
+    """Underbooked weeks of one ``kind``, numbered from ``first``, with the same ``room`` left."""
 
-    giver: Week
-    booking: int
-    days: slice
-    ticks: int
-    title: str
-
-
-def _adding_up_to(
-    target: int, sized: Iterable[tuple], allowed: Callable = bool, large_first: bool = True
-) -> tuple:
-    """Items of the ``(size, item)`` whose sizes make ``target``; else none."""
-    reached, copies = {0: ()}, Counter()
-    for size, item in sorted(sized, key=itemgetter(0), reverse=large_first):
-        if (rest := reached.get(target - size)) is not None and allowed((*rest, item)):
-            return (*rest, item)
-        copies[size] += 1
-        for total, chosen in list(reached.items()) if size * copies[size] < target else ():
-            if total + size < target and total + size not in reached and allowed((*chosen, item)):
-                reached[total + size] = (*chosen, item)
-    return ()
-
-
-def _can_be_spared(offers: Sequence[Offer]) -> bool:
-    giver = offers[-1].giver
-    return giver.size(*(offer for offer in offers if offer.giver is giver)) <= giver.excess
-
-
-def _relief(giver: Week, offers: Iterable[Offer]) -> tuple[Offer, ...]:
-    """Offers that make up the excess. If less stays than goes, what stays is searched for."""
-    sized = [(giver.size(offer), offer) for offer in offers]
-    staying = sum(size for size, _ in sized) - giver.excess
-    if staying >= giver.excess:
-        return _adding_up_to(giver.excess, sized)
-    kept = set(_adding_up_to(staying, sized, large_first=False))
-    if staying and not kept:
-        return ()
-    going = (offer for _, offer in sized if offer not in kept)
-    return tuple(sorted(going, key=giver.size, reverse=True))
-
-
-class Circle:
-    """Makes sets of moves that each complete a week, those that complete the most first."""
-
-    def __init__(self, weeks: Sequence[Week]):
-        self.moves: list[tuple[Offer, Week]] = []
-        self._givers = [week for week in weeks if week.offers]
-        self._takers = defaultdict(list)
-        for week in weeks:
-            if week.excess < 0:
-                self._takers[week.title].append(week)
-
-    def trade(self) -> list[tuple[Offer, Week]]:
-        """Each offer that is handed over with its taker, once no further week can be completed."""
-        made = None
-        while made != len(self.moves):
-            made = len(self.moves)
-            self._fill_takers(self._reliefs(), lambda bundles: len(bundles) == 1)
-            self._fill_takers(self._reliefs(), bool)
-            self._relieve_givers()
-            self._fill_takers(self._spares(), lambda bundles: _can_be_spared(sum(bundles, ())))
-        return self.moves
-
-    def _overbooked(self) -> list[Week]:
-        givers = (giver for giver in self._givers if giver.excess and giver.whole)
-        return sorted(givers, key=lambda giver: -giver.excess)
-
-    def _reliefs(self) -> list[tuple[Offer, ...]]:
-        """Per giver and title, offers that one colleague could take to end the overbooking."""
-        bundles = (
-            _relief(giver, (offer for offer in giver.offers if offer.title == title))
-            for giver in self._overbooked()
-            for title in sorted({offer.title for offer in giver.offers})
-        )
-        return list(filter(None, bundles))
-
-    def _spares(self) -> list[tuple[Offer, ...]]:
-        return [(offer,) for giver in self._givers if giver.excess for offer in giver.offers]
-
-    def _fill_takers(self, bundles: list[tuple[Offer, ...]], allowed: Callable) -> None:
-        for title, takers in self._takers.items():
-            offered = [each for each in bundles if each[0].title == title and _can_be_spared(each)]
-            hopeless = set()
-            for taker in sorted(takers, key=lambda taker: -taker.excess) if offered else ():
-                if taker.excess and (kind := (taker.excess, taker.weights)) not in hopeless:
-                    sized = ((taker.size(*bundle), bundle) for bundle in offered)
-                    for bundle in _adding_up_to(-taker.excess, sized, allowed):
-                        offered.remove(bundle)
-                        self._hand_over((offer, taker) for offer in bundle)
-                    if taker.excess:
-                        hopeless.add(kind)
-
-    def _relieve_givers(self) -> None:
-        for giver in self._overbooked():
-            wanted = (o for o in giver.offers if _can_be_spared([o]) and any(self._fits(o, {})))
-            moves, taken = [], Counter()
-            for offer in _relief(giver, wanted):
-                _, taker = min(self._fits(offer, taken), key=itemgetter(0), default=(0, None))
-                if taker is None:
+    kind: int
+    count: int
+    weights: tuple[int, ...]
+    room: int
+    first: int = 0
+
+
+class Market:
+    """Matches the counts of one period and job title, those that complete the most weeks first."""
+
+    def __init__(self, offers: Sequence[Offers], takers: Sequence[Takers]):
+        self._offers = sorted(offers, key=lambda each: (each.grade, -each.ticks, each.kind))
+        self._takers = sorted(takers, key=lambda each: (each.room, each.kind))
+
+    def quotas(self) -> Iterator[dict]:
+        """Runs of ``count`` takers from ``first`` on, each with one offer from ``start`` on."""
+        yield from self._fill(SPARE - 1, several=False)
+        yield from self._fill(1, several=True)
+        yield from self._fill(2, several=True)
+        yield from self._place(1)
+        for several in (False, True):
+            yield from self._fill(SPARE, several)
+            yield from self._fill(ALTERNATIVE, several)
+        yield from self._place(SPARE - 1)
+
+    def _fill(self, max_grade: int, several: bool) -> Iterator[dict]:
+        """Complete takers exactly, with one offer or with ``several``."""
+        shelves = {}
+        for takers in self._takers:
+            if takers.weights not in shelves:
+                shelves[takers.weights] = self._by_size(takers.weights, max_grade)
+            shelf = shelves[takers.weights]
+            while takers.count:
+                sizes = shelf if several else shelf.keys() & {takers.room}
+                stock = {size: sum(offers.count for offers in shelf[size]) for size in sizes}
+                recipe = Counter()
+                for size, count in adding_up_to(takers.room, stock).items():
+                    recipe.update(islice((o for o in shelf[size] for _ in range(o.count)), count))
+                if not recipe:
+                    break
+                yield from self._deal(takers, recipe)
+
+    def _by_size(self, weights: Sequence[int], max_grade: int) -> dict[float, list[Offers]]:
+        shelf = defaultdict(list)
+        for offers in self._offers:
+            if offers.count and offers.grade <= max_grade:
+                shelf[offers.size(weights)].append(offers)
+        return shelf
+
+    def _place(self, max_grade: int) -> Iterator[dict]:
+        """Give offers that help to relieve their owner to those with the least room to spare."""
+        for offers in self._offers:
+            while offers.count and offers.grade <= max_grade:
+                fits = [t for t in self._takers if t.count and offers.size(t.weights) <= t.room]
+                if not fits:
                     break
-                moves.append((offer, taker))
-                taken[taker] += taker.size(offer)
-            else:
-                self._hand_over(moves)
-
-    def _fits(self, offer: Offer, taken: dict[Week, int]) -> Iterable[tuple[int, Week]]:
-        """The room that would be left, and the taker, for everyone who can take an offer."""
-        for taker in self._takers.get(offer.title, ()):
-            room = -taker.excess - taken.get(taker, 0)
-            if room >= offer.ticks and (left := room - taker.size(offer)) >= 0:
-                yield left, taker
-
-    def _hand_over(self, moves: Iterable[tuple[Offer, Week]]) -> None:
-        for offer, taker in moves:
-            offer.giver.offers.remove(offer)
-            offer.giver.excess -= offer.giver.size(offer)
-            taker.excess += taker.size(offer)
-            self.moves.append((offer, taker))
+                yield from self._deal(min(fits, key=lambda t: t.room), Counter([offers]))
+
+    def _deal(self, takers: Takers, recipe: Counter) -> Iterator[dict]:
+        count = min(takers.count, *(offers.count // times for offers, times in recipe.items()))
+        served = replace(takers, count=count)
+        for offers in recipe.elements():
+            taken = offers.size(takers.weights)
+            given = {"source": offers.kind, "start": offers.first, "taken": taken}
+            yield {"kind": takers.kind, "first": takers.first, "count": count} | given
+            offers.first, offers.count = offers.first + count, offers.count - count
+            served.room -= taken
+        takers.first, takers.count = takers.first + count, takers.count - count
+        if served.room:
+            self._takers.append(served)

@@ -8,10 +8,11 @@ from random import Random
 
 import pytest
 
-from crewload.analytics import handovers, open_requests
+from crewload.analytics import handovers, open_requests, trading
 from crewload.analytics.handovers import propose_handovers
 from crewload.analytics.open_requests import fill_open_requests
 from crewload.plans import staffing
+from crewload.session import with_settings
 from crewload.sources.tables import read_staffing
 from tests.helpers import booking, dates_between, staffing_of, stated, tuples, write_data
 
@@ -130,21 +131,58 @@ def test_handovers_come_close_to_the_exhaustive_optimum(spark):
     draw, bookings = Random(5), (0, 1, 1, 2, 3, 3)
     teams = [[draw.choices([1, 2, 3, 4, 6, 8], k=count) for count in bookings] for _ in range(60)]
     moves = propose_handovers(team_staffing(spark, teams)).collect()
-    assert 0.9 <= full_weeks_gained(moves) / sum(map(most_full_weeks, teams)) <= 1
+    assert 0.95 <= full_weeks_gained(moves) / sum(map(most_full_weeks, teams)) <= 1
 
 
-def test_a_pooled_account_fills_takers_in_many_circles_over_several_deals(spark):
-    crowd = team_staffing(spark, [[[4] * 300, *[[]] * 120]])
-    moves = propose_handovers(crowd, circle_size=60).collect()
+def test_sizes_that_add_up_are_found_whenever_there_are_any():
+    draw = Random(6)
+    for _ in range(300):
+        stock = Counter(draw.choices([3, 4, 6, 7, 10, 15, 22], k=draw.randint(0, 7)))
+        possible = {sum(each) for each in product(*((0, size) for size in stock.elements()))}
+        for target in range(-1, 60):
+            chosen = trading.adding_up_to(target, stock)
+            assert chosen <= stock and sum(chosen.elements()) == target * (target in possible)
+
+
+def test_matching_costs_the_same_for_ten_people_and_a_billion():
+    def quotas(people: int) -> list[dict]:
+        offers = [trading.Offers(n, 3 * people, slice(0, 5), n, trading.SPARE) for n in (1, 4)]
+        takers = [trading.Takers(room, people, (1,) * 5, room) for room in (15, 40)]
+        return list(trading.Market(offers, takers).quotas())
+
+    assert [quota["count"] for quota in quotas(10)] == [10] * 5
+    assert [quota["count"] for quota in quotas(10**9)] == [10**9] * 5
+
+
+def test_a_pooled_account_fills_every_taker_from_one_counted_row(spark, monkeypatch):
+    offered, quotas = [], handovers._quotas
+
+    def recording(offers, takers):
+        offered.append(offers.count())
+        return quotas(offers, takers)
+
+    monkeypatch.setattr(handovers, "_quotas", recording)
+    moves = propose_handovers(team_staffing(spark, [[[4] * 300, *[[]] * 120]])).collect()
     assert len({move.alloc_row_id for move in moves}) == len(moves)
     assert set(Counter(move.to_acc for move in moves).values()) == {2}
-    assert full_weeks_gained(moves) >= 110
+    assert full_weeks_gained(moves) == 120 and max(offered) <= 2
+
+
+def test_the_moves_do_not_depend_on_how_the_work_is_divided(spark, monkeypatch):
+    draw = Random(7)
+    team = [draw.choices([1, 2, 3, 4, 6, 8], k=count % 4) for count in range(300)]
+    expected = tuples(propose_handovers(team_staffing(spark, [team])))
+    monkeypatch.setattr(handovers, "_RANK_BLOCK_BITS", 1)
+    monkeypatch.setattr(handovers, "_RANKS_PER_BUCKET", 3)
+    other = with_settings(spark, {"spark.sql.shuffle.partitions": "3"})
+    among_strangers = propose_handovers(team_staffing(other, [team, *[team] * 10]))
+    assert len(expected) > 50 and tuples(among_strangers.where("job_title = '0'")) == expected
 
 
 def test_a_crowd_keeps_no_partners_apart(spark):
     exact, in_two_parts, from_two = [[8, 2], [6]], [[8, 2, 3], [3]], [[5, 4, 4], [5, 4, 4], []]
     teams = [exact + [[]] * 100, in_two_parts + [[7]] * 100, from_two + [[7]] * 100, [[6]] * 100]
-    moves = propose_handovers(team_staffing(spark, teams), circle_size=5)
+    moves = propose_handovers(team_staffing(spark, teams))
     assert tuples(moves.where("job_title < '2'"), "from_acc", "to_acc", "hours") == [
         ("0.0", "0.1", 10),
         ("1.0", "1.1", 10),
@@ -154,12 +192,11 @@ def test_a_crowd_keeps_no_partners_apart(spark):
     assert full_weeks_gained(moves.collect()) == best
 
 
-def test_sweeps_go_on_until_every_giver_with_several_titles_is_relieved(spark, monkeypatch):
-    monkeypatch.setattr(handovers, "_MIN_STAND_INS", 1)
+def test_a_giver_is_relieved_by_colleagues_with_several_titles(spark):
     people = [{"acc": f"{title}{n}", "job_title": title} for title in "abc" for n in range(3)]
     hours = [("a", 8, "a"), ("a", 1, "b"), ("a", 2, "c"), ("b", 7, "b"), ("c", 6, "c")]
     booked = [booking(f"{who}{n}", *WEEK, h, role=role) for who, h, role in hours for n in range(3)]
-    moves = propose_handovers(staffing_of(spark, people, booked).in_week(3, 2), circle_size=1)
+    moves = propose_handovers(staffing_of(spark, people, booked).in_week(3, 2))
     assert full_weeks_gained(moves.collect()) == len(people)
 
 
