@@ -1,10 +1,11 @@
 """Parquet tables that batches update without rewriting them, and that survive a stopped batch."""
 
+import json
 import logging
+import operator
 from collections.abc import Sequence
-from functools import cached_property
-from math import ceil, inf
-from typing import NamedTuple
+from functools import cached_property, reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,40 +20,22 @@ _log = logging.getLogger(__name__)
 MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 2_000_000
 
-_COMMITS = "_commits"
-_BUCKETS = "_buckets"
-_PATCH, _SNAPSHOT = 0, inf
-_KINDS = {"patch": _PATCH, "snapshot": _SNAPSHOT}
-
-
-class _Layer(NamedTuple):
-    """A folder of rows. It stands for all earlier ones of lower ``level`` back to the last peer."""
-
-    version: int
-    level: float
-
-    @classmethod
-    def named(cls, name: str) -> "_Layer":
-        kind, _, version = name.partition("-")
-        return cls(int(version), _KINDS[kind] if kind in _KINDS else int(kind.removeprefix("tier")))
-
-    def __str__(self) -> str:
-        kinds = (kind for kind, level in _KINDS.items() if level == self.level)
-        return f"{next(kinds, f'tier{self.level}')}-{self.version}"
+_SNAPSHOT, _PATCH = "snapshot", "patch"
+_COMMITS, _BUCKETS, _LAYOUTS = "_commits", "_buckets", "_layouts"
+_PARTITIONS = "_version bigint, _bucket int"
 
 
 class VersionedTable:
-    """A snapshot followed by patches, each in a folder of its own. One writer at a time.
+    """Two Parquet tables, ``snapshot`` and ``patch``, partitioned by ``_version`` and ``_bucket``.
 
     A patch's rows replace those with the same ``key``; without a key they are appended. A batch
     therefore writes only what it changes. With ``bucket_by`` it also reads only the buckets that
-    it touches, by a hash of these expressions: a snapshot has a subfolder for each, and the much
-    smaller patches are sorted by bucket, so that Parquet skips the pages of the others.
+    it touches, by a hash of these expressions; Spark's partition filters skip the others.
 
-    Readers see a folder once its marker exists in ``_commits``, and writing a committed version
-    again does nothing, so any batch can be rerun. Every ``max_patches`` patches, a table with a key
-    is folded into a new snapshot. One without merges them into a tier, and as many tiers into a
-    higher one, so its history is never rewritten whole. Older folders stay for running readers.
+    Readers see a version once its marker exists in ``_commits``, and writing a committed version
+    again does nothing, so any batch can be rerun. After ``max_patches`` patches the table is
+    compacted, unless it is a plain log without key or buckets. Older partitions stay for running
+    readers. There must be one writer at a time.
     """
 
     def __init__(
@@ -69,17 +52,15 @@ class VersionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key, self.bucket_by = list(key), list(bucket_by)
         self.max_patches = max_patches
-        # The writer knows all commits after its first, and need not list them again.
-        self._written: frozenset[_Layer] | None = None
 
     @property
     def version(self) -> int | None:
         """The highest committed version, None if there is none yet."""
-        return max((layer.version for layer in self._commits()), default=None)
+        return max(self._committed(_SNAPSHOT) + self._committed(_PATCH), default=None)
 
     def has(self, version: int) -> bool:
         """Whether ``version`` is committed."""
-        return any(layer.version == version for layer in self._commits())
+        return any(self.folder.holds(_marker(kind, version)) for kind in (_SNAPSHOT, _PATCH))
 
     def size_for(self, rows: DataFrame | int) -> None:
         """Fix the number of buckets for about that many rows, unless it is fixed already."""
@@ -89,110 +70,123 @@ class VersionedTable:
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The rows after all versions up to ``as_of``, by default the latest."""
-        layers = self._layers(as_of)
-        if not self.key or len(layers) < 2 or layers[0].level != _SNAPSHOT:
-            return self._resolved(self._load(layers), layers)
-        snapshot, *patches = layers
-        changed = self._load(patches)
-        kept = self._load([snapshot]).join(changed.select(*self.key), self.key, "left_anti")
-        return self._resolved(changed, patches).unionByName(kept.drop("_version"))
+        return self._merged(*self._load(as_of))
 
     def read_some(self, wanted: DataFrame, as_of: int | None = None) -> DataFrame:
         """The rows that agree with one of ``wanted``, a table of whole or partial keys.
 
         Only their buckets are read, and versions are resolved only for the rows that are left.
         """
-        counts = wanted.groupBy(self._bucket).count().collect()
-        layers = self._layers(as_of)
-        rows = self._load(layers, [bucket for bucket, _ in counts])
-        keys = broadcast_if_few(wanted, sum(count for _, count in counts))
-        return self._resolved(rows.join(keys, wanted.columns, "left_semi"), layers)
+        counts = dict(wanted.groupBy(self._bucket).count().collect())
+        snapshot, patches = self._load(as_of, list(counts))
+        keys = broadcast_if_few(wanted, sum(counts.values()))
+        return self._resolved(snapshot.union(patches).join(keys, wanted.columns, "left_semi"))
 
     def patch(self, version: int) -> DataFrame:
         """The rows that :meth:`update` stored as ``version``."""
-        return self._load([_Layer(version, _PATCH)]).drop("_version")
+        return self._scan(_PATCH, [version]).drop("_version", "_bucket")
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make ``rows`` the whole table from ``version`` on."""
-        self._commit(_Layer(version, _SNAPSHOT), rows)
+        self._commit(_SNAPSHOT, version, rows)
 
     def update(self, version: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, at most one per key, from ``version`` on."""
-        level = _PATCH
-        while True:
-            self._commit(_Layer(version, level), rows)
-            peers = [layer for layer in self._layers(version) if layer.level == level]
-            if level == _SNAPSHOT or len(peers) < max(self.max_patches, 2):
-                return
-            if self.key:
-                level, rows = _SNAPSHOT, self.read(version)
-            else:
-                level, rows = level + 1, self._load(peers)
+        self._commit(_PATCH, version, rows)
+        if (self.key or self.bucket_by) and len(self._versions(None)[1]) >= self.max_patches:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the patches into a snapshot of their buckets. The others stay where they are."""
+        snapshots, patches = self._versions(None)
+        if not patches:
+            return
+        patched = self._scan(_PATCH, patches).select("_bucket").distinct().collect()
+        touched = [bucket for (bucket,) in patched]
+        everything = range(self._buckets)
+        kept = [(old, list({*(own or everything)} - {*touched})) for old, own in snapshots.items()]
+        layout = [pair for pair in (*kept, (patches[-1], touched)) if pair[1]]
+        self.folder.write_text(f"{_LAYOUTS}/{patches[-1]}", json.dumps(layout))
+        self._commit(_SNAPSHOT, patches[-1], self._merged(*self._load(None, touched)))
 
     @cached_property
-    def _bucket(self) -> Column:
+    def _buckets(self) -> int:
+        if not self.bucket_by:
+            return 1
         self.size_for(0)
-        buckets = int(self.folder.read_text(_BUCKETS))
-        number = F.pmod(F.xxhash64(*map(F.expr, self.bucket_by)), buckets)
-        return number.cast("int").alias("_bucket")
-
-    def _resolved(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
-        superseding = self.key and len(layers) > 1
-        return (last_per(rows, self.key, ["_version"]) if superseding else rows).drop("_version")
-
-    def _commits(self) -> frozenset[_Layer]:
-        return self._written or frozenset(map(_Layer.named, self.folder.names(_COMMITS)))
-
-    def _layers(self, as_of: int | None) -> list[_Layer]:
-        """The folders that make up the table, oldest first."""
-        layers, level = [], _PATCH
-        for layer in sorted(self._commits(), reverse=True):
-            if (as_of is None or layer.version <= as_of) and layer.level >= level != _SNAPSHOT:
-                layers.append(layer)
-                level = layer.level
-        return layers[::-1]
-
-    def _load(self, layers: Sequence[_Layer], buckets: Sequence[int] | None = None) -> DataFrame:
-        stored = StructType([*self.schema, *StructType.fromDDL("_version bigint, _bucket int")])
-        reader = self.spark.read.schema(stored).option("recursiveFileLookup", True)
-        rows = reader.parquet(*(path for layer in layers for path in self._paths(layer, buckets)))
-        if buckets is not None:
-            rows = rows.where(F.col("_bucket").isin(buckets))
-        return rows.drop("_bucket")
-
-    def _paths(self, layer: _Layer, buckets: Sequence[int] | None) -> list[str]:
-        if buckets is None or layer.level == _PATCH:
-            return [self.folder / str(layer)]
-        parts = {f"_part={bucket}" for bucket in buckets} & set(self.folder.names(str(layer)))
-        return [self.folder / f"{layer}/{part}" for part in parts]
-
-    def _commit(self, layer: _Layer, rows: DataFrame) -> None:
-        committed = self._commits()
-        if layer in committed:
+        return int(self.folder.read_text(_BUCKETS))
+
+    @property
+    def _bucket(self) -> Column:
+        hashed = F.xxhash64(*map(F.expr, self.bucket_by)) if self.bucket_by else F.lit(0)
+        return F.pmod(hashed, self._buckets).cast("int").alias("_bucket")
+
+    def _resolved(self, rows: DataFrame) -> DataFrame:
+        """Rows of any versions, reduced to what holds after the last."""
+        return (last_per(rows, self.key, ["_version"]) if self.key else rows).drop("_version")
+
+    def _merged(self, snapshot: DataFrame, patches: DataFrame) -> DataFrame:
+        if self.key:
+            snapshot = snapshot.join(patches.select(*self.key), self.key, "left_anti")
+        return self._resolved(patches).unionByName(snapshot.drop("_version"))
+
+    def _committed(self, kind: str, as_of: int | None = None) -> list[int]:
+        markers = (name.partition("-") for name in self.folder.names(_COMMITS))
+        versions = (int(version) for own, _, version in markers if own == kind)
+        return sorted(version for version in versions if as_of is None or version <= as_of)
+
+    def _versions(self, as_of: int | None) -> tuple[dict[int, list[int] | None], list[int]]:
+        """The snapshots in force, each with its buckets or None for all, and the later patches."""
+        snapshots, patches = (self._committed(kind, as_of) for kind in (_SNAPSHOT, _PATCH))
+        if not snapshots:
+            return {}, patches
+        layout = self.folder.read_text(f"{_LAYOUTS}/{snapshots[-1]}")
+        later = [version for version in patches if version > snapshots[-1]]
+        return dict(json.loads(layout)) if layout else {snapshots[-1]: None}, later
+
+    def _load(
+        self, as_of: int | None, buckets: Sequence[int] | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows of the snapshots and of the patches in force, with their ``_version``."""
+        snapshots, patches = self._versions(as_of)
+        in_force = ((F.col("_version") == old) & _among(own) for old, own in snapshots.items())
+        current = reduce(operator.or_, in_force, F.lit(False))
+        both = self._scan(_SNAPSHOT, list(snapshots)).where(current), self._scan(_PATCH, patches)
+        return tuple(rows.where(_among(buckets)).drop("_bucket") for rows in both)
+
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        stored = StructType([*self.schema, *StructType.fromDDL(_PARTITIONS)])
+        reader = self.spark.read.schema(stored)
+        if not versions:
+            return reader.parquet().limit(0)
+        partitions = (self.folder / f"{kind}/_version={version}" for version in versions)
+        return reader.option("basePath", self.folder / kind).parquet(*partitions)
+
+    def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
+        if self.folder.holds(_marker(kind, version)):
             return
-        self._written, location = None, self.folder / str(layer)
-        version = F.expr(f"{layer.version}L AS _version")
-        stamped = rows.select(*map(quoted, self.schema.names), version)
-        if self.bucket_by:
-            stamped = stamped.select("*", self._bucket).sortWithinPartitions("_bucket")
-        if self.bucket_by and layer.level != _PATCH:
-            divided = stamped.withColumn("_part", F.col("_bucket")).hint("rebalance", "_part")
-            replacing(divided, location).partitionBy("_part").parquet(location)
-        else:
-            replacing(stamped, location).parquet(location)
-        self.folder.write_text(f"{_COMMITS}/{layer}")
-        self._written = committed | {layer}
+        location = self.folder / f"{kind}/_version={version}"
+        bucketed = rows.select(*map(quoted, self.schema.names), self._bucket)
+        gathered = bucketed.hint("rebalance", "_bucket") if self.bucket_by else bucketed
+        replacing(gathered, location).partitionBy("_bucket").parquet(location)
+        self.folder.write_text(_marker(kind, version))
         _log.info("committed %s", location)
 
 
 class SummedTable(VersionedTable):
     """A table whose patches add to the numbers of their keys, so an update need not read it."""
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """Each key's sums over all versions up to ``as_of``, by default the latest."""
-        layers = self._layers(as_of)
-        return self._resolved(self._load(layers), layers)
-
-    def _resolved(self, rows: DataFrame, layers: Sequence[_Layer]) -> DataFrame:
+    def _resolved(self, rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.key)
         return rows.groupBy(*self.key).agg(*sums)
+
+    def _merged(self, snapshot: DataFrame, patches: DataFrame) -> DataFrame:
+        return self._resolved(snapshot.union(patches))
+
+
+def _marker(kind: str, version: int) -> str:
+    return f"{_COMMITS}/{kind}-{version}"
+
+
+def _among(buckets: Sequence[int] | None) -> Column:
+    return F.lit(True) if buckets is None else F.col("_bucket").isin(buckets)

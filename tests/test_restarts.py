@@ -14,7 +14,7 @@ from crewload.plans import edits, streams
 from crewload.plans.statements import statement_of
 from crewload.sources.files import Folder
 from crewload.sources.ledger import EditedSheet, UtilizationLedger
-from crewload.sources.versioned import VersionedTable
+from crewload.sources.versioned import SummedTable, VersionedTable
 from crewload.streaming.bookings import LiveUtilization, OverbookingAlerts
 from crewload.streaming.changes import LeaveConflicts
 from crewload.streaming.feeds import read_feed
@@ -95,7 +95,7 @@ def test_late_edits_neither_overwrite_nor_revive_across_compaction(spark, tmp_pa
         sheet.merge(version, table(spark, "employee_changes", batch))
     assert tuples(sheet.read(), "acc", "last_change_id") == [("cy", None), ("new", 5)]
     assert tuples(sheet.read(as_of=1), "acc") == [("bob",), ("cy",)]
-    assert (tmp_path / "employees/snapshot-2").is_dir()
+    assert (tmp_path / "employees/snapshot/_version=2").is_dir()
 
 
 def test_changes_that_join_a_feed_with_an_earlier_receipt_are_not_lost(spark, tmp_path):
@@ -127,7 +127,7 @@ def test_a_refresh_rewrites_only_the_old_and_new_owners_weeks(spark, tmp_path):
         allocation_changes=[handed_over],
     )
     edits.incremental_utilization_refresh(spark, data, str(tmp_path))
-    written = spark.read.parquet(f"{tmp_path}/weekly/patch-*")
+    written = spark.read.parquet(f"{tmp_path}/weekly/patch")
     assert tuples(written, "acc", "previous_status") == [("ann", "Allocated"), ("bob", "IDLE")]
     with pytest.raises(ValueError, match="holds the weeks of 2023-01-01"):
         UtilizationLedger(spark, str(tmp_path), Calendar.of_year(2024))
@@ -148,16 +148,15 @@ def test_a_merge_keeps_further_columns_whatever_their_names(spark, tmp_path):
 
 @pytest.fixture
 def buckets_read(monkeypatch) -> dict[str, set]:
-    """The buckets of which each stored table has opened the folder or returned a row."""
+    """The buckets whose files each stored table has read."""
     read, load = defaultdict(set), VersionedTable._load
 
     def recording(stored, *args):
-        rows = load(stored, *args)
-        if stored.bucket_by:
-            opened = re.findall(r"_part=(\d+)", " ".join(rows.inputFiles()))
-            returned = (bucket for (bucket,) in rows.select(stored._bucket).collect())
-            read[stored.folder.name].update(map(int, opened), returned)
-        return rows
+        snapshot, patches = load(stored, *args)
+        for rows in (snapshot, patches) if stored.bucket_by else ():
+            opened = " ".join(file for (file,) in rows.select(F.input_file_name()).collect())
+            read[stored.folder.name].update(re.findall(r"_bucket=(\d+)", opened))
+        return snapshot, patches
 
     monkeypatch.setattr(VersionedTable, "_load", recording)
     return read
@@ -178,15 +177,47 @@ def test_a_small_batch_reads_one_bucket_of_each_table(spark, tmp_path, buckets_r
     assert counts == dict.fromkeys(("employees", "allocations", "steps", "weekly"), 1)
 
 
-def test_an_appended_table_merges_its_patches_in_tiers(spark, tmp_path):
-    log = VersionedTable(spark, f"{tmp_path}/log", "id bigint", max_patches=2)
+@pytest.mark.parametrize("bucket_by", [[], ["id"]])
+def test_an_appended_table_keeps_every_row_once(spark, tmp_path, bucket_by):
+    log = VersionedTable(spark, f"{tmp_path}/log", "id bigint", bucket_by=bucket_by, max_patches=2)
     for version in range(1, 8):
         log.update(version, spark.range(version, version + 1))
     reader = VersionedTable(spark, f"{tmp_path}/log", "id bigint")
     assert tuples(reader.read()) == [(n,) for n in range(1, 8)]
     assert tuples(reader.read(as_of=3)) == [(1,), (2,), (3,)]
-    folders = {file.split("/")[-2] for file in reader.read().inputFiles()}
-    assert folders == {"tier2-4", "tier1-6", "patch-7"}
+
+
+@pytest.fixture(params=[VersionedTable, SummedTable])
+def counters(request, spark, tmp_path) -> VersionedTable:
+    """A hundred keys with the value 0, in a table that is compacted after every second patch."""
+    stored = request.param(spark, f"{tmp_path}/t", "id bigint, value bigint", ["id"], ["id"], 2)
+    stored.replace(0, spark.range(100).selectExpr("id", "0L AS value"))
+    return stored
+
+
+def test_spark_prunes_the_buckets_that_a_lookup_does_not_need(spark, counters):
+    counters.update(1, spark.range(100).selectExpr("id", "id AS value"))
+    found = counters.read_some(spark.range(7, 8))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    pruned = re.findall(r"PartitionFilters: \[[^\]]*_bucket", plan)
+    assert len(pruned) == plan.count("FileScan") == 2
+    assert tuples(found) == [(7, 7)]
+
+
+def test_compaction_rewrites_only_the_buckets_with_patches(spark, tmp_path, counters, monkeypatch):
+    def raise_counter(number: int) -> None:
+        counters.update(number, spark.range(number, number + 1).selectExpr("id", "id AS value"))
+
+    raise_counter(1)
+    interrupt(monkeypatch, Folder, "write_text", lambda _, name, *__: name.endswith("snapshot-2"))
+    with pytest.raises(Interrupted):
+        raise_counter(2)
+    for number in range(2, 6):
+        raise_counter(number)
+    for version in (2, 4):
+        assert 1 <= len(list(tmp_path.glob(f"t/snapshot/_version={version}/_bucket=*"))) <= 2
+    for as_of in (1, 2, 5):
+        assert sorted(tuples(counters.read(as_of))) == [(n, n * (n <= as_of)) for n in range(100)]
 
 
 def deliver(spark, folder, name: str, rows: list[dict]):
