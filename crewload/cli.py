@@ -16,6 +16,7 @@ from crewload.schema import SUMMARY
 from crewload.session import build_session
 from crewload.sources.intake import load_export_folder, load_workbooks
 from crewload.sources.layouts import LAYOUTS
+from crewload.sources.unit_workbooks import delivered_reports
 from crewload.sources.workbooks import read_workbook_folder
 
 _KINDS = [layout.kind for layout in LAYOUTS]
@@ -98,7 +99,8 @@ def _report(args: argparse.Namespace) -> None:
 def _unit_reports(args: argparse.Namespace) -> None:
     options = (*_week_options(args), _patterns(args), args.uploaded_headings, args.csv)
     units = jobs.report_per_unit(_session(), args.workbooks, *options)
-    print(f"Units with a report in {args.output}/reports: {units.count()}")
+    folder = delivered_reports(units.sparkSession, args.output)
+    print(f"Units with a report in {folder}: {units.count()}")
 
 
 def _load(args: argparse.Namespace) -> None:

@@ -112,9 +112,10 @@ def report_per_unit(
 ) -> DataFrame:
     """Give each unit a four-sheet report from its own workbooks, and return those units.
 
-    The files go to ``output/reports``: an XLSX file per unit, or ``as_csv`` one per sheet. With
-    ``uploaded_headings`` the columns are headed as in the unit's own sheets. A rerun writes the
-    workbooks that are missing or stale. ``output/unreported_units`` says why a unit gets none.
+    The files go to the folder that ``output/reports/CURRENT`` names: an XLSX file per unit, or
+    ``as_csv`` one per sheet. With ``uploaded_headings`` the columns are headed as in the unit's own
+    sheets. A rerun delivers what a fresh run would. ``output/unreported_units`` says why a unit
+    gets no report.
     """
     period = calendar.week(month, week)
     Folder(spark, output).reserve_for(f"the reports of {period}")

@@ -2,6 +2,10 @@
 
 A file has one writer, so a unit's finished report rows pass through one task. They arrive sorted
 and are streamed to the file, never held together, and the report itself is computed per account.
+
+Reports are delivered in a numbered edition, ``reports/<number>``, which ``reports/CURRENT`` names
+once it is complete. A run keeps to the current edition unless that holds a file which a fresh run
+would not write. It then starts the next, so no stale report is delivered and none is deleted.
 """
 
 import csv
@@ -13,7 +17,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewload.functions.text import quoted, serial_date
@@ -30,6 +34,7 @@ from crewload.sources.workbooks import sheet_blocks, sheet_rows
 MAX_SHEET_ROWS = 2**20 - 1
 
 _REPORTS = "reports"
+_CURRENT = f"{_REPORTS}/CURRENT"
 _UNFINISHED = "_unfinished"
 _DIGEST_LENGTH = 32
 
@@ -46,7 +51,30 @@ def _workbook_names(units: DataFrame) -> DataFrame:
     return units.withColumn("file_name", F.concat(_file_stem(), F.lit(".xlsx")))
 
 
-def _writer(root: str, names: Sequence[str], max_rows: int) -> Callable:
+def _current_edition(output: Folder) -> int:
+    return int(output.read_text(_CURRENT) or 1)
+
+
+def delivered_reports(spark: SparkSession, output: str) -> str:
+    """The folder with the reports of the last finished run into ``output``, and no others."""
+    folder = Folder(spark, output)
+    return folder / f"{_REPORTS}/{_current_edition(folder)}"
+
+
+def _stored_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(location).select("_metadata.file_name", "content")
+
+
+def _edition_for(files: DataFrame, output: Folder) -> int:
+    """The first edition, from the current one on, that holds nothing but some of ``files``."""
+    for edition in count(_current_edition(output)):
+        output.create(f"{_REPORTS}/{edition}", _UNFINISHED)
+        stored = _stored_files(output.spark, output / f"{_REPORTS}/{edition}")
+        if stored.select("file_name").join(files, "file_name", "left_anti").isEmpty():
+            return edition
+
+
+def _writer(root: str, edition: int, names: Sequence[str], max_rows: int) -> Callable:
     """The task that writes the files in its partition.
 
     Each sheet of a file opens with a row that has no cells, only ``columns`` and ``digest``.
@@ -88,16 +116,21 @@ def _writer(root: str, names: Sequence[str], max_rows: int) -> Callable:
             except BaseException:
                 system.delete_file(draft)
                 raise
-            system.move(draft, f"{folder}/{_REPORTS}/{file_name}")
+            system.move(draft, f"{folder}/{_REPORTS}/{edition}/{file_name}")
             yield pa.RecordBatch.from_pydict({"file_name": [file_name]})
 
     return write
 
 
 def _write(
-    files: DataFrame, sheets: dict[str, DataFrame], headings: DataFrame, to: Folder, max_rows: int
+    files: DataFrame,
+    sheets: dict[str, DataFrame],
+    headings: DataFrame,
+    output: Folder,
+    edition: int,
+    max_rows: int = MAX_SHEET_ROWS,
 ) -> int:
-    """Write each ``sheet`` of an ``org_unit`` in ``files`` to its ``file_name``."""
+    """Write each ``sheet`` of an ``org_unit`` to its ``file_name``, and deliver the edition."""
     rows = headings
     for number, (name, sheet) in enumerate(sheets.items()):
         cells = F.struct(*(quoted(column) for column in sheet.columns if column != "org_unit"))
@@ -109,17 +142,14 @@ def _write(
         )
         rows = rows.unionByName(part, allowMissingColumns=True)
     numbered = rows.withColumn("number", F.array_position(F.lit(list(sheets)), F.col("sheet")) - 1)
-    return (
+    written = (
         partition_for_growth(lookup(numbered, files, ["org_unit", "sheet"]), "file_name")
         .sortWithinPartitions("file_name", "number", "row_order")
-        .mapInArrow(_writer(to.arrow_uri, list(sheets), max_rows), "file_name string")
+        .mapInArrow(_writer(output.arrow_uri, edition, list(sheets), max_rows), "file_name string")
         .count()
     )
-
-
-def _stored_files(output: Folder) -> DataFrame:
-    files = output.spark.read.format("binaryFile").load(output / _REPORTS, pathGlobFilter="*.xlsx")
-    return files.select("_metadata.file_name", "content")
+    output.write_text(_CURRENT, str(edition))
+    return written
 
 
 def _with_digests(units: DataFrame, *inputs: DataFrame) -> DataFrame:
@@ -139,40 +169,40 @@ def write_unit_workbooks(
     headings: DataFrame | None = None,
     max_rows: int = MAX_SHEET_ROWS,
 ) -> int:
-    """Write ``sheets`` to ``output/reports`` for those ``units`` whose file is missing or stale.
+    """Deliver ``sheets`` as a workbook per unit, writing those that are missing or stale.
 
     A file ends with a digest of all that it shows, and gets its name only once it is complete. So a
     stopped run can be started again, and a run after new uploads replaces just the reports that
     they change. Returns the number of files written.
     """
     folder = Folder(units.sparkSession, output)
-    folder.create(_REPORTS, _UNFINISHED)
+    edition = _edition_for(_workbook_names(units), folder)
     headings = headings or column_names(units, sheets)
-    ending = F.substring("content", -_DIGEST_LENGTH, _DIGEST_LENGTH).cast("string")
-    stored = _stored_files(folder).select("file_name", ending.alias("digest"))
+    ending = F.substring("content", -_DIGEST_LENGTH, _DIGEST_LENGTH).cast("string").alias("digest")
+    stored = _stored_files(folder.spark, folder / f"{_REPORTS}/{edition}")
     pending = (
         _workbook_names(_with_digests(units, headings, *sheets.values()))
-        .join(stored, ["file_name", "digest"], "left_anti")
+        .join(stored.select("file_name", ending), ["file_name", "digest"], "left_anti")
         .withColumn("sheet", F.explode(F.lit(list(sheets))))
     )
-    return _write(pending, sheets, headings, folder, max_rows)
+    return _write(pending, sheets, headings, folder, edition, max_rows)
 
 
 def write_unit_csv(
     units: DataFrame, sheets: dict[str, DataFrame], output: str, headings: DataFrame | None = None
 ) -> int:
-    """Write each sheet of each unit anew, to ``output/reports/<unit>.<sheet>.csv``."""
+    """Deliver each sheet of each unit, written anew, as ``<unit>.<sheet>.csv``."""
     folder = Folder(units.sparkSession, output)
-    folder.create(_REPORTS, _UNFINISHED)
     files = units.withColumn("sheet", F.explode(F.lit(list(sheets)))).withColumn(
         "file_name", F.concat_ws(".", _file_stem(), "sheet", F.lit("csv"))
     )
-    return _write(files, sheets, headings or column_names(units, sheets), folder, MAX_SHEET_ROWS)
+    headings = headings or column_names(units, sheets)
+    return _write(files, sheets, headings, folder, _edition_for(files, folder))
 
 
 def read_unit_workbooks(units: DataFrame, output: str) -> DataFrame:
     """The rows of every ``sheet`` in the stored reports of ``units``, as raw fields."""
-    stored = _stored_files(Folder(units.sparkSession, output))
+    stored = _stored_files(units.sparkSession, delivered_reports(units.sparkSession, output))
     workbooks = stored.join(_workbook_names(units), "file_name").selectExpr(
         "file_name AS file_path",
         "org_unit",

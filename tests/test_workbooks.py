@@ -6,6 +6,7 @@ import re
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from html import unescape
+from pathlib import Path
 from zipfile import ZipFile
 
 import pyarrow.parquet as pq
@@ -27,7 +28,11 @@ from crewload.schema import (
 )
 from crewload.sources import xlsx
 from crewload.sources.intake import load_workbooks
-from crewload.sources.unit_workbooks import write_unit_workbooks, written_summaries
+from crewload.sources.unit_workbooks import (
+    delivered_reports,
+    write_unit_workbooks,
+    written_summaries,
+)
 from crewload.sources.workbooks import read_workbook_folder, sheet_blocks, watch_workbook_folder
 from crewload.streaming.uploads import WorkbookIntake
 from tests.helpers import file_stamps, stated, table, tuples, write_data
@@ -308,7 +313,7 @@ def test_streamed_uploads_are_loaded_exactly_once(spark, sample_dir, naive_files
         units = streams.stream_workbook_intake(spark, sample_dir, str(tmp_path))
         assert tuples(units) == sorted(expected, key=repr)
     for name, place in (("rejected_files", 2), ("employees", 3), ("allocations", 4)):
-        stored = spark.read.parquet(f"{tmp_path}/{name}/patch-*")
+        stored = spark.read.parquet(f"{tmp_path}/{name}/patch")
         assert stored.count() == sum(unit[place] for unit in expected)
 
 
@@ -333,12 +338,12 @@ def test_units_are_reported_apart_and_a_restart_adds_the_missing_ones(spark, tmp
     output = tmp_path / "unit reports"
     first = unit_uploads("north", 8) + unit_uploads("lonely", 8)[:1]
     jobs.report_per_unit(spark, table(spark, "workbooks", first), str(output), 3, 2)
-    before = file_stamps(output / "reports")
+    before = file_stamps(output / "reports/1")
     assert list(before) == ["north.xlsx"]
 
     everything = table(spark, "workbooks", first + unit_uploads("../N", 0) + unit_uploads("", 4))
     units = jobs.report_per_unit(spark, everything, str(output), 3, 2)
-    assert before.items() < file_stamps(output / "reports").items()
+    assert before.items() < file_stamps(output / "reports/1").items()
     assert not file_stamps(output / "_unfinished")
     statuses = written_summaries(units, str(output)).where(f"type != '{TOTAL}'")
     assert tuples(statuses) == [
@@ -349,7 +354,7 @@ def test_units_are_reported_apart_and_a_restart_adds_the_missing_ones(spark, tmp
     unreported = spark.read.parquet(f"{output}/unreported_units")
     assert tuples(unreported) == [("lonely", "no usable allocations workbook")]
 
-    _, tabs = xlsx.read_tabs((output / "reports/north.xlsx").read_bytes(), None)
+    _, tabs = xlsx.read_tabs((output / "reports/1/north.xlsx").read_bytes(), None)
     assert [(name, len(rows)) for name, rows in tabs.items()] == list(zip(SHEETS, (3, 2, 1, 1)))
     listed = dict(zip(*(row.fields for row in tabs["Allocated"]), strict=False))
     assert (listed["name"], listed["alloc_row_no"], listed["date"]) == ("Ann <&>", "2", "44991")
@@ -362,7 +367,7 @@ def test_a_roster_too_long_for_one_sheet_continues_on_the_next(spark, tmp_path):
     idle = spark.createDataFrame([("u", acc) for acc in "abcde"], "org_unit string, acc string")
     units = idle.select("org_unit").distinct()
     write_unit_workbooks(units, {IDLE: idle}, str(tmp_path), max_rows=2)
-    _, tabs = xlsx.read_tabs((tmp_path / "reports/u.xlsx").read_bytes(), None)
+    _, tabs = xlsx.read_tabs((tmp_path / "reports/1/u.xlsx").read_bytes(), None)
     assert {name: [row.fields[0] for row in rows] for name, rows in tabs.items()} == {
         "IDLE": ["acc", "a", "b"],
         "IDLE (2)": ["acc", "c", "d"],
@@ -395,14 +400,33 @@ def test_a_failed_write_leaves_no_half_written_file(spark, tmp_path, monkeypatch
 def test_a_rerun_rewrites_just_the_reports_that_new_uploads_change(spark, tmp_path):
     first = unit_uploads("north", 4) + unit_uploads("south", 4)
     jobs.report_per_unit(spark, table(spark, "workbooks", first), str(tmp_path), 3, 2)
-    before = file_stamps(tmp_path / "reports")
+    before = file_stamps(tmp_path / "reports/1")
     more = upload("north/b", workbook(BOOKING_HEADER, ["ann", MONDAY, FRIDAY, 4]), unit="north")
     units = jobs.report_per_unit(spark, table(spark, "workbooks", [*first, more]), tmp_path, 3, 2)
-    assert dict(before.items() & file_stamps(tmp_path / "reports").items()).keys() == {"south.xlsx"}
+    assert dict(before.items() & file_stamps(tmp_path / "reports/1").items()).keys() == {"south.xlsx"}
     statuses = written_summaries(units, str(tmp_path)).where(f"type != '{TOTAL}'")
     assert tuples(statuses, "org_unit", "type") == [("north", ALLOCATED), ("south", NOT_FULL)]
 
 
+@pytest.mark.parametrize("as_csv", [False, True])
+def test_a_rerun_delivers_no_report_of_a_unit_whose_upload_went_bad(spark, tmp_path, as_csv):
+    def deliver(files: list[dict], output: Path) -> dict:
+        uploaded = table(spark, "workbooks", files)
+        jobs.report_per_unit(spark, uploaded, output, 3, 2, uploaded_headings=True, as_csv=as_csv)
+        read = bytes if as_csv else lambda content: xlsx.read_tabs(content, None)
+        delivered = Path(delivered_reports(spark, output)).iterdir()
+        return {file.name: read(file.read_bytes()) for file in delivered}
+
+    sound = unit_uploads("a", 8) + unit_uploads("b", 4)
+    # The bytes are made up, in place of a damaged file.
+    spoilt = [*sound[:-1], upload("b/a", b"not a workbook", unit="b")]
+    assert {name[0] for name in deliver(sound, tmp_path / "rerun")} == {"a", "b"}
+    earlier = file_stamps(tmp_path / "rerun/reports/1")
+    fresh = deliver(spoilt, tmp_path / "fresh")
+    assert deliver(spoilt, tmp_path / "rerun") == fresh and {name[0] for name in fresh} == {"a"}
+    assert file_stamps(tmp_path / "rerun/reports/1") == earlier
+
+
 def test_the_header_tells_the_kind_where_the_name_does_not(spark, tmp_path):
     (tmp_path / "in").mkdir()
     members, bookings = unit_uploads("north", 8)
@@ -468,8 +492,8 @@ def test_clashing_headings_are_told_apart_in_csv_files_and_strict_names_a_row(sp
     with pytest.raises(InputError, match="u/plan 1.xlsx, alloc_row_no 3 lacks a date"):
         jobs.report_per_unit(*job, strict=True, patterns=patterns)
     jobs.report_per_unit(*job, patterns=patterns, uploaded_headings=True, as_csv=True)
-    assert set(file_stamps(tmp_path / "reports")) == {f"unit.{sheet}.csv" for sheet in SHEETS}
-    written = (tmp_path / "reports/unit.Allocated.csv").read_text("utf-8")
+    assert set(file_stamps(tmp_path / "reports/1")) == {f"unit.{sheet}.csv" for sheet in SHEETS}
+    written = (tmp_path / "reports/1/unit.Allocated.csv").read_text("utf-8")
     assert list(zip(*csv.reader(written.splitlines()), strict=True)) == [
         *(("Name_x", "Setup"), ("Username", "ann"), ("From Date", "2023-03-06")),
         *(("To Date", "2023-03-10"), ("Hours / Day", "8.0000"), ("Month_x_x", "May")),
