@@ -8,9 +8,9 @@ text, so there the bytes are compared with those around the first occurrence.
 
 from collections.abc import Iterator
 from functools import partial
-from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +66,7 @@ def _shared_chunks(texts: DataFrame, window: int) -> DataFrame:
     counts = map_batches(texts, partial(_digests, window=window), "digest long").groupBy("digest")
     repeated = store(counts.count().where("count > 1").drop("count"), "repeated-digests")
     chunks = map_batches(texts, partial(_chunks, window=window), _CHUNKS)
-    return store(lookup(chunks, repeated, ["digest"], "left_semi"), "shared-chunks")
+    return store(chunks.join(repeated, "digest", "left_semi"), "shared-chunks")
 
 
 def _runs(shared: DataFrame) -> DataFrame:
@@ -110,12 +110,24 @@ def _with_margins(texts: DataFrame, runs: DataFrame, reach: int) -> DataFrame:
     return found.select(*KEY, "start", "end", "before", "margin")
 
 
-def _extended(text: bytes, start: int, end: int, before: bool, margin: bytes) -> tuple[int, int]:
-    """A run's bounds, moved outwards on one side for as long as the text equals the margin."""
-    if before:
-        own = text[max(start - len(margin), 0) : start]
-        return start - len(commonprefix([own[::-1], margin[::-1]])), end
-    return start, end + len(commonprefix([text[end : end + len(margin)], margin]))
+def _extended(
+    data: bytes, low: np.ndarray, high: np.ndarray, marks: pa.StructArray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs' bounds, each moved outwards on one side while its text equals its margin."""
+    start, end, before = (np.asarray(marks.field(name)) for name in ("start", "end", "before"))
+    margins, offsets = concatenated(marks.field("margin"))
+    text, margin = (np.frombuffer(each, np.uint8) for each in (data, margins))
+    step = np.where(before, -1, 1)
+    here = low + np.where(before, start - 1, end)
+    there = np.where(before, offsets[1:] - 1, offsets[:-1])
+    reach = np.minimum(np.diff(offsets), np.where(before, start, high - low - end))
+    agreed, going = np.zeros(len(marks), np.int64), np.flatnonzero(reach)
+    while len(going):
+        away = step[going] * agreed[going]
+        going = going[text[here[going] + away] == margin[there[going] + away]]
+        agreed[going] += 1
+        going = going[agreed[going] < reach[going]]
+    return start - agreed * before, end + agreed * ~before
 
 
 def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 100, window: int = 96) -> DataFrame:

@@ -4,14 +4,14 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from crewload.llm.batches import Batches, as_bytes, map_batches, slices
+from crewload.llm.batches import Batches, concatenated, map_batches, slices
 from crewload.llm.documents import KEY, listed, store, with_findings
 from crewload.llm.expressions import let
+from crewload.llm.rolling_hash import pieces
 
 _REMOVALS = (
     "doc_id long, n_bytes long, n_removed long, "
@@ -36,18 +36,17 @@ def with_bytes(texts: DataFrame, spans: DataFrame) -> DataFrame:
         return span.withField("bytes", piece)
 
     filled = let(F.col("text").cast("binary"), lambda d: F.transform("spans", lambda s: cut(d, s)))
-    found = listed(texts, wanted).select(*KEY, F.inline(filled))
-    # Repeated rows share a key, and each of them has answered.
-    return found.distinct()
+    return listed(texts, wanted, once=True).select(*KEY, F.inline(filled))
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+def _merged(starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> list[tuple[int, int]]:
     if not len(starts):
         return []
     starts, ends = np.sort(starts), np.sort(ends)
-    gap = starts[1:] > ends[:-1]
-    firsts, lasts = starts[np.append(True, gap)], ends[np.append(gap, True)]
-    return list(zip(firsts.tolist(), lasts.tolist(), strict=True))
+    gap = np.concatenate(([True], starts[1:] > ends[:-1], [True]))
+    firsts, lasts = starts[gap[:-1]], ends[gap[1:]]
+    long = lasts - firsts >= min_bytes
+    return list(zip(firsts[long].tolist(), lasts[long].tolist(), strict=True))
 
 
 def _between_words(text: bytes, start: int, end: int) -> tuple[int, int]:
@@ -63,32 +62,35 @@ def remove_spans(
     marked: DataFrame,
     min_bytes: int = 1,
     whole_words: bool = False,
-    widen: Callable[..., tuple[int, int]] | None = None,
+    widen: Callable[..., tuple[np.ndarray, np.ndarray]] | None = None,
 ) -> DataFrame:
     """Each text's ``doc_id``, ``n_bytes``, ``n_removed``, removed ``spans`` and ``kept`` bytes.
 
     Marked spans that overlap or touch form one run. Runs of at least ``min_bytes`` are removed.
-    ``widen`` first gives each mark new bounds, from the text and the mark's columns by name.
+    ``widen(data, low, high, marks)`` first gives the marks new starts and ends; the text of each
+    lies in ``data`` from ``low`` up to ``high``.
     """
 
-    def bounds(text: bytes, marks: pa.ListScalar) -> Iterator[np.ndarray]:
-        if widen:
-            return iter(np.array([widen(text, **mark) for mark in marks.as_py()]).T)
-        return map(np.asarray, marks.values.flatten())
-
     def remove(batches: Batches) -> Iterator[dict]:
         for batch in slices(batches):
-            whole, spans, kept = as_bytes(batch["text"]), [], []
-            for text, marks in zip(whole, batch["marks"], strict=True):
-                runs = _merged(*bounds(text, marks)) if marks.is_valid else []
-                runs = [(start, end) for start, end in runs if end - start >= min_bytes]
+            data, offsets = concatenated(batch["text"])
+            marks = batch["marks"].flatten()
+            counts = batch["marks"].value_lengths().fill_null(0).to_numpy()
+            if widen:
+                bounds = widen(data, offsets[:-1].repeat(counts), offsets[1:].repeat(counts), marks)
+            else:
+                bounds = (marks.field(name).to_numpy() for name in ("start", "end"))
+            own = (np.split(bound, np.cumsum(counts)[:-1]) for bound in bounds)
+            spans, kept = [], []
+            for text, *places in zip(pieces(data, offsets[:-1], offsets[1:]), *own, strict=True):
+                runs = _merged(*places, min_bytes)
                 if whole_words:
                     runs = [_between_words(text, *run) for run in runs]
                 edges = [0, *(edge for run in runs for edge in run), len(text)]
                 gaps = zip(edges[::2], edges[1::2], strict=True)
                 spans.append(runs)
                 kept.append(b"".join(text[start:end] for start, end in gaps))
-            sizes = np.array([len(text) for text in whole])
+            sizes = np.diff(offsets)
             yield {
                 "doc_id": batch["doc_id"],
                 "n_bytes": sizes,
