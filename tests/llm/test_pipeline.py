@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from crewload.llm import documents, plans
 from crewload.llm.chat import audit_chats, format_chats
+from crewload.operators import skew
 from tests.helpers import tuples
 from tests.llm.corpus import COLUMNS, edited, frame, prose, with_odd_rows, write_corpus
 
@@ -59,6 +60,16 @@ def test_the_pipeline_encodes_what_all_stages_let_through(spark, data, tmp_path)
     assert tuples(found, *columns) == tuples(plans.bpe_round_trip(spark, clean), *columns)
 
 
+def test_keys_too_many_to_broadcast_change_no_result(spark, data, monkeypatch):
+    def results() -> list:
+        return [tuples(job(spark, data)) for job in (corpus_pipeline.run, plans.chunk_dedup)]
+
+    expected = results()
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(documents, "_MAX_FILTER_WORDS", 1)
+    assert results() == expected
+
+
 @pytest.mark.parametrize("job", [*NATIVE_JOBS, *PYTHON_JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     result = job(spark, write_corpus(tmp_path, **dict.fromkeys(COLUMNS, [])))
