@@ -11,11 +11,13 @@ can pose as a marker, and the turns can be recovered exactly.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewload.llm.documents import store, with_findings
 from crewload.llm.expressions import let, positions, running, span, substrings
-from crewload.operators.skew import broadcast_if_few, lookup
+from crewload.operators.skew import BlockedWindow
 
 OPEN, END_ROLE, NEXT, CLOSE = "<turn><role>", "</role>", "<next/>", "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"))
+_PART = ("conv_id", "part")
 
 
 def _escaped(text: Column) -> Column:
@@ -47,6 +49,10 @@ def _blocks(turns: Column) -> Column:
     return let(F.filter(positions(F.size(turns)), ends_run), merged)
 
 
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(OPEN), _escaped(role), F.lit(END_ROLE))
+
+
 def _pieces(block: Column, trained_role: str) -> Column:
     """A block's markers and texts in order, as ``(text, trained)``."""
 
@@ -57,25 +63,12 @@ def _pieces(block: Column, trained_role: str) -> Column:
         marker = F.when(i + 1 < F.size(block["texts"]), NEXT).otherwise(CLOSE)
         return F.array(piece(_escaped(text), block["role"] == trained_role), piece(marker))
 
-    header = piece(F.concat(F.lit(OPEN), _escaped(block["role"]), F.lit(END_ROLE)))
+    header = piece(_header(block["role"]))
     return F.concat(F.array(header), F.flatten(F.transform(block["texts"], message)))
 
 
-def format_chats(
-    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1000
-) -> DataFrame:
-    """Rows of ``conv_id, turn, role, text`` as ``conv_id, part, transcript, loss_spans``.
-
-    ``loss_spans`` are the code point spans of the texts of ``trained_role``, markers excluded.
-    Part n holds the turns numbered from n * ``turns_per_part``, so an endless conversation is
-    formatted by many tasks. Its parts, joined in order, are its transcript. Each part can also be
-    read on its own, because turns are merged only within a part.
-
-    A null role or text is empty, and texts of any length are kept whole. Turns with the same
-    number are ordered by role and then text, and repeated rows all stay. Turns without a number
-    come last, in a part numbered null. Rows without ``conv_id`` form one conversation. Further
-    columns are ignored, and an empty table gives an empty one.
-    """
+def _closed_parts(turns: DataFrame, trained_role: str, turns_per_part: int) -> DataFrame:
+    """Each part formatted as if it were a whole conversation, with its first and last role."""
     role, text = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text"))
     pieces = F.col("pieces")
     ends = running(F.transform(pieces, lambda piece: F.length(piece["text"])))
@@ -94,7 +87,54 @@ def format_chats(
             "part",
             F.concat_ws("", pieces["text"]).alias("transcript"),
             F.array_compact(F.zip_with(pieces, ends, loss_span)).alias("loss_spans"),
+            F.element_at("turns", 1)["role"].alias("first_role"),
+            F.element_at("turns", -1)["role"].alias("last_role"),
+        )
+    )
+
+
+def _seams(parts: DataFrame) -> DataFrame:
+    """The parts that have a neighbour: whether each ``continues`` a block, and one ``goes_on``."""
+    unnumbered = F.isnull("part")
+    in_order = BlockedWindow(["conv_id"], F.struct(unnumbered, F.shiftright("part", 10)), ["part"])
+    edge = F.struct(unnumbered, "part", "last_role")
+    return (
+        in_order.max_before(parts.select(*_PART, "first_role", "last_role"), edge, "before")
+        .where("before IS NOT NULL")
+        .withColumn("merged", F.expr("first_role = before.last_role"))
+        .selectExpr(
+            "conv_id",
+            "stack(2, part, merged, false, before.part, false, merged) AS (part, head, tail)",
         )
+        .groupBy(*_PART)
+        .agg(F.max("head").alias("continues"), F.max("tail").alias("goes_on"))
+    )
+
+
+def format_chats(
+    turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1000
+) -> DataFrame:
+    """Rows of ``conv_id, turn, role, text`` as ``conv_id, part, transcript, loss_spans, whole``.
+
+    ``loss_spans`` are the code point spans of the texts of ``trained_role``, markers excluded.
+    Part n holds the turns numbered from n * ``turns_per_part``, so an endless conversation is
+    formatted by many tasks; a ``whole`` one has a single part. Its parts, joined in order, are its
+    transcript, which is the same for every ``turns_per_part``. ``turns`` is read once.
+
+    A null role or text is empty, and texts of any length are kept whole. Turns with the same
+    number are ordered by role and then text, and repeated rows all stay. Turns without a number
+    come last, in a part numbered null. Rows without ``conv_id`` form one conversation. Further
+    columns are ignored, and an empty table gives an empty one.
+    """
+    parts = store(_closed_parts(turns, trained_role, turns_per_part), "chat-parts")
+    cut = F.when(F.col("continues"), F.length(_header(F.col("first_role")))).otherwise(0)
+    body = F.substring("transcript", cut + 1, F.length("transcript") - cut - len(CLOSE))
+    spans = F.transform("loss_spans", lambda old: span(old["start"] - cut, old["end"] - cut))
+    return with_findings(parts, store(_seams(parts), "chat-seams"), _PART).select(
+        *_PART,
+        F.concat(body, F.when(F.col("goes_on"), NEXT).otherwise(CLOSE)).alias("transcript"),
+        spans.alias("loss_spans"),
+        F.isnull("continues").alias("whole"),
     )
 
 
@@ -122,35 +162,20 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     text under the loss mask. A digest cannot be computed in pieces, so the parts of a conversation
     that has several meet in one row here; all other conversations are not shuffled again.
     """
-    transcript = F.col("transcript")
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    parts = formatted.withColumn("turns", parse_turns(transcript)).select(
-        "conv_id",
-        "part",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.concat_ws("", lines).alias("listing"),
-        trained_text(transcript, F.col("loss_spans")).alias("loss"),
-        F.length(transcript).cast("long").alias("formatted_chars"),
-    )
-    several = formatted.groupBy("conv_id").count().where("count > 1").select("conv_id")
-    several = broadcast_if_few(several)
+    parts = formatted.withColumn("loss", trained_text(F.col("transcript"), F.col("loss_spans")))
 
     def in_order(name: str) -> Column:
         placed = F.struct(F.isnull("part"), "part", name)
         return F.concat_ws("", F.sort_array(F.collect_list(placed))[name]).alias(name)
 
-    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
-    joined = (
-        lookup(parts, several, ["conv_id"], "left_semi")
-        .groupBy("conv_id")
-        .agg(in_order("listing"), in_order("loss"), *sums)
-    )
-    single = lookup(parts, several, ["conv_id"], "left_anti").drop("part")
-    return single.unionByName(joined).select(
+    joined = parts.where("NOT whole").groupBy("conv_id").agg(*map(in_order, ("transcript", "loss")))
+    chats = parts.where("whole").select(*joined.columns).union(joined)
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    return chats.withColumn("turns", parse_turns(F.col("transcript"))).select(
         "conv_id",
-        "n_turns",
-        F.sha2("listing", 256).alias("turns_sha256"),
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
-        "formatted_chars",
+        F.length("transcript").cast("long").alias("formatted_chars"),
     )

@@ -1,5 +1,6 @@
 """Formatting chats and reading them back. All turns here are made up."""
 
+from collections import defaultdict
 from itertools import groupby
 from random import Random
 
@@ -24,8 +25,16 @@ def test_adjacent_turns_share_a_block_and_only_answers_are_trained(spark, tmp_pa
     assert [row.transcript[start:end] for start, end in row.loss_spans] == ["😀 &amp;", "yes"]
 
 
-@pytest.mark.parametrize("turns_per_part", [1000, 3])
-def test_any_turns_can_be_read_back(spark, tmp_path, turns_per_part):
+def written_turn_by_turn(said: list[tuple[str, str]]) -> str:
+    escaped = ([part.replace("&", "&amp;").replace("<", "&lt;") for part in turn] for turn in said)
+    return "".join(
+        f"{OPEN}{role}{END_ROLE}{NEXT.join(text for _, text in block)}{CLOSE}"
+        for role, block in groupby(escaped, lambda turn: turn[0])
+    )
+
+
+@pytest.mark.parametrize("turns_per_part", [1000, 3, 1])
+def test_any_turns_give_one_transcript_that_can_be_read_back(spark, tmp_path, turns_per_part):
     draw = Random(1)
     rows = [
         (
@@ -39,16 +48,29 @@ def test_any_turns_can_be_read_back(spark, tmp_path, turns_per_part):
     rows += [*rows[:20], (50, 0, "assistant", prose(1, 30_000))]
     rows += [(51, turn, ("user", "assistant")[turn % 2], f"é{turn}") for turn in range(3000)]
     turns = sorted((str(n), turn is None, turn or 0, r or "", t or "", n) for n, turn, r, t in rows)
-    expected = []
+    expected, transcripts = [], {}
     for conv_id, group in groupby(turns, lambda turn: turn[-1]):
         said = [turn[3:5] for turn in group]
         listing = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
-        expected.append((conv_id, len(said), digest(listing), len(loss), digest(loss)))
+        whole = transcripts[conv_id] = written_turn_by_turn(said)
+        expected.append((conv_id, len(said), digest(listing), len(loss), digest(loss), len(whole)))
     chats = frame(spark, tmp_path, rows, "conversations")
-    formatted = format_chats(chats, turns_per_part=turns_per_part)
-    assert tuples(audit_chats(formatted).drop("formatted_chars")) == in_order(expected)
+    formatted, joined = format_chats(chats, turns_per_part=turns_per_part), defaultdict(str)
+    for row in sorted(formatted.collect(), key=lambda row: (row.part is None, row.part)):
+        joined[row.conv_id] += row.transcript
+    assert joined == transcripts
+    assert tuples(audit_chats(formatted)) == in_order(expected)
     assert formatted.where("conv_id = 51").count() == 3000 / turns_per_part
+    assert not set(chats.inputFiles()) & set(formatted.inputFiles())
+
+
+def test_control_strings_of_other_templates_survive_too(spark, tmp_path):
+    said = r"\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", said), (-7, 1, "assistant", said)]
+    (row,) = audit_chats(format_chats(frame(spark, tmp_path, rows, "conversations"))).collect()
+    turns = digest(f"user\n{said}\nassistant\n{said}\n")
+    assert row[:5] == (-7, 2, turns, len(said), digest(said))
 
 
 def test_no_turns_give_no_conversations(spark, tmp_path):
