@@ -25,7 +25,7 @@ from crewload.llm.url_filter import (
     BLOCK,
     UrlRule,
     judge_urls,
-    label_by_rules,
+    label_by_host,
     train_url_model,
 )
 from crewload.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
@@ -117,9 +117,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page. The model for the rest learns from the URLs that rules decide."""
+    """Allow or block every page: by rule, or by a model of how unwanted sites spell their URLs."""
     pages = read_corpus(spark, data_dir, "pages")
-    return judge_urls(pages, URL_RULES, train_url_model(label_by_rules(pages, URL_RULES)))
+    return judge_urls(pages, URL_RULES, train_url_model(label_by_host(pages)))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ generated SQL.
 
 import operator
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -32,13 +32,23 @@ class UrlRule(NamedTuple):
     path: str
 
 
+# Words by which gambling, drug, adult, spam and advertising sites commonly name themselves.
+UNWANTED_HOST_WORDS = (
+    *("casino", "poker", "slots", "bets", "betting"),
+    *("pills", "viagra"),
+    *("adult", "porn", "xxx"),
+    *("spam", "warez"),
+    *("ads", "adserver", "popunder"),
+)
+
 FEATURES = (
     "length",
     "host_length",
     "host_depth",
     "path_depth",
     "digit_ratio",
-    "hyphens",
+    "host_hyphens",
+    "path_hyphens",
     "entropy",
     "parameters",
     "extension_length",
@@ -79,7 +89,8 @@ def _lexical(urls: DataFrame, carried: Column) -> DataFrame:
         "host_depth": F.regexp_count(host, F.lit("[^.]+")),
         "path_depth": F.regexp_count(path, F.lit("[^/]+")),
         "digit_ratio": F.regexp_count(url, F.lit("[0-9]")) / F.greatest(F.length(url), F.lit(1)),
-        "hyphens": F.regexp_count(url, F.lit("-")),
+        "host_hyphens": F.regexp_count(host, F.lit("-")),
+        "path_hyphens": F.regexp_count(path, F.lit("-")),
         "entropy": _entropy(url),
         "parameters": F.regexp_count(query, F.lit("[^&]+")),
         "extension_length": F.length(F.regexp_extract(path, r"\.([^./]*)$", 1)),
@@ -174,10 +185,14 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("struct<name:string,verdict:string>"))
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """Each ``url`` with ``blocked`` as the rules decide it, null where none fits."""
-    blocked = _longest_rule(rules)["verdict"] == BLOCK
-    return _lexical(pages, F.col("page_id")).select("url", blocked.alias("blocked"))
+def label_by_host(pages: DataFrame, words: Collection[str] = UNWANTED_HOST_WORDS) -> DataFrame:
+    """Each ``url``, ``blocked`` if one of ``words`` is a run of letters in its host.
+
+    These are weak labels for a crawl that nobody has rated. A URL without a host gets none.
+    """
+    host = url_host(F.col("url").cast("string"))
+    named = F.arrays_overlap(matches(host, "[a-z]+"), F.lit(sorted(words)).cast("array<string>"))
+    return pages.select("url", F.when(host != "", named).alias("blocked"))
 
 
 def judge_urls(
@@ -202,3 +217,28 @@ def judge_urls(
         F.coalesce("fit.verdict", predicted).alias("verdict"),
         "block_score",
     )
+
+
+def measure_on_held_out_hosts(
+    labelled: DataFrame, folds: int = 3, max_score: float = 0.5, **training: int
+) -> DataFrame:
+    """How well models judge the labelled URLs of hosts that they were not trained on, in one row.
+
+    Hosts are dealt into ``folds`` by a hash, and each fold is judged by a model of the others. The
+    row has the ``precision`` and ``recall`` of blocking, the ``wrongly_blocked`` share of good
+    URLs, the ``accuracy``, and that of ``always_allowing``; a share of nothing is null.
+    """
+    rows, bad = labelled.where("blocked IS NOT NULL"), F.col("blocked")
+    fold = F.pmod(F.xxhash64(url_host(F.col("url"))), folds)
+    models = (train_url_model(rows.where(fold != n), **training) for n in range(folds))
+    judged = (model.score(_lexical(rows.where(fold == n), bad)) for n, model in enumerate(models))
+    blocked = F.col("block_score") > max_score
+    shares = {
+        "precision": F.when(blocked, bad),
+        "recall": F.when(bad, blocked),
+        "wrongly_blocked": F.when(~bad, blocked),
+        "accuracy": bad == blocked,
+        "always_allowing": ~bad,
+    }
+    means = (F.avg(holds.cast("double")).alias(name) for name, holds in shares.items())
+    return reduce(DataFrame.union, judged).agg(*means)

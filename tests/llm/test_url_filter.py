@@ -1,16 +1,29 @@
 """URL rules case by case, and the model on held-out URLs. All URLs here are made up."""
 
+import re
 from collections import Counter
 from math import log2
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from crewload.llm import plans, url_filter
-from crewload.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
+from crewload.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    FEATURES,
+    UrlRule,
+    judge_urls,
+    label_by_host,
+    measure_on_held_out_hosts,
+    train_url_model,
+)
 from tests.helpers import tuples
-from tests.llm.corpus import frame, in_order, write_corpus
+from tests.llm.corpus import frame, in_order, lowered, write_corpus
 
 LONG_PATH = "/de/" + "é/" * 50_000
 CASES = [
@@ -61,6 +74,56 @@ def test_the_longest_fitting_rule_decides(spark, tmp_path):
         assert row.rule or row.verdict == (BLOCK if row.block_score > 0.5 else ALLOW)
 
 
+def by_plain_matching(url: str | None) -> tuple:
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = lowered(host)
+    fitting = [
+        (rule.host + rule.path, rule.verdict)
+        for rule in plans.URL_RULES
+        if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
+    ]
+    return host, path, *max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+
+
+def test_realistic_pages_are_blocked_by_rule_or_for_their_host(spark, larger_dir):
+    pages = pq.read_table(f"{larger_dir}/pages.parquet").to_pylist()
+    found = plans.url_verdicts(spark, larger_dir).collect()
+    expected = ((page["page_id"], *by_plain_matching(page["url"])) for page in pages)
+    assert in_order((*row[:4], row.rule and row.verdict) for row in found) == in_order(expected)
+    unwanted = re.compile("casino|bets|pills|adult|spam|ads-")
+    left = Counter((bool(unwanted.search(r.host)), r.verdict) for r in found if not r.rule)
+    assert left[True, BLOCK] > 10 * left[True, ALLOW] and left[False, BLOCK] < left.total() / 100
+
+
+def test_hosts_are_labelled_by_whole_words(spark, tmp_path):
+    urls = ["http://M.Casino7.test/", "x://a-ads.test", "http://roads.test/casino", "casino", None]
+    labels = label_by_host(frame(spark, tmp_path, list(enumerate(urls)), "pages"))
+    assert dict(labels.collect()) == dict(zip(urls, [True, True, False, None, None], strict=True))
+
+
+def test_unwanted_hosts_are_blocked_by_models_that_never_saw_them(spark, larger_dir):
+    labels = label_by_host(plans.read_corpus(spark, larger_dir, "pages"))
+    measured = measure_on_held_out_hosts(labels, trees=5).first()
+    assert min(measured.precision, measured.recall) > 0.9 and measured.wrongly_blocked < 0.01
+    assert measured.accuracy > measured.always_allowing
+
+
+def test_the_trees_score_in_sql_as_they_do_in_mllib(spark, monkeypatch):
+    fitted, fit = [], GBTClassifier.fit
+
+    def recording(estimator, rows):
+        fitted.append(fit(estimator, rows))
+        return fitted[0]
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording)
+    model = train_url_model(labelled(spark, invented_urls(3, 400)), trees=8)
+    scored = model.score(url_filter._lexical(labelled(spark, invented_urls(4, 200)), "page_id"))
+    examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scored)
+    rows = fitted[0].transform(examples).collect()
+    assert len({row.block_score for row in rows}) > 10
+    assert all(row.block_score == pytest.approx(row.probability[1], abs=1e-6) for row in rows)
+
+
 def test_the_model_is_accurate_on_held_out_urls(spark):
     model = train_url_model(labelled(spark, invented_urls(1, 1500)), max_training_rows=1000)
     judged = judge_urls(labelled(spark, invented_urls(2, 600)), [], model).collect()
