@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crewload.llm.batches import PLAIN_BYTES, Batches, as_bytes, keys_of, map_batches, slices
 from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, store, unlisted, whole_row
-from crewload.llm.wu_manber import build_tables, search
+from crewload.llm.wu_manber import Tables, build_tables, search
 from crewload.operators.skew import BlockedWindow, lookup, partition_for_growth
 
 _HITS = f"{KEY_SCHEMA}, n_words long, hit_words array<int>, item_ids array<string>"
@@ -49,7 +49,8 @@ def _tables(block: list[tuple[str | None, bytes]], window: int) -> list[tuple]:
     by_length = defaultdict(list)
     for number, (_, words) in enumerate(block):
         by_length[min(window, words.count(b" ") + 1)].append((number, words))
-    return [build_tables(items, length) for length, items in by_length.items()]
+    # Plain tuples can be unpickled by executors that lack this package.
+    return [tuple(build_tables(items, length)) for length, items in by_length.items()]
 
 
 def _built_tables(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[tuple]:
@@ -77,15 +78,18 @@ def _built_tables(benchmark: DataFrame, window: int, block_bytes: int) -> Iterat
 
 
 def _search(batches: Batches, shipped: Broadcast) -> Iterator[dict]:
-    item_ids, all_tables = shipped.value
+    item_ids, packed = shipped.value
+    all_tables = [Tables(*each) for each in packed]
     for batch in slices(batches):
         found = {"n_words": [], "hit_words": [], "item_ids": []}
         for text in as_bytes(batch["text"]):
             words, hit, items = text.translate(PLAIN_BYTES).split(), set(), set()
             for tables in all_tables:
-                for places, number in search(words, tables):
+                quoted = set()
+                for places, window in search(words, tables):
                     hit.update(places)
-                    items.add(item_ids[number])
+                    quoted.add(window)
+                items.update(item_ids[n] for window in quoted for n in tables.items_with(window))
             found["n_words"].append(len(words))
             found["hit_words"].append(np.fromiter(hit, np.int32))
             found["item_ids"].append(list(items - {None}))

@@ -3,6 +3,7 @@
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -11,41 +12,70 @@ _MAX_BLOCK_WORDS = 3
 _SLOTS_PER_BLOCK = 8
 
 
+class Tables(NamedTuple):
+    """What the search needs of all windows of one ``length``, in flat arrays.
+
+    ``shifts`` says how far a search may skip after a block of words. Each distinct window is held
+    once, by its start in ``text``. Their ``keys`` sort them by the hash of their last block, which
+    makes the buckets, and within these by a hash of all their words.
+    """
+
+    length: int
+    text: bytes
+    shifts: bytes
+    keys: array
+    starts: array
+    first_owners: array
+    owners: array
+
+    def items_with(self, window: int) -> array:
+        """The numbers of the items that hold a window."""
+        return self.owners[self.first_owners[window] : self.first_owners[window + 1]]
+
+
 def _block_words(length: int) -> int:
     return min(_MAX_BLOCK_WORDS, (length + 1) // 2)
 
 
-def build_tables(items: Sequence[tuple[int, bytes]], length: int) -> tuple:
-    """The tables for every window of ``length`` words in the numbered, single-spaced ``items``.
+def _distinct(text: bytes, *places: array) -> tuple[array, ...]:
+    """Given the key, start, end and owner of all places, each window once with its owners."""
+    order = np.argsort(places[0], kind="stable")
+    keys, starts, ends, owners = (np.asarray(column)[order] for column in places)
+    new = np.append(True, keys[1:] != keys[:-1])
+    for n in np.flatnonzero(~new):
+        new[n] = text[starts[n] : ends[n]] != text[starts[n - 1] : ends[n - 1]]
+    owned = new | np.append(True, owners[1:] != owners[:-1])
+    first_owners = np.flatnonzero(np.append(new[owned], True)).astype(owners.dtype)
+    columns = keys[new], starts[new], first_owners, owners[owned]
+    return tuple(array(column.dtype.char, column.tobytes()) for column in columns)
 
-    The shift table says how far a search may skip after a block of words. Windows are sorted by the
-    hash of their last block, which makes the buckets, and within these by a hash of all their
-    words. All is held in flat arrays, at about 30 bytes a window.
-    """
+
+def build_tables(items: Sequence[tuple[int, bytes]], length: int) -> Tables:
+    """The tables for every window of ``length`` words in the numbered, single-spaced ``items``."""
     block = _block_words(length)
     text = b"".join(item + b" " for _, item in items)
     slots = 1 << (_SLOTS_PER_BLOCK * text.count(b" ")).bit_length()
     shifts = bytearray([length - block + 1]) * slots
-    keys, starts, owners, start = array("Q"), array("I"), array("I"), 0
+    keys, starts, ends, owners, start = array("Q"), array("I"), array("I"), array("I"), 0
     for number, item in items:
         words, next_item = item.split(), start + len(item) + 1
         for end in range(block, len(words) + 1):
             suffix = crc32(b" ".join(words[end - block : end]))
             shifts[suffix % slots] = min(shifts[suffix % slots], max(length - end, 0))
             if end >= length:
-                keys.append(suffix << 32 | crc32(b" ".join(words[end - length : end])))
+                window = b" ".join(words[end - length : end])
+                keys.append(suffix << 32 | crc32(window))
                 starts.append(start)
+                ends.append(start + len(window))
                 owners.append(number)
                 start += len(words[end - length]) + 1
         start = next_item
-    order = np.argsort(keys)
-    ordered = (array(a.typecode, np.asarray(a)[order].tobytes()) for a in (keys, starts, owners))
-    return length, text, bytes(shifts), *ordered
+    return Tables(length, text, bytes(shifts), *_distinct(text, keys, starts, ends, owners))
 
 
-def search(words: list[bytes], tables: tuple) -> Iterator[tuple[range, int]]:
-    """The word positions and the item's number for every occurrence of a window in ``words``."""
-    length, text, shifts, keys, starts, owners = tables
+def search(words: list[bytes], tables: Tables) -> Iterator[tuple[range, int]]:
+    """The word positions and the window's number for every occurrence of a window in ``words``."""
+    length, text, shifts, keys, starts, *_ = tables
     block, slots, end = _block_words(length), len(shifts), length
     while end <= len(words):
         suffix = crc32(b" ".join(words[end - block : end]))
@@ -56,6 +86,6 @@ def search(words: list[bytes], tables: tuple) -> Iterator[tuple[range, int]]:
             entry = bisect_left(keys, key)
             while entry < len(keys) and keys[entry] == key:
                 if text.startswith(window + b" ", starts[entry]):
-                    yield range(end - length, end), owners[entry]
+                    yield range(end - length, end), entry
                 entry += 1
         end += shift or 1

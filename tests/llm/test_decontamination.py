@@ -94,9 +94,23 @@ def test_no_skip_passes_an_occurrence_and_no_collision_makes_one(monkeypatch, le
     items = [draw.choices(alphabet[:4], k=length + n) for n in range(3)]
     words = [w for _ in range(200) for w in draw.choice([*items, draw.choices(alphabet, k=7)])]
     tables = wu_manber.build_tables(list(enumerate(map(b" ".join, items))), length)
-    assert set(wu_manber.search(words, tables)) == {
+    found = wu_manber.search(words, tables)
+    assert {(places, item) for places, window in found for item in tables.items_with(window)} == {
         (range(start, start + length), number)
         for start, window in enumerate(windows(words, length))
         for number, item in enumerate(items)
         if window in windows(item, length)
     }
+
+
+def test_a_periodic_text_matches_once_per_word_however_often_items_repeat_it():
+    item, words = b" ".join([b"no"] * 20_000), [b"no"] * 20_000
+    tables = wu_manber.build_tables([(number, item) for number in range(3)], 10)
+    assert len(tables.keys) == 1 and list(tables.items_with(0)) == [0, 1, 2]
+    assert sum(1 for _ in wu_manber.search(words, tables)) == 20_000 - 9
+
+
+def test_a_long_periodic_item_hits_all_of_a_long_periodic_text(spark, tmp_path):
+    rows = [(1, "no " * 20_000)]
+    found = plans.benchmark_overlap(spark, write_corpus(tmp_path, documents=rows, benchmark=rows))
+    assert tuples(found, "n_hit", "n_items") == [(20_000, 1)]
