@@ -4,10 +4,15 @@ from typing import NamedTuple
 
 
 class Notice(NamedTuple):
-    """A wording and its label. An ``exact`` one counts only word for word."""
+    """A wording and its label. An ``exact`` one counts only word for word.
+
+    Any other may vary, except in its ``essence``: the consecutive words, mostly the license's name,
+    without which the same sentence would state other terms.
+    """
 
     label: str
     text: str
+    essence: str = ""
     exact: bool = False
 
 
@@ -36,42 +41,73 @@ _CREATIVE_COMMONS_LICENSES = {
     "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# The SPDX identifiers of the licenses with each label.
+_SPDX_IDENTIFIERS = {
+    "mit": ("MIT",),
+    "apache": ("Apache-1.1", "Apache-2.0"),
+    "bsd": ("0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"),
+    "isc": ("ISC",),
+    "mpl": ("MPL-1.1", "MPL-2.0"),
+    "unlicense": ("Unlicense",),
+    "cc0": ("CC0-1.0",),
+    "gpl": ("GPL-2.0", "GPL-3.0"),
+    "lgpl": ("LGPL-2.0", "LGPL-2.1", "LGPL-3.0"),
+    "agpl": ("AGPL-3.0",),
+    **{label: (f"{label.upper()}-4.0",) for label in _CREATIVE_COMMONS_LICENSES},
+}
+
 # The opening words of the licenses' own standard notices, and usual one-line statements.
 NOTICES = (
     *LICENSE_NAMES,
-    Notice("mit", "Released under the MIT License"),
+    Notice("mit", "Released under the MIT License", "MIT"),
     Notice(
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction",
+        "free of charge",
     ),
-    Notice("apache", "Licensed under the Apache License, Version 2.0"),
+    Notice("apache", "Licensed under the Apache License, Version 2.0", "Apache"),
     Notice(
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
+        "are permitted",
     ),
     Notice(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
         "without fee is hereby granted",
+        "for any purpose",
+    ),
+    Notice(
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        "Mozilla",
     ),
-    Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
-    Notice("unlicense", "This is free and unencumbered software released into the public domain"),
-    Notice("cc0", "CC0 1.0 Universal"),
-    Notice("proprietary", "All rights reserved"),
+    Notice(
+        "unlicense",
+        "This is free and unencumbered software released into the public domain",
+        "public domain",
+    ),
+    Notice("cc0", "CC0 1.0 Universal", "CC0"),
+    Notice("proprietary", "All rights reserved", "All rights"),
     *(
-        Notice(label, wording.format(name))
+        Notice(label, wording.format(name), name.removesuffix(" License"))
         for label, name in _GNU_LICENSES.items()
         for wording in _GNU_WORDINGS
     ),
     *(
-        Notice(label, wording)
+        Notice(label, wording.format(named), named)
         for label, name in _CREATIVE_COMMONS_LICENSES.items()
-        for wording in (
-            f"licensed under {label} 4.0",
-            f"licensed under a Creative Commons {name} 4.0 International License",
+        for wording, named in (
+            ("licensed under {} 4.0", label),
+            ("licensed under a {} 4.0 International License", f"Creative Commons {name}"),
         )
     ),
+    *(
+        Notice(label, f"SPDX-License-Identifier: {identifier}", f"Identifier: {identifier}")
+        for label, identifiers in _SPDX_IDENTIFIERS.items()
+        for identifier in identifiers
+    ),
 )

@@ -23,9 +23,16 @@ MIN_VOTE_SHARE = 0.4
 # The notices are broadcast. The full texts of all common licenses come to less than this.
 MAX_NOTICE_CHARS = 8_000_000
 
+_NOTICES = "array<struct<notice:int,label:string,text:string,essence:string,exact:boolean>>"
 
-def _words() -> Column:
-    return matches(ascii_lower(F.col("text")), PLAIN_WORD)
+
+def _words(column: str = "text") -> Column:
+    return matches(ascii_lower(F.col(column)), PLAIN_WORD)
+
+
+def _spaced(words: Column | str) -> Column:
+    """Words with a space on either side, so that one such text can contain another only whole."""
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
 
 
 def _gram_hashes(words: Column, k: Column | int) -> Column:
@@ -37,13 +44,14 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
         raise ValueError(f"the notices exceed {MAX_NOTICE_CHARS} characters; scan in several runs")
     rows = [(number, *notice) for number, notice in enumerate(dict.fromkeys(notices))]
     literal = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    typed = literal.cast("array<struct<notice:int,label:string,text:string,exact:boolean>>")
+    typed = literal.cast(_NOTICES)
     length = F.size("words")
     drift = F.when(F.col("exact"), 0).otherwise(F.least(length / 4, F.lit(MAX_DRIFT_WORDS)))
     return (
         spark.range(1, numPartitions=1)
         .select(F.inline(typed))
-        .select("notice", "label", "exact", _words().alias("words"))
+        .withColumns({"words": _words(), "essence": _spaced(_words("essence"))})
+        .drop("text")
         .withColumns({"length": length, "k": F.least(length, F.lit(GRAM_WORDS)), "drift": drift})
         .where("length > 0")
     )
@@ -86,7 +94,7 @@ def _candidates(votes: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each candidate span with the edit ``similarity`` of its words to those of its notice."""
+    """The spans that hold their notice's essence, with the edit ``similarity`` of their words."""
 
     def with_found_words(words: Column) -> Column:
         def cut(span: Column) -> Column:
@@ -101,6 +109,7 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame) ->
         listed(texts, candidates)
         .select(*KEY, F.inline(let(_words(), with_found_words)))
         .join(F.broadcast(templates), "notice")
+        .where(_spaced("found").contains(F.col("essence")))
         .withColumns({"end": F.col("start") + F.size("found"), "similarity": 1 - distance})
         .select(*KEY, "start", "end", "label", "similarity", "exact")
     )
@@ -125,8 +134,8 @@ def find_licenses(
 
     The array is named ``notices``; its spans count words from 0 and exclude their end. Punctuation
     and the case of A-Z are ignored. An exact notice is reported at every place where its words
-    stand. Another needs ``min_similarity``, and gives way to a more similar one that overlaps it;
-    tied ones all stay.
+    stand. Another needs its essence word for word and ``min_similarity`` in all, and gives way to
+    a more similar one that overlaps it; tied ones all stay.
 
     A null or empty text has no words and no notices; texts of any length are read whole. Repeated
     rows and rows with null or repeated ids each get their own result. Further columns are ignored,

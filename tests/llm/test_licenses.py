@@ -61,6 +61,26 @@ def test_every_notice_is_told_from_its_relatives(spark, tmp_path):
     )
 
 
+def test_the_same_sentence_about_other_terms_gets_no_label(spark, tmp_path):
+    labels = {
+        "Licensed under the Elastic License, Version 2.0": "",
+        "Licensed under the Artistic License, Version 2.0": "",
+        "Released under the BSL License": "",
+        "Released under the Summit License": "",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "Redistribution and use in source and binary forms, with or without modification, are not "
+        "permitted provided that the following conditions are met": "",
+        "PDM 1.0 Universal": "",
+        "SPDX-License-Identifier: EPL-2.0": "",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "Licensed under the Apache Licence, Version 2.0": "apache",
+        "Licensed under the GNU Affero General Public Licence": "agpl",
+    }
+    found = plans.license_scan(spark, write_corpus(tmp_path, documents=list(enumerate(labels))))
+    assert [row.labels for row in sorted(found.collect())] == list(labels.values())
+
+
 def test_neighbouring_diagonals_pool_their_votes_and_spans_are_verified(spark, tmp_path):
     words = prose("notice", 36).split()
     a, b, c = (" ".join(words[start : start + 12]) for start in (0, 12, 24))
