@@ -53,20 +53,19 @@ def _sift(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataF
     return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
 
 
-def listed(
-    rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY, once: bool = False
-) -> DataFrame:
-    """The ``rows`` whose key is in the table ``stored``, with its columns. Few others move.
-
-    With ``once``, only one row of each key is taken, in the shuffle that the join needs anyway.
-    """
-    passed = _sift(rows, stored, key)[0]
-    if not once:
-        return lookup(passed, stored, key)
-    whole_key = F.struct(*key).alias("_key")
-    place = F.row_number().over(Window.partitionBy("_key").orderBy(*key))
-    firsts = passed.select(whole_key, "*").withColumn("_place", place).where("_place = 1")
-    return firsts.join(stored.select(whole_key, "*").drop(*key), "_key").drop("_key", "_place")
+def listed(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
+    """The ``rows`` whose key is in the table ``stored``, with its columns. Few others move."""
+    return lookup(_sift(rows, stored, key)[0], stored, key)
+
+
+def listed_once(texts: DataFrame, stored: DataFrame) -> DataFrame:
+    """As :func:`listed`, but repeated rows count once, at no more than the join's one shuffle."""
+    # Keys that differ in nullability would be cast for the join, and shuffled again for that.
+    key = F.array(*KEY).cast("array<long>").alias("_key")
+    place = F.row_number().over(Window.partitionBy("_key").orderBy(*KEY))
+    passed = _sift(texts, stored, KEY)[0].select(key, "*")
+    firsts = passed.withColumn("_place", place).where("_place = 1")
+    return firsts.join(stored.select(key, "*").drop(*KEY), "_key").drop("_key", "_place")
 
 
 def unlisted(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from crewload.llm.batches import Batches, as_bytes, keys_of, map_batches, slices
-from crewload.llm.documents import KEY, KEY_SCHEMA, keep_leaders, keyed, listed, lowest_id_first, store
+from crewload.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    keep_leaders,
+    keyed,
+    listed_once,
+    lowest_id_first,
+    store,
+)
 from crewload.llm.set_join import similar_set_groups, similar_set_links
 from crewload.llm.spans import digests
 from crewload.operators.skew import hot_keys, lookup
@@ -96,7 +104,7 @@ def _screen(docs: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataF
     # The numbers are stored at once, so a task that is run again cannot change them.
     samples = store(sampled.withColumn("node", F.monotonically_increasing_id()), "samples")
     suspects = store(_suspects(samples), "suspects")
-    wanted = listed(texts, suspects.select("node", "first.*"), once=True)
+    wanted = listed_once(texts, suspects.select("node", "first.*"))
     sets = map_batches(
         wanted.select("node", "text"),
         partial(_sets, width=width),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from crewload.llm.batches import Batches, concatenated, map_batches, slices
-from crewload.llm.documents import KEY, listed, store, with_findings
+from crewload.llm.documents import KEY, listed_once, store, with_findings
 from crewload.llm.expressions import let
 from crewload.llm.rolling_hash import pieces
 
@@ -36,7 +36,7 @@ def with_bytes(texts: DataFrame, spans: DataFrame) -> DataFrame:
         return span.withField("bytes", piece)
 
     filled = let(F.col("text").cast("binary"), lambda d: F.transform("spans", lambda s: cut(d, s)))
-    return listed(texts, wanted, once=True).select(*KEY, F.inline(filled))
+    return listed_once(texts, wanted).select(*KEY, F.inline(filled))
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray, min_bytes: int) -> list[tuple[int, int]]:

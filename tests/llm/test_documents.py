@@ -1,9 +1,11 @@
 """Dividing rows by a stored list of keys, whether or not that list can be broadcast."""
 
+import re
+
 import pytest
 
 from crewload.llm import documents
-from crewload.llm.documents import listed, unlisted, with_findings
+from crewload.llm.documents import listed, listed_once, unlisted, with_findings
 from crewload.operators import skew
 from tests.helpers import tuples
 from tests.llm.corpus import in_order
@@ -24,7 +26,7 @@ def test_rows_are_divided_exactly(spark, monkeypatch, broadcast_rows, filter_wor
     texts, stored = table(spark, 1, "'a' AS text"), table(spark, 10, "true AS found")
     twice = texts.union(texts)
     assert tuples(listed(twice, stored), "doc_id") == in_order((n,) for n in LISTED * 2)
-    assert tuples(listed(twice, stored, once=True)) == in_order((n, 7, "a", True) for n in LISTED)
+    assert tuples(listed_once(twice, stored)) == in_order((n, 7, "a", True) for n in LISTED)
     assert tuples(unlisted(twice, stored)) == in_order((n, 7, "a") for n in IDS * 2 if n and n % 10)
     assert tuples(with_findings(twice, stored), "doc_id", "found") == in_order(
         (n, n in LISTED or None) for n in IDS * 2
@@ -36,3 +38,10 @@ def test_hardly_any_unlisted_row_reaches_the_join(spark):
     passed, rest = documents._sift(texts, stored, documents.KEY)
     assert len(LISTED) <= passed.count() < len(LISTED) + len(IDS) / 50
     assert rest.rdd.getNumPartitions() == texts.rdd.getNumPartitions()
+
+
+def test_a_text_that_is_taken_once_is_shuffled_once(spark):
+    stored = documents.store(table(spark, 10, "true AS found"), "keys")
+    found = listed_once(table(spark, 1, "'a' AS text"), stored)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("Exchange hashpartitioning.*_key", plan)) == 2
