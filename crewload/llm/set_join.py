@@ -7,14 +7,22 @@ the two is chosen by cost (Deng, Tao and Li, SIGMOD 2018).
 
 Grouping a crowd of near copies does not need all its pairs. So for groups the members of every long
 list are first compared with one hub, and the join then skips the pairs that are already connected.
+
+Pages from one template share all their elements with many others, so no prefix keeps them apart. A
+bitmap of each set rules such pairs out where they meet (Sandes, Teodoro and Melo, 2020). The pairs
+that are left are verified in blocks, to which a set travels once for all its pairs there.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewload.llm.documents import store
+from crewload.llm.batches import Batches, map_batches, slices
+from crewload.llm.documents import listed, store
 from crewload.operators.graphs import connected_components
 from crewload.operators.skew import lookup
 
@@ -28,6 +36,12 @@ _BLOCK_SETS = 1000
 _COMPARISON_COST = 0.25
 # The assumed share of a list that also has a second element, as shingles come in runs.
 _SUBSET_SELECTIVITY = 0.5
+# The words of a bitmap. They tell apart sets that differ in up to about half as many elements as
+# they have bits.
+_BITMAP = tuple(f"word_{number}" for number in range(8))
+# A block holds at most about this many sets, and elements, while their partners pass through it.
+_BLOCK_HOSTS, _BLOCK_ELEMENTS = 128, 1 << 20
+_OVERLAP = ("node", "size", "other", "other_size", "shared")
 
 
 def _reaches(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
@@ -53,13 +67,71 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _bitmaps(batches: Batches) -> Iterator[dict]:
+    """Each element flips one bit, so two sets differ in at least as many elements as bits."""
+    bits = 64 * len(_BITMAP)
+    for batch in slices(batches, "size"):
+        first_bit = np.repeat(bits * np.arange(len(batch)), batch["size"])
+        flipped = first_bit + batch["elements"].flatten().to_numpy() % bits
+        odd = np.bincount(flipped, minlength=bits * len(batch)) % 2
+        words = np.packbits(odd).view(np.int64).reshape(len(batch), -1).T
+        yield {"node": batch["node"], "bitmap": pa.StructArray.from_arrays(words, _BITMAP)}
+
+
+def _bitmaps_agree(percent: int) -> Column:
+    differing = sum(F.expr(f"bit_count(bitmap.{word} ^ other_bitmap.{word})") for word in _BITMAP)
+    size, other_size = F.col("size"), F.col("other_size")
+    return _reaches(size + other_size - differing, 2 * size, 2 * other_size, percent)
+
+
+def _blocks(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` of a pair in one ``block``, and each other end in the blocks of its ``hosts``.
+
+    Sets with the same last partner tend to share their other partners too, and share blocks.
+    """
+    nodes = pairs.groupBy("node").agg(F.max("other").alias("crowd"), F.max("size").alias("size"))
+    needed = F.greatest(F.sum("size") / _BLOCK_ELEMENTS, F.count("*") / _BLOCK_HOSTS)
+    crowds = nodes.groupBy("crowd").agg(F.ceil(needed).alias("blocks"))
+    block = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), "blocks")).alias("block")
+    homes = lookup(nodes, crowds, ["crowd"]).select("node", block)
+    return (
+        lookup(pairs, homes, ["node"])
+        .selectExpr("block", "stack(2, other, node, node, NULL) AS (node, host)")
+        .groupBy("block", "node", F.isnotnull("host").alias("visits"))
+        .agg(F.collect_list("host").alias("hosts"))
+    )
+
+
+def _overlaps(batches: Batches) -> Iterator[dict]:
+    """Hold the sets that come first in each block, and intersect its visitors with their hosts."""
+    current, held = None, {}
+    for batch in slices(batches, "size"):
+        found = []
+        members = (batch[name].to_pylist() for name in ("block", "node", "hosts"))
+        for block, node, hosts, elements in zip(*members, batch["elements"], strict=True):
+            own = np.sort(elements.values)
+            if block != current:
+                current, held = block, {}
+            if not hosts:
+                held[node] = own
+                continue
+            sizes = np.array([len(held[host]) for host in hosts])
+            theirs = np.concatenate([held[host] for host in hosts])
+            common = own.take(own.searchsorted(theirs), mode="clip") == theirs
+            shared = np.add.reduceat(common, np.cumsum(sizes) - sizes, dtype=np.int64)
+            found.append(np.broadcast_arrays(hosts, sizes, node, len(own), shared))
+        if found:
+            yield dict(zip(_OVERLAP, np.concatenate(found, axis=1), strict=True))
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    others = sets.selectExpr("node AS other", "size AS other_size", "elements AS other_elements")
-    both = lookup(lookup(pairs, sets, ["node"]), others, ["other"])
-    shared = F.size(F.array_intersect("elements", "other_elements")).cast("long")
-    similar = _reaches(shared, F.col("size"), F.col("other_size"), percent)
-    jaccard = shared / (F.col("size") + F.col("other_size") - shared)
-    return both.where(similar).select("node", "other", jaccard.alias("jaccard"))
+    """The ``(node, other)`` that link, with their ``jaccard``; ``size`` is that of either."""
+    members = listed(sets, store(_blocks(store(pairs, "pairs")), "blocks"), ["node"])
+    hosts_first = members.repartition("block").sortWithinPartitions("block", "visits")
+    overlaps = map_batches(hosts_first, _overlaps, ", ".join(f"{name} long" for name in _OVERLAP))
+    similar = _reaches(F.col("shared"), F.col("size"), F.col("other_size"), percent)
+    jaccard = F.expr("shared / (size + other_size - shared) AS jaccard")
+    return overlaps.where(similar).select("node", "other", jaccard)
 
 
 def _hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
@@ -77,7 +149,7 @@ def _hub_pairs(postings: DataFrame, percent: int) -> DataFrame:
         .select("element", "hub.*")
     )
     pairs = lookup(postings, hubs, ["element"]).where("node != other").where(_may_link(percent))
-    return pairs.select("node", "other").distinct()
+    return pairs.select("node", "other", "size").distinct()
 
 
 def _open_postings(postings: DataFrame, known: DataFrame, percent: int) -> DataFrame:
@@ -126,7 +198,7 @@ def _subsets(postings: DataFrame) -> DataFrame:
     """A posting for every two postings of a set, on the list of the rarer and with full weight."""
     entry = F.struct("rest", "element", "outside", "length", "outsiders")
     return (
-        postings.groupBy("node", "size", "component")
+        postings.groupBy("node", "size", "component", "bitmap")
         .agg(F.sort_array(F.collect_list(entry), asc=False).alias("prefix"))
         .select("*", F.posexplode("prefix").alias("place", "rarer"))
         .withColumn("second", F.explode(F.slice("prefix", F.col("place") + 2, F.size("prefix"))))
@@ -134,6 +206,7 @@ def _subsets(postings: DataFrame) -> DataFrame:
             "node",
             "size",
             "component",
+            "bitmap",
             "xxhash64(rarer.element, second.element) AS element",
             "second.rest",
             "rarer.outside",
@@ -157,6 +230,7 @@ def _candidates(postings: DataFrame, boundary: int, percent: int) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / _BLOCK_SETS) - 1))
 
     cell = ["element", "weight", "row", "column"]
+    compared = ("size", "rest", "component", "outside", "bitmap")
     scanning = entries.where("outside").select(
         "*", own_block("outsiders").alias("row"), all_blocks("length").alias("column")
     )
@@ -166,25 +240,28 @@ def _candidates(postings: DataFrame, boundary: int, percent: int) -> DataFrame:
         all_blocks("outsiders").alias("row"),
         own_block("length").alias("column"),
         F.col("node").alias("other"),
-        *(F.col(name).alias(f"other_{name}") for name in ("size", "rest", "component", "outside")),
+        *(F.col(name).alias(f"other_{name}") for name in compared),
     )
     return (
         scanning.join(scanned, cell)
         .where("component != other_component AND (NOT other_outside OR node < other)")
         .where((F.col("weight") == SUBSET_SIZE) | (F.greatest(size, "other_size") >= boundary))
-        .where(_may_link(percent))
+        .where(_may_link(percent) & _bitmaps_agree(percent))
         .groupBy(F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other"))
-        .agg(F.sum("weight").alias("shared"))
+        .agg(F.sum("weight").alias("shared"), F.max("size").alias("size"))
         .where(F.col("shared") >= SUBSET_SIZE)
         .drop("shared")
     )
 
 
 def _open_pairs(
-    postings: DataFrame, known: DataFrame, percent: int, boundary: int | None
+    postings: DataFrame, sets: DataFrame, known: DataFrame, percent: int, boundary: int | None
 ) -> DataFrame:
     """The pairs that may link and that lie in different ``known`` groups."""
-    postings = store(_open_postings(postings, known, percent), "postings")
+    words = ", ".join(f"{word}: long" for word in _BITMAP)
+    bitmaps = map_batches(sets, _bitmaps, f"node long, bitmap struct<{words}>")
+    described = lookup(_open_postings(postings, known, percent), bitmaps, ["node"])
+    postings = store(described, "postings")
     return _candidates(postings, boundary or cheapest_boundary(postings), percent)
 
 
@@ -196,16 +273,16 @@ def similar_set_links(sets: DataFrame, percent: int, boundary: int | None = None
     """
     postings = store(_postings(sets, percent), "postings")
     each_alone = sets.selectExpr("node", "node AS component")
-    return _verified(_open_pairs(postings, each_alone, percent, boundary), sets, percent)
+    return _verified(_open_pairs(postings, sets, each_alone, percent, boundary), sets, percent)
 
 
 def similar_set_groups(sets: DataFrame, percent: int, boundary: int | None = None) -> DataFrame:
     """``(node, component)`` for each set that :func:`similar_set_links` would link to another."""
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return store(_verified(pairs, sets, percent).drop("jaccard"), "links")
+        return _verified(pairs, sets, percent).drop("jaccard")
 
     postings = store(_postings(sets, percent), "postings")
     known = store(connected_components(linked(_hub_pairs(postings, percent))), "groups")
-    links = linked(_open_pairs(postings, known, percent, boundary))
+    links = linked(_open_pairs(postings, sets, known, percent, boundary))
     return connected_components(links.union(known.selectExpr("node", "component AS other")))

@@ -1,6 +1,8 @@
 """The size-aware Jaccard join against comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
+from math import comb
 from random import Random
 
 import pytest
@@ -60,6 +62,7 @@ def test_any_boundary_and_block_size_give_the_same_groups(
     spark, tmp_path, monkeypatch, percent, boundary
 ):
     monkeypatch.setattr(set_join, "_BLOCK_SETS", 4)
+    monkeypatch.setattr(set_join, "_BLOCK_HOSTS", 3)
     draw = Random(percent)
     themes = [" ".join(map(str, draw.sample(range(60), draw.randint(5, 16)))) for _ in range(50)]
     rows = [(n, edited(draw.choice(themes), n, draw.randint(0, 4))) for n in range(250)]
@@ -71,6 +74,7 @@ def test_any_boundary_and_block_size_give_the_same_groups(
 
 def test_links_and_their_counts_are_those_of_all_pairs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(set_join, "_BLOCK_SETS", 4)
+    monkeypatch.setattr(set_join, "_BLOCK_HOSTS", 3)
     texts = [edited(prose("base", size), n, n % 4) for size in (30, 60, 150) for n in range(20)]
     rows = with_odd_rows([*texts, prose("no id", 58), prose("repeated", 58), prose("tied", 38)])
     sets = shingle_sets(rows)
@@ -116,6 +120,40 @@ def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, tmp_path, mo
     assert sum(compared) < 3000
 
 
+def templated_pages(count: int, phrases: int) -> list[tuple]:
+    """Pages of the same phrases, each ending in one of two words; every 50th has a near copy."""
+    draw, fixed = Random(8), [prose(f"phrase {n}", 7) for n in range(phrases)]
+    pages = [" ".join(f"{each} {draw.choice('ab')}" for each in fixed) for _ in range(count)]
+    return list(enumerate([*pages, *(edited(page, 9, 2) for page in pages[::50])]))
+
+
+@pytest.fixture
+def traffic(monkeypatch) -> Counter:
+    """How many pairs reach verification, and how many whole sets are sent to verify them."""
+    counts, blocks = Counter(), set_join._blocks
+
+    def counting(pairs):
+        counts.update(pairs=pairs.count(), sets=blocks(pairs).count())
+        return blocks(pairs)
+
+    monkeypatch.setattr(set_join, "_blocks", counting)
+    return counts
+
+
+def test_pages_from_one_template_are_told_apart_where_they_meet(spark, tmp_path, traffic):
+    rows = templated_pages(1000, 40)
+    found = group_near_duplicates(frame(spark, tmp_path, rows))
+    assert tuples(found) == in_order(by_all_pairs(rows))
+    assert traffic["pairs"] < comb(len(rows), 2) / 20 and traffic["sets"] < 3 * len(rows)
+
+
+def test_sets_too_long_for_their_bitmaps_travel_once_per_block(spark, tmp_path, traffic):
+    rows = templated_pages(150, 400)
+    found = group_near_duplicates(frame(spark, tmp_path, rows))
+    assert tuples(found) == in_order(by_all_pairs(rows))
+    assert traffic["sets"] < 6 * len(rows) < traffic["pairs"] / 10
+
+
 def test_the_boundary_lies_where_subsets_start_to_cost_more(spark):
     entries = {5: 2, 10: 3, 100: 20, 1000: 200}
     rows = [(size, size, 1) for size, count in entries.items() for _ in range(count)]
