@@ -5,8 +5,8 @@ bucket of the anchor in its first ``min_bytes`` bytes, where all suffixes that a
 Neighbouring suffixes mostly share their anchor, so they travel together as one segment of text.
 
 1. A bucket with a single segment holds no repeat, and is dropped before any text moves.
-2. Equal segments are counted and travel once, which keeps a much-copied passage from being hot.
-3. The suffixes of the remaining buckets are deep-shallow sorted; equal neighbours are repeats.
+2. Equal segments travel once, weighted by their count, so a much-copied passage is not hot.
+3. The suffixes of every bucket are deep-shallow sorted. Ties that weigh two or more are repeats.
 """
 
 from collections.abc import Iterator
@@ -21,7 +21,7 @@ from crewload.llm.documents import KEY, KEY_SCHEMA, keyed, store
 from crewload.llm.rolling_hash import MAX_WINDOW, anchor_runs, pieces
 from crewload.llm.spans import digests, remove_spans, with_bytes
 from crewload.llm.suffix_sort import sort_suffixes
-from crewload.operators.skew import lookup
+from crewload.operators.skew import lookup, partition_for_growth
 
 ANCHOR_BYTES = 32
 
@@ -58,33 +58,33 @@ def _bucketed(segments: DataFrame, min_bytes: int) -> DataFrame:
 
     crowded = F.col("parts") > 1
     own = F.filter(suffixes, lambda i: F.get("part_of", i) == F.col("part"))
-    return (
+    dealt = (
         segments.withColumn("part_of", F.when(crowded, F.transform(suffixes, part_of)))
         .withColumn("part", F.explode_outer(F.array_distinct("part_of")))
         .withColumns({"bucket": F.xxhash64("anchor", "part"), "suffixes": F.when(crowded, own)})
-        .select(*KEY, "start", "copies", "bytes", "bucket", "suffixes")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .withColumn("suffixes", F.coalesce("suffixes", suffixes))
+        .select(*_SEGMENT, "copies", "bytes", "bucket", "suffixes")
     )
+    in_buckets = partition_for_growth(dealt, "bucket").sortWithinPartitions("bucket")
+    return in_buckets.withColumn("suffixes", F.coalesce("suffixes", suffixes))
 
 
 def _repeats(batches: Batches, min_bytes: int) -> Iterator[dict]:
-    """Sort the suffixes of each bucket, and yield the repeated spans of segments without copies."""
+    """Sort each bucket. A repeat is its segment without the bytes ``before`` and ``after`` it."""
     for batch in whole_groups(batches, "bucket"):
         data, offsets = concatenated(batch["bytes"])
         row = np.repeat(np.arange(len(batch)), batch["suffixes"].value_lengths())
         starts = offsets[row] + batch["suffixes"].flatten().to_numpy()
         bucket = np.unique(batch["bucket"], return_inverse=True)[1]
         order, tied = sort_suffixes(data, starts, np.bincount(bucket[row]), min_bytes)
-        repeated = np.zeros(len(starts), bool)
-        repeated[order] = tied | np.append(tied[1:], False)
-        repeated &= batch["copies"].to_numpy()[row] == 1
+        tie = np.empty_like(order)
+        tie[order] = np.cumsum(~tied)
+        repeated = np.bincount(tie, batch["copies"].to_numpy()[row])[tie] > 1
         row, starts = row[repeated], starts[repeated]
         first = np.flatnonzero(np.diff(starts, prepend=-2) > 1)
-        start = starts[first] + (batch["start"].to_numpy() - offsets[:-1])[row[first]]
+        row, start = row[first], starts[first]
         end = start + np.diff(first, append=len(starts)) - 1 + min_bytes
-        yield keys_of(batch, row[first]) | {"start": start, "end": end}
+        margins = {"before": start - offsets[row], "after": offsets[row + 1] - end}
+        yield {name: batch[name].take(row) for name in _SEGMENT} | margins
 
 
 def remove_repeated_strings(
@@ -111,18 +111,14 @@ def remove_repeated_strings(
     place = F.min(F.struct(*KEY, "start", "end")).alias("place")
     counted = candidates.groupBy(*_SEGMENT).agg(copies, place)
     distinct = store(counted.select(*_SEGMENT, "copies", "place.*"), "segments")
-    undecided = (
-        distinct.groupBy("anchor")
-        .agg(F.count("*").alias("segments"), F.min("copies").alias("fewest"))
-        .where("segments > 1 AND fewest = 1")
-        .select("anchor", F.ceil(F.col("segments") / segments_per_bucket).alias("parts"))
-    )
-    fetched = with_bytes(texts, lookup(distinct.drop("digest"), undecided, ["anchor"]))
-    partly = map_batches(
+    parts = F.ceil(F.count("*") / segments_per_bucket).alias("parts")
+    fetched = with_bytes(texts, lookup(distinct, distinct.groupBy("anchor").agg(parts), ["anchor"]))
+    repeats = map_batches(
         _bucketed(fetched, min_bytes),
         partial(_repeats, min_bytes=min_bytes),
-        f"{KEY_SCHEMA}, start int, end int",
+        "anchor long, digest long, before int, after int",
+    )
+    marks = lookup(candidates, store(repeats, "repeats"), _SEGMENT).selectExpr(
+        *KEY, "start + before AS start", "reach - after AS end"
     )
-    copied = distinct.where("copies > 1").select(*_SEGMENT)
-    wholly = lookup(candidates, copied, _SEGMENT, "left_semi").withColumn("end", F.col("reach"))
-    return remove_spans(texts, partly.unionByName(wholly.select(*partly.columns)))
+    return remove_spans(texts, marks)

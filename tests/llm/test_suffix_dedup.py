@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from crewload.llm import plans
+from crewload.llm import plans, suffix_dedup
 from crewload.llm.suffix_dedup import remove_repeated_strings
 from crewload.llm.suffix_sort import sort_suffixes
 from tests.helpers import tuples
@@ -77,3 +77,11 @@ def test_splitting_crowded_buckets_changes_nothing(spark, tmp_path):
     found = remove_repeated_strings(frame(spark, tmp_path, rows), 90, segments_per_bucket=3)
     counted = found.selectExpr("doc_id", "n_bytes", "n_removed", "size(spans)", "kept")
     assert in_order(map(tuple, counted.collect())) == in_order(by_counting(rows, 90))
+
+
+def test_even_whole_copies_go_only_through_the_sort(spark, tmp_path, monkeypatch):
+    docs = frame(spark, tmp_path, [(n, prose(1, 100)) for n in range(3)])
+    assert tuples(remove_repeated_strings(docs), "kept") == [(b"",)] * 3
+    bucketed = suffix_dedup._bucketed
+    monkeypatch.setattr(suffix_dedup, "_bucketed", lambda *given: bucketed(*given).limit(0))
+    assert tuples(remove_repeated_strings(docs), "n_removed") == [(0,)] * 3
