@@ -1,4 +1,7 @@
-"""Finding and masking credentials, with a trigram index to spare most texts most rules."""
+"""Finding and masking credentials, with a trigram index to spare most texts most rules.
+
+Only the texts that the index names are joined to its verdicts. The others are not shuffled.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,10 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewload.llm.documents import KEY, keyed, whole_row
+from crewload.llm.documents import KEY, keyed, store, whole_row, with_findings
 from crewload.llm.expressions import matches, running, span, substrings
 from crewload.llm.trigrams import ANY_TEXT, Query, trigram_index, trigram_query
-from crewload.operators.skew import lookup
 
 
 class Rule(NamedTuple):
@@ -91,9 +93,10 @@ def _scan(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> Da
         F.when(F.lit(query == ANY_TEXT) | F.array_contains("rules", n), _verified(rule, n))
         for n, (rule, query) in enumerate(zip(rules, queries, strict=True))
     ]
+    candidates = store(_candidates(docs, queries, index), "secret-candidates")
     # The text leaves its row only after the join, which would else shuffle it twice.
     return (
-        lookup(keyed(docs, whole_row()), _candidates(docs, queries, index), KEY, "left")
+        with_findings(keyed(docs, whole_row()).drop("text"), candidates)
         .withColumn("text", F.col("row.text").cast("string"))
         .withColumn("secrets", F.sort_array(F.flatten(F.array_compact(F.array(*findings)))))
     )
