@@ -1,5 +1,6 @@
 """What a booking's hours and length should be: estimates for blanks, and scores for oddities."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +16,15 @@ from crewload.session import materialize
 _MANY_SHARES = 4
 _MIN_OWN_EXAMPLES = 3
 
+# A small share of a day is an ordinary booking and no hours at all is not, so a gap parts the two.
+_ZERO_GAP = 2
+# A root alone would put a week's hours, typed as a day's, close to those of a long day.
+_OVERTIME_DAYS = "greatest(hours_per_day / 8D - 1, 0)"
 # Scales on which hours and lengths vary evenly, and the least spread that is believed on them.
-_FEATURES = {"hours": "signum(hours_per_day) * sqrt(abs(hours_per_day))", "length": "ln(days)"}
+_FEATURES = {
+    "hours": f"signum(hours_per_day) * ({_ZERO_GAP} + sqrt(abs(hours_per_day)) + {_OVERTIME_DAYS})",
+    "length": "ln(days)",
+}
 _LEAST_SPREAD = {"hours": 0.1, "length": 0.2}
 _PEERS = ("username", "project")
 # All bookings together weigh as much as this many of a person's or project's own.
@@ -124,3 +132,28 @@ def score_bookings(allocations: DataFrame) -> DataFrame:
         "greatest(hours_score, length_score) AS score",
         "IF(hours_score >= length_score, 'hours', 'length') AS reason",
     )
+
+
+def measure_scores(
+    scores: DataFrame, verdicts: DataFrame, thresholds: Sequence[float] = (2, 3, 4, 5, 6, 8)
+) -> DataFrame:
+    """How many bookings are ``flagged`` from each ``threshold`` on, and how rightly.
+
+    ``verdicts`` says of some bookings whether they are ``mistyped``, as their work orders show.
+    ``precision`` and ``recall`` are taken over the scored ones among these, and are null if there
+    is nothing to divide by. Undated and inverted bookings have no score; validation reports them.
+    """
+    mistyped = F.col("mistyped")
+
+    def measured(threshold: float) -> Column:
+        flagged = F.col("score") >= threshold
+        caught = F.count_if(flagged & mistyped)
+        return F.struct(
+            F.lit(float(threshold)).alias("threshold"),
+            F.count_if(flagged).alias("flagged"),
+            F.try_divide(caught, F.count_if(flagged & mistyped.isNotNull())).alias("precision"),
+            F.try_divide(caught, F.count_if(mistyped)).alias("recall"),
+        )
+
+    judged = scores.join(verdicts.select("alloc_row_id", "mistyped"), "alloc_row_id", "left")
+    return judged.agg(F.array(*map(measured, thresholds)).alias("curve")).select(F.inline("curve"))
