@@ -53,20 +53,25 @@ def _corrected_rows(log: DataFrame) -> DataFrame:
     return log.where(F.col("action") == CORRECTED).select(row.alias("row")).select("row.*")
 
 
+def replaced(allocations: DataFrame, log: DataFrame, after: DataFrame) -> DataFrame:
+    """The booking table with the rows ``after`` in place of those in the stored ``log``."""
+    ids = broadcast_if_few(log.select("alloc_row_id"))
+    return allocations.join(ids, "alloc_row_id", "left_anti").unionByName(after)
+
+
 def repaired(allocations: DataFrame, log: DataFrame) -> DataFrame:
     """The booking table, with all its columns, after the stored repairs :func:`with_originals`."""
-    ids = broadcast_if_few(log.select("alloc_row_id"))
-    return allocations.join(ids, "alloc_row_id", "left_anti").unionByName(_corrected_rows(log))
+    return replaced(allocations, log, _corrected_rows(log))
 
 
-def hours_changes(staffing: Staffing, log: DataFrame) -> DataFrame:
-    """Each repair with the hours that the row counts for afterwards, less those before."""
+def with_hours_change(staffing: Staffing, log: DataFrame, after: DataFrame) -> DataFrame:
+    """Add the hours that each logged row counts for ``after``, less those of its ``original``."""
     before = log.select("original.*")
     signed = (
         demand.booked_ranges(rows, staffing.calendar, "alloc_row_id").withColumn(
             "ticks", sign * F.col("ticks")
         )
-        for sign, rows in ((-1, before), (1, _corrected_rows(log)))
+        for sign, rows in ((-1, before), (1, after))
     )
     at_work = workload(staffing.with_bookings("false")).drop("ticks")
     changes = (
@@ -74,11 +79,17 @@ def hours_changes(staffing: Staffing, log: DataFrame) -> DataFrame:
         .groupBy("alloc_row_id")
         .agg(F.sum(F.col("ticks") * F.col("tenures") * weekday_count()).alias("ticks"))
     )
-    return log.join(changes, "alloc_row_id", "left").select(
+    change = to_hours(F.coalesce("ticks", F.lit(0))).alias("hours_change")
+    return log.join(changes, "alloc_row_id", "left").select(*log.columns, change)
+
+
+def hours_changes(staffing: Staffing, log: DataFrame) -> DataFrame:
+    """Each repair with the hours that the row counts for afterwards, less those before."""
+    return with_hours_change(staffing, log, _corrected_rows(log)).select(
         "alloc_row_id",
         "action",
         "original.username",
         "corrected_username",
         "kept_row_id",
-        to_hours(F.coalesce("ticks", F.lit(0))).alias("hours_change"),
+        "hours_change",
     )

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewload.operators import repairs, validation
+from crewload.operators import repairs, validation, work_orders
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.skew import broadcast_if_few
 from crewload.operators.spelling import suggest_accounts
@@ -64,3 +64,18 @@ def repair_bookings(
     bookings = write_parquet(repairs.repaired(staffing.allocations, log), f"{output}/allocations")
     write_by_period(weekly_utilization(replace(staffing, allocations=bookings)), f"{output}/weekly")
     return repairs.hours_changes(staffing, log)
+
+
+def work_order_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None, calendar: Calendar = YEAR_2023
+) -> DataFrame:
+    """Store the bookings as ordered and their weekly table, and list each slip with its hours."""
+    output = output or working_folder(spark, "ordered-bookings")
+    staffing = read_staffing(spark, data_dir, calendar)
+    typed, orders = staffing.allocations, read_table(spark, data_dir, "work_orders")
+    found = materialize(work_orders.compare_with_orders(typed, orders).where("mistyped"), "slips")
+    log = write_parquet(repairs.with_originals(found, typed), f"{output}/corrections")
+    corrected = repairs.replaced(typed, log, work_orders.as_ordered(log))
+    bookings = write_parquet(corrected, f"{output}/allocations")
+    write_by_period(weekly_utilization(replace(staffing, allocations=bookings)), f"{output}/weekly")
+    return work_orders.list_corrections(staffing, log)

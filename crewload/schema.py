@@ -120,6 +120,15 @@ REPORT_REQUESTS = (
     .add("week_text", StringType())
 )
 
+WORK_ORDERS = (
+    StructType()
+    .add("work_order_id", LongType())
+    .add("alloc_row_id", LongType())
+    .add("from_date", DateType())
+    .add("to_date", DateType())
+    .add("hours_per_day", HOURS)
+)
+
 TABLES = {
     "employees": EMPLOYEES,
     "allocations": ALLOCATIONS,
@@ -128,6 +137,7 @@ TABLES = {
     "workbooks": WORKBOOKS,
     "export_lines": EXPORT_LINES,
     "report_requests": REPORT_REQUESTS,
+    "work_orders": WORK_ORDERS,
 }
 
 

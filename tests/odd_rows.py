@@ -112,6 +112,17 @@ def _export_lines(draw: Random) -> list[dict]:
     return lines
 
 
+def _work_orders(draw: Random, allocations: list[dict]) -> list[dict]:
+    """Orders that agree with their booking, swap its dates, differ from it, or have none."""
+    orders, terms = [], ("from_date", "to_date", "hours_per_day")
+    for typed in draw.choices(allocations, k=len(allocations)):
+        swapped = typed | {"from_date": typed["to_date"], "to_date": typed["from_date"]}
+        ordered = draw.choice([typed, typed, swapped, _allocation(draw)])
+        stated = {term: ordered[term] for term in terms if draw.random() < 0.8}
+        orders.append(stated | {"alloc_row_id": typed["alloc_row_id"]})
+    return [*orders, orders[0] | {"alloc_row_id": 10**12}]
+
+
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     draw = Random(seed)
     employees = _sheet(draw, _employee, "emp_row_id", 60)
@@ -127,4 +138,5 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for month in TYPED
             for week in TYPED
         ],
+        "work_orders": _work_orders(draw, allocations),
     }
