@@ -5,6 +5,8 @@ shrunk towards that of all hosts with a beta prior fitted to the corpus, so that
 not condemn a small host while a large one is judged on its own record.
 """
 
+from collections.abc import Callable
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +32,8 @@ MAX_DUPLICATE_LINES_PERCENT = 30
 
 # The prior counts as this many documents at least and at most.
 _PRIOR_WEIGHTS = (2.0, 1000.0)
+# These hold any position in an array.
+_START_BITS = 32
 
 
 class BetaPrior(NamedTuple):
@@ -39,14 +43,41 @@ class BetaPrior(NamedTuple):
     beta: float
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more."""
+def _window(words: Column, start: Column) -> list[Column]:
+    """The words of a window one by one, which inside a lambda costs far less than a slice."""
+    return [F.get(words, start + offset) for offset in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ordered, i + d)["window"] for d in (-1, 1)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _hashed_windows(words: Column) -> Column:
+    """One number per window, sorted: its hash in the upper half and its start in the lower."""
+
+    def number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*_window(words, start)), _START_BITS).bitwiseOR(start)
+
+    firsts = positions(F.size(words) - (REPEAT_WINDOW - 1))
+    return F.sort_array(F.transform(firsts, number))
+
+
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that share their ``key`` with another."""
+
+    def has_twin(entry: Column, i: Column) -> Column:
+        before, after = (key(F.get(ordered, i + step)) == key(entry) for step in (-1, 1))
+        return before | after
+
+    return F.filter(ordered, has_twin)
+
+
+def _repeated_words(words: Column, hashed: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
+
+    Only the windows that share their hash are spelt out and compared, which keeps the count exact.
+    """
+
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *_window(words, start))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def gain(start: Column, i: Column) -> Column:
@@ -54,15 +85,9 @@ def _repeated_words(words: Column) -> Column:
 
         return total(F.transform(starts, gain))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        any_repeat = F.size(F.array_distinct(windows)) < F.size(windows)
-        starts = let(F.sort_array(placed), repeated_starts)
-        return F.when(any_repeat, let(starts, covered)).otherwise(0)
-
-    firsts = positions(F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda i: F.concat_ws(" ", F.slice(words, i, REPEAT_WINDOW)))
-    return let(windows, count)
+    suspects = F.transform(_twins(hashed, lambda number: F.shiftright(number, _START_BITS)), spelt)
+    repeated = let(F.sort_array(suspects), lambda ordered: _twins(ordered, itemgetter("window")))
+    return let(F.sort_array(repeated["start"]), covered)
 
 
 def _host(column: str) -> Column:
@@ -79,15 +104,16 @@ def _signals(docs: DataFrame, host_column: str) -> DataFrame:
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD)),
         }
     )
+    hashed = parsed.withColumn("hashed", _hashed_windows(words))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, F.col("hashed")),
     }
-    return parsed.select(*KEY, "host", *(n.cast("long").alias(name) for name, n in counts.items()))
+    return hashed.select(*KEY, "host", *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
 def _with_failures(signals: DataFrame) -> DataFrame:

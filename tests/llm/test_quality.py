@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from crewload.llm import plans
+from crewload.llm import plans, quality
 from crewload.llm.quality import drop_low_quality, fit_prior
 from tests.helpers import tuples
 from tests.llm.corpus import (
@@ -46,6 +46,14 @@ def test_counts_are_those_of_plain_python(spark, tmp_path, sample_texts):
     assert tuples(found) == in_order(expected)
 
 
+def test_different_windows_with_the_same_hash_are_no_repeats(spark, tmp_path, monkeypatch):
+    # Two bits are left for the hash, so nearly every window shares its own with others.
+    monkeypatch.setattr(quality, "_START_BITS", 62)
+    texts = [prose(1, 200), f"{prose(2, 7)} {prose(3, 90)} {prose(2, 7)}", "ab c d e f a bc d e f"]
+    found = quality.judge_documents(frame(spark, tmp_path, list(enumerate(texts))))
+    assert tuples(found, "doc_id", "n_repeat_words") == [(0, 0), (1, 14), (2, 0)]
+
+
 def test_too_many_symbols_reject_a_document_of_a_trusted_host(spark, tmp_path):
     rows = [(n, f"{prose(n, 20)}{'#' * (n % 3)}", "site.org") for n in range(20)]
     # Junk that is made up for the test.
