@@ -19,6 +19,7 @@ PLAIN_BASE = [
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""",
         2,
         6,
+        whole_match=True,
     ),
     Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "[0-9a-f]+", 0, 24),
@@ -40,8 +41,9 @@ TOKENS = [
 
 def spans(text: str | None, rules: list[Rule]) -> list[str]:
     found = sorted(
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(shown), number, match.end(shown), rule.kind)
         for number, rule in enumerate(rules)
+        for shown in [0 if rule.whole_match else rule.group]
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
     )
@@ -69,6 +71,13 @@ def test_the_scan_finds_what_every_rule_finds_on_every_text(spark, tmp_path, sam
     assert tuples(found) == in_order(expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_judged_by_its_value(spark, tmp_path):
+    rows = [(1, f'😀 Token = "{HEX}" password=short')]
+    found = plans.secret_scan(spark, write_corpus(tmp_path, documents=rows))
+    written = "assign:2:35,hex:11:35"
+    assert tuples(found) == [(1, 1, 0, 1, digest(written), written)]
+
+
 @pytest.mark.parametrize(
     "pattern",
     [
