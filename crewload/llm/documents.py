@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewload.operators.skew import first_per, fits_broadcast, lookup
+from crewload.operators.skew import first_per, fits_broadcast, lookup, sift
 from crewload.session import materialize
 
 # Ids may be null or repeated, so findings return to their rows by id and text together. Unlike a
@@ -15,8 +15,7 @@ KEY_SCHEMA = "doc_id long, text_hash long"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# About one row in 200 passes such a filter by chance. The limit bounds what is broadcast.
-_KEYS_PER_FILTER_WORD = 4
+# This bounds the Bloom filter that is broadcast to the tasks that read texts.
 _MAX_FILTER_WORDS = 1 << 22
 
 
@@ -38,19 +37,8 @@ def lowest_id_first() -> Column:
 
 
 def _sift(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The ``rows`` whose key may be in ``stored``, and those whose key is not, with no shuffle.
-
-    The keys go into a Bloom filter of bounded size, in which each sets four bits of one word. A
-    filter that is too small for its keys only lets more rows pass.
-    """
-    hashed = f"xxhash64({', '.join(key)})"
-    words = min(stored.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
-    word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {n} & 63))" for n in (0, 6, 12, 18)))
-    bloom = stored.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+    """The ``rows`` whose key may be in ``stored``, and those whose key is not, with no shuffle."""
+    return sift(rows, stored.select(*key), stored.count(), _MAX_FILTER_WORDS)
 
 
 def listed(rows: DataFrame, stored: DataFrame, key: Sequence[str] = KEY) -> DataFrame:

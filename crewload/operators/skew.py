@@ -17,6 +17,10 @@ _MAX_SALTS = 4096
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# About one row in 200 passes such a filter by chance. The limit bounds what is broadcast.
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys with very many rows, for :func:`lookup`. This reads ``rows`` once.
@@ -75,6 +79,46 @@ def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(keys) if fits_broadcast(count) else keys
 
 
+def sift(
+    rows: DataFrame, keys: DataFrame, count: int, max_words: int = _MAX_FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may agree with one of ``count`` keys, and the others, with no shuffle.
+
+    The keys go into a Bloom filter of bounded size, in which each sets four bits of one word. A
+    filter that is too small for its keys only lets more rows pass. Both sides need the same types.
+    """
+    hashed = f"xxhash64({', '.join(map(quoted, keys.columns))})"
+    words = min(count // _KEYS_PER_FILTER_WORD + 1, max_words)
+    word = F.expr(f"shiftrightunsigned({hashed}, 24) % {words}")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {n} & 63))" for n in (0, 6, 12, 18)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(probed.where(side).drop("_word", "_bits") for side in (passes, ~passes))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """The ``rows`` that agree with one of ``keys``. Few others are shuffled, if any."""
+    return _by_keys(rows, keys, count, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """The ``rows`` that agree with none of ``keys``. Few of them are shuffled, if any."""
+    return _by_keys(rows, keys, count, "left_anti")
+
+
+def _by_keys(rows: DataFrame, keys: DataFrame, count: int | None, how: str) -> DataFrame:
+    count = keys.count() if count is None else count
+    if fits_broadcast(count):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    # Unlike types hash differently, and a filter that most rows pass costs more than it saves.
+    if rows.select(*map(quoted, keys.columns)).dtypes != keys.dtypes or rows.count() < 2 * count:
+        return rows.join(keys, keys.columns, how)
+    passed, rest = sift(rows, keys, count)
+    checked = passed.join(keys, keys.columns, how)
+    return checked.unionByName(rest) if how == "left_anti" else checked
+
+
 def first_per(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``. Every input task sends on only its own first."""
     return _pick(F.min_by, rows, keys, order)

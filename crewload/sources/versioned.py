@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewload.functions.text import quoted
-from crewload.operators.skew import broadcast_if_few, last_per
+from crewload.operators.skew import last_per, with_keys, without_keys
 from crewload.sources.files import Folder, replacing
 
 _log = logging.getLogger(__name__)
@@ -79,8 +79,7 @@ class VersionedTable:
         """
         counts = dict(wanted.groupBy(self._bucket).count().collect())
         snapshot, patches = self._load(as_of, list(counts))
-        keys = broadcast_if_few(wanted, sum(counts.values()))
-        return self._resolved(snapshot.union(patches).join(keys, wanted.columns, "left_semi"))
+        return self._resolved(with_keys(snapshot.union(patches), wanted, sum(counts.values())))
 
     def patch(self, version: int) -> DataFrame:
         """The rows that :meth:`update` stored as ``version``."""
@@ -127,7 +126,7 @@ class VersionedTable:
 
     def _merged(self, snapshot: DataFrame, patches: DataFrame) -> DataFrame:
         if self.key:
-            snapshot = snapshot.join(patches.select(*self.key), self.key, "left_anti")
+            snapshot = without_keys(snapshot, patches.select(*self.key))
         return self._resolved(patches).unionByName(snapshot.drop("_version"))
 
     def _committed(self, kind: str, as_of: int | None = None) -> list[int]:

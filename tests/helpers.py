@@ -79,6 +79,24 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows.select(*columns or "*").collect()), key=repr)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles write when ``rows`` are computed."""
+
+    def written(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        if kind == "ShuffleExchangeExec":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(data_dir: str, sql: str, tables: Iterable[str] = TABLES) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     connection = duckdb.connect()

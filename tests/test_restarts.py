@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crewload import YEAR_2023, Calendar
+from crewload.operators import skew
 from crewload.operators.changes import apply_changes
 from crewload.plans import edits, streams
 from crewload.plans.statements import statement_of
@@ -26,6 +27,7 @@ from tests.helpers import (
     change,
     interrupt,
     run_sql,
+    shuffled_rows,
     table,
     tuples,
     write_data,
@@ -204,6 +206,18 @@ def test_spark_prunes_the_buckets_that_a_lookup_does_not_need(spark, counters):
     assert tuples(found) == [(7, 7)]
 
 
+def test_keys_too_many_to_broadcast_do_not_shuffle_the_stored_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    stored = VersionedTable(spark, f"{tmp_path}/t", "id bigint, value bigint", ["id"], ["id"])
+    stored.replace(0, spark.range(5000).selectExpr("id", "0L AS value"))
+    edited = spark.range(0, 5000, 100)
+    stored.update(1, edited.selectExpr("id", "1L AS value"))
+    assert sorted(tuples(stored.read_some(edited))) == [(n, 1) for n in range(0, 5000, 100)]
+    assert sorted(tuples(stored.read())) == [(n, int(n % 100 == 0)) for n in range(5000)]
+    assert shuffled_rows(stored.read_some(edited)) < 500
+    assert shuffled_rows(stored.read()) < 500
+
+
 def test_compaction_rewrites_only_the_buckets_with_patches(spark, tmp_path, counters, monkeypatch):
     def raise_counter(number: int) -> None:
         counters.update(number, spark.range(number, number + 1).selectExpr("id", "id AS value"))
