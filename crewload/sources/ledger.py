@@ -14,10 +14,12 @@ from crewload.functions.text import quoted
 from crewload.operators import headcounts
 from crewload.operators.calendar import Calendar
 from crewload.operators.changes import EDIT_ORDER, KEEPS_ROW, winning_changes
+from crewload.operators.ranges import levels
+from crewload.operators.skew import sift
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import WORKLOAD, describe_weeks, totals_of_steps, workload_steps
 from crewload.schema import PERIOD, TABLES
-from crewload.session import run_together
+from crewload.session import materialize, run_together
 from crewload.sources.files import Folder
 from crewload.sources.versioned import SummedTable, VersionedTable
 
@@ -242,19 +244,27 @@ class UtilizationLedger:
             .where(" OR ".join(f"{name} != 0" for name in WORKLOAD))
         )
 
+    def _reached_weeks(self, version: int) -> DataFrame:
+        """The keys of the weeks that hold a day whose workload a version changed."""
+        shifts = levels(self.steps.patch(version), ["acc"], WORKLOAD, weekdays_only=True)
+        shifted = shifts.where(" OR ".join(f"{name} != 0" for name in WORKLOAD))
+        return self.calendar.periods.split(shifted).select(*WEEK_KEY).distinct()
+
     def _changed_weeks(self, version: int) -> DataFrame:
         """The weekly rows of the touched accounts that are now new, different or gone."""
         touched = self.steps.patch(version).select("acc").distinct()
+        reached = materialize(self._reached_weeks(version), "reached-weeks")
         weeks, steps = run_together(
             self.spark,
-            partial(self.weeks.read_some, touched, version - 1),
+            partial(self.weeks.read_some, reached, version - 1),
             partial(self.steps.read_some, touched, version),
         )
         old = self._existing(weeks).selectExpr(
             *WEEK_KEY, "struct(ticks, working_days) AS old", "status AS previous_status"
         )
+        likely, _ = sift(totals_of_steps(steps, self.calendar), reached, reached.count())
         return (
-            totals_of_steps(steps, self.calendar)
+            likely.join(reached, list(WEEK_KEY), "left_semi")
             .join(old, list(WEEK_KEY), "full")
             .where("old IS DISTINCT FROM struct(ticks, working_days)")
             .fillna(0, ["ticks", "working_days"])

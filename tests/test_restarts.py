@@ -135,6 +135,17 @@ def test_a_refresh_rewrites_only_the_old_and_new_owners_weeks(spark, tmp_path):
         UtilizationLedger(spark, str(tmp_path), Calendar.of_year(2024))
 
 
+def test_a_refresh_shuffles_only_the_weeks_that_an_edit_reaches(spark, tmp_path):
+    ledger = UtilizationLedger(spark, str(tmp_path), YEAR_2023)
+    booked = table(spark, "allocations", [booking("ann", "2023-03-06", "2023-03-10")])
+    ledger.seed(table(spark, "employees", [{"acc": "ann"}]), booked)
+    later = booking("ann", "2023-11-06", "2023-11-10", alloc_row_id=1)
+    moved = table(spark, "allocation_changes", [change(1, "update", "2023-02-01", **later)])
+    ledger.apply(1, table(spark, "employee_changes", []), moved)
+    assert tuples(ledger.utilization().where("hours > 0"), "month", "week_number") == [(11, 2)]
+    assert shuffled_rows(ledger._changed_weeks(1)) < len(YEAR_2023.periods)
+
+
 def test_a_merge_keeps_further_columns_whatever_their_names(spark, tmp_path):
     further = {name: F.lit(name) for name in ("client", "row", "a.b")}
     rows = table(spark, "employees", [{"acc": "ann"}, {"acc": "bob"}]).withColumns(further)
