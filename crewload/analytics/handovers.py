@@ -24,10 +24,12 @@ from pyspark.sql.types import DataType
 from crewload.analytics import trading
 from crewload.functions.dates import WORKWEEK
 from crewload.functions.hours import to_hours
-from crewload.operators.skew import BlockedWindow, lookup
+from crewload.operators.demand import booked_ranges
+from crewload.operators.ranges import intersect
+from crewload.operators.skew import BlockedWindow, lookup, sift, with_keys, without_keys
 from crewload.operators.staffing import Staffing
-from crewload.operators.supply import with_profile
-from crewload.operators.utilization import weekly_totals, worked_bookings
+from crewload.operators.supply import availability, with_profile
+from crewload.operators.utilization import weekly_totals
 from crewload.session import materialize
 
 # Executors then need no installed copy of this package.
@@ -44,6 +46,7 @@ _QUOTAS = "kind bigint, first bigint, count bigint, source bigint, start bigint,
 # These spread a kind's rows over tasks, and have no bearing on the moves.
 _RANK_BLOCK_BITS = 8
 _RANKS_PER_BUCKET = 32
+_MAX_OFFERS_RANKED_TOGETHER = 200_000
 
 
 def _day_of_period(staffing: Staffing, day: str) -> Column:
@@ -68,10 +71,15 @@ def _balances(staffing: Staffing) -> DataFrame:
 
 def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
     """Every part of a booking whose ``size`` fits in the excess of its overbooked owner."""
-    worked = worked_bookings(
-        staffing.with_bookings("hours_per_day > 0"), "alloc_row_id", "project", "role"
+    calendar, periods = staffing.calendar, staffing.calendar.periods
+    overbooked = balances.where("excess > 0").withColumns(
+        {"first_date": periods.first_date(), "last_date": periods.last_date()}
     )
-    pieces = staffing.calendar.periods.split(worked).withColumns(
+    worked = intersect(overbooked, availability(staffing.employees, calendar), ["acc"])
+    giving = staffing.allocations.where("hours_per_day > 0")
+    booked = booked_ranges(giving, calendar, "alloc_row_id", "project", "role")
+    # The join cuts the bookings into periods, so each is shuffled once, however long it is.
+    pieces = intersect(booked, worked, ["acc"]).withColumns(
         {
             "first_day": _day_of_period(staffing, "first_date"),
             "days": F.datediff("last_date", "first_date") + 1,
@@ -79,8 +87,7 @@ def _offers(staffing: Staffing, balances: DataFrame) -> DataFrame:
     )
     size = "ticks * aggregate(slice(weights, first_day + 1, days), 0L, (sum, day) -> sum + day)"
     return (
-        lookup(pieces, balances.where("excess > 0"), _WEEK)
-        .withColumns({"size": F.expr(size), "job_title": F.coalesce("role", "job_title")})
+        pieces.withColumns({"size": F.expr(size), "job_title": F.coalesce("role", "job_title")})
         .where("size <= excess AND job_title IS NOT NULL")
         .drop("role", "weights", "excess")
     )
@@ -168,9 +175,11 @@ def _quotas(offers: DataFrame, takers: DataFrame) -> DataFrame:
 
 def _proposals(offers: DataFrame, takers: DataFrame) -> DataFrame:
     """Each offer that the quotas deal out, with its holding and its taker ``to_acc``."""
+    quotas = materialize(_quotas(offers, takers), "quotas")
+    served = with_keys(takers.select("kind", "acc", "excess"), quotas.select("kind").distinct())
     owners = _ranked(offers, ["kind"], "acc", F.col("count"), "first")
-    queue = _ranked(takers.select("kind", "acc", "excess"), ["kind"], "acc", F.lit(1), "rank")
-    claims = _in_run(queue, _quotas(offers, takers)).selectExpr(
+    queue = _ranked(served, ["kind"], "acc", F.lit(1), "rank")
+    claims = _in_run(queue, quotas).selectExpr(
         "acc AS to_acc",
         "-excess AS room",
         "taken",
@@ -246,19 +255,52 @@ def _trade(balances: DataFrame, holdings: DataFrame) -> tuple[DataFrame, DataFra
         )
 
 
+def _with_outcomes(moves: DataFrame, balances: DataFrame) -> DataFrame:
+    """Add whether the giver, and whether the taker, has no balance left."""
+    sides = (("acc", "excess > 0", "relieves_giver"), ("to_acc", "excess < 0", "fills_taker"))
+    for person, left_over, outcome in sides:
+        weeks = balances.where(left_over).selectExpr(f"acc AS {person}", "period")
+        unsure, full = sift(moves, weeks, weeks.count())
+        checked = lookup(unsure, weeks.withColumn(outcome, F.lit(False)), weeks.columns, "left")
+        judged = checked.unionByName(full, allowMissingColumns=True).fillna({outcome: True})
+        moves = materialize(judged, "handovers")
+    return moves
+
+
+def _named(moves: DataFrame, offers: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each move with the offer of the same rank in its holding.
+
+    One shuffle both ranks and pairs them. Only a holding too large for a task is ranked in blocks.
+    """
+    crowded = holdings.where(F.col("count") > _MAX_OFFERS_RANKED_TOGETHER).select(*_HOLDING)
+    count, names = crowded.count(), ("to_acc", "alloc_row_id")
+    both = moves.unionByName(offers, allowMissingColumns=True)
+    # A hash skips nulls, so either side is in the order that ``_ranked`` gives it.
+    side = Window.partitionBy(*_HOLDING, F.isnull("to_acc")).orderBy(F.xxhash64(*names), *names)
+    paired = (
+        without_keys(both, crowded, count)
+        .repartition(*_HOLDING)
+        .withColumn("rank", F.row_number().over(side))
+        .groupBy(*_HOLDING, "rank")
+        .agg(*(F.max(name).alias(name) for name in both.columns if name not in _HOLDING))
+        .where("to_acc IS NOT NULL")
+    )
+    if not count:
+        return paired
+    taken, given = (
+        _ranked(with_keys(rows, crowded, count), _HOLDING, by, F.lit(1), "rank")
+        for rows, by in zip((moves, offers), names, strict=True)
+    )
+    return paired.unionByName(taken.join(given, [*_HOLDING, "rank"]))
+
+
 def propose_handovers(staffing: Staffing) -> DataFrame:
     """The proposed hand-overs; ``relieves_giver`` and ``fills_taker`` say who gets a full week."""
     balances = materialize(_balances(staffing), "balances")
     offers = materialize(_offers(staffing, balances), "offers")
-    moves, balances = _trade(balances, offers.groupBy(*_HOLDING).count())
-    proposed = (
-        _ranked(moves, _HOLDING, "to_acc", F.lit(1), "rank")
-        .join(_ranked(offers, _HOLDING, "alloc_row_id", F.lit(1), "rank"), [*_HOLDING, "rank"])
-        .withColumnRenamed("acc", "from_acc")
-    )
-    for person, outcome in (("from_acc", "relieves_giver"), ("to_acc", "fills_taker")):
-        not_full = balances.selectExpr(f"acc AS {person}", "period", f"false AS {outcome}")
-        proposed = lookup(proposed, not_full, [person, "period"], "left").fillna({outcome: True})
+    holdings = materialize(offers.groupBy(*_HOLDING).count(), "holdings")
+    moves = _with_outcomes(*_trade(balances, holdings))
+    proposed = _named(moves, offers, holdings).withColumnRenamed("acc", "from_acc")
     return proposed.select(
         *staffing.calendar.periods.labels(),
         "alloc_row_id",

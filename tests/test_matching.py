@@ -12,9 +12,9 @@ from crewload.analytics import handovers, open_requests, trading
 from crewload.analytics.handovers import propose_handovers
 from crewload.analytics.open_requests import fill_open_requests
 from crewload.plans import staffing
-from crewload.session import with_settings
+from crewload.session import materialize, with_settings
 from crewload.sources.tables import read_staffing
-from tests.helpers import booking, dates_between, staffing_of, stated, tuples, write_data
+from tests.helpers import booking, dates_between, shuffled_rows, staffing_of, stated, tuples, write_data
 
 WEEK = ("2023-03-06", "2023-03-10")
 
@@ -211,6 +211,21 @@ def test_repeated_and_missing_work_days_weigh_as_they_do_in_the_report(spark):
     ]
 
 
+def test_long_bookings_are_not_shuffled_week_by_week_to_find_the_offers(spark):
+    booked = [booking("ann", "2023-01-01", "2023-12-31", 1)] * 8 + [booking("ann", *WEEK, 1)]
+    staffing = staffing_of(spark, [{"acc": "ann", "job_title": "Tester"}], booked)
+    offers = handovers._offers(staffing, materialize(handovers._balances(staffing), "balances"))
+    assert tuples(offers, "alloc_row_id", "days") == [(n, 5) for n in range(1, 10)]
+    assert shuffled_rows(offers) < 40
+
+
+def test_a_holding_that_is_ranked_in_blocks_gives_the_same_bookings(spark, monkeypatch):
+    staffing = team_staffing(spark, [[[4] * 30, [4, 4, 4], *[[]] * 20]])
+    expected = tuples(propose_handovers(staffing))
+    monkeypatch.setattr(handovers, "_MAX_OFFERS_RANKED_TOGETHER", 5)
+    assert expected and tuples(propose_handovers(staffing)) == expected
+
+
 def test_handovers_prefer_moves_that_help_both_sides(spark):
     people = [{"acc": acc, "job_title": "Developer"} for acc in ("over", "over2", "short", "idle")]
     people += [
