@@ -57,16 +57,19 @@ def levels(
     measures: Sequence[str],
     weekdays_only: bool = False,
     will_grow: bool = False,
+    expected_rows: int = 0,
 ) -> DataFrame:
-    """The stretch from each of some :func:`steps` to the next, with the running totals on it."""
+    """The stretch from each of some :func:`steps` to the next, with the running totals on it.
+
+    Stretches that ``will_grow`` are spread over enough tasks to become ``expected_rows``.
+    """
+    if will_grow:
+        changes = partition_for_growth(changes, *keys, expected_rows=expected_rows)
     in_order = Window.partitionBy(*keys).orderBy("first_date")
     last_date = F.date_sub(F.lead("first_date").over(in_order), 1)
     totals = (F.sum(name).over(in_order.rowsBetween(*SO_FAR)).alias(name) for name in measures)
-    stretches = (
-        (partition_for_growth(changes, *keys) if will_grow else changes)
-        .select(*keys, "first_date", last_date.alias("last_date"), *totals)
-        .where("last_date IS NOT NULL")
-    )
+    running = changes.select(*keys, "first_date", last_date.alias("last_date"), *totals)
+    stretches = running.where("last_date IS NOT NULL")
     if weekdays_only:
         return stretches.withColumn("last_date", previous_weekday("last_date"))
     return stretches

@@ -1,6 +1,7 @@
 """Joins, picks and running values that hold up when one key owns a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ _MAX_SALTS = 4096
 
 _MAX_BROADCAST_ROWS = 1_000_000
 
+# A task sorts or groups this many rows in a few hundred MB.
+_ROWS_PER_TASK = 500_000
+
 # About one row in 200 passes such a filter by chance. The limit bounds what is broadcast.
 _KEYS_PER_FILTER_WORD = 4
 _MAX_FILTER_WORDS = 1 << 22
@@ -184,13 +188,18 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partition_for_growth(rows: DataFrame, *keys: str) -> DataFrame:
+def tasks_for(count: int) -> int:
+    """The number of tasks that can sort or group ``count`` rows in memory."""
+    return ceil(count / _ROWS_PER_TASK)
+
+
+def partition_for_growth(rows: DataFrame, *keys: str, expected_rows: int = 0) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
     Adaptive execution merges partitions that are small now, which starves a step that turns each
-    row into many.
+    row into many. There are more partitions if that step's ``expected_rows`` need them.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
+    return rows.repartition(max(_shuffle_partitions(rows), tasks_for(expected_rows)), *keys)
 
 
 def use_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:

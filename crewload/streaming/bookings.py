@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crewload.functions.dates import WORKWEEK
+from crewload.functions.dates import is_weekday
 from crewload.functions.hours import status, to_hours
+from crewload.operators import ranges
 from crewload.operators.calendar import YEAR_2023, Calendar
 from crewload.operators.demand import booked_ranges
 from crewload.operators.staffing import Staffing
@@ -18,6 +19,8 @@ from crewload.sources.versioned import SummedTable, VersionedTable
 from crewload.streaming.feeds import start_versions
 
 _OVERBOOKED_DAYS = "username string, date date, hours double, bookings bigint"
+_LOAD = ("ticks", "bookings")
+_LOAD_STEPS = "acc string, first_date date, ticks bigint, bookings bigint"
 _BUCKETS_PER_WEEK = 4
 
 
@@ -75,6 +78,9 @@ class OverbookingAlerts:
     ``alerts`` holds each day as it stood then, and ``totals`` as it stands now. Alerts are stored
     in buckets by week and person, sized for ``expected_alerts``, and a batch looks for earlier ones
     only in the buckets of its own days.
+
+    The stream itself holds no state. ``steps`` stores by how much each person's load changes on a
+    date, which takes at most two rows for a booking of any length.
     """
 
     def __init__(
@@ -87,37 +93,42 @@ class OverbookingAlerts:
         self.spark, self.output, self.calendar = spark, output, calendar
         cell = ["trunc(date, 'week')", f"pmod(xxhash64(username), {_BUCKETS_PER_WEEK})"]
         self.alerts = VersionedTable(spark, f"{output}/alerts", _OVERBOOKED_DAYS, bucket_by=cell)
-        self.alerts.size_for(expected_alerts)
+        self.steps = SummedTable(spark, f"{output}/steps", _LOAD_STEPS, STEP_KEY, bucket_by=["acc"])
+        for table in (self.alerts, self.steps):
+            table.size_for(expected_alerts)
         self.totals = VersionedTable(
             spark, f"{output}/totals", _OVERBOOKED_DAYS, ("username", "date")
         )
 
     def start(self, allocations: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following the stream ``allocations``."""
-        weeks = self._weeks(allocations)
-        return start_versions(weeks, self._store, self.totals, self.output, every)
-
-    def _weeks(self, allocations: DataFrame) -> DataFrame:
-        """The running totals, with a period's five days in one row of state instead of five."""
-        periods = self.calendar.periods
-        booked = booked_ranges(allocations.where("hours_per_day > 0"), self.calendar)
-        days = ", ".join(
-            f"""struct(
-                opens + {day} AS date,
-                sum(IF(opens + {day} BETWEEN first_date AND last_date, ticks, 0)) AS ticks,
-                count_if(opens + {day} BETWEEN first_date AND last_date) AS bookings)"""
-            for day in range(WORKWEEK)
+        return start_versions(allocations, self._store, self.totals, self.output, every)
+
+    def _overbooked_days(self, version: int) -> DataFrame:
+        """The weekdays that a batch added hours to, and that are now above a full day."""
+        arrived, measures = self.steps.patch(version), (*_LOAD, "arrived")
+        touched = arrived.select("acc").distinct()
+        changes = (
+            self.steps.read_some(touched, version - 1)
+            .withColumn("arrived", F.lit(0))
+            .unionByName(arrived.withColumn("arrived", F.col("bookings")))
+            .groupBy(*STEP_KEY)
+            .agg(*(F.sum(name).alias(name) for name in measures))
         )
-        pieces = periods.split(booked).withColumn("opens", periods.first_date())
-        return pieces.groupBy("acc", "opens").agg(F.expr(f"array({days}) AS days"))
-
-    def _store(self, version: int, weeks: DataFrame) -> None:
-        overbooked = (
-            weeks.selectExpr("acc AS username", "inline(days)")
-            .where(F.col("ticks") > self.calendar.full_day)
-            .withColumn("hours", to_hours())
+        weeks = touched.count() * len(self.calendar.periods)
+        load = ranges.levels(changes, ["acc"], measures, will_grow=True, expected_rows=weeks)
+        overbooked = load.where(f"arrived > 0 AND ticks > {self.calendar.full_day}")
+        return (
+            ranges.each_date(overbooked)
+            .where(is_weekday("date"))
+            .select(F.col("acc").alias("username"), "date", to_hours().alias("hours"), "bookings")
         )
-        with cached(overbooked) as days:
+
+    def _store(self, version: int, batch: DataFrame) -> None:
+        booked = booked_ranges(batch.where("hours_per_day > 0"), self.calendar)
+        counted = booked.withColumn("bookings", F.lit(1))
+        self.steps.update(version, ranges.steps(counted, ["acc"], _LOAD, weekdays_only=True))
+        with cached(self._overbooked_days(version)) as days:
             raised = self.alerts.read_some(days.select(*self.totals.key), version - 1)
             self.alerts.update(version, days.join(raised, self.totals.key, "left_anti"))
             self.totals.update(version, days)

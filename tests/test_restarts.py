@@ -264,6 +264,17 @@ def test_an_alert_is_raised_once_in_the_batch_that_causes_it(spark, tmp_path):
     assert tuples(job.totals.read(), "hours", "bookings") == [(11, 3)]
 
 
+def test_alerts_remember_a_booking_by_its_ends_and_store_only_the_days_it_raises(spark, tmp_path):
+    job = OverbookingAlerts(spark, f"{tmp_path}/out")
+    for dates in (("2022-06-01", "2024-06-01"), ("2023-03-10", "2023-03-13")):
+        query = job.start(deliver(spark, tmp_path, "allocations", [booking("ann", *dates, 9)]))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+    assert job.steps.read().count() == 4
+    assert tuples(job.alerts.read(), "hours", "bookings") == [(9, 1)] * 260
+    assert tuples(job.totals.patch(2), "hours", "bookings") == [(18, 2)] * 2
+
+
 def test_streamed_bookings_without_a_date_are_quarantined(spark, tmp_path):
     job = LiveUtilization(spark, f"{tmp_path}/out")
     arrived = [booking(None, None, None), booking("ann", "2023-03-06", None)]
