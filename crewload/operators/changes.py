@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from crewload.functions.hours import status, to_hours
 from crewload.operators.calendar import Calendar
-from crewload.operators.skew import BlockedWindow, broadcast_if_few, last_per
+from crewload.operators.skew import (
+    BlockedWindow,
+    broadcast_if_few,
+    last_per,
+    with_keys,
+    without_keys,
+)
 from crewload.operators.staffing import Staffing
 from crewload.operators.utilization import weekly_totals
 from crewload.session import materialize
@@ -30,8 +36,8 @@ def winning_changes(changes: DataFrame, row_id: str) -> DataFrame:
 
 
 def edited_ids(changes: DataFrame, row_id: str) -> DataFrame:
-    """The ids of the rows that ``changes`` touch. A few are broadcast to meet a large sheet."""
-    return broadcast_if_few(changes.select(row_id).distinct())
+    """The ids of the rows that ``changes`` touch."""
+    return changes.select(row_id).distinct()
 
 
 def _edited_columns(rows: DataFrame, changes: DataFrame) -> list[str]:
@@ -41,7 +47,7 @@ def _edited_columns(rows: DataFrame, changes: DataFrame) -> list[str]:
 def apply_changes(rows: DataFrame, changes: DataFrame, row_id: str) -> DataFrame:
     """The sheet after all ``changes``. Columns that the feed lacks are null on edited rows."""
     edited = winning_changes(changes, row_id).where(KEEPS_ROW)
-    untouched = rows.join(edited_ids(changes, row_id), row_id, "left_anti")
+    untouched = without_keys(rows, edited_ids(changes, row_id))
     return untouched.unionByName(
         edited.select(*_edited_columns(rows, changes)), allowMissingColumns=True
     )
@@ -112,7 +118,7 @@ def touched_windows(claims: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def _edited_claims(rows: DataFrame, changes: DataFrame, row_id: str, claim: str) -> DataFrame:
-    before = rows.join(edited_ids(changes, row_id), row_id, "left_semi")
+    before = with_keys(rows, edited_ids(changes, row_id))
     return before.selectExpr(f"inline(array({claim}))").union(
         changes.selectExpr(f"inline(array({claim}))")
     )

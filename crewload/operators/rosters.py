@@ -5,7 +5,7 @@ entry, the not fully allocated with a booking alone, and the idle with their dir
 A booking is listed if it covers a date of the period, even one on which the person is on leave.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewload.functions.dates import calendar_columns
@@ -57,23 +57,41 @@ def standings(staffing: Staffing) -> DataFrame:
     return weeks.join(first_entries, list(staffing.account), "left")
 
 
+def _contenders(staffing: Staffing, position: Column) -> DataFrame:
+    """The bookings, less those of pooled accounts that are the first in none of their periods."""
+    account, bookings = staffing.account, _bookings(staffing).where(position.isNotNull())
+    hot = hot_keys(bookings, account)
+    if not hot:
+        return bookings
+    is_pooled = F.xxhash64(*account).isin(hot)
+    pooled = bookings.where(is_pooled).withColumn("position", position)
+    weeks = staffing.calendar.periods.split(pooled).groupBy(*account, "period")
+    firsts = F.broadcast(weeks.agg(F.min("position").alias("position")))
+    leading = pooled.join(firsts, [*account, "position"], "left_semi").drop("position")
+    return bookings.where(~is_pooled).unionByName(leading)
+
+
 def placements(staffing: Staffing) -> DataFrame:
     """The :func:`standings` with each one's first ``booking`` and its first ``date`` in the period.
 
-    The firsts are picked before they are joined, so the detail lists are never built. Only their
-    position is picked; a booking's other columns are shuffled once, not once for every period.
+    Bookings are sent to the task that holds their account's weeks. Each is shuffled once, not once
+    for every period, and the weeks stay where they were computed.
     """
     periods, week = staffing.calendar.periods, [*staffing.account, "period"]
     order = [F.col(f"booking.{name}") for name in staffing.allocation_order]
     # The minimum of a plain number, unlike that of a struct, needs no sort.
     position = order[0] if len(order) == 1 else F.struct(*order)
-    bookings = _bookings(staffing).withColumn("position", position)
-    firsts = periods.split(bookings).groupBy(*week).agg(F.min("position").alias("position"))
+    owner = {name: f"booked_{name}" for name in staffing.account}
+    bookings = _contenders(staffing, position).withColumnsRenamed(owner)
+    same_owner = [F.col(name) == F.col(booked) for name, booked in owner.items()]
+    covers = F.expr("first_date <= closes AND opens <= last_date")
     return (
         standings(staffing)
-        .join(firsts, week, "left")
-        .join(bookings, [*staffing.account, "position"], "left")
-        .withColumn("date", F.greatest("first_date", periods.first_date()))
+        .withColumns({"opens": periods.first_date(), "closes": periods.last_date()})
+        .join(bookings, [*same_owner, covers], "left")
+        .withColumn("place", F.rank().over(Window.partitionBy(*week).orderBy(position)))
+        .where("place = 1")
+        .withColumn("date", F.greatest("first_date", "opens"))
         .select(*week, "status", "entry", "booking", "date")
     )
 

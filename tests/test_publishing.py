@@ -6,10 +6,19 @@ from datetime import date
 import pytest
 
 from crewload import Calendar
+from crewload.operators import rosters, skew
 from crewload.schema import ALLOCATED, IDLE, SHEETS
 from crewload.sources import reports
 from crewload.sources.reports import PublishedReports
-from tests.helpers import Interrupted, booking, file_stamps, interrupt, staffing_of, tuples
+from tests.helpers import (
+    Interrupted,
+    booking,
+    file_stamps,
+    interrupt,
+    shuffled_rows,
+    staffing_of,
+    tuples,
+)
 
 MARCH = Calendar(date(2023, 3, 1), date(2023, 3, 31))
 BOOKINGS = [booking("ann", "2023-03-01", "2023-03-22"), booking("bob", "2023-03-13", "2023-03-31")]
@@ -76,3 +85,14 @@ def test_a_part_of_a_week_or_another_full_day_is_published_again(spark, tmp_path
     continued.backfill(staffing.during(earlier))
     continued.backfill(staffing)
     assert contents(continued) == contents(fresh)
+
+
+def test_rosters_shuffle_neither_the_weeks_nor_a_pooled_accounts_bookings(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_SAMPLED_SHARE", 1.0)
+    monkeypatch.setattr(skew, "_HOT_ROWS", 50)
+    halves = [("2023-07-01", "2023-12-31"), ("2023-01-01", "2023-12-31")]
+    bookings = [booking(acc, *dates) for acc in ["ann", *["pool"] * 500] for dates in halves]
+    placed = rosters.placements(staffing_of(spark, ["ann", "pool"], bookings))
+    firsts = placed.groupBy("acc", "booking.alloc_row_id").count()
+    assert tuples(firsts) == [("ann", 1, 30), ("ann", 2, 29), ("pool", 3, 30), ("pool", 4, 29)]
+    assert shuffled_rows(placed) < 600
