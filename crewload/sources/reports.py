@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -13,7 +14,7 @@ from crewload.operators import rosters, validation
 from crewload.operators.calendar import Calendar, Span
 from crewload.operators.headcounts import in_reading_order
 from crewload.operators.staffing import Staffing
-from crewload.schema import ALLOCATED, IDLE, NOT_FULL, PERIOD, STATUSES, SUMMARY, TOTAL
+from crewload.schema import ALLOCATED, IDLE, NOT_FULL, PERIOD, SHEETS, STATUSES, SUMMARY, TOTAL
 from crewload.session import cached, run_together
 from crewload.sources.files import Folder, replacing
 from crewload.sources.tables import (
@@ -116,14 +117,15 @@ class PublishedReports:
         self._record(others)
         with cached(rosters.placements(staffing)) as placed:
             summary = rosters.placed_summary(placed, staffing)
-            # At most four rows per period: they tell which periods of which sheet have any rows.
-            filled = {
-                (SUMMARY if row.type == TOTAL else row.type, _period_path(row[: len(PERIOD)]))
-                for row in summary.select(*PERIOD, "type").collect()
-            }
+            # At most four rows per period: they tell how many rows each sheet has in each period.
+            filled, counts = set(), Counter()
+            for *labels, kind, headcount in summary.select(*PERIOD, "type", "headcount").collect():
+                filled.add((SUMMARY if kind == TOTAL else kind, _period_path(labels)))
+                counts[kind] += headcount
+            empty = {name: {p for p in periods if (name, p) not in filled} for name in SHEETS}
             sheets = {each: rosters.period_roster(placed, each, staffing) for each in STATUSES}
             writes = (
-                partial(self._replace, name, rows, {p for p in periods if (name, p) not in filled})
+                partial(self._replace, name, rows, counts[name], empty[name])
                 for name, rows in (sheets | {SUMMARY: summary}).items()
             )
             run_together(self.spark, *writes)
@@ -137,10 +139,10 @@ class PublishedReports:
                 pending = list(run)
                 yield from (pending[start : start + size] for start in range(0, len(pending), size))
 
-    def _replace(self, sheet: str, rows: DataFrame, empty_periods: set[str]) -> None:
+    def _replace(self, sheet: str, rows: DataFrame, count: int, empty_periods: set[str]) -> None:
         name = SHEET_FOLDERS[sheet]
         table = self.folder / name
-        write_by_period(rows, table, keep_other_periods=True)
+        write_by_period(rows, table, keep_other_periods=True, count=count)
         # Spark replaces only the periods it has rows for; the others would keep their old rows.
         for period in empty_periods:
             if self.folder.holds(f"{name}/{period}"):

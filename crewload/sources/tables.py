@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from crewload.functions.text import quoted
 from crewload.operators.calendar import YEAR_2023, Calendar
+from crewload.operators.skew import tasks_for
 from crewload.operators.staffing import Staffing
 from crewload.schema import OPTIONAL_ALLOCATION_COLUMNS, PERIOD, TABLES, InputError
 from crewload.session import run_together
@@ -136,13 +137,21 @@ def write_tables(
     return dict(zip(tables, run_together(spark, *writes), strict=True))
 
 
-def write_by_period(rows: DataFrame, folder: str, keep_other_periods: bool = False) -> None:
+def write_by_period(
+    rows: DataFrame, folder: str, keep_other_periods: bool = False, count: int = 0
+) -> None:
     """Store ``rows`` with a subfolder per period, which can be read or replaced alone.
 
-    Rebalancing gives a small period one file and splits a large one over many tasks.
+    Rebalancing gives a small period one file and splits a large one over many tasks. Rows whose
+    ``count`` is known to fill several tasks are not shuffled: each task writes a file per period.
     """
+    if tasks_for(count) > 1:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        gathered = rows.coalesce(max(tasks_for(count), cores))
+    else:
+        gathered = rows.hint("rebalance", *PERIOD)
     (
-        replacing(rows.hint("rebalance", *PERIOD), folder)
+        replacing(gathered, folder)
         .option("partitionOverwriteMode", "dynamic" if keep_other_periods else "static")
         .partitionBy(*PERIOD)
         .parquet(folder)

@@ -96,3 +96,16 @@ def test_rosters_shuffle_neither_the_weeks_nor_a_pooled_accounts_bookings(spark,
     firsts = placed.groupBy("acc", "booking.alloc_row_id").count()
     assert tuples(firsts) == [("ann", 1, 30), ("ann", 2, 29), ("pool", 3, 30), ("pool", 4, 29)]
     assert shuffled_rows(placed) < 600
+
+
+def test_large_rosters_are_written_by_the_tasks_that_hold_them(spark, tmp_path, monkeypatch):
+    people = [f"u{n}" for n in range(40)]
+    bookings = [booking(acc, "2023-02-01", "2023-03-31") for acc in people[:30]]
+    staffing = staffing_of(spark, people, bookings, Calendar(date(2023, 2, 27), date(2023, 3, 3)))
+    gathered, spread = (PublishedReports(spark, f"{tmp_path}/{name}") for name in "ab")
+    gathered.backfill(staffing)
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 15)
+    spread.backfill(staffing)
+    assert contents(spread) == contents(gathered)
+    week = "allocated/year=2023/month=3/week_number=1/*.parquet"
+    assert len(list(tmp_path.glob(f"a/{week}"))) == 1 < len(list(tmp_path.glob(f"b/{week}")))
