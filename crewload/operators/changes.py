@@ -15,6 +15,7 @@ from crewload.operators.skew import (
     BlockedWindow,
     broadcast_if_few,
     last_per,
+    partition_for_join,
     with_keys,
     without_keys,
 )
@@ -186,7 +187,9 @@ def _known_versions(
     )
     superseded = received.groupBy(row_id).agg(F.min("since").alias("until"))
     columns = _edited_columns(rows, changes)
-    originals = rows.select(*columns, F.lit(0).alias("since")).join(superseded, row_id, "left")
+    count = rows.count()
+    sheet, superseded = (partition_for_join(side, count, row_id) for side in (rows, superseded))
+    originals = sheet.select(*columns, F.lit(0).alias("since")).join(superseded, row_id, "left")
     return (
         originals.unionByName(winners.select(*originals.columns))
         .fillna({"until": len(periods)})

@@ -193,7 +193,7 @@ def tasks_for(count: int) -> int:
     return ceil(count / _ROWS_PER_TASK)
 
 
-def partition_for_growth(rows: DataFrame, *keys: str, expected_rows: int = 0) -> DataFrame:
+def partition_for_growth(rows: DataFrame, *keys: Column | str, expected_rows: int = 0) -> DataFrame:
     """Shuffle by ``keys`` into the session's full number of partitions.
 
     Adaptive execution merges partitions that are small now, which starves a step that turns each
@@ -202,6 +202,15 @@ def partition_for_growth(rows: DataFrame, *keys: str, expected_rows: int = 0) ->
     return rows.repartition(max(_shuffle_partitions(rows), tasks_for(expected_rows)), *keys)
 
 
+def partition_for_join(rows: DataFrame, count: int, *keys: Column | str) -> DataFrame:
+    """Shuffle ``count`` rows by the ``keys`` of a join, if they are too many for one task.
+
+    The join divides its other side to match. If that side was just grouped by the same keys, it
+    must be treated alike, or Spark adopts its partitions instead.
+    """
+    return partition_for_growth(rows, *keys, expected_rows=count) if tasks_for(count) > 1 else rows
+
+
 def use_all_cores(scanned: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan that has fewer partitions than cores, before work that is costly per byte."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

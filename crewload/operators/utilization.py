@@ -29,9 +29,14 @@ def workload_steps(staffing: Staffing) -> DataFrame:
     return steps(ranges, staffing.account, WORKLOAD, weekdays_only=True)
 
 
-def _at_work(changes: DataFrame, calendar: Calendar, account: Sequence[str]) -> DataFrame:
+def _at_work(
+    changes: DataFrame, calendar: Calendar, account: Sequence[str], people: DataFrame | None
+) -> DataFrame:
     grows = len(calendar.months) > 1
-    stretches = levels(changes, account, WORKLOAD, weekdays_only=True, will_grow=grows)
+    weeks = people.count() * len(calendar.periods) if grows and people is not None else 0
+    stretches = levels(
+        changes, account, WORKLOAD, weekdays_only=True, will_grow=grows, expected_rows=weeks
+    )
     return stretches.where(supply.AT_WORK)
 
 
@@ -45,7 +50,8 @@ def workload(staffing: Staffing) -> DataFrame:
     ``ticks`` is the time booked on each of these days, and ``tenures`` the number of employee
     rows that cover them.
     """
-    return _at_work(workload_steps(staffing), staffing.calendar, staffing.account)
+    changes = workload_steps(staffing)
+    return _at_work(changes, staffing.calendar, staffing.account, staffing.employees)
 
 
 def period_workload(staffing: Staffing) -> DataFrame:
@@ -54,11 +60,19 @@ def period_workload(staffing: Staffing) -> DataFrame:
 
 
 def totals_of_steps(
-    changes: DataFrame, calendar: Calendar, account: Sequence[str] = ("acc",), *further: Column
+    changes: DataFrame,
+    calendar: Calendar,
+    account: Sequence[str] = ("acc",),
+    *further: Column,
+    people: DataFrame | None = None,
 ) -> DataFrame:
-    """The :func:`weekly_totals` that some :func:`workload_steps` amount to."""
+    """The :func:`weekly_totals` that some :func:`workload_steps` amount to.
+
+    ``people`` has a row or a few per account. It is counted, so that a task sums a bounded number
+    of weeks, however few shuffle partitions the session has.
+    """
     totals = (
-        _per_period(_at_work(changes, calendar, account), calendar)
+        _per_period(_at_work(changes, calendar, account, people), calendar)
         .groupBy(*account, "period")
         .agg(
             F.expr("sum(days * tenures * ticks) AS ticks"),
@@ -75,7 +89,8 @@ def weekly_totals(staffing: Staffing, *further: Column) -> DataFrame:
     A day counts once for every employee row that covers it. ``further`` adds aggregates over the
     columns of :func:`period_workload`.
     """
-    return totals_of_steps(workload_steps(staffing), staffing.calendar, staffing.account, *further)
+    changes, people = workload_steps(staffing), staffing.employees
+    return totals_of_steps(changes, staffing.calendar, staffing.account, *further, people=people)
 
 
 def utilization_columns(calendar: Calendar) -> list[Column]:

@@ -223,7 +223,7 @@ class UtilizationLedger:
         for table in (self.steps, self.weeks):
             table.size_for(staffing.employees.count() * len(self.calendar.periods))
         self.steps.replace(SEED, workload_steps(staffing))
-        totals = totals_of_steps(self.steps.read(SEED), self.calendar)
+        totals = totals_of_steps(self.steps.read(SEED), self.calendar, people=staffing.employees)
         self.weeks.replace(SEED, _with_all_columns(totals, self.weeks.schema))
 
     def _existing(self, weeks: DataFrame) -> DataFrame:
@@ -262,7 +262,8 @@ class UtilizationLedger:
         old = self._existing(weeks).selectExpr(
             *WEEK_KEY, "struct(ticks, working_days) AS old", "status AS previous_status"
         )
-        likely, _ = sift(totals_of_steps(steps, self.calendar), reached, reached.count())
+        totals = totals_of_steps(steps, self.calendar, people=touched)
+        likely, _ = sift(totals, reached, reached.count())
         return (
             likely.join(reached, list(WEEK_KEY), "left_semi")
             .join(old, list(WEEK_KEY), "full")

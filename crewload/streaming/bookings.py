@@ -55,7 +55,7 @@ class LiveUtilization:
                     .groupBy(*STEP_KEY)
                     .agg(*(F.sum(name).alias(name) for name in WORKLOAD))
                 )
-                more = totals_of_steps(steps, self.calendar).where("ticks != 0")
+                more = totals_of_steps(steps, self.calendar, people=employees).where("ticks != 0")
                 self.weeks.update(version, more.withColumn("working_days", F.expr("0L")))
 
         return start_versions(allocations, store, self.weeks, self.output, every)
@@ -69,7 +69,8 @@ class LiveUtilization:
         unbooked = self.spark.createDataFrame([], ALLOCATIONS).where("false")
         self.attendance.size_for(employees)
         self.attendance.replace(SEED, workload_steps(Staffing(employees, unbooked, self.calendar)))
-        self.weeks.replace(SEED, totals_of_steps(self.attendance.read(), self.calendar))
+        idle = totals_of_steps(self.attendance.read(), self.calendar, people=employees)
+        self.weeks.replace(SEED, idle)
 
 
 class OverbookingAlerts:

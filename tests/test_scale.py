@@ -116,6 +116,21 @@ def test_the_plans_for_large_inputs_give_the_same_result(spark, odd_dir, monkeyp
     assert_same_rows(job(spark, odd_dir).toArrow(), run_sql(odd_dir, statement_of(job)))
 
 
+def partitions_by(plan: str, keys: str) -> int:
+    """The most partitions of any shuffle by ``keys``, a pattern without expression ids."""
+    bare = re.sub(r"#\d+L?", "", plan)
+    return max(map(int, re.findall(rf"Exchange hashpartitioning\({keys}, (\d+)\), [A-Z]", bare)))
+
+
+def test_more_rows_get_more_tasks_than_the_session_has_partitions(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 200)
+    job = edits.summary_as_known
+    summary = job(spark, sample_dir)
+    plan = final_plan(summary)
+    assert partitions_by(plan, "acc") > 8 and partitions_by(plan, "alloc_row_id") > 8
+    assert_same_rows(summary.toArrow(), run_sql(sample_dir, statement_of(job)))
+
+
 def test_a_blocked_window_equals_a_plain_one(spark):
     draw = Random(1)
     rows = [(draw.choice([None, "a", "a", "b"]), n, draw.randint(-9, 99)) for n in range(200)]
