@@ -16,6 +16,7 @@ from crewload.operators.skew import (
     broadcast_if_few,
     last_per,
     partition_for_join,
+    tasks_for,
     with_keys,
     without_keys,
 )
@@ -135,18 +136,22 @@ def restatements(
     calendar = staffing.calendar
     staff = _edited_claims(staffing.employees, employee_changes, "emp_row_id", EMPLOYEE_CLAIM)
     work = _edited_claims(staffing.allocations, allocation_changes, "alloc_row_id", BOOKING_CLAIM)
-    touched = broadcast_if_few(materialize(touched_windows(staff.union(work), calendar), "touched"))
+    windows = materialize(touched_windows(staff.union(work), calendar), "touched")
+    accounts = windows.count()
+    touched, weeks = broadcast_if_few(windows, accounts), accounts * len(calendar.periods)
+    shuffled = staffing.allocations.count() if tasks_for(weeks) > 1 else 0
     edited = after_changes(staffing, employee_changes, allocation_changes)
     hot = staffing.hot_accounts()
     old, new = (
-        weekly_totals(side.within(touched, hot)).selectExpr(
+        weekly_totals(side.within(touched, hot, shuffled)).selectExpr(
             "acc", "period", f"struct(ticks, working_days) AS {name}"
         )
         for name, side in (("old", staffing), ("new", edited))
     )
-    sides = ("old", "new")
+    sides, week = ("old", "new"), ["acc", "period"]
     return (
-        old.join(new, ["acc", "period"], "full")
+        partition_for_join(old, weeks, *week)
+        .join(new, week, "full")
         .where("old IS DISTINCT FROM new")
         .select(
             "acc",

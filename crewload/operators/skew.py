@@ -42,6 +42,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     hot: Sequence[int] = (),
+    count: int = 0,
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
@@ -52,6 +53,8 @@ def lookup(
     come straight from a shuffle and nothing downstream relies on their partitioning, which a table
     just aggregated on ``keys`` would prevent. Joining on a struct of the keys guarantees both, and
     a hash in front of it keeps the sort for the join cheap.
+
+    Given the ``count`` of ``rows``, the join gets as many tasks as they need.
     """
     key = f"struct({', '.join(keys)})"
     values = [quoted(name) for name in table.columns if name not in keys]
@@ -65,6 +68,8 @@ def lookup(
         rows = rows.withColumn("_salt", own)
         keyed = keyed.withColumn("_copy", F.explode(F.sequence(F.lit(0), last)))
         same_key += " AND _salt = _copy"
+    join_keys = [f"xxhash64({key})", key, *(["_salt"] if hot else [])]
+    rows = partition_for_join(rows, count, *map(F.expr, join_keys))
     return rows.join(keyed, F.expr(same_key), how).drop("_key", "_salt", "_copy")
 
 
@@ -119,6 +124,7 @@ def _by_keys(rows: DataFrame, keys: DataFrame, count: int | None, how: str) -> D
     if rows.select(*map(quoted, keys.columns)).dtypes != keys.dtypes or rows.count() < 2 * count:
         return rows.join(keys, keys.columns, how)
     passed, rest = sift(rows, keys, count)
+    passed, keys = (partition_for_join(side, count, *keys.columns) for side in (passed, keys))
     checked = passed.join(keys, keys.columns, how)
     return checked.unionByName(rest) if how == "left_anti" else checked
 

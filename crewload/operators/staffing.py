@@ -49,8 +49,11 @@ class Staffing:
         owners = self.employees.select("acc").union(self.allocations.select("username"))
         return hot_keys(owners, ["acc"])
 
-    def within(self, windows: DataFrame, hot: Sequence[int] = ()) -> "Staffing":
-        """Keep what concerns ``windows``, a table with one date range per ``acc``."""
+    def within(self, windows: DataFrame, hot: Sequence[int] = (), count: int = 0) -> "Staffing":
+        """Keep what concerns ``windows``, a table with one date range per ``acc``.
+
+        If that table is long, give the ``count`` of bookings, to spread them over enough tasks.
+        """
         ends = ("window_from", "window_to")
         tenure = {
             "unit_from": F.greatest("unit_from", "window_from"),
@@ -60,7 +63,8 @@ class Staffing:
         employees = lookup(self.employees, named.toDF("acc", *ends), ["acc"], hot=hot)
         # No filter can pass a salted join, so the dates reach the scan only if they come first.
         current = self.allocations.where(self.calendar.overlaps("from_date", "to_date"))
-        bookings = lookup(current, named.toDF("username", *ends), ["username"], hot=hot)
+        by_username = named.toDF("username", *ends)
+        bookings = lookup(current, by_username, ["username"], hot=hot, count=count)
         overlapping = bookings.where("from_date <= window_to AND to_date >= window_from")
         return replace(
             self,

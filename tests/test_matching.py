@@ -14,7 +14,15 @@ from crewload.analytics.open_requests import fill_open_requests
 from crewload.plans import staffing
 from crewload.session import materialize, with_settings
 from crewload.sources.tables import read_staffing
-from tests.helpers import booking, dates_between, shuffled_rows, staffing_of, stated, tuples, write_data
+from tests.helpers import (
+    booking,
+    dates_between,
+    shuffled_rows,
+    staffing_of,
+    stated,
+    tuples,
+    write_data,
+)
 
 WEEK = ("2023-03-06", "2023-03-10")
 

@@ -131,6 +131,19 @@ def test_more_rows_get_more_tasks_than_the_session_has_partitions(spark, sample_
     assert_same_rows(summary.toArrow(), run_sql(sample_dir, statement_of(job)))
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_restatements_of_many_accounts_spread_their_joins(spark, sample_dir, monkeypatch, few):
+    monkeypatch.setattr(skew, "_ROWS_PER_TASK", 200)
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", few)
+    job = edits.status_restatements
+    restated = job(spark, sample_dir)
+    plan = final_plan(restated)
+    for keys in ("acc", "acc, period", r"xxhash64\(struct\(username.*"):
+        assert partitions_by(plan, keys) > 8
+    assert not re.search(r"hashpartitioning\(xxhash64\(struct\(username.*ENSURE_REQUIREMENTS", plan)
+    assert_same_rows(restated.toArrow(), run_sql(sample_dir, statement_of(job)))
+
+
 def test_a_blocked_window_equals_a_plain_one(spark):
     draw = Random(1)
     rows = [(draw.choice([None, "a", "a", "b"]), n, draw.randint(-9, 99)) for n in range(200)]
